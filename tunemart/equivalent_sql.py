@@ -21,18 +21,26 @@ def sql_file(job: Callable) -> Path:
 
 def equivalent_sql(job: Callable) -> str:
     """One self-contained statement with the same result as `job`."""
+    statement = sql_file(job).read_text(encoding="utf-8")
+    return with_shared(statement, *_used_by(statement))
+
+
+def with_shared(statement: str, *names: str) -> str:
+    """`statement` preceded by the shared definitions `names` and by those that they use in turn."""
     definitions: dict[str, str] = {}
 
-    def load(path: Path) -> str:
-        text = path.read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for name in text.splitlines()[0].removeprefix(_USES).replace(",", " ").split():
-                if name not in definitions:
-                    definitions[name] = load(_SHARED / f"{name}.sql")
-        return text
-
-    body = load(sql_file(job))
-    if not definitions:
-        return body
+    def define(name: str) -> None:
+        text = (_SHARED / f"{name}.sql").read_text(encoding="utf-8")
+        for used in _used_by(text):
+            define(used)
+        definitions.setdefault(name, text)
+
+    for name in names:
+        define(name)
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in definitions.items())
-    return f"WITH {shared}\nSELECT * FROM (\n{body})"
+    return f"WITH {shared}\nSELECT * FROM (\n{statement})" if definitions else statement
+
+
+def _used_by(statement: str) -> list[str]:
+    first_line = statement.partition("\n")[0]
+    return first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []

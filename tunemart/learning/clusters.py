@@ -25,11 +25,14 @@ SCENE_PASSES = 5
 
 def with_cluster(points: DataFrame, coordinates: Column, weight: Column, clusters: int, name: str) -> DataFrame:
     """Add each point's k-means cluster, numbered from 0. The best of several starts is kept."""
-    if points.isEmpty():
-        return points.withColumn(name, F.lit(0))
+    few = [point for (point,) in points.select(coordinates).distinct().limit(clusters + 1).collect()]
+    if len(few) <= clusters:
+        # Spark's k-means fails with fewer distinct points than clusters; each is simply a cluster of its own.
+        known = F.lit(sorted(few)).cast("array<array<double>>")
+        return points.withColumn(name, (F.array_position(known, coordinates) - 1).cast("int"))
     prepared = points.withColumns({"_point": array_to_vector(coordinates), "_weight": weight})
-    settings = {"k": clusters, "featuresCol": "_point", "weightCol": "_weight", "predictionCol": name, "maxIter": 100}
-    fits = (partial(KMeans(seed=seed, **settings).fit, prepared) for seed in range(RESTARTS))
+    settings = {"k": clusters, "featuresCol": "_point", "weightCol": "_weight", "predictionCol": name}
+    fits = (partial(KMeans(seed=seed, initSteps=3, maxIter=100, **settings).fit, prepared) for seed in range(RESTARTS))
     best = min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     return best.transform(prepared).drop("_point", "_weight")
 

@@ -73,11 +73,13 @@ def upsert(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame
     """Add the batch's new keys and replace the stored rows of its other keys whole, nulls included.
 
     Column ``outcome`` is ``inserted``, ``updated`` or ``kept``. Columns that only the batch has are null in
-    kept rows. The batch must hold each key once; a repeated key stays repeated and fails the key check.
+    kept rows. The job fails if the batch holds a key twice, since neither row would be the right one.
     """
     values = [column for column in batch.columns if column not in keys]
     stored = table.select(*keys, F.struct(*table.columns).alias("_stored"))
-    offered = batch.select(*keys, F.struct(*batch.columns).alias("_offered"))
+    repeated = F.raise_error(F.concat(F.lit("the batch holds a key more than once: "), F.struct(*keys).cast("string")))
+    only_row = F.when(F.count("*") == 1, F.first(F.struct(*batch.columns))).otherwise(repeated)
+    offered = batch.groupBy(*keys).agg(only_row.alias("_offered"))
     old, new = F.col("_stored"), F.col("_offered")
 
     def merged(column: str) -> Column:

@@ -42,7 +42,7 @@ class OrderedFunction:
 
 
 def _add(within: Column, carried: Column) -> Column:
-    return within + F.coalesce(carried, F.lit(0))
+    return F.coalesce(within + carried, within, carried)
 
 
 def _total_before(summary: Column, slices: WindowSpec) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, materialize_measured, run_together
-from tunemart.model import SONGPLAYS, Star
+from tunemart.model import SONGPLAYS, TABLES, Star
 from tunemart.operators.joins import union_all
 from tunemart.operators.rules import count_violations
 from tunemart.plans import records
@@ -40,12 +40,12 @@ class LoadResult:
 
 
 def rebuild_star(batch: Batch, warehouse: Warehouse) -> LoadResult:
-    """Reset the warehouse and fill it with the star of `batch`, in one commit.
+    """Reset the warehouse's star and its quarantine, and fill them from `batch`, in one commit.
 
     Readers see the old star until the new one has passed its audit. If it fails, the old one stays.
     """
     spark, draft = warehouse.spark, warehouse.draft()
-    draft.reset()
+    draft.drop(*(table.name for table in TABLES), *records.RECORD_QUARANTINES, *records.STAGING_QUARANTINES)
     run_together(
         spark,
         lambda: write_tables(draft, {SONGPLAYS.name: facts_from(batch.plays, batch.songs)}),

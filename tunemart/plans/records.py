@@ -35,6 +35,8 @@ REJECTED_SONGS = "rejected_songs"
 REJECTED_PLAYS = "rejected_plays"
 REJECTED_STAGED_SONGS = "rejected_staged_songs"
 REJECTED_STAGED_PLAYS = "rejected_staged_plays"
+RECORD_QUARANTINES = (REJECTED_SONGS, REJECTED_PLAYS)
+STAGING_QUARANTINES = ("song_staging_quarantine", "log_staging_quarantine", REJECTED_STAGED_SONGS, REJECTED_STAGED_PLAYS)
 
 
 def song_rules() -> list[Rule]:
@@ -163,12 +165,8 @@ class Batch:
     @classmethod
     def from_staging(cls, songs: Staged, plays: Staged) -> Batch:
         """From the output of the song stager and the log stager."""
-        quarantine = {
-            "song_staging_quarantine": songs.rejected,
-            "log_staging_quarantine": plays.rejected,
-            REJECTED_STAGED_SONGS: rejected_songs(songs.accepted),
-            REJECTED_STAGED_PLAYS: rejected_staged_plays(plays.accepted),
-        }
+        set_aside = (songs.rejected, plays.rejected, rejected_songs(songs.accepted), rejected_staged_plays(plays.accepted))
+        quarantine = dict(zip(STAGING_QUARANTINES, set_aside))
         return cls(fitting_songs(songs.accepted), fitting_plays(plays.accepted), quarantine)
 
     @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from tunemart.functions.cleaning import empty_to_null
 
 # Line readers drop a byte order mark at the start of a file, so it is protected like the separators.
-ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "﻿": "\\﻿"}
+ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\ufeff": "\\\ufeff"}
 
 
 def _escape(text: Column) -> Column:

@@ -1,4 +1,8 @@
-"""The input tables of the jobs. A data folder holds each as ``<name>.parquet``, a file or a folder."""
+"""The input tables of the jobs.
+
+A data folder holds each as ``<name>.parquet``, a file or a folder. A warehouse is a data folder too: its
+tables are found by name, and its star serves as the ``stored_`` tables.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.model import TABLES, Star
 from tunemart.sources.folders import SharedPath
+from tunemart.sources.warehouse import Snapshot, Warehouse
 
 # The usual size of a Parquet row group, which a scan cannot divide among tasks.
 ROW_GROUP_BYTES = 128 * 2**20
@@ -32,9 +37,23 @@ SCHEMAS = {
 }
 
 
+def _paths(folder: Snapshot, name: str) -> list[str]:
+    published = name.removeprefix("stored_")
+    return folder.paths(published) if published in folder else [f"{folder.root}/{name}.parquet"]
+
+
+def _read(folder: Snapshot, name: str) -> DataFrame:
+    return folder.spark.read.schema(SCHEMAS[name]).parquet(*_paths(folder, name))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which spares a job that infers one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _read(Warehouse(spark, data_dir).snapshot(), name)
+
+
+def input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of an input table's files."""
+    return sum(SharedPath(spark, path).size_bytes() for path in _paths(Warehouse(spark, data_dir).snapshot(), name))
 
 
 def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,10 +61,8 @@ def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Parsing costs far more than that small shuffle. Larger tables are parsed where they are read.
     """
-    rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = SharedPath(spark, f"{data_dir}/{name}.parquet").size_bytes() < cores * ROW_GROUP_BYTES / 2
-    return rows.repartition(cores) if is_small else rows
+    rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if input_bytes(spark, data_dir, name) < cores * ROW_GROUP_BYTES / 2 else rows
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +71,5 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored_star(spark: SparkSession, data_dir: str) -> Star:
     """The star that earlier loads left in the data folder, by table name."""
-    return {table.name: read_input(spark, data_dir, f"stored_{table.name}") for table in TABLES}
+    folder = Warehouse(spark, data_dir).snapshot()
+    return {table.name: _read(folder, f"stored_{table.name}") for table in TABLES}

@@ -84,25 +84,24 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, periods: Collection[date] | None = None) -> DataFrame:
-        """Read a table, or only some `periods` of a table that is laid out by period."""
+    def paths(self, name: str, periods: Collection[date] | None = None) -> list[str]:
+        """The folders that hold a table, or only some `periods` of a table that is laid out by period."""
         if name not in self.tables:
             raise KeyError(f"{self.root} has no table {name!r}")
-        return self._scan(name, self.tables[name], periods)
+        table = self.tables[name]
+        if periods is not None and not table.by_period:
+            raise ValueError(f"table {name!r} is not laid out by period")
+        folders = table.folders if periods is None else _of_periods(table.folders, periods)
+        return [f"{self.root}/{name}/{folder}" for folder in folders]
+
+    def read(self, name: str, periods: Collection[date] | None = None) -> DataFrame:
+        paths = self.paths(name, periods)
+        return self.spark.read.schema(StructType.fromJson(self.tables[name].schema)).parquet(*paths)
 
     def read_or_empty(self, name: str, like: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
         """Read a table, or no rows with the columns of `like` if the table has yet to be written."""
         return self.read(name, periods) if name in self.tables else self.spark.read.schema(like.schema).parquet()
 
-    def _scan(self, name: str, table: _StoredTable, periods: Collection[date] | None = None) -> DataFrame:
-        folders = table.folders
-        if periods is not None:
-            if not table.by_period:
-                raise ValueError(f"table {name!r} is not laid out by period")
-            folders = _of_periods(folders, periods)
-        reader = self.spark.read.schema(StructType.fromJson(table.schema))
-        return reader.parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
-
 
 class Draft(Snapshot):
     """Changes on top of a snapshot. The draft reads its own writes; others see them after `commit`.
@@ -133,7 +132,7 @@ class Draft(Snapshot):
         written = self._write(name, rows, layout)
         kept = sorted(set(stored.folders) - set(_of_periods(stored.folders, periods)))
         self.tables[name] = replace(stored, folders=kept + written.folders)
-        return self._scan(name, written)
+        return Snapshot(self.spark, self.root, tables={name: written}).read(name)
 
     def replace_all(self, tables: Tables, layouts: Mapping[str, Layout] | None = None) -> Tables:
         """Replace several tables, writing them at the same time."""
@@ -143,10 +142,10 @@ class Draft(Snapshot):
         """Append to several tables, writing them at the same time."""
         return self._write_all(self.append, tables, layouts or {})
 
-    def reset(self) -> None:
-        """Start over without any table or note. Earlier commits keep their files."""
-        self.tables.clear()
-        self.notes.clear()
+    def drop(self, *names: str) -> None:
+        """Forget these tables, where they exist. Earlier commits keep their files."""
+        for name in names:
+            self.tables.pop(name, None)
 
     def commit(self, notes: Mapping[str, Any] | None = None) -> None:
         """Publish all changes and `notes` at once. Fails if another job committed in the meantime."""

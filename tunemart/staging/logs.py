@@ -104,10 +104,3 @@ def stage_untyped(spark: SparkSession, data_dir: str, target: str | None = None)
     """Stage every readable log line as plain text, to see what the collectors really sent."""
     raw = raw_lines(read_unparsed(spark, data_dir, "log_lines"))
     return json_stager("log_text_staging", INSPECTED_KEYS).load(raw, Warehouse(spark, target))
-
-
-def stage_typed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stage every logged request, on any page, with typed columns, for monitoring the service."""
-    keys = {"page": "text", "method": "text", "status": "smallint", "itemInSession": "int", "ts": "bigint"}
-    raw = raw_lines(read_unparsed(spark, data_dir, "log_lines"))
-    return json_stager("request_staging", keys).load(raw, Warehouse(spark, target))
