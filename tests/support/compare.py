@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import duckdb
 
 from tunemart.equivalent_sql import equivalent_sql
+from tunemart.execution import scratch_path
+from tunemart.sources.folders import SharedPath
 from tunemart.sources.inputs import SCHEMAS
 
 
@@ -56,8 +58,9 @@ def rows_scanned(frame):
     return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
-def nothing_is_cached(spark):
-    return spark._jsparkSession.sharedState().cacheManager().isEmpty()
+def nothing_is_staged(spark):
+    work_folder = SharedPath(spark, scratch_path(spark, "probe").rpartition("/")[0])
+    return not any(name.startswith("staging") for name in work_folder.child_names())
 
 
 @contextmanager

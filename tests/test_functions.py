@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 from tests.support.compare import rows
 from tests.support.tables import millis
 from tunemart.functions import cleaning, clock, text
-from tunemart.functions.json_values import parse_objects, with_key_types
+from tunemart.functions.json_values import explode_keys, parse_objects
 
 
 @pytest.fixture
@@ -111,7 +111,7 @@ def test_strictness_agrees_with_python_on_damaged_json(spark):
 
     objects = parse_objects(frame, "source", ["a", "c"])
     assert rows(objects.rows.where(objects.is_object), "source") == expected
-    assert rows(with_key_types(frame, "source", "shape"), "source") == expected
+    assert rows(explode_keys(frame, "source").where("key IS NULL"), "source") == expected
 
 
 def test_json_values_keep_their_type_and_digits(spark):
@@ -139,7 +139,7 @@ def test_json_values_keep_their_type_and_digits(spark):
 
 def test_the_last_of_a_repeated_key_gives_its_type(spark):
     source = '{"a": 1, "b": {"x": 1, "x": 2}, "a": "1", "": [], "c": null, "d": "true", "e": true}'
-    shape = with_key_types(spark.createDataFrame([(source,)], "source string"), "source", "shape").first().shape
-    assert sorted(map(tuple, shape)) == [
+    keys = explode_keys(spark.createDataFrame([(source,)], "source string"), "source").where("key IS NOT NULL")
+    assert rows(keys, "key", "json_type") == [
         ("", "array"), ("a", "string"), ("b", "object"), ("c", "null"), ("d", "string"), ("e", "boolean"),
     ]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import configured, nothing_is_cached, rows, rows_scanned
+from tests.support.compare import configured, nothing_is_staged, rows, rows_scanned
 from tests.support.tables import event, fact, record, write_data_folder, write_tree
 from tests.support.tiny_service import EXPECTED_STAR, write_folders
 from tunemart.model import DIMENSIONS, TABLES
@@ -57,7 +57,7 @@ def test_folders_load_into_the_expected_star_every_time(spark, tmp_path, warehou
         "rejected_staged_songs": [("year: out_of_range",)],
         "rejected_staged_plays": [("session_id: not_a_number",)],
     }
-    assert "left_over" in warehouse.snapshot() and nothing_is_cached(spark)
+    assert "left_over" in warehouse.snapshot() and nothing_is_staged(spark)
 
 
 def test_empty_folders_give_five_empty_tables(tmp_path, warehouse):
@@ -76,7 +76,7 @@ def test_a_failed_audit_publishes_nothing(spark, awkward_dir, warehouse, monkeyp
     monkeypatch.setattr(full_load, "dimensions_from", losing_users)
     with pytest.raises(IntegrityError, match="foreign key songplays.user_id"):
         full_load.star_full_load(spark, awkward_dir, warehouse.root)
-    assert not warehouse.snapshot().tables and nothing_is_cached(spark)
+    assert not warehouse.snapshot().tables and nothing_is_staged(spark)
 
 
 def test_the_audit_names_every_broken_constraint(spark, small_dir):
@@ -103,7 +103,7 @@ def test_a_strict_load_is_all_or_nothing(spark, small_dir, awkward_dir, warehous
     assert not Path(warehouse.root).exists()
     assert rows(full_load.star_load_strict(spark, small_dir, warehouse.root), "published") == [(True,)] * 9
     assert [len(table) for table in star_rows(warehouse).values()] == [2, 2, 2, 3, 3]
-    assert nothing_is_cached(spark)
+    assert nothing_is_staged(spark)
 
 
 def test_a_merge_keeps_stored_rows_and_overwrites_only_users(spark, small_dir, warehouse):
@@ -130,7 +130,7 @@ def test_a_resumed_load_equals_an_unbroken_one(spark, small_dir, warehouse):
     with pytest.raises(restartable.LoadStopped):
         restartable.load_table_by_table(batch, warehouse, stop)
     stopped = warehouse.snapshot()
-    assert list(stopped.tables) == ["artists", "songs", "users"] and nothing_is_cached(spark)
+    assert list(stopped.tables) == ["artists", "songs", "users"] and nothing_is_staged(spark)
     assert list(Path(warehouse.root, "time").rglob("*.parquet"))
 
     restartable.load_table_by_table(batch, warehouse)
@@ -200,9 +200,10 @@ def test_the_fact_layout_lets_every_lookup_skip_most_files(spark, warehouse):
         "concat('A', pmod(hash(id), 500)) AS artist_id",
     )
     many_files = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    draft = warehouse.draft()
     with configured(spark, many_files):
-        written = write_tables(warehouse.draft(), {"songplays": facts})["songplays"]
+        write_tables(draft, {"songplays": facts})
 
     probes = {"start_time": "2024-09-02 00:00:00", "user_id": "777", "song_id": "S1234", "artist_id": "A234"}
     for column, value in probes.items():
-        assert 0 < rows_scanned(look_up(written, column, value)) <= 200_000 * 11 / 32, column
+        assert 0 < rows_scanned(look_up(draft, "songplays", column, value)) <= 200_000 * 11 / 32, column

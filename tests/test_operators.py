@@ -8,7 +8,7 @@ from tests.support.compare import configured, executed_plan, rows
 from tunemart.execution import materialize
 from tunemart.operators import ordered
 from tunemart.operators.integrity import key_violations, orphans
-from tunemart.operators.joins import skew_join
+from tunemart.operators.joins import MAX_BROADCAST_ROWS, repeated_join, skew_join
 from tunemart.operators.keyed import first_per_key, insert_if_absent, last_per_key, top_per_key, upsert
 from tunemart.operators.numbering import number_rows
 
@@ -94,6 +94,16 @@ def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(spark):
         assert "skew=true" in executed_plan(joined.agg(F.sum("id"), F.sum("count")))
 
 
+@pytest.mark.parametrize("key", ["id % 5000", "IF(id % 2 = 0, 0, id)"], ids=["even", "hot"])
+def test_a_repeated_join_too_large_to_broadcast_is_whole_and_balanced(spark, key):
+    size = 2 * MAX_BROADCAST_ROWS
+    large = materialize(spark.range(size).selectExpr("id", f"{key} AS key"))
+    with configured(spark, NO_COALESCING), repeated_join(large, "key") as join:
+        joined = join(large.select("key").distinct().withColumn("rank", -F.col("key")))
+        assert rows(joined.where("rank = -key").agg(F.count("*"), F.sum("id"))) == [(size, sum(range(size)))]
+        assert largest_task_share(joined) < 0.3
+
+
 def test_skew_join_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError):
         skew_join(spark.range(1), spark.range(1).selectExpr("CAST(id AS int) AS id"), ["id"])

@@ -79,7 +79,7 @@ def test_appending_other_columns_is_refused(spark, warehouse):
 
 
 def test_only_the_named_periods_are_replaced(spark, warehouse):
-    days, by_day = [date(2024, 1, day) for day in (1, 2, 3)], Layout(period="day")
+    days, by_day = [date(2024, 1, day) for day in (1, 2, 3)], Layout(time="day")
     warehouse.publish("visits", spark.createDataFrame([(day, "old") for day in days], "day date, age string"), by_day)
     draft = warehouse.draft()
     untouched = draft.read("visits", days[:1]).inputFiles()

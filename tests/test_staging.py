@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support.compare import executed_plan, nothing_is_cached, rows
+from tests.support.compare import executed_plan, nothing_is_staged, rows
 from tunemart.staging.delimited import delimited_stager
 from tunemart.staging.logs import json_stager, log_stager
 from tunemart.staging.songs import song_stager
@@ -106,6 +106,6 @@ def test_a_python_function_can_be_the_transformer(raw):
 def test_staging_is_dropped_when_the_load_fails(spark, raw):
     with pytest.raises(ZeroDivisionError), log_stager().scope(raw(play()), view="staged_plays"):
         assert spark.sql("SELECT user_id FROM staged_plays").first()[0] == 7
-        assert not nothing_is_cached(spark)
+        assert not nothing_is_staged(spark)
         raise ZeroDivisionError
-    assert nothing_is_cached(spark) and not spark.catalog.tableExists("staged_plays")
+    assert nothing_is_staged(spark) and not spark.catalog.tableExists("staged_plays")

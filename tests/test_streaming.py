@@ -70,7 +70,8 @@ def test_crashes_before_and_after_a_commit_lose_and_repeat_nothing(
             patch.setattr(Draft, "commit", crash)
             run()
         run()
-    assert_same_rows(warehouse.read(table).toArrow(), run_sql(awkward_dir, equivalent_sql(job)))
+    expected = run_sql(awkward_dir, equivalent_sql(job))
+    assert_same_rows(warehouse.read(table).select(*expected.column_names).toArrow(), expected)
 
 
 def test_a_late_play_joins_sessions_that_began_days_before(spark, tmp_path, warehouse):
@@ -86,7 +87,8 @@ def test_a_late_play_joins_sessions_that_began_days_before(spark, tmp_path, ware
     before = deliver("on_time.parquet", marathon + apart)
     assert rows(before, "plays") == [(1,), (1,), (288,)]
     after = deliver("late.parquet", ["2024-11-05 00:19:59"])
-    assert rows(after)[1:] == [(7, datetime(2024, 11, 1, 0, 10), datetime(2024, 11, 5, 0, 20), 290)]
+    first, last = datetime(2024, 11, 1, 0, 10), datetime(2024, 11, 5, 0, 20)
+    assert rows(after)[1:] == [(7, first, last, 290, first.date(), last.date())]
     assert [path for path in before.inputFiles() if "2024-10-01" in path][0] in after.inputFiles()
 
 

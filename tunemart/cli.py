@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", ingest, "songs", "logs", "warehouse")
 
     following = command("follow", follow, "inbox", "warehouse")
-    tables = ["log_staging", "songs", "users", loads.STREAMED_FACTS, *summaries.MERGES]
+    tables = ["log_staging", "songs", "users", loads.STREAMED_FACTS, *summaries.SUMMARIES]
     following.add_argument("--table", required=True, choices=tables, help="log_staging reads JSON, the others Parquet")
     following.add_argument("--catalogue", help="the data folder with song_records; by default the warehouse")
 

@@ -36,12 +36,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage. What is written there lasts until the application ends."""
+def _work_folder(spark: SparkSession) -> str:
     folder = shared_folder(spark)
     if folder not in _work_folders:
-        _work_folders[folder] = str(SharedPath(spark, folder).new_temporary_child("tunemart-work"))
-    return f"{_work_folders[folder]}/{label}-{uuid.uuid4().hex}"
+        _work_folders[folder] = str(SharedPath(spark, folder).child_until_exit("tunemart-work"))
+    return _work_folders[folder]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage. What is written there lasts until the application ends."""
+    return f"{_work_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def write_scratch(rows: DataFrame, path: str) -> DataFrame:
+    """Write a short-lived table, without the dictionary encoding that costs more than it saves, and read it."""
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,9 +60,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and freezes anything random. Unlike a checkpoint, the table has a true size
     for join planning, and later steps read only the columns they need.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_scratch(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staging_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize `rows` for the block, and remove the table afterwards, also on failure."""
+    with SharedPath(rows.sparkSession, _work_folder(rows.sparkSession)).child_for_block("staging") as folder:
+        yield write_scratch(rows, str(folder))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -94,45 +94,49 @@ class JsonObjects:
 def parse_objects(rows: DataFrame, source: str, keys: Sequence[str]) -> JsonObjects:
     """Read `keys` from the JSON in column `source`. Case matters; of a repeated key the last value counts."""
     schema = StructType([StructField(key, StringType()) for key in (*keys, _END)])
-    return JsonObjects(_with_parsed(rows, F.col(source), schema), F.col(source), F.col("_json"))
+    return JsonObjects(_with_parsed(rows, source, F.col(source), schema), F.col(source), F.col("_json"))
 
 
-def with_key_types(rows: DataFrame, source: str, name: str) -> DataFrame:
-    """Keep the rows that hold one strict JSON object, and add column `name` with its top-level keys.
+def explode_keys(rows: DataFrame, source: str) -> DataFrame:
+    """One row per top-level ``key`` of each strict JSON object in column `source`, with its ``json_type``.
 
-    The column is an array of ``(key, json_type)`` with one entry per key; of a repeated key the last value
-    counts. The types are ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``.
+    The types are ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``. Of a repeated key
+    the last value counts. Each object also gives one row with a null key, so that objects can be counted.
     """
-
-    def describe(entry: Column) -> Column:
-        value = entry["value"]
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith("'"), "string")
-            .when(value.startswith("["), "array")
-            .when(value.startswith("{"), "object")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), json_type.alias("json_type"))
-
     # An apostrophe at the start of every string, keys included, tells strings from other values.
     marked = F.regexp_replace(source, _STRING_TOKEN, "\"'$1")
-    objects = _with_parsed(rows, marked, MapType(StringType(), StringType())).where("_json IS NOT NULL")
+    objects = _with_parsed(rows, source, marked, MapType(StringType(), StringType()))
     keys, entries = F.map_keys("_json"), F.map_entries("_json")
-    last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
-    distinct_entries = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
-    return objects.withColumn(name, F.transform(distinct_entries, describe)).drop("_json")
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    counted = F.concat(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), F.array(F.lit(None)))
+    value = F.col("_entry.value")
+    json_type = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith("'"), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+    return (
+        objects.withColumn("_entry", F.explode(counted))
+        .withColumns({"key": F.substr("_entry.key", F.lit(2)), "json_type": json_type})
+        .drop("_json", "_entry")
+    )
 
 
-def _with_parsed(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
+def _with_parsed(rows: DataFrame, source: str, text: Column, schema: DataType) -> DataFrame:
     """Add column ``_json``: `text` parsed as `schema`, or null unless it is exactly one strict JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the text is put into an array, followed by a
-    marker that holds its hash and that it therefore cannot imitate. Only a whole, single object leaves the
-    marker as the second element.
+    marker that holds the hash of its `source` and that it therefore cannot imitate. Only a whole, single
+    object leaves the marker as the second element.
     """
-    digest = F.xxhash64(text).cast("string")
+    digest = F.xxhash64(source).cast("string")
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":'), digest, F.lit("}]}"))
     wrapper = StructType([StructField("items", ArrayType(schema)), StructField("corrupt", StringType())])
     parsed = F.from_json(wrapped, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "corrupt"})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, materialize_measured
-from tunemart.operators.joins import skew_join
+from tunemart.operators.joins import repeated_join, skew_join
 
 STEPS_PER_QUERY = 9
 
@@ -111,17 +111,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
         F.max(F.when(is_loop, F.col("score"))).alias("previous"),
     ]
-    while size["nodes"]:
-        for _ in range(STEPS_PER_QUERY):
-            scores = skew_join(moves, scores, ["node"]).groupBy(F.col("target").alias("node")).agg(*step)
-        scores, totals = materialize_measured(
-            scores,
-            now=F.sum("score"),
-            before=F.sum("previous"),
-            change=F.max(F.abs(F.col("previous") / F.col("score") - 1)),
-        )
-        if totals["change"] <= tolerance:
-            return scores.select("node", (F.col("score") / totals["now"]).alias("score"))
-        jump_per_node = 1 + (totals["before"] - totals["now"]) / size["nodes"]
-        scores = scores.select("node", (F.col("score") / jump_per_node).alias("score"))
+    with repeated_join(moves, "node") as join_moves:
+        while size["nodes"]:
+            for _ in range(STEPS_PER_QUERY):
+                scores = join_moves(scores).groupBy(F.col("target").alias("node")).agg(*step)
+            scores, totals = materialize_measured(
+                scores,
+                now=F.sum("score"),
+                before=F.sum("previous"),
+                change=F.max(F.abs(F.col("previous") / F.col("score") - 1)),
+            )
+            if totals["change"] <= tolerance:
+                return scores.select("node", (F.col("score") / totals["now"]).alias("score"))
+            jump_per_node = 1 + (totals["before"] - totals["now"]) / size["nodes"]
+            scores = scores.select("node", (F.col("score") / jump_per_node).alias("score"))
     return scores

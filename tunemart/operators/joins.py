@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.execution import cached, materialize_measured, shuffle_partitions
+
+MAX_BROADCAST_ROWS = 500_000
+PARTS_PER_TASK = 2
+
 _KEY_HASH = "_key_hash"
 
 
@@ -26,6 +32,39 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+@contextmanager
+def repeated_join(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare stored `rows` for the many joins of an iterative algorithm, each to a table with one row per `key`.
+
+    Every join then moves only the other table. Few rows are broadcast. More are shuffled once and cached for
+    the block; a hot key's rows are salted into parts, and the other table's row is repeated for each part.
+    """
+    row_count = rows.count()
+    if row_count <= MAX_BROADCAST_ROWS:
+        yield lambda other: other.join(F.broadcast(rows), key)
+        return
+
+    partitions = shuffle_partitions(rows.sparkSession)
+    part_size = row_count // (PARTS_PER_TASK * partitions) + 1
+    # Each hot key has more than `part_size` rows, so there are at most a few per partition to broadcast.
+    hot, found = materialize_measured(
+        rows.groupBy(key).agg(F.ceil(F.count("*") / part_size).alias("_parts")).where("_parts > 1"), keys=F.count("*")
+    )
+    keys = [key, "_salt"] if found["keys"] else [key]
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        if not found["keys"]:
+            return side
+        return side.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_parts")
+
+    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts))
+    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+    with cached(scattered.repartition(partitions, *keys)) as prepared:
+        prepared.count()
+        yield lambda other: prepared.join(salted(other, every_salt).hint("shuffle_hash"), keys).drop("_salt")
+
+
 def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of `parts`, with columns matched by name. With `fill_missing`, absent columns are null."""
     return reduce(lambda union, part: union.unionByName(part, allowMissingColumns=fill_missing), parts)

@@ -7,13 +7,14 @@ matrices of ``dimensions`` by ``dimensions`` are collected (Halko, Martinsson an
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import evaluated_once, materialize
-from tunemart.operators.joins import skew_join
+from tunemart.execution import evaluated_once, materialize, run_together
+from tunemart.operators.joins import repeated_join, skew_join
 
 # Directions weaker than this fraction of the strongest are numerical noise.
 NOISE_LEVEL = 1e-7
@@ -35,19 +36,26 @@ def spectral_vectors(entries: DataFrame, dimensions: int, passes: int) -> tuple[
         scaled = skew_join(scaled, degrees, [side]).withColumn("weight", F.col("weight") / damper).drop("degree")
     matrix = materialize(scaled)
     sums = F.expr(_array_of("sum(weight * vector[{}])", dimensions)).alias("vector")
-
-    def there_and_back(vectors: DataFrame) -> DataFrame:
-        by_column = skew_join(matrix, vectors, ["row"]).groupBy("column").agg(sums)
-        return skew_join(matrix, by_column, ["column"]).groupBy("row").agg(sums)
-
     # Hashes make a random start that is the same on every run and in a task that runs again.
     noise = F.expr(_array_of("xxhash64(`row`, {}) / 9.2e18", dimensions))
     vectors = matrix.select("row").distinct().withColumn("vector", noise)
-    for _ in range(passes - 1):
-        vectors = there_and_back(vectors)
-    basis, _ = _orthonormalize(materialize(vectors), dimensions)
-    vectors, strengths = _orthonormalize(materialize(there_and_back(basis)), dimensions)
-    return _degrees(entries, "row").join(vectors, "row"), strengths
+    with repeated_join(matrix, "row") as join_rows, repeated_join(matrix, "column") as join_columns:
+
+        def there_and_back(by_row: DataFrame) -> DataFrame:
+            return join_columns(join_rows(by_row).groupBy("column").agg(sums)).groupBy("row").agg(sums)
+
+        for _ in range(passes - 1):
+            vectors = there_and_back(vectors)
+        before = materialize(vectors)
+        after = materialize(there_and_back(before))
+
+    # The last pass is linear, so what makes its input orthonormal can be applied to its output instead.
+    gram_before, gram_after = run_together(
+        entries.sparkSession, *(partial(_gram_matrix, table, dimensions) for table in (before, after))
+    )
+    to_basis, _ = _orthonormalizer(gram_before)
+    to_directions, strengths = _orthonormalizer(to_basis.T @ gram_after @ to_basis)
+    return _degrees(entries, "row").join(_multiplied(after, to_basis @ to_directions), "row"), strengths
 
 
 def unit_length(rows: DataFrame, column: str) -> DataFrame:
@@ -65,8 +73,7 @@ def _array_of(template: str, dimensions: int) -> str:
     return f"array({', '.join(template.format(index) for index in range(dimensions))})"
 
 
-def _orthonormalize(vectors: DataFrame, dimensions: int) -> tuple[DataFrame, np.ndarray]:
-    """Rotate and scale the vectors so that their columns are orthonormal, the strongest first."""
+def _gram_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
     gram = np.zeros((dimensions, dimensions))
     products = (
         vectors.select("vector", F.posexplode("vector").alias("index", "value"))
@@ -75,14 +82,19 @@ def _orthonormalize(vectors: DataFrame, dimensions: int) -> tuple[DataFrame, np.
     )
     for index, values in products.collect():
         gram[index] = values
+    return gram
+
+
+def _orthonormalizer(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For columns with this Gram matrix: what makes them orthonormal, strongest first, and their strengths."""
     directions, variances, _ = np.linalg.svd(gram, hermitian=True)
     strengths = np.sqrt(variances)
     usable = strengths > NOISE_LEVEL * strengths[0]
-    signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(dimensions)])
-    rotation = directions * np.divide(signs, strengths, out=np.zeros(dimensions), where=usable)
+    signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(gram))])
+    return directions * np.divide(signs, strengths, out=np.zeros(len(gram)), where=usable), strengths * usable
 
-    def project(axis: Column) -> Column:
-        return F.aggregate(F.zip_with(axis, "vector", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
 
-    axes = F.from_json(F.lit(json.dumps(rotation.T.tolist())), "array<array<double>>")
-    return vectors.withColumn("vector", F.transform(axes, project)), strengths * usable
+def _multiplied(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    axes = f"from_json('{json.dumps(matrix.T.tolist())}', 'array<array<double>>')"
+    dot_product = " + ".join(f"axis[{index}] * vector[{index}]" for index in range(len(matrix)))
+    return vectors.withColumn("vector", F.expr(f"transform({axes}, axis -> {dot_product})"))

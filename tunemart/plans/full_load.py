@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from tunemart.sources.inputs import read_input, read_unparsed
 from tunemart.sources.warehouse import Warehouse
 from tunemart.staging.logs import log_stager
 from tunemart.staging.songs import song_stager
-from tunemart.staging.stager import raw_documents, raw_lines
+from tunemart.staging.stager import Staged, raw_documents, raw_lines
 
 log = logging.getLogger(__name__)
 
@@ -65,13 +65,17 @@ def staged_batch(spark: SparkSession, songs: DataFrame | str, logs: DataFrame |
     `songs` is a folder of song files or a table of ``file_path`` and ``body``. `logs` is a folder of log
     files or a table of ``file_path``, ``line_no`` and ``line``. Times are those of the clocks in `zone`.
     """
-    song_files = songs if isinstance(songs, DataFrame) else read_documents(spark, songs)
-    log_lines = logs if isinstance(logs, DataFrame) else read_lines(spark, logs)
-    with (
-        song_stager().scope(raw_documents(song_files)) as staged_songs,
-        log_stager(zone).scope(raw_lines(log_lines)) as staged_plays,
-    ):
-        yield Batch.from_staging(staged_songs, staged_plays)
+
+    def stage_songs() -> Staged:
+        files = songs if isinstance(songs, DataFrame) else read_documents(spark, songs)
+        return staging.enter_context(song_stager().scope(raw_documents(files)))
+
+    def stage_plays() -> Staged:
+        lines = logs if isinstance(logs, DataFrame) else read_lines(spark, logs)
+        return staging.enter_context(log_stager(zone).scope(raw_lines(lines)))
+
+    with ExitStack() as staging:
+        yield Batch.from_staging(*run_together(spark, stage_songs, stage_plays))
 
 
 def load_star(songs: DataFrame | str, logs: DataFrame | str, warehouse: Warehouse, zone: str = "UTC") -> LoadResult:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,16 @@ from tunemart.functions.cleaning import key_text
 from tunemart.model import RELATIONSHIPS, SONGPLAYS, SONGS, TABLES, Star
 from tunemart.operators.joins import union_all
 from tunemart.sources.inputs import read_input
-from tunemart.sources.warehouse import COMPACT, UNORDERED, Draft, Layout, Snapshot, Warehouse
+from tunemart.sources.warehouse import COMPACT, DAY, UNORDERED, Draft, Layout, Snapshot, Warehouse
 
 LAYOUTS = {
     # A lookup by time reads one day. One by artist or song reads about one row group per day, since an
     # artist's plays lie together. One by user reads only the row groups that the Bloom filter lets through.
     # The id comes last so that even a song with a third of all plays is spread over many files.
     SONGPLAYS.name: Layout(
-        period="trunc(CAST(start_time AS date), 'month')",
-        cluster_by=("CAST(start_time AS date)", "artist_id", "song_id", "songplay_id"),
+        time="start_time",
+        period="month",
+        cluster_by=(DAY, "artist_id", "song_id", "songplay_id"),
         bloom_filters=("user_id", "song_id"),
     ),
     SONGS.name: Layout(cluster_by=("artist_id", "song_id"), bloom_filters=("song_id",)),
@@ -44,8 +46,10 @@ def read_star(snapshot: Snapshot) -> Star:
     return {table.name: snapshot.read(table.name).select(*table.columns) for table in TABLES}
 
 
-def look_up(rows: DataFrame, column: str, value: str) -> DataFrame:
-    """The rows that hold `value`, given as text. The typed comparison is pushed down to the Parquet reader."""
+def look_up(snapshot: Snapshot, name: str, column: str, value: str) -> DataFrame:
+    """The rows of a star table that hold `value`, given as text, read with the help of the table's layout."""
+    is_time = value and column == layout_of(name).time
+    rows = snapshot.read_day(name, datetime.fromisoformat(value).date()) if is_time else snapshot.read(name)
     return rows.where(F.col(column) == F.lit(value).cast(rows.schema[column].dataType))
 
 
@@ -68,7 +72,7 @@ def write_clustered(spark: SparkSession, data_dir: str, target: str | None = Non
     def try_lookup(name: str, column: str, probe: str) -> DataFrame:
         value = probes[probe] and probes[probe][column]
         data_type = tables[name].schema[column].dataType
-        return look_up(tables[name], column, value).agg(
+        return look_up(draft, name, column, value).agg(
             F.lit(name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.lit(probe).alias("probe"),

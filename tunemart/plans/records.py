@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import cached
+from tunemart.execution import staging_table
 from tunemart.functions.cleaning import IDENTIFIER, falsy_to_null, matches, strip_quotes
 from tunemart.functions.clock import event_time, is_epoch_millis
 from tunemart.model import ARTISTS, ID_LENGTH, LEVEL_LENGTH, PLAY_PAGE, SONGS, USERS
@@ -175,7 +175,7 @@ class Batch:
 
         The plays are too many to be worth keeping: each table reads only its few columns from the source.
         """
-        with cached(self.songs) as songs:
+        with staging_table(self.songs) as songs:
             yield replace(self, songs=songs)
 
 

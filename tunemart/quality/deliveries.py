@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.execution import materialize
 from tunemart.functions.cleaning import matches
 from tunemart.functions.clock import epoch_seconds, event_date
-from tunemart.functions.json_values import with_key_types
+from tunemart.functions.json_values import explode_keys
 from tunemart.functions.text import file_name
 from tunemart.model import USERS
 from tunemart.operators import ordered
@@ -26,29 +27,35 @@ from tunemart.staging.stager import ORIGIN, raw_documents, raw_lines
 def profile_keys(lines: DataFrame, read_keys: Sequence[str]) -> DataFrame:
     """How many lines have each top-level key with each JSON type, and between which files.
 
-    Each of `read_keys` also gets the type ``missing`` for the lines that lack it. Logs have few distinct
-    shapes, so lines are counted by shape before the shapes are taken apart.
+    Each of `read_keys` also gets the type ``missing`` for the lines that lack it. Those are counted per file,
+    as its lines less its lines with the key.
     """
-    shapes = (
-        with_key_types(lines, "line", "shape")
-        .groupBy("shape")
-        .agg(F.count("*").alias("lines"), F.min("file_path").alias("first"), F.max("file_path").alias("last"))
-    )
-    absent = F.transform(
-        F.array_except(F.lit(list(read_keys)), F.col("shape.key")),
-        lambda key: F.struct(key.alias("key"), F.lit("missing").alias("json_type")),
+    per_file = materialize(explode_keys(lines, "line").groupBy("file_path", "key", "json_type").count())
+    is_read = F.col("key").isin(*read_keys)
+    all_lines = per_file.where("key IS NULL").withColumn("key", F.explode(F.lit(list(read_keys))))
+    missing = (
+        all_lines.unionByName(per_file.where(is_read).withColumn("count", -F.col("count")))
+        .groupBy("file_path", "key")
+        .agg(F.lit("missing").alias("json_type"), F.sum("count").alias("count"))
     )
     return (
-        shapes.select(F.inline(F.concat("shape", absent)), "lines", "first", "last")
-        .groupBy(F.col("key").alias("key_name"), "json_type", F.col("key").isin(*read_keys).alias("is_read"))
-        .agg(F.sum("lines").alias("line_count"), F.min("first").alias("first_file"), F.max("last").alias("last_file"))
+        per_file.unionByName(missing)
+        .where("key IS NOT NULL AND count > 0")
+        .groupBy(F.col("key").alias("key_name"), "json_type", is_read.alias("is_read"))
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.min("file_path").alias("first_file"),
+            F.max("file_path").alias("last_file"),
+        )
     )
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:
     """Each distinct event once, from the line that brought it first, with its number of ``copies``."""
     content = [column for column in events.columns if column not in ORIGIN]
-    return first_per_key(events, content, ORIGIN, copies=F.count("*"))
+    # Grouping by a hash first lets the sort tell most rows apart without comparing their texts.
+    hashed = events.withColumn("digest", F.xxhash64(*content))
+    return first_per_key(hashed, ["digest", *content], ORIGIN, copies=F.count("*")).drop("digest")
 
 
 def arrival_delays(events: DataFrame) -> DataFrame:

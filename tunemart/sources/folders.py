@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +15,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -42,13 +44,22 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def new_temporary_child(self, label: str) -> SharedPath:
+    def child_until_exit(self, label: str) -> SharedPath:
         """Make a uniquely named subfolder that is removed when the application ends."""
         child = self / f"{label}-{uuid.uuid4().hex}"
         child.make_folder()
         child._fs.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def child_for_block(self, label: str) -> Iterator[SharedPath]:
+        """Name a new subfolder for the block to create, and remove it afterwards, also on failure."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        try:
+            yield child
+        finally:
+            child._fs.delete(child._path, True)
+
     def move_to(self, target: SharedPath) -> None:
         """Rename this path, refusing to replace anything."""
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -17,7 +17,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,11 @@ from pyspark.sql.types import StructType
 from tunemart.execution import run_together, shared_folder
 from tunemart.sources.folders import SharedPath
 
-PERIOD = "period"
+# Spark cannot skip row groups by a timestamp_ntz, so files of a table with a time also hold this date column.
+DAY = "_day"
+_PERIOD = "period"
 
+Period = Literal["day", "month"]
 Tables = Mapping[str, DataFrame]
 
 
@@ -35,25 +38,31 @@ Tables = Mapping[str, DataFrame]
 class Layout:
     """How a table's rows are arranged in files, which decides how little a lookup must read.
 
-    period: SQL expression for a date; each date gets a folder of its own.
+    time: a timestamp column by which rows are filed in a folder per `period`, ``day`` or ``month``.
     cluster_by: SQL expressions to sort by across files, so that min/max statistics rule files out.
     bloom_filters: columns looked up by equality that the sort order does not serve.
     compact: gather the rows into well-sized files, for tables to which every task adds only a few.
     """
 
-    period: str | None = None
+    time: str | None = None
+    period: Period = "day"
     cluster_by: tuple[str, ...] = ()
     bloom_filters: tuple[str, ...] = ()
     compact: bool = False
 
+    @property
+    def folder_period(self) -> Period | None:
+        return self.period if self.time else None
+
     def write(self, rows: DataFrame, path: str) -> None:
-        folders = [PERIOD] if self.period else []
-        if self.period:
-            rows = rows.withColumn(PERIOD, F.expr(self.period))
+        folders = [_PERIOD] if self.time else []
+        if self.time:
+            rows = rows.withColumn(DAY, F.col(self.time).cast("date"))
+            rows = rows.withColumn(_PERIOD, F.col(DAY) if self.period == "day" else F.trunc(DAY, self.period))
         if self.cluster_by:
             order = [*folders, *map(F.expr, self.cluster_by)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif self.period or self.compact:
+        elif self.time or self.compact:
             rows = rows.hint("rebalance", *folders)
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.bloom_filters}
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
@@ -68,7 +77,13 @@ COMPACT = Layout(compact=True)
 class _StoredTable:
     schema: dict[str, Any]
     folders: list[str]
-    by_period: bool
+    period: Period | None
+
+    def folders_holding(self, days: Collection[date]) -> list[str]:
+        if days and not self.period:
+            raise ValueError("the table is not filed by time")
+        names = {f"{_PERIOD}={day if self.period == 'day' else day.replace(day=1)}" for day in days}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
 
 @dataclass
@@ -84,23 +99,28 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str, periods: Collection[date] | None = None) -> list[str]:
-        """The folders that hold a table, or only some `periods` of a table that is laid out by period."""
+    def paths(self, name: str, days: Collection[date] | None = None) -> list[str]:
+        """The folders of a table, or only those of the periods that hold any of `days`."""
         if name not in self.tables:
             raise KeyError(f"{self.root} has no table {name!r}")
         table = self.tables[name]
-        if periods is not None and not table.by_period:
-            raise ValueError(f"table {name!r} is not laid out by period")
-        folders = table.folders if periods is None else _of_periods(table.folders, periods)
+        folders = table.folders if days is None else table.folders_holding(days)
         return [f"{self.root}/{name}/{folder}" for folder in folders]
 
-    def read(self, name: str, periods: Collection[date] | None = None) -> DataFrame:
-        paths = self.paths(name, periods)
+    def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
+        """Read a table, or only the whole periods that hold any of `days`."""
+        paths = self.paths(name, days)
         return self.spark.read.schema(StructType.fromJson(self.tables[name].schema)).parquet(*paths)
 
-    def read_or_empty(self, name: str, like: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
-        """Read a table, or no rows with the columns of `like` if the table has yet to be written."""
-        return self.read(name, periods) if name in self.tables else self.spark.read.schema(like.schema).parquet()
+    def read_day(self, name: str, day: date) -> DataFrame:
+        """Read one day of a table that is filed by time, skipping the row groups of all others."""
+        paths = self.paths(name, [day])
+        rows = self.spark.read.schema(StructType.fromJson(self.tables[name].schema).add(DAY, "date")).parquet(*paths)
+        return rows.where(F.col(DAY) == F.lit(day.isoformat()).cast("date")).drop(DAY)
+
+    def read_or_empty(self, name: str, like: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+        """Like `read`, but no rows with the columns of `like` if the table has yet to be written."""
+        return self.read(name, days) if name in self.tables else self.spark.read.schema(like.schema).parquet()
 
 
 class Draft(Snapshot):
@@ -117,20 +137,18 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> DataFrame:
         """Add `rows` to the table, which need not exist yet, without touching its files."""
-        return self.replace_periods(name, rows, layout, periods=())
+        return self.replace_periods(name, rows, layout, days=())
 
-    def replace_periods(
-        self, name: str, rows: DataFrame, layout: Layout, periods: Collection[date]
-    ) -> DataFrame:
-        """Put `rows` in place of what the table holds for `periods`, and keep its other files."""
+    def replace_periods(self, name: str, rows: DataFrame, layout: Layout, days: Collection[date]) -> DataFrame:
+        """Put `rows` in place of the whole periods that hold any of `days`, and keep the table's other files."""
         stored = self.tables.get(name)
         if stored is None:
             return self.replace(name, rows, layout)
         expected = StructType.fromJson(stored.schema).simpleString()
-        if rows.schema.simpleString() != expected or stored.by_period != bool(layout.period):
+        if rows.schema.simpleString() != expected or stored.period != layout.folder_period:
             raise ValueError(f"the new rows differ from table {name!r} in columns or layout: {expected}")
         written = self._write(name, rows, layout)
-        kept = sorted(set(stored.folders) - set(_of_periods(stored.folders, periods)))
+        kept = sorted(set(stored.folders) - set(stored.folders_holding(days)))
         self.tables[name] = replace(stored, folders=kept + written.folders)
         return Snapshot(self.spark, self.root, tables={name: written}).read(name)
 
@@ -163,10 +181,10 @@ class Draft(Snapshot):
         path = f"{self.root}/{name}/{folder}"
         layout.write(rows, path)
         folders = [folder]
-        if layout.period:
+        if layout.time:
             children = SharedPath(self.spark, path).child_names()
-            folders = [f"{folder}/{child}" for child in children if child.startswith(f"{PERIOD}=")]
-        return _StoredTable(rows.schema.jsonValue(), folders, bool(layout.period))
+            folders = [f"{folder}/{child}" for child in children if child.startswith(f"{_PERIOD}=")]
+        return _StoredTable(rows.schema.jsonValue(), folders, layout.folder_period)
 
 
 class Warehouse:
@@ -204,8 +222,3 @@ class Warehouse:
 
 def _commit_file(spark: SparkSession, root: str, version: int) -> SharedPath:
     return SharedPath(spark, f"{root}/_commits/{version:010d}.json")
-
-
-def _of_periods(folders: list[str], periods: Collection[date]) -> list[str]:
-    wanted = {f"{PERIOD}={period.isoformat()}" for period in periods}
-    return [folder for folder in folders if folder.rpartition("/")[2] in wanted]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField, StructType
 
-from tunemart.execution import cached, run_together
+from tunemart.execution import run_together, staging_table
 from tunemart.functions.cleaning import INTEGER, SCIENTIFIC, parse_number
 from tunemart.functions.text import is_json_file
 from tunemart.operators.numbering import number_rows
@@ -99,8 +99,7 @@ class Stager:
 
         The staged rows and the view are dropped afterwards, also when the block fails.
         """
-        with cached(self._screen(raw)) as screened:
-            screened.count()
+        with staging_table(self._screen(raw)) as screened:
             staged = self._split(screened)
             if view:
                 staged.accepted.createTempView(view)

@@ -15,7 +15,7 @@ from tunemart.plans.facts import match_plays
 from tunemart.plans.layout import layout_of
 from tunemart.plans.records import REJECTED_PLAYS, REJECTED_SONGS
 from tunemart.sources.files import number_lines, scan_lines
-from tunemart.sources.inputs import read_input
+from tunemart.sources.inputs import read_input, read_unparsed
 from tunemart.sources.warehouse import COMPACT, Draft, Warehouse
 from tunemart.staging.logs import log_stager
 from tunemart.staging.stager import Stager, raw_lines
@@ -87,26 +87,26 @@ def keep_songs(arriving: DataFrame, warehouse: Warehouse) -> None:
 def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw logs as they arrive, with the same rows as the batch job."""
     warehouse, stager = Warehouse(spark), log_stager()
-    replay(spark, data_dir, "log_lines", lambda lines: keep_staging(lines, stager, warehouse))
+    replay(read_unparsed(spark, data_dir, "log_lines"), lambda lines: keep_staging(lines, stager, warehouse))
     return warehouse.read(stager.table_name)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn plays into facts as they arrive."""
     warehouse, catalogue = Warehouse(spark), read_input(spark, data_dir, "song_records")
-    replay(spark, data_dir, "log_events", lambda events: keep_facts(events, catalogue, warehouse))
+    replay(read_input(spark, data_dir, "log_events"), lambda events: keep_facts(events, catalogue, warehouse))
     return warehouse.read(STREAMED_FACTS)
 
 
 def stream_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the user dimension current as plays arrive."""
     warehouse = Warehouse(spark)
-    replay(spark, data_dir, "log_events", lambda events: keep_users(events, warehouse))
+    replay(read_input(spark, data_dir, "log_events"), lambda events: keep_users(events, warehouse))
     return warehouse.read(USERS.name)
 
 
 def stream_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add songs to the song dimension as their records arrive."""
     warehouse = Warehouse(spark)
-    replay(spark, data_dir, "song_records", lambda arriving: keep_songs(arriving, warehouse))
+    replay(read_input(spark, data_dir, "song_records"), lambda arriving: keep_songs(arriving, warehouse))
     return warehouse.read(SONGS.name)

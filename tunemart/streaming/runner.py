@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import scratch_path, shuffle_partitions
+from tunemart.execution import run_together, scratch_path, write_scratch
 from tunemart.sources.folders import SharedPath
-from tunemart.sources.inputs import SCHEMAS, read_input
+from tunemart.sources.inputs import SCHEMAS
 from tunemart.sources.warehouse import Draft, Warehouse
 from tunemart.staging.stager import ORIGIN
 
+SAMPLES_PER_DELIVERY = 100
+
 BatchHandler = Callable[[DataFrame, Draft], None]
 
 
@@ -58,27 +61,35 @@ def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(folder))
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, consume: Callable[[DataFrame], None], deliveries: int = 3
-) -> None:
-    """Backfill a streaming job from a stored input table, in the order in which its rows once arrived.
+def replay(rows: DataFrame, consume: Callable[[DataFrame], None], deliveries: int = 3) -> None:
+    """Backfill a streaming job from stored `rows`, in the order in which they once arrived.
 
-    The table is cut into `deliveries` that land in a folder one after the other. After each, `consume` is
+    The rows are cut into `deliveries` that land in a folder one after the other. After each, `consume` is
     started anew on the folder's stream and carries on from its checkpoint, as a scheduled run would.
     """
-    rows = read_input(spark, data_dir, table)
+    spark = rows.sparkSession
     home = SharedPath(spark, scratch_path(spark, "replay"))
-    waiting, inbox = home / "waiting", home / "inbox"
-    files = -(-shuffle_partitions(spark) // deliveries)
-    in_order = rows.repartitionByRange(files * deliveries, *(column for column in ORIGIN if column in rows.columns))
-    delivery = F.format_string("%05d", F.floor(F.spark_partition_id() / files))
-    in_order.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-
+    inbox = home / "inbox"
     inbox.make_folder()
-    stream = follow_folder(spark, inbox, table, files)
-    for folder in waiting.child_names():
-        if folder.startswith("delivery="):
-            (waiting / folder).move_to(inbox / folder.replace("=", "-"))
-            consume(stream)
-    if not inbox.child_names():
+    parts = {f"delivery-{number}": part for number, part in enumerate(_cut_by_arrival(rows, deliveries))}
+    run_together(spark, *(partial(write_scratch, part, str(home / name)) for name, part in parts.items()))
+
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(str(inbox))
+    for name in parts:
+        (home / name).move_to(inbox / name)
         consume(stream)
+
+
+def _cut_by_arrival(rows: DataFrame, parts: int) -> Iterator[DataFrame]:
+    """About equal, consecutive parts of `rows`. They are filters at points from a small sample, not a shuffle."""
+    order = [column for column in ORIGIN if column in rows.columns]
+    fraction = min(1.0, SAMPLES_PER_DELIVERY * parts / max(rows.count(), 1))
+    sample = sorted(rows.select(*order).sample(fraction, seed=0).collect())
+    for part in range(1, parts if sample else 1):
+        cut = sample[len(sample) * part // parts]
+        point = F.struct(*(F.lit(cut[column]).cast(rows.schema[column].dataType).alias(column) for column in order))
+        is_earlier = F.struct(*order) < point
+        # The conditions on the path alone are implied, but unlike the others they reach the Parquet reader.
+        yield rows.where((F.col("file_path") <= cut.file_path) & is_earlier)
+        rows = rows.where((F.col("file_path") >= cut.file_path) & ~is_earlier)
+    yield rows

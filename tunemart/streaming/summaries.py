@@ -1,13 +1,14 @@
 """Live summaries of listening in which a play counts however late it arrives.
 
 Without a watermark, Spark's state store could never let go of anything. So these jobs keep their memory in
-warehouse tables laid out by day. A micro-batch reads and rewrites only the days that it touches, and older
-days cost nothing until a late play calls for them.
+warehouse tables filed by day, or by month where days would be tiny. A micro-batch reads and rewrites only
+the periods that it touches, and older ones cost nothing until a late play calls for them.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from tunemart.functions.clock import floor_time, seconds_between
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import top_per_key
 from tunemart.plans.records import SONG_NAME, logged_plays, named
-from tunemart.sources.warehouse import Draft, Layout, Warehouse
+from tunemart.sources.inputs import input_bytes, read_input
+from tunemart.sources.warehouse import Draft, Layout, Period, Warehouse
+from tunemart.staging.stager import ORIGIN
 from tunemart.streaming.runner import drain, replay
 
 HOURLY_PLAYS, HOURLY_LISTENERS = "hourly_plays", "hourly_listeners"
@@ -27,10 +30,8 @@ LISTENING_SESSIONS = "listening_sessions"
 
 WINDOW_HOURS, SLIDE_HOURS = 24, 6
 SESSION_PAUSE_SECONDS = 1800
-
-
-def _by_day(time: str) -> Layout:
-    return Layout(period=f"CAST({time} AS date)")
+# The summaries of a smaller log are filed by month.
+DAILY_FROM_BYTES = 10 * 2**30
 
 
 def _with_days(rows: DataFrame, time: str) -> tuple[DataFrame, set[date]]:
@@ -43,7 +44,7 @@ def _shifted(days: set[date], *offsets: int) -> set[date]:
     return {day + timedelta(offset) for day in days for offset in offsets}
 
 
-def merge_hourly_plays(plays: DataFrame, draft: Draft) -> None:
+def merge_hourly_plays(plays: DataFrame, draft: Draft, period: Period) -> None:
     """Add a batch to the plays and exact distinct listeners per hour and level."""
     hour = ["hour_start", "level"]
     keyed = plays.withColumns({"hour_start": floor_time(F.col("start_time"), 3600), "level": empty_to_null(F.col("level"))})
@@ -51,26 +52,26 @@ def merge_hourly_plays(plays: DataFrame, draft: Draft) -> None:
 
     listeners = visits.drop("plays")
     unseen = listeners.subtract(draft.read_or_empty(HOURLY_LISTENERS, listeners, days))
-    unseen = draft.append(HOURLY_LISTENERS, unseen, _by_day("hour_start"))
+    unseen = draft.append(HOURLY_LISTENERS, unseen, Layout("hour_start", period))
     gains = union_all([visits, unseen.withColumn("listeners", F.lit(1))], fill_missing=True).drop("user_id")
     totals = (
         gains.unionByName(draft.read_or_empty(HOURLY_PLAYS, gains, days))
         .groupBy(*hour)
         .agg(F.sum("plays").alias("plays"), F.sum("listeners").alias("listeners"))
     )
-    draft.replace_periods(HOURLY_PLAYS, totals, _by_day("hour_start"), days)
+    draft.replace_periods(HOURLY_PLAYS, totals, Layout("hour_start", period), days)
 
 
-def merge_top_songs(plays: DataFrame, draft: Draft, places: int = 5) -> None:
+def merge_top_songs(plays: DataFrame, draft: Draft, period: Period, places: int = 5) -> None:
     """Add the plays of a batch that were not sent before to the sliding windows, and chart those anew."""
     offered, days = _with_days(named(plays).select("user_id", "ts", *SONG_NAME, "start_time").distinct(), "start_time")
     unseen = offered.subtract(draft.read_or_empty(COUNTED_PLAYS, offered, days))
-    unseen = draft.append(COUNTED_PLAYS, unseen, _by_day("start_time"))
+    unseen = draft.append(COUNTED_PLAYS, unseen, Layout("start_time", period))
 
     per_slide = unseen.groupBy(floor_time(F.col("start_time"), SLIDE_HOURS * 3600).alias("slide"), *SONG_NAME).count()
     starts = F.array(*(F.col("slide") - timedelta(hours=hours) for hours in range(0, WINDOW_HOURS, SLIDE_HOURS)))
     gains = per_slide.select(F.explode(starts).alias("window_start"), *SONG_NAME, F.col("count").alias("plays"))
-    window_days, layout = _shifted(days, -1, 0), _by_day("window_start")
+    window_days, layout = _shifted(days, -1, 0), Layout("window_start", period)
     counts = (
         gains.unionByName(draft.read_or_empty(WINDOW_COUNTS, gains, window_days))
         .groupBy("window_start", *SONG_NAME)
@@ -81,7 +82,7 @@ def merge_top_songs(plays: DataFrame, draft: Draft, places: int = 5) -> None:
     draft.replace_periods(TOP_SONGS, chart.select("window_start", "place", *SONG_NAME, "plays"), layout, window_days)
 
 
-def merge_sessions(plays: DataFrame, draft: Draft) -> None:
+def merge_sessions(plays: DataFrame, draft: Draft, period: Period) -> None:
     """Add a batch to the listening sessions, extending and joining stored ones where it touches them.
 
     Plays within one pause-long slot always share a session and are summed first. That leaves at most 48
@@ -94,20 +95,21 @@ def merge_sessions(plays: DataFrame, draft: Draft) -> None:
     days = _shifted(days, -1, 0, 1)
     if days and LISTENING_SESSIONS in draft:
         days |= _first_days_of_sessions_on(draft.read(LISTENING_SESSIONS), days)
-    stored = draft.read_or_empty(LISTENING_SESSIONS, stretches, days)
-    draft.replace_periods(LISTENING_SESSIONS, _join_stretches(stretches.unionByName(stored)), _by_day("first_played"), days)
+    stored = draft.read_or_empty(LISTENING_SESSIONS, stretches, days).select(*stretches.columns)
+    dates = {f"{end}_day": F.col(f"{end}_played").cast("date") for end in ("first", "last")}
+    sessions = _join_stretches(stretches.unionByName(stored)).withColumns(dates)
+    draft.replace_periods(LISTENING_SESSIONS, sessions, Layout("first_played", period), days)
 
 
 def _first_days_of_sessions_on(sessions: DataFrame, days: set[date]) -> set[date]:
     """The days under which the sessions are filed that reach into `days` from before.
 
-    Such a session spans the midnight at which a run of those days begins. Parquet statistics rule out
-    nearly all files for that condition.
+    Such a session spans the midnight at which a run of those days begins. The statistics of the two date
+    columns rule out nearly all files for that condition.
     """
-    midnights = [F.lit(day.isoformat()).cast("timestamp_ntz") for day in sorted(days - _shifted(days, 1))]
-    spans = [(F.col("first_played") < midnight) & (F.col("last_played") >= midnight) for midnight in midnights]
-    first_days = sessions.where(_any_of(spans)).select(F.col("first_played").cast("date")).distinct()
-    return {day for (day,) in first_days.collect()}
+    run_starts = [F.lit(day.isoformat()).cast("date") for day in sorted(days - _shifted(days, 1))]
+    spans = [(F.col("first_day") < start) & (F.col("last_day") >= start) for start in run_starts]
+    return {day for (day,) in sessions.where(_any_of(spans)).select("first_day").distinct().collect()}
 
 
 def _any_of(conditions: list[Column]) -> Column:
@@ -133,17 +135,26 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
     )
 
 
-MERGES = {HOURLY_PLAYS: merge_hourly_plays, TOP_SONGS: merge_top_songs, LISTENING_SESSIONS: merge_sessions}
+# Each summary's merge, and the columns of the log that it needs beside page, user and time.
+SUMMARIES = {
+    HOURLY_PLAYS: (merge_hourly_plays, ["level"]),
+    TOP_SONGS: (merge_top_songs, SONG_NAME),
+    LISTENING_SESSIONS: (merge_sessions, []),
+}
 
 
-def keep_summary(events: DataFrame, table: str, warehouse: Warehouse) -> None:
-    """Bring one of the tables in `MERGES` up to date with a stream of log events."""
-    drain(logged_plays(events).select("user_id", "ts", "start_time", "level", *SONG_NAME), warehouse, table, MERGES[table])
+def keep_summary(events: DataFrame, table: str, warehouse: Warehouse, period: Period = "day") -> None:
+    """Bring one of the `SUMMARIES` up to date with a stream of log events. The period cannot change later."""
+    merge, details = SUMMARIES[table]
+    plays = logged_plays(events).select("user_id", "ts", "start_time", *details)
+    drain(plays, warehouse, table, partial(merge, period=period))
 
 
 def _replayed_summary(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    warehouse = Warehouse(spark)
-    replay(spark, data_dir, "log_events", lambda events: keep_summary(events, table, warehouse))
+    warehouse, (_, details) = Warehouse(spark), SUMMARIES[table]
+    period = "day" if input_bytes(spark, data_dir, "log_events") >= DAILY_FROM_BYTES else "month"
+    log = read_input(spark, data_dir, "log_events").select(*ORIGIN, "page", "user_id", "ts", *details)
+    replay(log, lambda events: keep_summary(events, table, warehouse, period))
     return warehouse.read(table)
 
 
@@ -159,4 +170,4 @@ def stream_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's arriving plays into listening sessions at pauses of 30 minutes."""
-    return _replayed_summary(spark, data_dir, LISTENING_SESSIONS)
+    return _replayed_summary(spark, data_dir, LISTENING_SESSIONS).drop("first_day", "last_day")
