@@ -162,8 +162,8 @@ def _stored_star(rng):
     return {
         "stored_songplays": facts,
         "stored_users": [
-            {"user_id": user_id, "first_name": rng.choice(NAMES), "gender": rng.choice(["F", "", None]), "level": "paid"}
-            for user_id in [0, 7, 8, *range(20, 160, 2)]
+            {"user_id": user, "first_name": rng.choice(NAMES), "gender": rng.choice(["F", "", None]), "level": "paid"}
+            for user in [0, 7, 8, *range(20, 160, 2)]
         ],
         "stored_songs": [
             {
@@ -207,4 +207,5 @@ def _key_changes(rng):
     requests += [("songs", "rekey", f"chain {link}", f"chain {link + 1}") for link in range(21)]
     requests += [("songs", "rekey", f"loop {link}", f"loop {(link + 1) % 4}") for link in range(6)]
     rng.shuffle(requests)
-    return [dict(zip(("request_id", "entity", "op", "old_key", "new_key"), (at, *row))) for at, row in enumerate(requests)]
+    columns = ("request_id", "entity", "op", "old_key", "new_key")
+    return [dict(zip(columns, (at, *row))) for at, row in enumerate(requests)]

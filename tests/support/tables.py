@@ -56,7 +56,8 @@ def event(line_no, time="2024-11-05 12:00:00", **values):
 
 
 def record(file_path, **values):
-    return {"file_path": file_path, "song_id": "S1", "title": "Fjord", "artist_id": "A1", "artist_name": "Børge", **values}
+    song = {"song_id": "S1", "title": "Fjord", "artist_id": "A1", "artist_name": "Børge"}
+    return {"file_path": file_path, **song, **values}
 
 
 def fact(songplay_id, time="2024-09-02 12:00:00", **values):

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 from tests.support.tables import write_tree
 
-_SONG_KEYS = "song_id title year duration artist_id artist_name artist_location artist_latitude artist_longitude".split()
+_ARTIST_KEYS = ["artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude"]
+_SONG_KEYS = ["song_id", "title", "year", "duration", *_ARTIST_KEYS]
 _SONGS = {
     "A/1.json": ("S1", "First Light", 0, 218.931795, "A1", "Ada Quartet", "", 0.0, -0.127585),
     "A/2.json": ("S2", "Night Bus", 2004, 180.5, "A1", "Ada Quartet", "Leeds", 53.8, -1.55),

@@ -1,5 +1,7 @@
 """Every job that has SQL returns what its SQL returns, on realistic, awkward and empty input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_equals_sql
@@ -11,6 +13,25 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_file(job).exists()}
 NUMBERED_FREELY = ("star_full_load", "fact_songplays", "append_songplays")
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side, since one small job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            assert_equals_sql,
+            JOBS[case["name"]],
+            spark,
+            request.getfixturevalue(case["folder"]),
+            ["songplay_id"] if case["name"] in NUMBERED_FREELY else [],
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_sql(spark, data_dir, name):
-    assert_equals_sql(JOBS[name], spark, data_dir, ["songplay_id"] if name in NUMBERED_FREELY else [])
+def test_job_equals_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()

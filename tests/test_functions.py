@@ -40,7 +40,8 @@ def test_calendar_agrees_with_python(evaluate):
 
     def calendar(value):
         time = clock.event_time(value)
-        return F.struct(clock.format_timestamp(time), clock.floor_time(time, 3600), *clock.calendar_fields(time).values())
+        fields = clock.calendar_fields(time).values()
+        return F.struct(clock.format_timestamp(time), clock.floor_time(time, 3600), *fields)
 
     times = [datetime.fromtimestamp(round(value / 1000), UTC).replace(tzinfo=None) for value in values]
     assert [tuple(row) for row in evaluate(calendar, "bigint", values)] == [
@@ -130,10 +131,12 @@ def test_json_values_keep_their_type_and_digits(spark):
         "0.1000000000000000015": ("0.1", None, None, Decimal("0.100000000000000002")),
         '"1,5"': ("1,5", "1,5", None, None),
     }
-    frame = spark.createDataFrame([(value, f'{{"A": 1, "a": {value}}}') for value in expected], "value string, source string")
+    sources = [(value, f'{{"A": 1, "a": {value}}}') for value in expected]
+    frame = spark.createDataFrame(sources, "value string, source string")
     objects = parse_objects(frame, "source", ["a"])
     a = objects["a"]
-    read = objects.rows.select("value", a.text_if_set(), a.string(), a.whole_number(), a.decimal_if_set(DecimalType(38, 18)))
+    readings = [a.text_if_set(), a.string(), a.whole_number(), a.decimal_if_set(DecimalType(38, 18))]
+    read = objects.rows.select("value", *readings)
     assert {value: tuple(rest) for value, *rest in read.collect()} == expected
 
 

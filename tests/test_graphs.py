@@ -46,7 +46,8 @@ def stationary(nodes, edges):
     weights = np.zeros((len(nodes), len(nodes)))
     for source, target, weight in edges:
         weights[index[target], index[source]] += weight
-    visits = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / np.maximum(weights.sum(axis=0), 1), np.ones(len(nodes)))
+    moves = 0.85 * weights / np.maximum(weights.sum(axis=0), 1)
+    visits = np.linalg.solve(np.eye(len(nodes)) - moves, np.ones(len(nodes)))
     return dict(zip(nodes, visits / max(visits.sum(), 1)))
 
 

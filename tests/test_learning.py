@@ -82,12 +82,14 @@ def test_upgrade_is_predicted_for_every_free_user(spark, data_dir):
 def test_predictions_beat_their_baseline_without_seeing_the_future(spark, sample_dir, question):
     events = user_events(read_input(spark, sample_dir, "log_events"))
     learned = propensity.predict(events, question, "2024-12-16")
-    yes, no = (np.array(rows(learned.rows.where(F.col(question.name) == answer), "probability")) for answer in (True, False))
+    answer = F.col(question.name)
+    yes, no = (np.array(rows(learned.rows.where(side), "probability")) for side in (answer, ~answer))
     assert learned.metrics["auc"] == pytest.approx((np.sign(yes - no.T).mean() + 1) / 2, abs=0.005)
     assert learned.metrics["auc"] > learned.metrics["baseline_auc"] > 0.6
 
     blind = propensity.predict(events.where(F.col("ts") < CUTOFF), question, "2024-12-16")
-    assert dict(rows(blind.rows, "user_id", "probability")) == pytest.approx(dict(rows(learned.rows, "user_id", "probability")))
+    without_future, with_future = (dict(rows(run.rows, "user_id", "probability")) for run in (blind, learned))
+    assert without_future == pytest.approx(with_future)
 
 
 def test_release_years_match_the_baseline_and_ignore_a_songs_own_year(spark, sample_dir):
@@ -151,14 +153,14 @@ def test_embeddings_predict_neighbours_in_held_out_sessions(spark, sample_dir):
 def test_planted_accounts_are_flagged_and_ordinary_ones_are_not(spark, tmp_path):
     rng, start = random.Random(0), datetime(2024, 11, 4)
     plays = [
-        {"user_id": str(user), "minute": 1440 * day + 4 * step, "session_id": day + 1, "song": f"song {rng.randrange(99)}"}
+        {"user_id": str(user), "minute": 1440 * day + 4 * step, "session_id": day + 1, "song": str(rng.randrange(99))}
         for user in range(1, 151)
         for day in range(rng.randint(1, 5))
         for step in range(rng.randint(2, 15))
     ]
     plays += [{"user_id": "900", "minute": minute} for minute in range(0, 2880, 3)]
     plays += [
-        {"user_id": "901", "minute": 1440 * day, "session_id": home, "location": f"town {home}", "song": f"{day} {home}"}
+        {"user_id": "901", "minute": 1440 * day, "session_id": home, "location": str(home), "song": f"{day} {home}"}
         for day in range(20)
         for home in range(1, 7)
     ]

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.support.compare import configured, nothing_is_staged, rows, rows_scanned
 from tests.support.tables import event, fact, record, write_data_folder, write_tree
 from tests.support.tiny_service import EXPECTED_STAR, write_folders
-from tunemart.model import DIMENSIONS, TABLES
-from tunemart.plans import curation, full_load, incremental, records, restartable
+from tunemart.model import DIMENSIONS, SONGS, TABLES
+from tunemart.plans import curation, full_load, incremental, merges, records, repairs, restartable
 from tunemart.plans.audit import IntegrityError, audit_star
-from tunemart.plans.layout import look_up, read_star, write_tables
+from tunemart.plans.layout import look_up
+from tunemart.plans.publishing import read_star, write_tables
 from tunemart.quality.constraints import conform_to_schema, missing_parents
 from tunemart.sources.inputs import read_input, read_stored_star
 from tunemart.sources.warehouse import Draft, Warehouse
@@ -60,6 +61,12 @@ def test_folders_load_into_the_expected_star_every_time(spark, tmp_path, warehou
     assert "left_over" in warehouse.snapshot() and nothing_is_staged(spark)
 
 
+def test_one_faulty_line_refuses_a_strict_load_from_folders(spark, tmp_path, warehouse):
+    with pytest.raises(IntegrityError, match="log_staging_quarantine: 1 rows"):
+        full_load.load_star(*write_folders(tmp_path, extra_lines=["{"]), warehouse, strict=True)
+    assert not Path(warehouse.root).exists() and nothing_is_staged(spark)
+
+
 def test_empty_folders_give_five_empty_tables(tmp_path, warehouse):
     loaded = full_load.load_star(write_tree(tmp_path / "songs", {}), write_tree(tmp_path / "logs", {}), warehouse)
     assert loaded.matched_plays == 0
@@ -119,6 +126,13 @@ def test_a_merge_keeps_stored_rows_and_overwrites_only_users(spark, small_dir, w
     assert fact_files < set(warehouse.read("songplays").inputFiles())
 
 
+def test_a_single_merge_publishes_only_the_tables_own_columns(spark, small_dir, warehouse):
+    assert "inserted" in merges.merge_songs(spark, small_dir, warehouse.root).columns
+    assert warehouse.read("songs").columns == SONGS.columns
+    report = incremental.star_incremental_load(spark, small_dir, warehouse.root)
+    assert rows(report.where("table_name = 'songs'"), "inserted", "skipped") == [(0, 2)]
+
+
 def test_a_resumed_load_equals_an_unbroken_one(spark, small_dir, warehouse):
     batch, unbroken = records.read_batch(spark, small_dir), Warehouse(spark)
     full_load.rebuild_star(batch, unbroken)
@@ -128,12 +142,12 @@ def test_a_resumed_load_equals_an_unbroken_one(spark, small_dir, warehouse):
             raise restartable.LoadStopped
 
     with pytest.raises(restartable.LoadStopped):
-        restartable.load_table_by_table(batch, warehouse, stop)
+        restartable.load_table_by_table(batch, warehouse, "monday", stop)
     stopped = warehouse.snapshot()
     assert list(stopped.tables) == ["artists", "songs", "users"] and nothing_is_staged(spark)
     assert list(Path(warehouse.root, "time").rglob("*.parquet"))
 
-    restartable.load_table_by_table(batch, warehouse)
+    restartable.load_table_by_table(batch, warehouse, "monday")
     assert star_rows(warehouse) == star_rows(unbroken)
     assert all(warehouse.snapshot().paths(name) == stopped.paths(name) for name in stopped.tables)
 
@@ -143,7 +157,7 @@ def test_a_stop_after_writing_facts_does_not_double_them(spark, small_dir, wareh
     commit = Draft.commit
 
     def crash_with_facts(draft, notes=None):
-        if "songplays" in draft:
+        if restartable.TRACED_FACTS in draft:
             raise restartable.LoadStopped
         commit(draft, notes)
 
@@ -153,7 +167,7 @@ def test_a_stop_after_writing_facts_does_not_double_them(spark, small_dir, wareh
 
     december = events.where("file_path LIKE '%/12/%'")
     assert [restartable.load_unseen_files(seen, songs, warehouse) for seen in (december, events, events)] == [1, 1, 0]
-    assert rows(warehouse.read("songplays"), "songplay_id") == [(1,), (2,), (3,)]
+    assert rows(warehouse.read(restartable.TRACED_FACTS), "songplay_id") == [(1,), (2,), (3,)]
     assert rows(restartable.file_report(warehouse), "loaded_run", "facts") == [(2, 1), (3, 2)]
 
 
@@ -191,6 +205,14 @@ def test_key_changes_reach_every_reference_and_nothing_else(spark, sample_dir, w
         assert sorted(list(map(str, row)) for row in warehouse.read(name).collect()) == sorted(expected)
 
 
+def test_placeholders_make_every_foreign_key_hold(spark, awkward_dir, warehouse):
+    before = read_stored_star(spark, awkward_dir)
+    added = repairs.repair_orphans(spark, awkward_dir, warehouse.root).count()
+    after = {**before, **{table.name: warehouse.read(table.name) for table in DIMENSIONS}}
+    assert missing_parents(after).isEmpty()
+    assert 0 < added == sum(after[name].count() - before[name].count() for name in before)
+
+
 def test_the_fact_layout_lets_every_lookup_skip_most_files(spark, warehouse):
     facts = spark.range(200_000).selectExpr(
         "id AS songplay_id",

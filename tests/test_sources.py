@@ -40,8 +40,9 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
 
 def test_delimited_text_survives_writing_and_reading(spark, tmp_path):
     texts = ["﻿mark", "a\tb", "a\r\nb\r", "\\", "\\t", "\\\t\\\\n", '"q"', " pad ", "\0", " 🎵", "\\N", None]
+    typed = (Decimal("-0.50"), datetime(2024, 3, 10, 2, 30), True)
     frame = spark.createDataFrame(
-        [(text, at or None, Decimal("-0.50"), datetime(2024, 3, 10, 2, 30), True, text) for at, text in enumerate(texts)],
+        [(text, at or None, *typed, text) for at, text in enumerate(texts)],
         "first string, number bigint, amount decimal(4,2), time timestamp_ntz, flag boolean, last string",
     )
     write_tsv(frame, str(tmp_path / "out"))
@@ -88,6 +89,20 @@ def test_only_the_named_periods_are_replaced(spark, warehouse):
     assert draft.read("visits", days[:1]).inputFiles() == untouched
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
+    draft, by_month = warehouse.draft(), Layout(time="day", period="month")
+    for day in (1, 2, 3):
+        draft.append("visits", spark.sql(f"SELECT DATE '2024-01-0{day}' AS day"), by_month)
+    draft.commit()
+    assert warehouse.unused_folders() == []
+
+    warehouse.compact("visits")
+    assert rows(warehouse.read("visits")) == rows(draft.read("visits"))
+    assert len(warehouse.read("visits").inputFiles()) == 1
+    assert rows(warehouse.snapshot().read_day("visits", date(2024, 1, 2))) == [(date(2024, 1, 2),)]
+    assert warehouse.unused_folders() == sorted(path.rpartition("/")[0] for path in draft.paths("visits"))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
@@ -100,7 +115,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_reset_empties_a_namespace_and_removes_no_file(spark, awkward_dir, tmp_path):
     catalog.export_star(spark, read_stored_star(spark, awkward_dir), "old_star", str(tmp_path))
-    spark.range(4).selectExpr("id", "concat('p/', id % 2) AS part").write.partitionBy("part").saveAsTable("old_star.extra")
+    extra = spark.range(4).selectExpr("id", "concat('p/', id % 2) AS part")
+    extra.write.partitionBy("part").saveAsTable("old_star.extra")
     spark.sql("CREATE VIEW old_star.shown AS SELECT 1 AS one")
     assert spark.table("old_star.songplays").count() == 2400
     data_files = list(tmp_path.rglob("*.parquet"))

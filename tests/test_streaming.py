@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the order of arrival, and wherever they crash."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -35,8 +35,16 @@ STREAMS = {
         loads.STREAMED_FACTS,
         lambda events, warehouse, catalogue: loads.keep_facts(events, catalogue, warehouse),
     ),
-    loads.stream_users: ("log_events", "users", lambda events, warehouse, _: loads.keep_users(events, warehouse)),
-    loads.stream_catalogue: ("song_records", "songs", lambda records, warehouse, _: loads.keep_songs(records, warehouse)),
+    loads.stream_users: (
+        "log_events",
+        loads.STREAMED_USERS,
+        lambda events, warehouse, _: loads.keep_users(events, warehouse),
+    ),
+    loads.stream_catalogue: (
+        "song_records",
+        loads.STREAMED_SONGS,
+        lambda records, warehouse, _: loads.keep_songs(records, warehouse),
+    ),
     summaries.stream_hourly_plays: summary(summaries.HOURLY_PLAYS),
     summaries.stream_top_songs: summary(summaries.TOP_SONGS),
     summaries.stream_listening_sessions: summary(summaries.LISTENING_SESSIONS),
@@ -75,7 +83,7 @@ def test_crashes_before_and_after_a_commit_lose_and_repeat_nothing(
 
 
 def test_a_late_play_joins_sessions_that_began_days_before(spark, tmp_path, warehouse):
-    marathon = [f"2024-11-{day:02} {hour:02}:{minute}:00" for day in (1, 2, 3, 4) for hour in range(24) for minute in (10, 30, 50)]
+    marathon = [str(datetime(2024, 11, 1, 0, 10) + timedelta(minutes=20 * step)) for step in range(288)]
     apart = ["2024-10-01 12:00:00", "2024-11-05 00:20:00"]
 
     def deliver(name, times):

@@ -54,7 +54,9 @@ def session_companions(facts: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def overlapping_audiences(facts: DataFrame, threshold: Fraction = Fraction(15, 100), min_listeners: int = 10) -> DataFrame:
+def overlapping_audiences(
+    facts: DataFrame, threshold: Fraction = Fraction(15, 100), min_listeners: int = 10
+) -> DataFrame:
     """All pairs of artists with enough listeners whose audiences have at least this Jaccard similarity."""
     return similar_pairs(facts, ["user_id"], "artist_id", threshold, min_listeners).select(
         F.least("item", "partner").alias("artist_a"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tunemart.analytics.charts import total_seconds
 from tunemart.execution import materialize
 from tunemart.functions.clock import MILLIS_PER_HOUR, event_date, week_start
+from tunemart.model import PLAY_ORDER
 from tunemart.operators import ordered
 from tunemart.operators.joins import skew_join
-from tunemart.plans.dimensions import PLAY_ORDER
 from tunemart.plans.records import on_play_page, read_plays, user_events
 from tunemart.sources.inputs import read_facts, read_input
 from tunemart.sources.warehouse import Warehouse

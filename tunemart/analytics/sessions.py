@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tunemart.execution import materialize
 from tunemart.functions.cleaning import empty_to_null
-from tunemart.model import PLAY_PAGE
+from tunemart.model import ORIGIN, PLAY_PAGE
 from tunemart.operators import ordered
 from tunemart.plans.records import SONG_NAME, named, read_plays, user_events
 from tunemart.sources.inputs import read_facts, read_input
-from tunemart.staging.stager import ORIGIN
 
 SESSION = ["user_id", "session_id"]
 # The order of the facts within a session.
@@ -29,7 +28,8 @@ def _in_logged_sessions(events: DataFrame) -> DataFrame:
 
 def session_spans(facts: DataFrame) -> DataFrame:
     """When each session ``begins`` and ``ends``."""
-    return in_sessions(facts).groupBy(*SESSION).agg(F.min("start_time").alias("begins"), F.max("start_time").alias("ends"))
+    sessions = in_sessions(facts).groupBy(*SESSION)
+    return sessions.agg(F.min("start_time").alias("begins"), F.max("start_time").alias("ends"))
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:

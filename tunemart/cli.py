@@ -44,7 +44,7 @@ def run_job(args: argparse.Namespace) -> None:
 def load(args: argparse.Namespace) -> None:
     """Rebuild the star from a folder of song files and a folder of log files."""
     spark = _session(args)
-    loaded = load_star(args.songs, args.logs, Warehouse(spark, args.warehouse), args.zone)
+    loaded = load_star(args.songs, args.logs, Warehouse(spark, args.warehouse), args.zone, args.strict)
     if args.namespace:
         export_star(spark, loaded.star, args.namespace, args.warehouse)
     print(f"{loaded.matched_plays} plays carry an artist")
@@ -68,9 +68,9 @@ def follow(args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     if args.table == "log_staging":
         loads.stage_new_files(args.inbox, log_stager(), warehouse)
-    elif args.table == "songs":
+    elif args.table == loads.STREAMED_SONGS:
         loads.keep_songs(follow_folder(spark, args.inbox, "song_records"), warehouse)
-    elif args.table == "users":
+    elif args.table == loads.STREAMED_USERS:
         loads.keep_users(follow_folder(spark, args.inbox, "log_events"), warehouse)
     elif args.table == loads.STREAMED_FACTS:
         catalogue = read_input(spark, args.catalogue or args.warehouse, "song_records")
@@ -93,6 +93,17 @@ def list_files(args: argparse.Namespace) -> None:
     _deliver(list_json_files(_session(args), args.root), args)
 
 
+def compact(args: argparse.Namespace) -> None:
+    """Rewrite a table that many appends have left in small files."""
+    Warehouse(_session(args), args.warehouse).compact(args.table)
+
+
+def list_unused(args: argparse.Namespace) -> None:
+    """List the folders of a warehouse that its latest commit does not use. Nothing is removed."""
+    for path in Warehouse(_session(args), args.warehouse).unused_folders():
+        print(path)
+
+
 def reset(args: argparse.Namespace) -> None:
     """Recreate a catalog namespace with the five empty star tables."""
     reset_namespace(_session(args), args.namespace, args.location)
@@ -122,13 +133,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     loading = command("load", load, "songs", "logs", "warehouse")
+    loading.add_argument("--strict", action="store_true", help="refuse the load if any record is faulty")
     loading.add_argument("--namespace", help="also copy the star into this catalog namespace, replacing it")
     for added in (loading, command("merge", merge, "songs", "logs", "warehouse")):
         added.add_argument("--zone", default="UTC", help="the zone whose wall-clock time the star stores")
     command("ingest", ingest, "songs", "logs", "warehouse")
 
     following = command("follow", follow, "inbox", "warehouse")
-    tables = ["log_staging", "songs", "users", loads.STREAMED_FACTS, *summaries.SUMMARIES]
+    tables = ["log_staging", loads.STREAMED_SONGS, loads.STREAMED_USERS, loads.STREAMED_FACTS, *summaries.SUMMARIES]
     following.add_argument("--table", required=True, choices=tables, help="log_staging reads JSON, the others Parquet")
     following.add_argument("--catalogue", help="the data folder with song_records; by default the warehouse")
 
@@ -139,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         added.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    command("compact", compact, "warehouse", "table")
+    command("unused", list_unused, "warehouse")
     command("reset", reset, "namespace").add_argument("--location", help="where the tables' files will lie")
     return parser
 

@@ -15,7 +15,6 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunemart.sources.folders import SharedPath
 
@@ -76,11 +75,6 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return table, table.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value` as a one-row generator, so that Catalyst does not copy it into every filter that uses it."""
-    return F.explode(F.array(value))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block and release them afterwards, also on failure."""

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, TimestampNTZType
 
 from tunemart.functions.clock import format_timestamp
 
-# Spellings of numbers. Spark's casts alone would also take padding and control characters.
+# Spellings of numbers and dates. Spark's casts alone would also take padding and control characters.
 IDENTIFIER = "[0-9]{1,18}"
 INTEGER = "[+-]?[0-9]+"
 PLAIN_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
 SCIENTIFIC = r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?"
+ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -54,6 +55,7 @@ def strip_quotes(text: Column) -> Column:
     return F.btrim(text, F.lit('"'))
 
 
-def key_text(key: Column, data_type: DataType) -> Column:
-    """A key as reports and curators spell it: numbers in plain decimal, times to the second."""
-    return format_timestamp(key) if isinstance(data_type, TimestampNTZType) else key.cast("string")
+def key_text(rows: DataFrame, column: str) -> Column:
+    """A key of `rows` as reports and curators spell it: numbers in plain decimal, times to the second."""
+    is_time = isinstance(rows.schema[column].dataType, TimestampNTZType)
+    return format_timestamp(F.col(column)) if is_time else F.col(column).cast("string")

@@ -22,8 +22,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from tunemart.execution import evaluated_once
 from tunemart.functions.cleaning import SCIENTIFIC, matches
+from tunemart.functions.evaluation import evaluated_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'

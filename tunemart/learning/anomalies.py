@@ -70,9 +70,9 @@ def score_accounts(plays: DataFrame, threshold: float = 4.0) -> DataFrame:
         deviation = (F.log1p(signal) - median) / max((high - median) / DEVIATIONS_TO_95TH, MIN_SPREAD)
         deviations.append(F.struct(deviation.alias("score"), F.lit(f"{suspicion}: {signal}").alias("reason")))
     flagged = F.col("worst.score") > threshold
-    return accounts.withColumn("worst", F.greatest(*deviations)).select(
-        *accounts.columns, "worst.score", flagged.alias("flagged"), F.when(flagged, F.col("worst.reason")).alias("reason")
-    )
+    reason = F.when(flagged, F.col("worst.reason"))
+    scored = accounts.withColumn("worst", F.greatest(*deviations))
+    return scored.select(*accounts.columns, "worst.score", flagged.alias("flagged"), reason.alias("reason"))
 
 
 def flag_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

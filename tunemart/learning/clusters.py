@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tunemart.analytics.sessions import SESSION, in_sessions
 from tunemart.execution import materialize, run_together
 from tunemart.functions.clock import is_weekday
+from tunemart.functions.evaluation import constant
 from tunemart.operators.joins import skew_join
 from tunemart.operators.spectral import spectral_vectors, unit_length
 from tunemart.sources.inputs import read_facts
@@ -23,18 +25,30 @@ RESTARTS = 3
 SCENE_PASSES = 5
 
 
-def with_cluster(points: DataFrame, coordinates: Column, weight: Column, clusters: int, name: str) -> DataFrame:
-    """Add each point's k-means cluster, numbered from 0. The best of several starts is kept."""
-    few = [point for (point,) in points.select(coordinates).distinct().limit(clusters + 1).collect()]
+def with_cluster(
+    points: DataFrame, coordinates: Sequence[Column], weight: Column, clusters: int, name: str
+) -> DataFrame:
+    """Add each point's k-means cluster, numbered from 0."""
+    centres = _centres(points.select(F.array(*coordinates).alias("features"), weight.alias("weight")), clusters)
+
+    def squared_distance(centre: Column) -> Column:
+        return sum((coordinate - centre[at]) ** 2 for at, coordinate in enumerate(coordinates))
+
+    distances = F.transform(constant(sorted(centres), "array<array<double>>"), squared_distance)
+    nearest = F.array_position(name, F.array_min(name)).cast("int") - 1
+    return points.withColumn(name, distances).withColumn(name, nearest)
+
+
+def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    """The centres of the best of several k-means runs, or the points themselves if there are no more."""
+    few = [point for (point,) in points.select("features").distinct().limit(clusters + 1).collect()]
     if len(few) <= clusters:
-        # Spark's k-means fails with fewer distinct points than clusters; each is simply a cluster of its own.
-        known = F.lit(sorted(few)).cast("array<array<double>>")
-        return points.withColumn(name, (F.array_position(known, coordinates) - 1).cast("int"))
-    prepared = points.withColumns({"_point": array_to_vector(coordinates), "_weight": weight})
-    settings = {"k": clusters, "featuresCol": "_point", "weightCol": "_weight", "predictionCol": name}
-    fits = (partial(KMeans(seed=seed, initSteps=3, maxIter=100, **settings).fit, prepared) for seed in range(RESTARTS))
-    best = min(run_together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(prepared).drop("_point", "_weight")
+        return few
+    vectors = points.withColumn("features", array_to_vector(F.col("features")))
+    runs = (KMeans(k=clusters, weightCol="weight", seed=seed, initSteps=3, maxIter=100) for seed in range(RESTARTS))
+    models = run_together(points.sparkSession, *(partial(run.fit, vectors) for run in runs))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def habit_segments(facts: DataFrame, segments: int = 4) -> DataFrame:
@@ -43,7 +57,7 @@ def habit_segments(facts: DataFrame, segments: int = 4) -> DataFrame:
     habits = {name: F.floor(F.hour(time) / 6) == quarter for quarter, name in enumerate(DAY_PARTS)}
     habits["weekend"] = ~is_weekday(time)
     shares = facts.groupBy("user_id").agg(*(F.avg(holds.cast("int")).alias(name) for name, holds in habits.items()))
-    return with_cluster(materialize(shares), F.array(*habits), F.lit(1.0), segments, "segment")
+    return with_cluster(materialize(shares), list(map(F.col, habits)), F.lit(1.0), segments, "segment")
 
 
 def artist_scenes(facts: DataFrame, max_scenes: int = 23) -> DataFrame:
@@ -61,7 +75,8 @@ def artist_scenes(facts: DataFrame, max_scenes: int = 23) -> DataFrame:
     scene_count = 2 + int(np.argmax(-np.diff(strengths[1:])))
 
     points = materialize(unit_length(vectors.withColumn("vector", F.slice("vector", 1, scene_count)), "vector"))
-    clustered = with_cluster(points, F.col("vector"), F.col("degree"), scene_count, "cluster")
+    coordinates = [F.col("vector")[at] for at in range(scene_count)]
+    clustered = with_cluster(points, coordinates, F.col("degree"), scene_count, "cluster")
     scenes = clustered.groupBy("cluster").agg(
         F.min_by("row", F.struct(-F.col("degree"), "row")).alias("scene"), F.count("*").alias("scene_size")
     )

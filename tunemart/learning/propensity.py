@@ -12,18 +12,17 @@ from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, materialize_measured, run_together
+from tunemart.execution import materialize_measured, run_together
 from tunemart.functions.clock import MILLIS_PER_DAY
 from tunemart.learning.results import Learned
-from tunemart.model import PLAY_PAGE
+from tunemart.model import ORIGIN, PLAY_PAGE
 from tunemart.plans.records import on_play_page, user_events
 from tunemart.sources.inputs import read_input
 from tunemart.sources.warehouse import Warehouse
-from tunemart.staging.stager import ORIGIN
 
 WINDOW_MILLIS = 28 * MILLIS_PER_DAY
 # The ridge penalty weighs as much as this many training users, so it fades as the data grows.
@@ -111,7 +110,7 @@ def predict(events: DataFrame, question: Question, cutoff: str) -> Learned:
         lambda: materialize_measured(_examples(events, question, end - WINDOW_MILLIS), **counts),
         lambda: materialize_measured(_examples(events, question, end), **counts),
     )
-    scored = materialize(_fit_and_score(past, present, **trained_on))
+    scored = _fit_and_score(past, present, **trained_on)
 
     def area(score: str) -> float | None:
         if asked["yes"] in (0, asked["users"]):
@@ -139,10 +138,10 @@ def _fit_and_score(past: DataFrame, present: DataFrame, users: int, yes: int) ->
     if yes in (0, users):
         # With only one kind of answer there is nothing to tell users apart by.
         return present.withColumn("probability", F.lit((yes + 1) / (users + 2)))
-    vector = array_to_vector(F.col("features"))
-    model = LogisticRegression(regParam=PENALTY_USERS / users).fit(past.withColumn("features", vector))
-    scored = model.transform(present.withColumn("features", vector))
-    return scored.select(*present.drop("features").columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    training = past.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=PENALTY_USERS / users).fit(training)
+    terms = (F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
+    return present.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def predict_lapse(

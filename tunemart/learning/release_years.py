@@ -72,4 +72,5 @@ def _estimate() -> Column:
 
 def estimate_release_year(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimate the release year of every stored song, to fill in those that the catalogue leaves unknown."""
-    return estimate_years(read_input(spark, data_dir, "stored_songs")).publish(Warehouse(spark, target), "release_years")
+    learned = estimate_years(read_input(spark, data_dir, "stored_songs"))
+    return learned.publish(Warehouse(spark, target), "release_years")

@@ -8,12 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most characters that a song or artist id, and a subscription level, may have.
 ID_LENGTH = 18
 LEVEL_LENGTH = 4
 
 # The page of a logged event that is a song play.
 PLAY_PAGE = "NextSong"
 
+# Where a record came from. Sorting by these columns gives the order of arrival.
+ORIGIN = ("file_path", "line_no")
+# Plays in the same second are told apart by their order of arrival, not by their milliseconds.
+PLAY_ORDER = ("start_time", *ORIGIN)
+
 Star = Mapping[str, DataFrame]
 
 

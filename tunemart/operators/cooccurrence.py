@@ -107,7 +107,8 @@ def _count_pairs(
 
 def _complete_counts(pairs: DataFrame, members: DataFrame, held: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add to ``shared`` the partner's held-back groups to which the item belongs too."""
-    to_check = skew_join(pairs.select("item", "partner"), held.select(*group, F.col("item").alias("partner")), ["partner"])
+    held_groups = held.select(*group, F.col("item").alias("partner"))
+    to_check = skew_join(pairs.select("item", "partner"), held_groups, ["partner"])
     extra = to_check.join(members, [*group, "item"], "left_semi").groupBy("item", "partner").count()
     shared = F.col("shared") + F.coalesce("count", F.lit(0))
     return pairs.join(extra, ["item", "partner"], "left").withColumn("shared", shared)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize
+from tunemart.functions.evaluation import constant
 
 # monotonically_increasing_id holds the partition above this many bits of position within the partition.
 _POSITION_BITS = 33
@@ -31,6 +31,5 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), after: in
 
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    # One JSON literal reaches the JVM in a single call, however many partitions there are.
-    first_numbers = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")
+    first_numbers = constant(list(starts), "array<bigint>")
     return placed.select((F.get(first_numbers, partition) + position).alias(name), *rows.columns)

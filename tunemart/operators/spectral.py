@@ -6,14 +6,14 @@ matrices of ``dimensions`` by ``dimensions`` are collected (Halko, Martinsson an
 
 from __future__ import annotations
 
-import json
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import evaluated_once, materialize, run_together
+from tunemart.execution import materialize, run_together
+from tunemart.functions.evaluation import constant, evaluated_once
 from tunemart.operators.joins import repeated_join, skew_join
 
 # Directions weaker than this fraction of the strongest are numerical noise.
@@ -95,6 +95,7 @@ def _orthonormalizer(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _multiplied(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    axes = f"from_json('{json.dumps(matrix.T.tolist())}', 'array<array<double>>')"
-    dot_product = " + ".join(f"axis[{index}] * vector[{index}]" for index in range(len(matrix)))
-    return vectors.withColumn("vector", F.expr(f"transform({axes}, axis -> {dot_product})"))
+    def dot_product(axis: Column) -> Column:
+        return sum(axis[at] * F.col("vector")[at] for at in range(len(matrix)))
+
+    return vectors.withColumn("vector", F.transform(constant(matrix.T.tolist(), "array<array<double>>"), dot_product))

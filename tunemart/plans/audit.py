@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tunemart.model import DIMENSIONS, RELATIONSHIPS, TABLES, Star
 from tunemart.operators.integrity import key_violations, orphans
 from tunemart.operators.joins import union_all
+from tunemart.sources.warehouse import Tables
 
 
 class IntegrityError(Exception):
-    """Written tables break a constraint. `violations` has the number of offending rows by constraint."""
+    """A load breaks a constraint. `violations` has the number of offending rows by constraint."""
 
     def __init__(self, violations: dict[str, int]) -> None:
         super().__init__(", ".join(f"{name}: {rows} rows" for name, rows in sorted(violations.items())))
@@ -55,6 +56,11 @@ def merged_key_findings(before: Star, after: Star) -> list[DataFrame]:
     return findings
 
 
+def quarantine_findings(quarantine: Tables) -> list[DataFrame]:
+    """Every record that was set aside, for loads that tolerate none."""
+    return [_finding(name, rows, "1") for name, rows in quarantine.items()]
+
+
 def _finding(constraint: str, offenders: DataFrame, row_count: str) -> DataFrame:
     return offenders.select(F.lit(constraint).alias("constraint"), F.expr(row_count).alias("row_count"))
 

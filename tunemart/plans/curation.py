@@ -10,29 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize
-from tunemart.functions.cleaning import key_text, matches
+from tunemart.functions.cleaning import ISO_DATE, key_text, matches
 from tunemart.functions.clock import format_timestamp
 from tunemart.model import DIMENSIONS, ID_LENGTH, RELATIONSHIPS, SONGPLAYS, SONGS, TABLES, TIME, USERS, Star, Table
 from tunemart.operators.graphs import follow_links
 from tunemart.operators.integrity import reference_counts
 from tunemart.operators.joins import skew_join, union_all
 from tunemart.plans.audit import merged_key_findings, require_none
-from tunemart.plans.layout import write_tables
+from tunemart.plans.publishing import write_tables
 from tunemart.sources.inputs import read_input, read_stored_star
 from tunemart.sources.warehouse import Warehouse
 
 _TARGET = ["entity", "old_key"]
 
 
-def _as_text(rows: DataFrame, column: str) -> Column:
-    return key_text(F.col(column), rows.schema[column].dataType)
-
-
 def _stored_keys(star: Star) -> DataFrame:
     """The ``entity`` and ``old_key`` of every dimension row."""
     return union_all(
         star[table.name].select(
-            F.lit(table.name).alias("entity"), _as_text(star[table.name], table.key).alias("old_key")
+            F.lit(table.name).alias("entity"), key_text(star[table.name], table.key).alias("old_key")
         )
         for table in DIMENSIONS
     )
@@ -49,7 +45,7 @@ def judge_deletes(requests: DataFrame, star: Star) -> DataFrame:
         references.append(
             counts.select(
                 F.lit(link.parent.name).alias("entity"),
-                _as_text(counts, link.column).alias("old_key"),
+                key_text(counts, link.column).alias("old_key"),
                 F.col("child_rows").alias("fact_refs" if link.child is SONGPLAYS else "song_refs"),
             )
         )
@@ -76,7 +72,7 @@ def apply_deletes(requests: DataFrame, star: Star, warehouse: Warehouse) -> Data
     def remaining(table: Table) -> DataFrame:
         rows = star[table.name]
         deleted = judged.where((F.col("outcome") == "deleted") & (F.col("entity") == table.name))
-        keyed = rows.withColumn("old_key", _as_text(rows, table.key))
+        keyed = rows.withColumn("old_key", key_text(rows, table.key))
         return skew_join(keyed, deleted.select("old_key").distinct(), ["old_key"], "left_anti").drop("old_key")
 
     write_tables(draft, {table.name: remaining(table) for table in DIMENSIONS})
@@ -86,7 +82,7 @@ def apply_deletes(requests: DataFrame, star: Star, warehouse: Warehouse) -> Data
 
 def _is_well_formed(entity: Column, key: Column) -> Column:
     """Whether `key` is spelled exactly as a stored key of that entity would be."""
-    is_time = matches(key, "[0-9]{4}-.*") & (format_timestamp(key.try_cast("timestamp_ntz")) == key)
+    is_time = matches(key, f"{ISO_DATE} .*") & (format_timestamp(key.try_cast("timestamp_ntz")) == key)
     return (
         F.when(entity == USERS.name, key.try_cast("bigint").cast("string") == key)
         .when(entity == TIME.name, is_time)
@@ -132,7 +128,7 @@ def _with_new_keys(rows: DataFrame, table: Table, accepted: DataFrame) -> DataFr
         changes = accepted.where(F.col("entity") == dimension.name).select(
             "old_key", F.col("new_key").alias(f"new_{dimension.key}")
         )
-        keyed = rows.withColumn("old_key", _as_text(rows, dimension.key))
+        keyed = rows.withColumn("old_key", key_text(rows, dimension.key))
         rows = keyed.join(changes, "old_key", "left").drop("old_key")
     return rows
 
@@ -147,7 +143,7 @@ def _changed_references(marked: DataFrame, table: Table) -> DataFrame:
     changes = (
         F.struct(
             F.lit(link.column).alias("column_name"),
-            _as_text(marked, link.column).alias("old_key"),
+            key_text(marked, link.column).alias("old_key"),
             F.col(f"new_{link.column}").alias("new_key"),
         )
         for link in RELATIONSHIPS
@@ -156,7 +152,7 @@ def _changed_references(marked: DataFrame, table: Table) -> DataFrame:
     touched = marked.dropna(how="all", subset=[column for column in marked.columns if column not in table.columns])
     return touched.select(
         F.lit(table.name).alias("child_table"),
-        _as_text(marked, table.key).alias("child_key"),
+        key_text(marked, table.key).alias("child_key"),
         F.inline(F.array(*changes)),
     ).where(F.col("new_key").isNotNull())
 

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import calendar_fields, in_zone
-from tunemart.model import ARTISTS, SONGS, TIME, USERS, Star, Table
+from tunemart.model import ARTISTS, PLAY_ORDER, SONGS, TIME, USERS, Star
 from tunemart.operators.keyed import first_per_key, last_per_key
 from tunemart.plans import records
-from tunemart.plans.layout import write_tables
+from tunemart.plans.publishing import publish_table
 from tunemart.plans.records import REJECTED_PLAYS, REJECTED_SONGS, Batch
 from tunemart.sources.inputs import read_input
 from tunemart.sources.warehouse import Warehouse
-from tunemart.staging.stager import ORIGIN
-
-# Plays in the same second are told apart by their order of arrival, not by their milliseconds.
-PLAY_ORDER = ("start_time", *ORIGIN)
 
 
 def artists_from(songs: DataFrame) -> DataFrame:
@@ -72,16 +66,6 @@ def local_time_from(plays: DataFrame, zone: str) -> DataFrame:
     return _with_calendar(seconds, "plays", "instants")
 
 
-def publish_table(
-    warehouse: Warehouse, table: Table, rows: DataFrame, quarantine: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
-    """Commit one star table together with what its load set aside, and return it as written."""
-    draft = warehouse.draft()
-    written = write_tables(draft, {table.name: rows}, quarantine)
-    draft.commit()
-    return written[table.name]
-
-
 def dim_artists(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the artist dimension from the catalogue."""
     catalogue = read_input(spark, data_dir, "song_records")

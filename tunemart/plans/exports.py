@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.cleaning import zero_to_null
 from tunemart.functions.clock import format_timestamp
-from tunemart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Star
+from tunemart.model import ARTISTS, ORIGIN, SONGPLAYS, SONGS, TIME, USERS, Star
 from tunemart.operators.joins import skew_join
 from tunemart.plans.records import read_plays
 from tunemart.sources.catalog import export_star
 from tunemart.sources.delimited import read_tsv, write_tsv
 from tunemart.sources.inputs import read_stored_star
 from tunemart.sources.warehouse import Warehouse
-from tunemart.staging.stager import ORIGIN
 
 
 def widen(star: Star) -> DataFrame:

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize
-from tunemart.model import SONGPLAYS
+from tunemart.model import ORIGIN, SONGPLAYS
 from tunemart.operators.joins import skew_join
 from tunemart.operators.numbering import number_rows
 from tunemart.plans import records
-from tunemart.plans.audit import key_findings, require_none
-from tunemart.plans.layout import layout_of, write_tables
+from tunemart.plans.layout import layout_of
+from tunemart.plans.publishing import publish_table
 from tunemart.plans.records import SONG_NAME, by_name
 from tunemart.sources.inputs import read_unparsed
 from tunemart.sources.warehouse import Draft, Warehouse
 from tunemart.staging.songs import song_stager
-from tunemart.staging.stager import ORIGIN, raw_documents
+from tunemart.staging.stager import raw_documents
 
 # The log line and the song file that a fact came from. No two facts share them.
 LINEAGE = (*ORIGIN, "song_path")
@@ -43,16 +43,14 @@ def facts_from(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return number_rows(match_plays(plays, songs).drop(*LINEAGE), SONGPLAYS.key)
 
 
-def append_facts(draft: Draft, unnumbered: DataFrame) -> DataFrame:
-    """Add facts to the draft's fact table with ids above all stored ones, and return them as written.
+def append_facts(draft: Draft, unnumbered: DataFrame, name: str = SONGPLAYS.name) -> DataFrame:
+    """Add facts to a fact table with ids above all stored ones, and return them as written.
 
     As the new ids start above the stored ones, the table's key stays unique if it is unique among these rows.
     """
-    last_id = 0
-    if SONGPLAYS.name in draft:
-        last_id = draft.read(SONGPLAYS.name).agg(F.max(SONGPLAYS.key)).first()[0] or 0
-    facts = number_rows(unnumbered, SONGPLAYS.key, after=last_id)
-    return draft.append(SONGPLAYS.name, facts, layout_of(SONGPLAYS.name))
+    last_id = draft.read(name).agg(F.max(SONGPLAYS.key)).first()[0] if name in draft else None
+    facts = number_rows(unnumbered, SONGPLAYS.key, after=last_id or 0)
+    return draft.append(name, facts, layout_of(SONGPLAYS.name))
 
 
 def facts_with_artist(facts: DataFrame) -> DataFrame:
@@ -70,11 +68,8 @@ def count_matches(plays: DataFrame, songs: DataFrame) -> DataFrame:
 def fact_songplays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the fact table from the log and the catalogue."""
     batch = records.read_batch(spark, data_dir)
-    draft = Warehouse(spark, target).draft()
-    written = write_tables(draft, {SONGPLAYS.name: facts_from(batch.plays, batch.songs)}, batch.quarantine)
-    require_none(key_findings(written))
-    draft.commit()
-    return written[SONGPLAYS.name]
+    facts = facts_from(batch.plays, batch.songs)
+    return publish_table(Warehouse(spark, target), SONGPLAYS, facts, batch.quarantine, audited=True)
 
 
 def count_matched_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ from tunemart.model import SONGPLAYS, TABLES, Star
 from tunemart.operators.joins import union_all
 from tunemart.operators.rules import count_violations
 from tunemart.plans import records
-from tunemart.plans.audit import audit_star
+from tunemart.plans.audit import audit_star, quarantine_findings, require_none
 from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.exports import widen
 from tunemart.plans.facts import count_matches, facts_from, facts_with_artist
-from tunemart.plans.layout import read_star, write_tables
+from tunemart.plans.publishing import read_star, write_tables
 from tunemart.plans.records import Batch
 from tunemart.sources.files import read_documents, read_lines
 from tunemart.sources.inputs import read_input, read_unparsed
@@ -30,6 +30,8 @@ from tunemart.staging.stager import Staged, raw_documents, raw_lines
 
 log = logging.getLogger(__name__)
 
+RawInput = DataFrame | str
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -59,7 +61,7 @@ def rebuild_star(batch: Batch, warehouse: Warehouse) -> LoadResult:
 
 
 @contextmanager
-def staged_batch(spark: SparkSession, songs: DataFrame | str, logs: DataFrame | str, zone: str = "UTC") -> Iterator[Batch]:
+def staged_batch(spark: SparkSession, songs: RawInput, logs: RawInput, zone: str = "UTC") -> Iterator[Batch]:
     """Stage raw JSON as a batch for the block, and drop the staged rows afterwards, also on failure.
 
     `songs` is a folder of song files or a table of ``file_path`` and ``body``. `logs` is a folder of log
@@ -78,9 +80,16 @@ def staged_batch(spark: SparkSession, songs: DataFrame | str, logs: DataFrame |
         yield Batch.from_staging(*run_together(spark, stage_songs, stage_plays))
 
 
-def load_star(songs: DataFrame | str, logs: DataFrame | str, warehouse: Warehouse, zone: str = "UTC") -> LoadResult:
-    """Rebuild the star from raw JSON folders or tables, setting aside whatever cannot be read or does not fit."""
+def load_star(
+    songs: RawInput, logs: RawInput, warehouse: Warehouse, zone: str = "UTC", strict: bool = False
+) -> LoadResult:
+    """Rebuild the star from raw JSON folders or tables, setting aside whatever cannot be read or does not fit.
+
+    If `strict`, a single such record raises `IntegrityError` instead, before any table is written.
+    """
     with staged_batch(warehouse.spark, songs, logs, zone) as batch:
+        if strict:
+            require_none(quarantine_findings(batch.quarantine))
         return rebuild_star(batch, warehouse)
 
 

@@ -11,27 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, run_together
-from tunemart.model import ARTISTS, DIMENSIONS, SONGPLAYS, SONGS, TABLES, TIME, USERS, Star, Table
+from tunemart.model import DIMENSIONS, SONGPLAYS, TABLES, TIME, USERS, Star, Table
 from tunemart.operators.joins import union_all
-from tunemart.operators.keyed import absent_from, first_per_key, insert_if_absent, last_per_key, upsert
+from tunemart.operators.keyed import absent_from, upsert
 from tunemart.plans import records
 from tunemart.plans.audit import key_findings, reference_findings, require_none
-from tunemart.plans.dimensions import (
-    artists_from,
-    dimensions_from,
-    publish_table,
-    songs_from,
-    time_from,
-    users_from,
-)
+from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.facts import LINEAGE, append_facts, match_plays
-from tunemart.plans.layout import layout_of, read_star, write_tables
-from tunemart.plans.records import REJECTED_SONGS, REJECTED_STAGED_PLAYS, REJECTED_STAGED_SONGS, Batch
-from tunemart.sources.inputs import read_input, read_stored_star, read_unparsed
+from tunemart.plans.layout import layout_of
+from tunemart.plans.publishing import read_star, write_tables
+from tunemart.plans.records import Batch
+from tunemart.sources.inputs import read_input, read_stored_star
 from tunemart.sources.warehouse import COMPACT, Draft, Warehouse
-from tunemart.staging.delimited import song_tsv_stager
-from tunemart.staging.logs import log_stager
-from tunemart.staging.stager import ORIGIN, raw_lines
 
 
 def import_tables(tables: Star, warehouse: Warehouse) -> None:
@@ -107,19 +98,6 @@ def _merge_report(before: Star, offered: Star, after: Star) -> DataFrame:
     )
 
 
-def replay_users(stored: DataFrame, plays: DataFrame) -> DataFrame:
-    """The user table after upserting each log file as a batch of its own, in path order.
-
-    The last file that holds a user decides, so a single pass gives the result of all the upserts.
-    ``source_file`` is that file, and ``stale`` marks users for whom it overwrote a newer play.
-    """
-    order = ["file_path", "start_time", "line_no"]
-    winners = last_per_key(plays.select(*USERS.columns, *order), [USERS.key], order, newest=F.max("start_time"))
-    stale = F.col("newest") > F.col("start_time")
-    batch = winners.select(*USERS.columns, F.col("file_path").alias("source_file"), stale.alias("stale"))
-    return upsert(stored, batch, [USERS.key]).drop("outcome").fillna({"stale": False})
-
-
 def star_incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the catalogue and the log into a working copy of the stored star, and report on each table."""
     warehouse = Warehouse(spark, target)
@@ -138,68 +116,3 @@ def append_songplays(spark: SparkSession, data_dir: str, target: str | None = No
     require_none(key_findings({SONGPLAYS.name: added}))
     draft.commit()
     return stored.withColumn("appended", F.lit(False)).unionByName(added.withColumn("appended", F.lit(True)))
-
-
-def upsert_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add the log's new users to the stored ones, and overwrite those that it shows again."""
-    batch = users_from(records.read_valid_plays(spark, data_dir))
-    merged = upsert(read_input(spark, data_dir, "stored_users"), batch, [USERS.key])
-    draft = Warehouse(spark, target).draft()
-    written = write_tables(draft, {USERS.name: merged})
-    require_none(key_findings(written))
-    draft.commit()
-    return written[USERS.name]
-
-
-def replay_user_batches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the log into the stored users file by file, and flag users that a late file set back."""
-    replayed = replay_users(read_input(spark, data_dir, "stored_users"), records.read_valid_plays(spark, data_dir))
-    return publish_table(Warehouse(spark, target), USERS, replayed)
-
-
-def merge_songs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add the catalogue's new songs to the stored ones, which never change."""
-    catalogue, stored = read_input(spark, data_dir, "song_records"), read_input(spark, data_dir, "stored_songs")
-    merged = insert_if_absent(stored, songs_from(records.valid_songs(catalogue)), [SONGS.key])
-    quarantine = {REJECTED_SONGS: records.rejected_songs(catalogue)}
-    return publish_table(Warehouse(spark, target), SONGS, merged, quarantine)
-
-
-def merge_artists(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add the catalogue's new artists to the stored ones, which never change."""
-    catalogue, stored = read_input(spark, data_dir, "song_records"), read_input(spark, data_dir, "stored_artists")
-    merged = insert_if_absent(stored, artists_from(records.valid_songs(catalogue)), [ARTISTS.key])
-    quarantine = {REJECTED_SONGS: records.rejected_songs(catalogue)}
-    return publish_table(Warehouse(spark, target), ARTISTS, merged, quarantine)
-
-
-def merge_time(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add the log's new seconds to the stored time dimension, leaving each second once."""
-    stored = read_input(spark, data_dir, "stored_time").distinct()
-    merged = insert_if_absent(stored, time_from(records.read_valid_plays(spark, data_dir)), [TIME.key])
-    return publish_table(Warehouse(spark, target), TIME, merged)
-
-
-def merge_delimited_songs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add the new songs of a tab-separated delivery to the stored ones; the first line of each id wins."""
-    stager, stored = song_tsv_stager(), read_input(spark, data_dir, "stored_songs")
-    with stager.scope(raw_lines(read_input(spark, data_dir, "song_tsv_lines"))) as delivery:
-        songs = records.fitting_songs(records.unknowns_to_null(delivery.accepted, stager.columns))
-        offered = SONGS.conform(first_per_key(SONGS.conform(songs, *ORIGIN), [SONGS.key], ORIGIN))
-        quarantine = {
-            stager.quarantine_name: delivery.rejected,
-            REJECTED_STAGED_SONGS: records.rejected_songs(delivery.accepted),
-        }
-        return publish_table(Warehouse(spark, target), SONGS, insert_if_absent(stored, offered, [SONGS.key]), quarantine)
-
-
-def upsert_users_from_raw_logs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the stored users straight from unparsed log lines."""
-    stager, stored = log_stager(), read_input(spark, data_dir, "stored_users")
-    with stager.scope(raw_lines(read_unparsed(spark, data_dir, "log_lines"))) as staged:
-        merged = upsert(stored, users_from(records.fitting_plays(staged.accepted)), [USERS.key])
-        quarantine = {
-            stager.quarantine_name: staged.rejected,
-            REJECTED_STAGED_PLAYS: records.rejected_staged_plays(staged.accepted),
-        }
-        return publish_table(Warehouse(spark, target), USERS, merged, quarantine)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tunemart.execution import run_together
 from tunemart.functions.cleaning import key_text
-from tunemart.model import RELATIONSHIPS, SONGPLAYS, SONGS, TABLES, Star
+from tunemart.model import RELATIONSHIPS, SONGPLAYS, SONGS
 from tunemart.operators.joins import union_all
 from tunemart.sources.inputs import read_input
-from tunemart.sources.warehouse import COMPACT, DAY, UNORDERED, Draft, Layout, Snapshot, Warehouse
+from tunemart.sources.warehouse import DAY, UNORDERED, Layout, Snapshot, Warehouse
 
 LAYOUTS = {
     # A lookup by time reads one day. One by artist or song reads about one row group per day, since an
@@ -33,19 +32,6 @@ def layout_of(name: str) -> Layout:
     return LAYOUTS.get(name, UNORDERED)
 
 
-def write_tables(
-    draft: Draft, tables: Mapping[str, DataFrame], quarantine: Mapping[str, DataFrame] | None = None
-) -> Star:
-    """Replace star tables, each in its layout, and quarantine tables, all at the same time."""
-    quarantine = quarantine or {}
-    return draft.replace_all({**tables, **quarantine}, {**LAYOUTS, **dict.fromkeys(quarantine, COMPACT)})
-
-
-def read_star(snapshot: Snapshot) -> Star:
-    """The five tables of a warehouse, without any audit columns that a job stored with them."""
-    return {table.name: snapshot.read(table.name).select(*table.columns) for table in TABLES}
-
-
 def look_up(snapshot: Snapshot, name: str, column: str, value: str) -> DataFrame:
     """The rows of a star table that hold `value`, given as text, read with the help of the table's layout."""
     is_time = value and column == layout_of(name).time
@@ -59,24 +45,22 @@ def write_clustered(spark: SparkSession, data_dir: str, target: str | None = Non
     The looked-up values are those of the first and the last fact.
     """
     draft = Warehouse(spark, target).draft()
-    tables = write_tables(draft, {name: read_input(spark, data_dir, f"stored_{name}") for name in LAYOUTS})
+    tables = draft.replace_all({name: read_input(spark, data_dir, f"stored_{name}") for name in LAYOUTS}, LAYOUTS)
     draft.commit()
 
-    keys = F.struct(*(F.col(column).cast("string").alias(column) for column in SONGPLAYS.also_required))
-    ends = tables[SONGPLAYS.name].agg(
-        F.min_by(keys, SONGPLAYS.key).alias("first"), F.max_by(keys, SONGPLAYS.key).alias("last")
-    )
+    facts = tables[SONGPLAYS.name]
+    keys = F.struct(*(key_text(facts, column).alias(column) for column in SONGPLAYS.also_required))
+    ends = facts.agg(F.min_by(keys, SONGPLAYS.key).alias("first"), F.max_by(keys, SONGPLAYS.key).alias("last"))
     probes, *sizes = run_together(spark, ends.first, *(rows.count for rows in tables.values()))
     table_rows = dict(zip(tables, sizes))
 
     def try_lookup(name: str, column: str, probe: str) -> DataFrame:
         value = probes[probe] and probes[probe][column]
-        data_type = tables[name].schema[column].dataType
         return look_up(draft, name, column, value).agg(
             F.lit(name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.lit(probe).alias("probe"),
-            key_text(F.lit(value).cast(data_type), data_type).alias("lookup_value"),
+            F.lit(value).cast("string").alias("lookup_value"),
             F.count("*").alias("matching_rows"),
             F.lit(table_rows[name]).cast("bigint").alias("table_rows"),
         )

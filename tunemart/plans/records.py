@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tunemart.execution import staging_table
 from tunemart.functions.cleaning import IDENTIFIER, falsy_to_null, matches, strip_quotes
 from tunemart.functions.clock import event_time, is_epoch_millis
-from tunemart.model import ARTISTS, ID_LENGTH, LEVEL_LENGTH, PLAY_PAGE, SONGS, USERS
+from tunemart.model import ARTISTS, ID_LENGTH, LEVEL_LENGTH, ORIGIN, PLAY_PAGE, SONGS, USERS
 from tunemart.operators import rules
 from tunemart.operators.rules import Rule
 from tunemart.sources.inputs import read_input
-from tunemart.staging.songs import SONG_COLUMNS
-from tunemart.staging.stager import ORIGIN, Staged
+from tunemart.staging.logs import log_stager
+from tunemart.staging.songs import SONG_COLUMNS, song_stager
+from tunemart.staging.stager import Staged
 
 # The catalogue's numbers and the star's types for them.
 NARROWED = {
@@ -36,7 +37,12 @@ REJECTED_PLAYS = "rejected_plays"
 REJECTED_STAGED_SONGS = "rejected_staged_songs"
 REJECTED_STAGED_PLAYS = "rejected_staged_plays"
 RECORD_QUARANTINES = (REJECTED_SONGS, REJECTED_PLAYS)
-STAGING_QUARANTINES = ("song_staging_quarantine", "log_staging_quarantine", REJECTED_STAGED_SONGS, REJECTED_STAGED_PLAYS)
+STAGING_QUARANTINES = (
+    song_stager().quarantine_name,
+    log_stager().quarantine_name,
+    REJECTED_STAGED_SONGS,
+    REJECTED_STAGED_PLAYS,
+)
 
 
 def song_rules() -> list[Rule]:
@@ -114,8 +120,9 @@ def fitting_plays(staged: DataFrame) -> DataFrame:
     return fitting.withColumn("session_id", F.col("session_id").try_cast("bigint"))
 
 
-def rejected_staged_plays(staged: DataFrame) -> DataFrame:
-    return rules.failing(staged, staged_play_rules())
+def play_quarantine(staged: Staged) -> dict[str, DataFrame]:
+    """The lines that could not be staged and the staged plays that do not fit the star, by table name."""
+    return {**staged.quarantine, REJECTED_STAGED_PLAYS: rules.failing(staged.accepted, staged_play_rules())}
 
 
 def clean_songs(records: DataFrame) -> DataFrame:
@@ -138,6 +145,11 @@ def rejected_songs(records: DataFrame) -> DataFrame:
     return rules.failing(records, song_rules())
 
 
+def song_quarantine(staged: Staged) -> dict[str, DataFrame]:
+    """The texts that could not be staged and the staged songs that do not fit the star, by table name."""
+    return {**staged.quarantine, REJECTED_STAGED_SONGS: rejected_songs(staged.accepted)}
+
+
 def by_name(records: DataFrame) -> DataFrame:
     """Catalogue records with their title and artist in the columns in which plays have them."""
     return records.withColumnsRenamed({"title": "song", "artist_name": "artist"})
@@ -165,8 +177,7 @@ class Batch:
     @classmethod
     def from_staging(cls, songs: Staged, plays: Staged) -> Batch:
         """From the output of the song stager and the log stager."""
-        set_aside = (songs.rejected, plays.rejected, rejected_songs(songs.accepted), rejected_staged_plays(plays.accepted))
-        quarantine = dict(zip(STAGING_QUARANTINES, set_aside))
+        quarantine = {**song_quarantine(songs), **play_quarantine(plays)}
         return cls(fitting_songs(songs.accepted), fitting_plays(plays.accepted), quarantine)
 
     @contextmanager

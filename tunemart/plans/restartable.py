@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tunemart.plans import records
 from tunemart.plans.audit import reference_findings, require_none
 from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.facts import append_facts, facts_from, match_plays
-from tunemart.plans.layout import read_star, write_tables
+from tunemart.plans.publishing import read_star, write_tables
 from tunemart.plans.records import Batch
 from tunemart.sources.inputs import read_input
 from tunemart.sources.warehouse import Draft, Warehouse
@@ -24,34 +25,36 @@ from tunemart.sources.warehouse import Draft, Warehouse
 log = logging.getLogger(__name__)
 
 LOADED_FILES = "loaded_files"
+TRACED_FACTS = f"traced_{SONGPLAYS.name}"
 
 
 class LoadStopped(Exception):
     """Raised by a `before_commit` hook to stop a load."""
 
 
-def _start_run(warehouse: Warehouse) -> tuple[Draft, int]:
+def _start_run(warehouse: Warehouse, load_name: str) -> tuple[Draft, int]:
     """Record that a run has begun, so that one which commits nothing else still uses up its number."""
     draft = warehouse.draft()
-    run = draft.notes.get("run", 0) + 1
-    draft.commit({"run": run})
+    run = draft.notes.get(f"runs.{load_name}", 0) + 1
+    draft.commit({f"runs.{load_name}": run})
     return draft, run
 
 
 def load_table_by_table(
-    batch: Batch, warehouse: Warehouse, before_commit: Callable[[str], None] = lambda name: None
+    batch: Batch, warehouse: Warehouse, load_name: str, before_commit: Callable[[str], None] = lambda name: None
 ) -> None:
     """Load the star with one commit per table, skipping the tables that an earlier run committed.
 
-    Every run must be given the same batch. `before_commit` is called with each table's name once its files
-    are written, and may raise to stop the load. The facts come last and are committed only if all five
-    foreign keys hold.
+    Runs with the same `load_name` must be given the same batch. `before_commit` is called with each table's
+    name once its files are written, and may raise to stop the load. The facts come last and are committed
+    only if all five foreign keys hold.
     """
-    draft, run = _start_run(warehouse)
+    draft, run = _start_run(warehouse, load_name)
+    progress = f"committed.{load_name}"
     with batch.staged() as staged:
         dimensions = dimensions_from(staged)
         for table in TABLES:
-            committed = draft.notes.get("committed_run", {})
+            committed = draft.notes.get(progress, {})
             if table.name in committed:
                 log.info("Keeping %s from run %d", table.name, committed[table.name])
                 continue
@@ -62,17 +65,17 @@ def load_table_by_table(
             else:
                 write_tables(draft, {table.name: dimensions[table.name]})
             before_commit(table.name)
-            draft.commit({"committed_run": {**committed, table.name: run}})
+            draft.commit({progress: {**committed, table.name: run}})
 
 
-def commit_report(warehouse: Warehouse) -> DataFrame:
+def commit_report(warehouse: Warehouse, load_name: str) -> DataFrame:
     """For each table of a table-by-table load: the run that committed it, and its rows."""
     snapshot = warehouse.snapshot()
     return union_all(
         snapshot.read(name).agg(
             F.lit(name).alias("table_name"), F.lit(run).alias("committed_run"), F.count("*").alias("row_count")
         )
-        for name, run in snapshot.notes["committed_run"].items()
+        for name, run in snapshot.notes[f"committed.{load_name}"].items()
     )
 
 
@@ -82,7 +85,7 @@ def load_unseen_files(events: DataFrame, songs: DataFrame, warehouse: Warehouse)
     The facts keep their lineage. They and the record of their files are one commit, so no stop can leave one
     without the other.
     """
-    draft, run = _start_run(warehouse)
+    draft, run = _start_run(warehouse, LOADED_FILES)
     files = events.groupBy("file_path").agg(F.lit(run).alias("loaded_run"), F.count("*").alias("events"))
     unseen, measured = materialize_measured(
         absent_from(files, draft.read_or_empty(LOADED_FILES, files), ["file_path"]),
@@ -99,7 +102,7 @@ def load_unseen_files(events: DataFrame, songs: DataFrame, warehouse: Warehouse)
     play_counts = plays.groupBy("file_path").agg(F.count("*").alias("plays"))
     run_together(
         warehouse.spark,
-        lambda: append_facts(draft, match_plays(plays, songs)),
+        lambda: append_facts(draft, match_plays(plays, songs), TRACED_FACTS),
         lambda: draft.append(LOADED_FILES, unseen.join(play_counts, "file_path", "left").fillna({"plays": 0})),
     )
     draft.commit()
@@ -113,7 +116,7 @@ def file_report(warehouse: Warehouse) -> DataFrame:
     if LOADED_FILES not in snapshot:
         schema = "file_path string, loaded_run int, events bigint, plays bigint, facts bigint"
         return warehouse.spark.createDataFrame([], schema)
-    facts = snapshot.read(SONGPLAYS.name).groupBy("file_path").agg(F.count("*").alias("facts"))
+    facts = snapshot.read(TRACED_FACTS).groupBy("file_path").agg(F.count("*").alias("facts"))
     return snapshot.read(LOADED_FILES).join(facts, "file_path", "left").fillna({"facts": 0})
 
 
@@ -122,17 +125,18 @@ def star_load_resume(
 ) -> DataFrame:
     """Rehearse recovery: stop a load just before it commits table `stop_at`, then let a second run finish it."""
     batch, warehouse = records.read_batch(spark, data_dir), Warehouse(spark, target)
+    load_name = f"rehearsal-{uuid.uuid4().hex}"
 
     def stop(name: str) -> None:
         if name == stop_at:
             raise LoadStopped(name)
 
     try:
-        load_table_by_table(batch, warehouse, before_commit=stop)
+        load_table_by_table(batch, warehouse, load_name, before_commit=stop)
     except LoadStopped:
         log.info("Stopped before committing %s", stop_at)
-    load_table_by_table(batch, warehouse)
-    return commit_report(warehouse)
+    load_table_by_table(batch, warehouse, load_name)
+    return commit_report(warehouse, load_name)
 
 
 def load_new_log_files(

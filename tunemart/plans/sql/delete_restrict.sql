@@ -1,6 +1,7 @@
 -- uses: stored_keys, stored_references
 WITH usage AS (
-    SELECT entity, key, count(*) FILTER (child_table = 'songplays') AS facts, count(*) FILTER (child_table = 'songs') AS songs
+    SELECT entity, key, count(*) FILTER (child_table = 'songplays') AS facts,
+           count(*) FILTER (child_table = 'songs') AS songs
     FROM stored_references
     GROUP BY entity, key
 )

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions import cleaning, clock
+from tunemart.model import ORIGIN
 from tunemart.plans import records
 from tunemart.plans.dimensions import first_song_records
 from tunemart.plans.facts import facts_with_artist, match_plays
 from tunemart.sources.inputs import read_input
 from tunemart.staging.songs import SONG_COLUMNS
-from tunemart.staging.stager import ORIGIN
 
 
 def _per_play(spark: SparkSession, data_dir: str, **values: Column) -> DataFrame:

@@ -6,23 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.cleaning import empty_to_null, key_text, strip_quotes, zero_to_null
-from tunemart.model import ARTISTS, RELATIONSHIPS, SONGPLAYS, TABLES, Star
+from tunemart.model import ARTISTS, ORIGIN, RELATIONSHIPS, SONGPLAYS, TABLES, Star
 from tunemart.operators.integrity import key_violations, orphans
 from tunemart.operators.joins import union_all
 from tunemart.operators.rules import list_problems
 from tunemart.plans import records
-from tunemart.plans.layout import write_tables
+from tunemart.plans.publishing import write_tables
 from tunemart.plans.records import SONG_NAME, Batch, by_name, named
 from tunemart.sources.inputs import read_input, read_stored_star
 from tunemart.sources.warehouse import Warehouse
-from tunemart.staging.stager import ORIGIN
 
 
 def bad_keys(rows: DataFrame, table_name: str, key: str) -> DataFrame:
     """The null and repeated values of `key`, as text, so that several tables fit one report."""
     return key_violations(rows, key).select(
         F.lit(table_name).alias("table_name"),
-        key_text(F.col(key), rows.schema[key].dataType).alias("key_value"),
+        key_text(rows, key).alias("key_value"),
         "problem",
         "row_count",
     )
@@ -33,7 +32,7 @@ def missing_parents(star: Star) -> DataFrame:
     return union_all(
         orphans(star[link.child.name], star[link.parent.name], link.column).select(
             F.lit(link.name).alias("relationship"),
-            key_text(F.col(link.column), star[link.child.name].schema[link.column].dataType).alias("missing_key"),
+            key_text(star[link.child.name], link.column).alias("missing_key"),
             "child_rows",
         )
         for link in RELATIONSHIPS

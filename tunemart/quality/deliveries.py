@@ -1,4 +1,4 @@
-"""What the collectors really deliver: unreadable text, drifting keys, repeats, late events and ties."""
+"""What the collectors really deliver: unreadable text, drifting keys, repeats and late events."""
 
 from __future__ import annotations
 
@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize
-from tunemart.functions.cleaning import matches
-from tunemart.functions.clock import epoch_seconds, event_date
+from tunemart.functions.cleaning import ISO_DATE, matches
+from tunemart.functions.clock import event_date
 from tunemart.functions.json_values import explode_keys
 from tunemart.functions.text import file_name
-from tunemart.model import USERS
-from tunemart.operators import ordered
+from tunemart.model import ORIGIN
 from tunemart.operators.joins import union_all
-from tunemart.operators.keyed import first_per_key, latest_with_ties
-from tunemart.plans.records import clean_plays, read_plays
+from tunemart.operators.keyed import first_per_key
 from tunemart.sources.inputs import read_input, read_unparsed
 from tunemart.sources.warehouse import COMPACT, Warehouse
 from tunemart.staging.logs import LOG_KEYS, log_stager
 from tunemart.staging.songs import song_stager
-from tunemart.staging.stager import ORIGIN, raw_documents, raw_lines
+from tunemart.staging.stager import raw_documents, raw_lines
 
 
 def profile_keys(lines: DataFrame, read_keys: Sequence[str]) -> DataFrame:
@@ -62,7 +60,7 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     """Events and files by the date in the file's name and the date of the event."""
     per_file = events.groupBy("file_path", event_date(F.col("ts")).alias("event_date")).count()
     prefix = F.substring(file_name(F.col("file_path")), 1, 10)
-    file_date = F.when(matches(prefix, "[0-9]{4}-[0-9]{2}-[0-9]{2}"), prefix.try_cast("date"))
+    file_date = F.when(matches(prefix, ISO_DATE), prefix.try_cast("date"))
     return (
         per_file.withColumn("file_date", file_date)
         .groupBy("file_date", "event_date", F.datediff("file_date", "event_date").alias("days_late"))
@@ -70,12 +68,6 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     )
 
 
-def with_recency_rank(plays: DataFrame) -> DataFrame:
-    """Add ``recency_rank``: 1 for a user's latest play. Plays in the same second share a rank."""
-    newest_first = -epoch_seconds(F.col("start_time"))
-    return ordered.over_groups(plays, ["user_id"], [newest_first], recency_rank=ordered.rank())
-
-
 def quarantine_json_input(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish every raw log line and song file that cannot be staged, with its reason, for repair and replay."""
     sources = {
@@ -103,15 +95,3 @@ def dedup_resent_events(spark: SparkSession, data_dir: str, target: str | None =
 def late_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which earlier days each day's log files touch, so that the right days get reloaded."""
     return arrival_delays(read_input(spark, data_dir, "log_events"))
-
-
-def rank_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each user's plays from newest to oldest."""
-    return with_recency_rank(read_plays(spark, data_dir).select(*ORIGIN, "user_id", "start_time"))
-
-
-def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's latest plays with all ties, which is where only arrival order decides the user's row."""
-    columns = [*ORIGIN, *USERS.columns, "start_time"]
-    plays = clean_plays(read_plays(spark, data_dir)).select(*columns)
-    return latest_with_ties(plays, ["user_id"], "start_time", "tied_rows").select(*columns, "tied_rows")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tunemart.execution import materialize
 from tunemart.functions.text import normal_form
+from tunemart.model import ORIGIN
 from tunemart.operators.edit_join import edit_distance_join
 from tunemart.operators.joins import skew_join
 from tunemart.operators.keyed import first_per_key
 from tunemart.plans.records import SONG_NAME, by_name, named, read_plays
 from tunemart.quality.catalogue import record_counts
 from tunemart.sources.inputs import read_input
-from tunemart.staging.stager import ORIGIN
 
 
 def _unmatched_names(plays: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ WITH unmatched AS (
     GROUP BY song, artist
 ), pairs AS (
     SELECT *, array_to_string(list_distinct(regexp_extract_all(song || title, '[^\x00-\x7f]')), '') AS wide,
-           array_to_string([chr(CAST(c AS INT)) FOR c IN range(1, 128) IF NOT contains(song || title, chr(CAST(c AS INT)))], '')
-               AS unused
+           array_to_string(
+               [chr(c) FOR c IN CAST(range(1, 128) AS INT[]) IF NOT contains(song || title, chr(c))], ''
+           ) AS unused
     FROM unmatched
     JOIN song_records ON artist_name = artist AND title <> '' AND abs(length(title) - length(song)) <= 2
 )

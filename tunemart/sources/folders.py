@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,9 +35,10 @@ class SharedPath:
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
-    def count_matches(self) -> int:
-        """How many paths match this one, taken as a glob pattern."""
-        return len(self._fs.globStatus(self._path) or ())
+    def count_children(self, pattern: str) -> int:
+        """How many entries of this folder, which need not exist, match a glob `pattern`."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
+        return len(self._fs.globStatus(SharedPath(self._spark, f"{literal}/{pattern}")._path) or ())
 
     def child_names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))

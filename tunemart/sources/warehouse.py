@@ -2,8 +2,8 @@
 
 ::
 
-    <root>/songs/write-3f9a.../part-*.parquet      one folder per write, never changed afterwards
-    <root>/_commits/0000000007.json                which folders make up each table
+    <root>/songs/write-3f9a.../part-*.parquet     one folder per write, never changed afterwards
+    <root>/_commits/0000000007.json               which folders make up each table
 
 A job writes into a `Draft`, may audit what it wrote, and then commits. Readers see all of a commit or none
 of it, a failed job leaves the tables as they were, and no job ever overwrites a file that it is reading.
@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
 from typing import Any, Literal
@@ -26,9 +26,10 @@ from pyspark.sql.types import StructType
 from tunemart.execution import run_together, shared_folder
 from tunemart.sources.folders import SharedPath
 
-# Spark cannot skip row groups by a timestamp_ntz, so files of a table with a time also hold this date column.
+# Spark cannot skip row groups by a timestamp_ntz, so the files of a table filed by time also hold this date.
 DAY = "_day"
 _PERIOD = "period"
+_WRITE_PREFIX = "write-"
 
 Period = Literal["day", "month"]
 Tables = Mapping[str, DataFrame]
@@ -38,29 +39,25 @@ Tables = Mapping[str, DataFrame]
 class Layout:
     """How a table's rows are arranged in files, which decides how little a lookup must read.
 
-    time: a timestamp column by which rows are filed in a folder per `period`, ``day`` or ``month``.
-    cluster_by: SQL expressions to sort by across files, so that min/max statistics rule files out.
+    time: a timestamp column by which rows are filed in a folder per `period`.
+    cluster_by: columns to sort by across files, so that min/max statistics rule files out.
     bloom_filters: columns looked up by equality that the sort order does not serve.
     compact: gather the rows into well-sized files, for tables to which every task adds only a few.
     """
 
     time: str | None = None
     period: Period = "day"
-    cluster_by: tuple[str, ...] = ()
-    bloom_filters: tuple[str, ...] = ()
+    cluster_by: Collection[str] = ()
+    bloom_filters: Collection[str] = ()
     compact: bool = False
 
-    @property
-    def folder_period(self) -> Period | None:
-        return self.period if self.time else None
-
     def write(self, rows: DataFrame, path: str) -> None:
         folders = [_PERIOD] if self.time else []
         if self.time:
             rows = rows.withColumn(DAY, F.col(self.time).cast("date"))
             rows = rows.withColumn(_PERIOD, F.col(DAY) if self.period == "day" else F.trunc(DAY, self.period))
         if self.cluster_by:
-            order = [*folders, *map(F.expr, self.cluster_by)]
+            order = [*folders, *self.cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.time or self.compact:
             rows = rows.hint("rebalance", *folders)
@@ -68,21 +65,26 @@ class Layout:
         options["parquet.bloom.filter.adaptive.enabled"] = "true"
         rows.write.options(**options).partitionBy(*folders).parquet(path)
 
+    def folder_of(self, day: date) -> str:
+        if not self.time:
+            raise ValueError("the table is not filed by time")
+        return f"{_PERIOD}={day if self.period == 'day' else day.replace(day=1)}"
+
 
 UNORDERED = Layout()
 COMPACT = Layout(compact=True)
 
 
 @dataclass(frozen=True)
-class _StoredTable:
+class StoredTable:
+    """What a commit records about a table. The folders are relative to the table's own."""
+
     schema: dict[str, Any]
+    layout: Layout
     folders: list[str]
-    period: Period | None
 
     def folders_holding(self, days: Collection[date]) -> list[str]:
-        if days and not self.period:
-            raise ValueError("the table is not filed by time")
-        names = {f"{_PERIOD}={day if self.period == 'day' else day.replace(day=1)}" for day in days}
+        names = set(map(self.layout.folder_of, days))
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
 
@@ -93,7 +95,7 @@ class Snapshot:
     spark: SparkSession
     root: str
     version: int = 0
-    tables: dict[str, _StoredTable] = field(default_factory=dict)
+    tables: dict[str, StoredTable] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
@@ -101,26 +103,30 @@ class Snapshot:
 
     def paths(self, name: str, days: Collection[date] | None = None) -> list[str]:
         """The folders of a table, or only those of the periods that hold any of `days`."""
-        if name not in self.tables:
-            raise KeyError(f"{self.root} has no table {name!r}")
-        table = self.tables[name]
+        table = self._table(name)
         folders = table.folders if days is None else table.folders_holding(days)
         return [f"{self.root}/{name}/{folder}" for folder in folders]
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._table(name).schema)
+
     def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         """Read a table, or only the whole periods that hold any of `days`."""
-        paths = self.paths(name, days)
-        return self.spark.read.schema(StructType.fromJson(self.tables[name].schema)).parquet(*paths)
+        return self.spark.read.schema(self.schema(name)).parquet(*self.paths(name, days))
 
     def read_day(self, name: str, day: date) -> DataFrame:
         """Read one day of a table that is filed by time, skipping the row groups of all others."""
-        paths = self.paths(name, [day])
-        rows = self.spark.read.schema(StructType.fromJson(self.tables[name].schema).add(DAY, "date")).parquet(*paths)
+        rows = self.spark.read.schema(self.schema(name).add(DAY, "date")).parquet(*self.paths(name, [day]))
         return rows.where(F.col(DAY) == F.lit(day.isoformat()).cast("date")).drop(DAY)
 
     def read_or_empty(self, name: str, like: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """Like `read`, but no rows with the columns of `like` if the table has yet to be written."""
-        return self.read(name, days) if name in self.tables else self.spark.read.schema(like.schema).parquet()
+        return self.read(name, days) if name in self else self.spark.read.schema(like.schema).parquet()
+
+    def _table(self, name: str) -> StoredTable:
+        if name not in self:
+            raise KeyError(f"{self.root} has no table {name!r}")
+        return self.tables[name]
 
 
 class Draft(Snapshot):
@@ -132,8 +138,7 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> DataFrame:
         """Make `rows` the whole table."""
-        self.tables[name] = self._write(name, rows, layout)
-        return self.read(name)
+        return self._write(name, rows, layout, kept=[])
 
     def append(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> DataFrame:
         """Add `rows` to the table, which need not exist yet, without touching its files."""
@@ -141,16 +146,14 @@ class Draft(Snapshot):
 
     def replace_periods(self, name: str, rows: DataFrame, layout: Layout, days: Collection[date]) -> DataFrame:
         """Put `rows` in place of the whole periods that hold any of `days`, and keep the table's other files."""
-        stored = self.tables.get(name)
-        if stored is None:
+        if name not in self:
             return self.replace(name, rows, layout)
-        expected = StructType.fromJson(stored.schema).simpleString()
-        if rows.schema.simpleString() != expected or stored.period != layout.folder_period:
-            raise ValueError(f"the new rows differ from table {name!r} in columns or layout: {expected}")
-        written = self._write(name, rows, layout)
-        kept = sorted(set(stored.folders) - set(stored.folders_holding(days)))
-        self.tables[name] = replace(stored, folders=kept + written.folders)
-        return Snapshot(self.spark, self.root, tables={name: written}).read(name)
+        stored, columns = self.tables[name], self.schema(name).simpleString()
+        if rows.schema.simpleString() != columns:
+            raise ValueError(f"table {name!r} has other columns than the new rows: {columns}")
+        if (layout.time, layout.period) != (stored.layout.time, stored.layout.period):
+            raise ValueError(f"table {name!r} is filed differently: {stored.layout}")
+        return self._write(name, rows, layout, kept=sorted(set(stored.folders) - set(stored.folders_holding(days))))
 
     def replace_all(self, tables: Tables, layouts: Mapping[str, Layout] | None = None) -> Tables:
         """Replace several tables, writing them at the same time."""
@@ -160,6 +163,12 @@ class Draft(Snapshot):
         """Append to several tables, writing them at the same time."""
         return self._write_all(self.append, tables, layouts or {})
 
+    def narrow(self, name: str, columns: Collection[str]) -> None:
+        """Show readers of a table only these `columns`. The others stay in its files."""
+        table, schema = self._table(name), self.schema(name)
+        shown = StructType([schema[column] for column in columns])
+        self.tables[name] = StoredTable(shown.jsonValue(), table.layout, table.folders)
+
     def drop(self, *names: str) -> None:
         """Forget these tables, where they exist. Earlier commits keep their files."""
         for name in names:
@@ -176,15 +185,15 @@ class Draft(Snapshot):
         writes = (partial(write, name, rows, layouts.get(name, UNORDERED)) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> _StoredTable:
-        folder = f"write-{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}/{folder}"
-        layout.write(rows, path)
-        folders = [folder]
+    def _write(self, name: str, rows: DataFrame, layout: Layout, kept: list[str]) -> DataFrame:
+        home, folder = f"{self.root}/{name}", f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        layout.write(rows, f"{home}/{folder}")
+        added = [folder]
         if layout.time:
-            children = SharedPath(self.spark, path).child_names()
-            folders = [f"{folder}/{child}" for child in children if child.startswith(f"{_PERIOD}=")]
-        return _StoredTable(rows.schema.jsonValue(), folders, layout.folder_period)
+            children = SharedPath(self.spark, f"{home}/{folder}").child_names()
+            added = [f"{folder}/{child}" for child in children if child.startswith(f"{_PERIOD}=")]
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), layout, kept + added)
+        return self.spark.read.schema(rows.schema).parquet(*(f"{home}/{path}" for path in added))
 
 
 class Warehouse:
@@ -211,12 +220,33 @@ class Warehouse:
         draft.commit()
         return written
 
-    def _latest(self) -> tuple[int, dict[str, _StoredTable], dict[str, Any]]:
-        version = SharedPath(self.spark, f"{self.root}/_commits/*.json").count_matches()
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small files, keeping its rows and its layout."""
+        draft = self.draft()
+        rows, layout = draft.read(name), draft.tables[name].layout
+        draft.replace(name, rows, layout if layout.time or layout.cluster_by else COMPACT)
+        draft.commit()
+
+    def unused_folders(self) -> list[str]:
+        """The writes of which the latest commit uses nothing. Older snapshots or running jobs still may."""
+        root, tables = SharedPath(self.spark, self.root), self.snapshot().tables
+        used = {(name, folder.partition("/")[0]) for name, table in tables.items() for folder in table.folders}
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in root.child_names()
+            for folder in (root / name).child_names()
+            if folder.startswith(_WRITE_PREFIX) and (name, folder) not in used
+        ]
+
+    def _latest(self) -> tuple[int, dict[str, StoredTable], dict[str, Any]]:
+        version = SharedPath(self.spark, f"{self.root}/_commits").count_children("*.json")
         if not version:
             return 0, {}, {}
         record = json.loads(_commit_file(self.spark, self.root, version).read_text())
-        tables = {name: _StoredTable(**table) for name, table in record["tables"].items()}
+        tables = {
+            name: StoredTable(table["schema"], Layout(**table["layout"]), table["folders"])
+            for name, table in record["tables"].items()
+        }
         return version, tables, record["notes"]
 
 

@@ -14,12 +14,10 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, S
 from tunemart.execution import run_together, staging_table
 from tunemart.functions.cleaning import INTEGER, SCIENTIFIC, parse_number
 from tunemart.functions.text import is_json_file
+from tunemart.model import ORIGIN
 from tunemart.operators.numbering import number_rows
 from tunemart.sources.warehouse import COMPACT, Warehouse
 
-# Where a record came from. Sorting by these columns is the order of arrival.
-ORIGIN = ("file_path", "line_no")
-
 # Database type names that Spark lacks or, like a bare DECIMAL without any fraction, reads differently.
 TYPE_ALIASES = {"text": "string", "varchar": "string", "decimal": "decimal(38,18)", "timestamp": "timestamp_ntz"}
 
@@ -65,6 +63,11 @@ class Staged:
 
     accepted: DataFrame
     rejected: DataFrame
+    quarantine_name: str
+
+    @property
+    def quarantine(self) -> dict[str, DataFrame]:
+        return {self.quarantine_name: self.rejected}
 
 
 class Stager:
@@ -147,6 +150,7 @@ class Stager:
         return Staged(
             screened.where(F.col("reason").isNull()).select(*ORIGIN, *self.columns),
             screened.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason", "raw_text"),
+            self.quarantine_name,
         )
 
 

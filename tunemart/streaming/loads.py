@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.model import SONGPLAYS, SONGS, USERS
+from tunemart.model import PLAY_ORDER, SONGS, USERS
 from tunemart.operators.keyed import absent_from, last_per_key, upsert
 from tunemart.plans import records
-from tunemart.plans.dimensions import PLAY_ORDER, first_song_records
+from tunemart.plans.dimensions import first_song_records
 from tunemart.plans.facts import match_plays
 from tunemart.plans.layout import layout_of
 from tunemart.plans.records import REJECTED_PLAYS, REJECTED_SONGS
@@ -21,7 +21,8 @@ from tunemart.staging.logs import log_stager
 from tunemart.staging.stager import Stager, raw_lines
 from tunemart.streaming.runner import drain, replay
 
-STREAMED_FACTS = f"streamed_{SONGPLAYS.name}"
+# These have more columns than the star's tables, and names of their own so that both can share a warehouse.
+STREAMED_FACTS, STREAMED_SONGS, STREAMED_USERS = "streamed_songplays", "streamed_songs", "streamed_users"
 
 
 def _stage_batch(stager: Stager, lines: DataFrame, draft: Draft) -> None:
@@ -64,10 +65,10 @@ def keep_users(events: DataFrame, warehouse: Warehouse) -> None:
     changes = latest.select(*USERS.columns, F.col("start_time").alias("last_played"), "plays")
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        stored = draft.read_or_empty(USERS.name, batch)
-        draft.replace(USERS.name, upsert(stored, batch, [USERS.key]).drop("outcome"))
+        stored = draft.read_or_empty(STREAMED_USERS, batch)
+        draft.replace(STREAMED_USERS, upsert(stored, batch, [USERS.key]).drop("outcome"))
 
-    drain(changes, warehouse, USERS.name, merge, mode="update")
+    drain(changes, warehouse, STREAMED_USERS, merge, mode="update")
 
 
 def keep_songs(arriving: DataFrame, warehouse: Warehouse) -> None:
@@ -75,13 +76,13 @@ def keep_songs(arriving: DataFrame, warehouse: Warehouse) -> None:
 
     def insert(batch: DataFrame, draft: Draft) -> None:
         offered = first_song_records(records.valid_songs(batch)).withColumnRenamed("file_path", "source_file")
-        new_songs = absent_from(offered, draft.read_or_empty(SONGS.name, offered), [SONGS.key])
+        new_songs = absent_from(offered, draft.read_or_empty(STREAMED_SONGS, offered), [SONGS.key])
         draft.append_all(
-            {SONGS.name: new_songs, REJECTED_SONGS: records.rejected_songs(batch)},
-            {SONGS.name: layout_of(SONGS.name), REJECTED_SONGS: COMPACT},
+            {STREAMED_SONGS: new_songs, REJECTED_SONGS: records.rejected_songs(batch)},
+            {STREAMED_SONGS: layout_of(SONGS.name), REJECTED_SONGS: COMPACT},
         )
 
-    drain(arriving, warehouse, SONGS.name, insert)
+    drain(arriving, warehouse, STREAMED_SONGS, insert)
 
 
 def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +103,11 @@ def stream_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the user dimension current as plays arrive."""
     warehouse = Warehouse(spark)
     replay(read_input(spark, data_dir, "log_events"), lambda events: keep_users(events, warehouse))
-    return warehouse.read(USERS.name)
+    return warehouse.read(STREAMED_USERS)
 
 
 def stream_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add songs to the song dimension as their records arrive."""
     warehouse = Warehouse(spark)
     replay(read_input(spark, data_dir, "song_records"), lambda arriving: keep_songs(arriving, warehouse))
-    return warehouse.read(SONGS.name)
+    return warehouse.read(STREAMED_SONGS)

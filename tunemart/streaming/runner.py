@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import run_together, scratch_path, write_scratch
+from tunemart.model import ORIGIN
 from tunemart.sources.folders import SharedPath
 from tunemart.sources.inputs import SCHEMAS
 from tunemart.sources.warehouse import Draft, Warehouse
-from tunemart.staging.stager import ORIGIN
 
 SAMPLES_PER_DELIVERY = 100
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tunemart.execution import materialize_measured
 from tunemart.functions.cleaning import empty_to_null
 from tunemart.functions.clock import floor_time, seconds_between
+from tunemart.model import ORIGIN
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import top_per_key
 from tunemart.plans.records import SONG_NAME, logged_plays, named
 from tunemart.sources.inputs import input_bytes, read_input
 from tunemart.sources.warehouse import Draft, Layout, Period, Warehouse
-from tunemart.staging.stager import ORIGIN
 from tunemart.streaming.runner import drain, replay
 
 HOURLY_PLAYS, HOURLY_LISTENERS = "hourly_plays", "hourly_listeners"
@@ -46,8 +46,8 @@ def _shifted(days: set[date], *offsets: int) -> set[date]:
 
 def merge_hourly_plays(plays: DataFrame, draft: Draft, period: Period) -> None:
     """Add a batch to the plays and exact distinct listeners per hour and level."""
-    hour = ["hour_start", "level"]
-    keyed = plays.withColumns({"hour_start": floor_time(F.col("start_time"), 3600), "level": empty_to_null(F.col("level"))})
+    hour = {"hour_start": floor_time(F.col("start_time"), 3600), "level": empty_to_null(F.col("level"))}
+    keyed = plays.withColumns(hour)
     visits, days = _with_days(keyed.groupBy(*hour, "user_id").agg(F.count("*").alias("plays")), "hour_start")
 
     listeners = visits.drop("plays")
