@@ -11,7 +11,7 @@ from tests.support.tables import event, fact, record, write_data_folder, write_t
 from tests.support.tiny_service import EXPECTED_STAR, write_folders
 from tunemart.model import DIMENSIONS, SONGS, TABLES
 from tunemart.plans import curation, full_load, incremental, merges, records, repairs, restartable
-from tunemart.plans.audit import IntegrityError, audit_star
+from tunemart.plans.audit import IntegrityError, audit_tables
 from tunemart.plans.layout import look_up
 from tunemart.plans.publishing import read_star, write_tables
 from tunemart.quality.constraints import conform_to_schema, missing_parents
@@ -91,7 +91,7 @@ def test_the_audit_names_every_broken_constraint(spark, small_dir):
     star["songs"] = star["songs"].withColumns({"song_id": F.lit(None).cast("string"), "artist_id": F.lit("A7")})
     star["songplays"] = star["songplays"].union(star["songplays"].withColumn("user_id", F.lit(None)))
     with pytest.raises(IntegrityError) as refused:
-        audit_star(star)
+        audit_tables(star)
     assert refused.value.violations == {
         "primary key songs": 1,
         "primary key time": 2,

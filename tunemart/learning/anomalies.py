@@ -19,6 +19,8 @@ SIGNALS = {
     "plays_per_song": "automated",
 }
 SLOT_SECONDS = 600
+# Plays are averaged over at least this many days, so that one long evening is not taken for a machine.
+MIN_DAYS = 7
 # The median and the 95th percentile of a normal distribution lie this many standard deviations apart.
 DEVIATIONS_TO_95TH = 1.645
 # The least spread of a signal's logarithm, for signals on which nearly all accounts agree.
@@ -29,7 +31,7 @@ def account_behaviour(plays: DataFrame) -> DataFrame:
     """Each user's ``plays`` and `SIGNALS`, from cleaned plays.
 
     ``overlaps`` counts ten-minute slots with plays from several sessions, and ``peak_daily_hours`` the hours
-    that such slots cover on the account's busiest day.
+    that slots with plays cover on the account's busiest day.
     """
     slot = F.floor(epoch_seconds(F.col("start_time")) / SLOT_SECONDS)
     by_time = (
@@ -41,7 +43,7 @@ def account_behaviour(plays: DataFrame) -> DataFrame:
         .agg(
             F.sum("plays").alias("plays"),
             F.sum("overlaps").alias("overlaps"),
-            F.avg("plays").alias("plays_per_day"),
+            (F.sum("plays") / F.greatest(F.count("*"), F.lit(MIN_DAYS))).alias("plays_per_day"),
             (F.max("slots") * SLOT_SECONDS / 3600).alias("peak_daily_hours"),
         )
     )

@@ -88,41 +88,45 @@ def follow_links(links: DataFrame, scope: Sequence[str], source: str, target: st
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The stationary probability, as ``score``, of each ``node`` under a random walk.
 
-    `nodes` has one column, and `edges` has source, target and weight. With probability `damping` the walk
-    follows an edge in proportion to its weight; otherwise, or at a dead end, it jumps to any node. It runs
-    until one more step changes no score by more than the fraction `tolerance`.
+    `nodes` has one column, and `edges` has source, target and a positive weight. With probability `damping`
+    the walk follows an edge in proportion to its weight; otherwise, or at a dead end, it jumps to any node.
+    It runs until one more step changes no score by more than the fraction `tolerance`.
 
     Scores are kept in units of what each node receives from jumps. Several steps then run as one query, and
     only between queries is the unit measured anew.
     """
-    edges = edges.toDF("node", "target", "weight")
-    outflows = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    # A loop without weight keeps every node in the result and hands its previous score to the next step.
-    loops = nodes.toDF("node").select("node", F.col("node").alias("target"), F.lit(0).alias("weight"))
-    share = F.coalesce(damping * F.col("weight") / F.col("outflow"), F.lit(0.0))
-    is_loop = F.col("share") == 0
-    moves, size = materialize_measured(
-        skew_join(edges.unionByName(loops), outflows, ["node"], "left").select("node", "target", share.alias("share")),
-        nodes=F.count_if(is_loop),
-    )
-
-    scores = moves.where(is_loop).select("node", F.lit(1 / (1 - damping)).alias("score"))
+    # Numbers are far cheaper than names to hash and to shuffle in every step.
+    numbered = materialize(nodes.toDF("name").withColumn("node", F.monotonically_increasing_id()))
+    node_count = numbered.count()
+    scores = numbered.select("node", F.lit(1 / (1 - damping)).alias("score"))
     step = [
         (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
-        F.max(F.when(is_loop, F.col("score"))).alias("previous"),
+        F.max(F.when(F.col("share") == 0, F.col("score"))).alias("previous"),
     ]
-    with repeated_join(moves, "node") as join_moves:
-        while size["nodes"]:
+    with repeated_join(materialize(_moves(numbered, edges, damping)), "node") as join_moves:
+        while True:
             for _ in range(STEPS_PER_QUERY):
                 scores = join_moves(scores).groupBy(F.col("target").alias("node")).agg(*step)
             scores, totals = materialize_measured(
                 scores,
                 now=F.sum("score"),
                 before=F.sum("previous"),
-                change=F.max(F.abs(F.col("previous") / F.col("score") - 1)),
+                unsettled=F.count_if(F.abs(F.col("previous") / F.col("score") - 1) > tolerance),
             )
-            if totals["change"] <= tolerance:
-                return scores.select("node", (F.col("score") / totals["now"]).alias("score"))
-            jump_per_node = 1 + (totals["before"] - totals["now"]) / size["nodes"]
+            if not totals["unsettled"]:
+                break
+            jump_per_node = 1 + (totals["before"] - totals["now"]) / node_count
             scores = scores.select("node", (F.col("score") / jump_per_node).alias("score"))
-    return scores
+    return numbered.join(scores, "node").select("name", F.col("score") / totals["now"]).toDF("node", "score")
+
+
+def _moves(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``node`` hands to each ``target``.
+
+    Every node also has a loop with share 0, which keeps it in the result and shows a step its previous score.
+    """
+    edges = edges.toDF("name", "target_name", "weight")
+    sources = edges.groupBy("name").agg(F.sum("weight").alias("outflow")).join(numbered, "name")
+    linked = skew_join(edges, sources, ["name"]).join(numbered.toDF("target_name", "target"), "target_name")
+    shares = linked.select("node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+    return shares.union(numbered.select("node", "node", F.lit(0.0)))

@@ -9,11 +9,12 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, run_together
-from tunemart.functions.evaluation import constant, evaluated_once
+from tunemart.functions.evaluation import evaluated_once
 from tunemart.operators.joins import repeated_join, skew_join
 
 # Directions weaker than this fraction of the strongest are numerical noise.
@@ -95,7 +96,8 @@ def _orthonormalizer(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _multiplied(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    def dot_product(axis: Column) -> Column:
-        return sum(axis[at] * F.col("vector")[at] for at in range(len(matrix)))
+    @F.pandas_udf("array<double>")
+    def times_matrix(batch: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(batch.to_numpy()) @ matrix))
 
-    return vectors.withColumn("vector", F.transform(constant(matrix.T.tolist(), "array<array<double>>"), dot_product))
+    return vectors.withColumn("vector", times_matrix("vector"))

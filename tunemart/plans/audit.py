@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.model import DIMENSIONS, RELATIONSHIPS, TABLES, Star
-from tunemart.operators.integrity import key_violations, orphans
+from tunemart.model import DIMENSIONS, RELATIONSHIPS, TABLES, Star, Table
 from tunemart.operators.joins import union_all
-from tunemart.sources.warehouse import Tables
 
 
 class IntegrityError(Exception):
@@ -21,57 +19,63 @@ class IntegrityError(Exception):
         self.violations = violations
 
 
-def key_findings(tables: Star) -> list[DataFrame]:
-    """Null and repeated primary keys, and nulls in required columns, of the star tables among `tables`."""
+def audit_tables(tables: Star, new_rows: Star | None = None) -> None:
+    """Raise `IntegrityError` unless the star tables among `tables` are sound, each alone and between them.
+
+    With `new_rows`, only their references must resolve, so that orphans of earlier loads refuse nothing.
+    """
+    referrers = tables if new_rows is None else new_rows
     findings = []
     for table in (table for table in TABLES if table.name in tables):
         rows = tables[table.name]
-        findings.append(_finding(f"primary key {table.name}", key_violations(rows, table.key), "row_count"))
-        for column in table.also_required:
-            missing = rows.where(F.col(column).isNull())
-            findings.append(_finding(f"not null {table.name}.{column}", missing, "1"))
-    return findings
-
-
-def reference_findings(children: Star, parents: Star) -> list[DataFrame]:
-    """References in `children` that `parents` do not resolve."""
-    return [
-        _finding(
-            f"foreign key {link.name}",
-            orphans(children[link.child.name], parents[link.parent.name], link.column),
-            "child_rows",
+        links = [link for link in RELATIONSHIPS if link.parent is table and link.child.name in referrers]
+        findings.append(_key_findings(table, rows, {link.name: referrers[link.child.name] for link in links}))
+        if table.also_required:
+            nulls = {f"not null {table.name}.{name}": F.col(name).isNull().cast("int") for name in table.also_required}
+            findings.append(_findings(rows, nulls))
+    _require_none(findings)
+
+
+def audit_key_changes(before: Star, after: Star) -> None:
+    """Raise `IntegrityError` if changing keys made two of a dimension equal. Earlier repeats pass."""
+
+    def lost_keys(table: Table) -> DataFrame:
+        signed = union_all(
+            star[table.name].select(table.key).distinct().select(F.lit(sign).alias("sign"))
+            for star, sign in ((before, 1), (after, -1))
         )
-        for link in RELATIONSHIPS
-    ]
+        return _findings(signed.agg(F.sum("sign").alias("lost")), {f"primary key {table.name}": F.col("lost")})
 
+    _require_none(map(lost_keys, DIMENSIONS))
 
-def merged_key_findings(before: Star, after: Star) -> list[DataFrame]:
-    """Dimensions in which a change of keys left fewer distinct keys. Repeats that were there before pass."""
-    findings = []
-    for table in DIMENSIONS:
-        old, new = (star[table.name].select(table.key).distinct() for star in (before, after))
-        signed = old.select(F.lit(1).alias("sign")).unionByName(new.select(F.lit(-1).alias("sign")))
-        lost = signed.agg(F.sum("sign").alias("lost")).where("lost > 0")
-        findings.append(_finding(f"primary key {table.name}", lost, "lost"))
-    return findings
 
+def require_empty(quarantine: Mapping[str, DataFrame]) -> None:
+    """Raise `IntegrityError` if any record was set aside."""
+    _require_none(_findings(rows, {name: F.lit(1)}) for name, rows in quarantine.items())
 
-def quarantine_findings(quarantine: Tables) -> list[DataFrame]:
-    """Every record that was set aside, for loads that tolerate none."""
-    return [_finding(name, rows, "1") for name, rows in quarantine.items()]
 
+def _key_findings(table: Table, rows: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+    """Check a table's key and all references to it in one shuffle, of one row per key value and task."""
+    holders = {table.name: rows, **children}
+    mentions = union_all(holder.select(table.key, F.lit(name).alias("holder")) for name, holder in holders.items())
+    counts = mentions.groupBy(table.key).agg(*(F.count_if(F.col("holder") == name).alias(name) for name in holders))
 
-def _finding(constraint: str, offenders: DataFrame, row_count: str) -> DataFrame:
-    return offenders.select(F.lit(constraint).alias("constraint"), F.expr(row_count).alias("row_count"))
+    own_rows, is_null = F.col(table.name), F.col(table.key).isNull()
+    orphaned = {f"foreign key {name}": F.when((own_rows == 0) & ~is_null, F.col(f"`{name}`")) for name in children}
+    return _findings(counts, {f"primary key {table.name}": F.when((own_rows > 1) | is_null, own_rows), **orphaned})
 
 
-def require_none(findings: Iterable[DataFrame]) -> None:
-    """Evaluate all `findings` as one query, and raise `IntegrityError` if any has rows."""
+def _findings(rows: DataFrame, offenders: Mapping[str, Column]) -> DataFrame:
+    """A ``constraint`` and ``row_count`` wherever one of the expressions counts any offending rows."""
+    entries = (
+        F.struct(F.lit(constraint).alias("constraint"), count.cast("bigint").alias("row_count"))
+        for constraint, count in offenders.items()
+    )
+    at_fault = rows.where(F.greatest(F.lit(0), *offenders.values()) > 0)
+    return at_fault.select(F.inline(F.array(*entries))).where("row_count > 0")
+
+
+def _require_none(findings: Iterable[DataFrame]) -> None:
     violations = dict(union_all(findings).groupBy("constraint").sum("row_count").collect())
     if violations:
         raise IntegrityError(violations)
-
-
-def audit_star(star: Star) -> None:
-    """Raise `IntegrityError` unless the whole star is sound."""
-    require_none([*key_findings(star), *reference_findings(star, star)])

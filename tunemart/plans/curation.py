@@ -16,7 +16,7 @@ from tunemart.model import DIMENSIONS, ID_LENGTH, RELATIONSHIPS, SONGPLAYS, SONG
 from tunemart.operators.graphs import follow_links
 from tunemart.operators.integrity import reference_counts
 from tunemart.operators.joins import skew_join, union_all
-from tunemart.plans.audit import merged_key_findings, require_none
+from tunemart.plans.audit import audit_key_changes
 from tunemart.plans.publishing import write_tables
 from tunemart.sources.inputs import read_input, read_stored_star
 from tunemart.sources.warehouse import Warehouse
@@ -166,7 +166,7 @@ def apply_rekeys(requests: DataFrame, star: Star, warehouse: Warehouse) -> DataF
     accepted = draft.replace("rekey_requests", judge_rekeys(requests, star)).where(F.col("refusal").isNull())
     marked = {table.name: _with_new_keys(star[table.name], table, accepted) for table in TABLES}
     written = write_tables(draft, {table.name: _rekeyed(marked[table.name], table) for table in TABLES})
-    require_none(merged_key_findings(star, written))
+    audit_key_changes(star, written)
     draft.commit()
     return union_all(_changed_references(marked[table.name], table) for table in (SONGPLAYS, SONGS))
 

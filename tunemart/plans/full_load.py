@@ -15,7 +15,7 @@ from tunemart.model import SONGPLAYS, TABLES, Star
 from tunemart.operators.joins import union_all
 from tunemart.operators.rules import count_violations
 from tunemart.plans import records
-from tunemart.plans.audit import audit_star, quarantine_findings, require_none
+from tunemart.plans.audit import audit_tables, require_empty
 from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.exports import widen
 from tunemart.plans.facts import count_matches, facts_from, facts_with_artist
@@ -54,7 +54,8 @@ def rebuild_star(batch: Batch, warehouse: Warehouse) -> LoadResult:
         lambda: write_tables(draft, dimensions_from(batch), batch.quarantine),
     )
     star = read_star(draft)
-    _, matched_plays = run_together(spark, lambda: audit_star(star), facts_with_artist(star[SONGPLAYS.name]).count)
+    attributed = facts_with_artist(star[SONGPLAYS.name])
+    _, matched_plays = run_together(spark, lambda: audit_tables(star), attributed.count)
     draft.commit({"matched_plays": matched_plays})
     log.info("Published the star in %s; %d plays carry an artist", warehouse.root, matched_plays)
     return LoadResult(star, matched_plays)
@@ -89,7 +90,7 @@ def load_star(
     """
     with staged_batch(warehouse.spark, songs, logs, zone) as batch:
         if strict:
-            require_none(quarantine_findings(batch.quarantine))
+            require_empty(batch.quarantine)
         return rebuild_star(batch, warehouse)
 
 

@@ -15,7 +15,7 @@ from tunemart.model import DIMENSIONS, SONGPLAYS, TABLES, TIME, USERS, Star, Tab
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import absent_from, upsert
 from tunemart.plans import records
-from tunemart.plans.audit import key_findings, reference_findings, require_none
+from tunemart.plans.audit import audit_tables
 from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.facts import LINEAGE, append_facts, match_plays
 from tunemart.plans.layout import layout_of
@@ -62,8 +62,7 @@ def merge_batch(batch: Batch, warehouse: Warehouse) -> DataFrame:
         *(partial(draft.append, name, rows, COMPACT) for name, rows in batch.quarantine.items()),
     )
     after = read_star(draft)
-    keyed = {**after, SONGPLAYS.name: added[SONGPLAYS.name]}
-    require_none([*key_findings(keyed), *reference_findings(added, after)])
+    audit_tables({**after, SONGPLAYS.name: added[SONGPLAYS.name]}, new_rows=added)
     draft.commit()
     return _merge_report(before, offered, after)
 
@@ -113,6 +112,6 @@ def append_songplays(spark: SparkSession, data_dir: str, target: str | None = No
     stored = draft.read(SONGPLAYS.name)
     matched = match_plays(records.read_valid_plays(spark, data_dir), records.read_valid_songs(spark, data_dir))
     added = append_facts(draft, matched.drop(*LINEAGE))
-    require_none(key_findings({SONGPLAYS.name: added}))
+    audit_tables({SONGPLAYS.name: added})
     draft.commit()
     return stored.withColumn("appended", F.lit(False)).unionByName(added.withColumn("appended", F.lit(True)))

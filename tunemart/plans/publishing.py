@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tunemart.model import TABLES, Star, Table
-from tunemart.plans.audit import key_findings, require_none
+from tunemart.plans.audit import audit_tables
 from tunemart.plans.layout import LAYOUTS
 from tunemart.sources.warehouse import COMPACT, Draft, Snapshot, Tables, Warehouse
 
@@ -27,7 +27,7 @@ def publish_table(
     draft = warehouse.draft()
     written = write_tables(draft, {table.name: rows}, quarantine)
     if audited:
-        require_none(key_findings(written))
+        audit_tables(written)
     draft.narrow(table.name, table.columns)
     draft.commit()
     return written[table.name]

@@ -14,7 +14,7 @@ from tunemart.model import SONGPLAYS, TABLES, TIME
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import absent_from
 from tunemart.plans import records
-from tunemart.plans.audit import reference_findings, require_none
+from tunemart.plans.audit import audit_tables
 from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.facts import append_facts, facts_from, match_plays
 from tunemart.plans.publishing import read_star, write_tables
@@ -47,7 +47,7 @@ def load_table_by_table(
 
     Runs with the same `load_name` must be given the same batch. `before_commit` is called with each table's
     name once its files are written, and may raise to stop the load. The facts come last and are committed
-    only if all five foreign keys hold.
+    only if all keys and foreign keys hold.
     """
     draft, run = _start_run(warehouse, load_name)
     progress = f"committed.{load_name}"
@@ -60,8 +60,7 @@ def load_table_by_table(
                 continue
             if table is SONGPLAYS:
                 write_tables(draft, {table.name: facts_from(staged.plays, staged.songs)}, staged.quarantine)
-                star = read_star(draft)
-                require_none(reference_findings(star, star))
+                audit_tables(read_star(draft))
             else:
                 write_tables(draft, {table.name: dimensions[table.name]})
             before_commit(table.name)

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize_measured
+from tunemart.execution import materialize, materialize_measured
 from tunemart.functions.cleaning import empty_to_null
 from tunemart.functions.clock import floor_time, seconds_between
 from tunemart.model import ORIGIN
@@ -25,13 +25,13 @@ from tunemart.sources.warehouse import Draft, Layout, Period, Warehouse
 from tunemart.streaming.runner import drain, replay
 
 HOURLY_PLAYS, HOURLY_LISTENERS = "hourly_plays", "hourly_listeners"
-TOP_SONGS, WINDOW_COUNTS, COUNTED_PLAYS = "top_songs", "window_counts", "counted_plays"
+TOP_SONGS, SLIDE_COUNTS, COUNTED_PLAYS = "top_songs", "slide_counts", "counted_plays"
 LISTENING_SESSIONS = "listening_sessions"
 
 WINDOW_HOURS, SLIDE_HOURS = 24, 6
 SESSION_PAUSE_SECONDS = 1800
 # The summaries of a smaller log are filed by month.
-DAILY_FROM_BYTES = 10 * 2**30
+DAILY_FROM_BYTES = 64 * 2**20
 
 
 def _with_days(rows: DataFrame, time: str) -> tuple[DataFrame, set[date]]:
@@ -68,18 +68,42 @@ def merge_top_songs(plays: DataFrame, draft: Draft, period: Period, places: int
     unseen = offered.subtract(draft.read_or_empty(COUNTED_PLAYS, offered, days))
     unseen = draft.append(COUNTED_PLAYS, unseen, Layout("start_time", period))
 
-    per_slide = unseen.groupBy(floor_time(F.col("start_time"), SLIDE_HOURS * 3600).alias("slide"), *SONG_NAME).count()
-    starts = F.array(*(F.col("slide") - timedelta(hours=hours) for hours in range(0, WINDOW_HOURS, SLIDE_HOURS)))
-    gains = per_slide.select(F.explode(starts).alias("window_start"), *SONG_NAME, F.col("count").alias("plays"))
-    window_days, layout = _shifted(days, -1, 0), Layout("window_start", period)
+    slide = floor_time(F.col("start_time"), SLIDE_HOURS * 3600)
+    gains = unseen.select(slide.alias("slide"), *SONG_NAME, F.lit(1).cast("bigint").alias("plays"))
     counts = (
-        gains.unionByName(draft.read_or_empty(WINDOW_COUNTS, gains, window_days))
+        gains.unionByName(draft.read_or_empty(SLIDE_COUNTS, gains, days))
+        .groupBy("slide", *SONG_NAME)
+        .agg(F.sum("plays").alias("plays"))
+    )
+    draft.replace_periods(SLIDE_COUNTS, counts, Layout("slide", period), days)
+
+    window_days = _shifted(days, -1, 0)
+    is_affected = F.col("window_start").cast("date").cast("string").isin([day.isoformat() for day in window_days])
+    charts = _window_charts(draft.read(SLIDE_COUNTS, _shifted(window_days, 0, 1)), places).where(is_affected)
+    unchanged = draft.read_or_empty(TOP_SONGS, charts, window_days).where(~is_affected)
+    draft.replace_periods(TOP_SONGS, charts.unionByName(unchanged), Layout("window_start", period), window_days)
+
+
+def _window_charts(slide_counts: DataFrame, places: int) -> DataFrame:
+    """The top songs of each window, from the counts of the four slides that it covers.
+
+    A song with under a quarter of the plays of last place in each of those slides cannot make the window's
+    chart. That rules out the long tail before the counts are copied into their windows.
+    """
+    offsets = range(0, WINDOW_HOURS, SLIDE_HOURS)
+    leaders = top_per_key(slide_counts.select("slide", "plays"), ["slide"], [F.desc("plays")], places)
+    last_places = materialize(leaders.groupBy("slide").agg(F.min("plays").alias("last_place")))
+    contenders = slide_counts.join(last_places, "slide").where(f"plays * {len(offsets)} >= last_place")
+
+    starts = F.array(*(F.col("slide") - timedelta(hours=hours) for hours in offsets))
+    totals = (
+        slide_counts.join(materialize(contenders.select(*SONG_NAME).distinct()), SONG_NAME, "left_semi")
+        .withColumn("window_start", F.explode(starts))
         .groupBy("window_start", *SONG_NAME)
         .agg(F.sum("plays").alias("plays"))
     )
-    counts = draft.replace_periods(WINDOW_COUNTS, counts, layout, window_days)
-    chart = top_per_key(counts, ["window_start"], [F.desc("plays"), *SONG_NAME], places)
-    draft.replace_periods(TOP_SONGS, chart.select("window_start", "place", *SONG_NAME, "plays"), layout, window_days)
+    charts = top_per_key(totals, ["window_start"], [F.desc("plays"), *SONG_NAME], places)
+    return charts.select("window_start", "place", *SONG_NAME, "plays")
 
 
 def merge_sessions(plays: DataFrame, draft: Draft, period: Period) -> None:
