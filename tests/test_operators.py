@@ -67,6 +67,13 @@ def test_one_group_is_spread_over_many_tasks(spark, time):
         assert largest_task_share(ordered.over_groups(one_group, ["key"], ["time"], rank=ordered.rank())) < 0.35
 
 
+def test_slicing_copes_with_the_partition_count_of_a_large_cluster(spark):
+    one_group = spark.range(0, 3000, 1, 1).selectExpr("id", "id % 1 AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        ranked = rows(ordered.over_groups(one_group, ["key"], ["id"], rank=ordered.rank()), "id", "rank")
+    assert ranked == [(number, number + 1) for number in range(3000)]
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_numbers_follow_the_order_whatever_the_partitioning(spark, skewed, partitions):
     with configured(spark, NO_COALESCING):

@@ -20,6 +20,9 @@ from tunemart.sources.folders import SharedPath
 
 Result = TypeVar("Result")
 
+# For a table that is read once or twice, dictionary encoding and a success marker cost more than they give.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _work_folders: dict[str, str] = {}
 
 
@@ -48,8 +51,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def write_scratch(rows: DataFrame, path: str) -> DataFrame:
-    """Write a short-lived table, without the dictionary encoding that costs more than it saves, and read it."""
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    """Write a short-lived table and read it."""
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, shuffle_partitions
+from tunemart.functions.evaluation import evaluated_once
 
 ROWS_PER_SLICE = 2_000_000
 SLICES_PER_PARTITION = 4
@@ -154,7 +155,8 @@ def _with_slices(placed: DataFrame, slice_count: int) -> DataFrame:
         passed = F.get(_CUTS, cuts_below + (step - 1)) < position
         placed = placed.withColumn(_SLICE, F.when(passed, cuts_below + step).otherwise(cuts_below))
     on_cut = F.get(_CUTS, cuts_below).eqNullSafe(position)
-    return placed.withColumn(_SLICE, 2 * cuts_below + on_cut.cast("int")).drop(_CUTS)
+    # The slice becomes a join key, which Catalyst would trace back by inlining all steps into each other.
+    return placed.withColumn(_SLICE, evaluated_once(2 * cuts_below + on_cut.cast("int"))).drop(_CUTS)
 
 
 def _cut_points(placed: DataFrame, row_count: int, slice_count: int) -> DataFrame:
