@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, materialize_measured
 from tunemart.operators import ordered
-from tunemart.operators.joins import skew_join
+from tunemart.operators.joins import skew_join, union_all
 from tunemart.operators.keyed import top_per_key
 
 # Groups with more items than this are wide. The value affects the cost, never the result.
@@ -38,9 +38,7 @@ def top_partners(
         pairs = _count_pairs(members, members, group)
     else:
         wider_groups = ordered.running_total(F.xxhash64(*group).cast("decimal(28,0)"))
-        wide = ordered.over_groups(
-            members.where(F.col("width") > narrow), ["item"], [-F.col("width"), *group], fingerprint=wider_groups
-        )
+        wide = _widest_first(members, group, narrow, fingerprint=wider_groups)
         rarest = top_per_key(wide, [*group, "fingerprint"], ["reach", "item"], places + 1)
         rarest = materialize(rarest.select(*members.columns))
         held = members.where(F.col("width") > narrow).join(rarest, [*group, "item"], "left_anti")
@@ -57,8 +55,8 @@ def similar_pairs(
 
     The columns are ``item``, ``partner``, ``shared`` and ``similarity``.
 
-    Let the partner be the one in fewer groups. To qualify, it must share a known number of them, so one
-    fewer than that, the widest, can be held back (the prefix filter of Chaudhuri et al., 2006).
+    Let the partner be the one in fewer groups. To qualify, a pair must share a known number of them, so one
+    fewer than that, the partner's widest, can be held back (the prefix filter of Chaudhuri et al., 2006).
     """
     top, bottom = threshold.numerator, threshold.denominator
     members, widest = _memberships(rows, group, item, min_reach)
@@ -66,21 +64,22 @@ def similar_pairs(
     is_smaller = (partner_reach < reach) | ((partner_reach == reach) & (F.col("partner") < F.col("item")))
     comparable = is_smaller & (partner_reach * bottom >= reach * top)
 
-    def qualifies(shared: Column) -> Column:
-        return shared * (top + bottom) >= (reach + partner_reach) * top
+    def qualifies(shared: Column, other_reach: Column = partner_reach) -> Column:
+        return shared * (top + bottom) >= (reach + other_reach) * top
 
+    shared, nth = F.col("shared"), F.col("nth_widest")
     if widest <= narrow:
-        return _with_similarity(_count_pairs(members, members, group, comparable).where(qualifies(F.col("shared"))))
+        return _with_similarity(_count_pairs(members, members, group, comparable).where(qualifies(shared)))
 
-    wide = ordered.over_groups(
-        members.where(F.col("width") > narrow), ["item"], [-F.col("width"), *group], nth=ordered.rank()
-    )
-    held = materialize(wide.where(F.col("nth") * (top + bottom) < 2 * reach * top).select(*group, "item"))
-    held_counts = held.groupBy(F.col("item").alias("partner")).agg(F.count("*").alias("held"))
-    found = _count_pairs(members, members.join(held, [*group, "item"], "left_anti"), group, comparable)
-    at_best = F.col("shared") + F.coalesce("held", F.lit(0))
-    hopeful = materialize(skew_join(found, held_counts, ["partner"], "left").where(qualifies(at_best)))
-    return _with_similarity(_complete_counts(hopeful, members, held, group).where(qualifies(F.col("shared"))))
+    wide = materialize(_widest_first(members, group, narrow, nth_widest=ordered.rank()))
+    # What is held back even from an item of the partner's own reach need not enter the join at all.
+    paired = union_all([members.where(F.col("width") <= narrow), wide.where(qualifies(nth, reach))], fill_missing=True)
+    found = _count_pairs(members, paired, group, comparable & (nth.isNull() | qualifies(nth)))
+
+    wide_counts = wide.groupBy(F.col("item").alias("partner")).count()
+    at_best = shared + F.coalesce("count", F.lit(0))
+    hopeful = materialize(skew_join(found, wide_counts, ["partner"], "left").where(qualifies(at_best)).drop("count"))
+    return _with_similarity(_complete_counts(hopeful, members, wide, group, ~qualifies(nth)).where(qualifies(shared)))
 
 
 def _memberships(rows: DataFrame, group: Sequence[str], item: str, min_reach: int = 1) -> tuple[DataFrame, int]:
@@ -93,22 +92,33 @@ def _memberships(rows: DataFrame, group: Sequence[str], item: str, min_reach: in
     return members, measured["widest"] or 0
 
 
+def _widest_first(
+    members: DataFrame, group: Sequence[str], narrow: int, **functions: ordered.OrderedFunction
+) -> DataFrame:
+    """The memberships in wide groups, with `functions` over each item's groups from the widest down."""
+    return ordered.over_groups(members.where(F.col("width") > narrow), ["item"], [-F.col("width"), *group], **functions)
+
+
+def _as_partners(members: DataFrame) -> DataFrame:
+    return members.withColumnsRenamed({"item": "partner", "reach": "partner_reach"}).drop("width")
+
+
 def _count_pairs(
-    members: DataFrame, partners: DataFrame, group: Sequence[str], condition: Column | None = None
+    members: DataFrame, partners: DataFrame, group: Sequence[str], condition: Column | str = "item != partner"
 ) -> DataFrame:
-    offered = partners.select(*group, F.col("item").alias("partner"), F.col("reach").alias("partner_reach"))
     return (
-        skew_join(members, offered, group)
-        .where(F.col("item") != F.col("partner") if condition is None else condition)
+        skew_join(members, _as_partners(partners), group)
+        .where(condition)
         .groupBy("item", "partner", "reach", "partner_reach")
         .agg(F.count("*").alias("shared"))
     )
 
 
-def _complete_counts(pairs: DataFrame, members: DataFrame, held: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add to ``shared`` the partner's held-back groups to which the item belongs too."""
-    held_groups = held.select(*group, F.col("item").alias("partner"))
-    to_check = skew_join(pairs.select("item", "partner"), held_groups, ["partner"])
+def _complete_counts(
+    pairs: DataFrame, members: DataFrame, held: DataFrame, group: Sequence[str], condition: Column | str = "true"
+) -> DataFrame:
+    """Add to ``shared`` the partner's `held` groups that meet `condition` and hold the item too."""
+    to_check = skew_join(pairs, _as_partners(held), ["partner", "partner_reach"]).where(condition)
     extra = to_check.join(members, [*group, "item"], "left_semi").groupBy("item", "partner").count()
     shared = F.col("shared") + F.coalesce("count", F.lit(0))
     return pairs.join(extra, ["item", "partner"], "left").withColumn("shared", shared)
