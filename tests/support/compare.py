@@ -10,6 +10,15 @@ from tunemart.execution import scratch_path
 from tunemart.sources.folders import SharedPath
 from tunemart.sources.inputs import SCHEMAS
 
+# Makes Spark plan a small join as it would a huge one.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def rows(frame, *columns):
     """The rows as plain tuples, sorted, with nulls first."""

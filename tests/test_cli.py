@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support.compare import rows
 from tests.support.tiny_service import EXPECTED_STAR, write_folders
 from tunemart import cli
+from tunemart.jobs import all_jobs
 
 
 @pytest.fixture
@@ -39,3 +42,8 @@ def test_jobs_are_listed_and_mistakes_explained(run):
         run("run", "nonsense", "data")
     with pytest.raises(SystemExit, match="target"):
         run("run", "dim_users", "data", "--set", "colour=red")
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"- `{name}`" not in guide] == []

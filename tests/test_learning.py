@@ -1,4 +1,4 @@
-"""Models are judged on held-out data or planted structure, and checked for leaks from the future."""
+"""Models are measured on held-out data or planted structure, and checked for leaks from the future."""
 
 import math
 import random

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.compare import configured, executed_plan, rows
+from tests.support.compare import AS_IF_LARGE, configured, executed_plan, rows
 from tunemart.execution import materialize
 from tunemart.operators import ordered
 from tunemart.operators.integrity import key_violations, orphans
@@ -89,14 +89,7 @@ def test_unordered_numbers_have_no_gaps_across_empty_partitions(spark):
 
 def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(spark):
     hot = spark.range(0, 200_000, 1, 8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with configured(spark, as_if_large):
+    with configured(spark, AS_IF_LARGE):
         joined = skew_join(hot, hot.groupBy("key").count(), ["key"])
         assert "skew=true" in executed_plan(joined.agg(F.sum("id"), F.sum("count")))
 

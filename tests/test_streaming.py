@@ -82,6 +82,12 @@ def test_crashes_before_and_after_a_commit_lose_and_repeat_nothing(
     assert_same_rows(warehouse.read(table).select(*expected.column_names).toArrow(), expected)
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_start_over(spark, tmp_path, warehouse):
+    warehouse.draft().commit({f"last_batch.{loads.STREAMED_USERS}": 4})
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        loads.keep_users(follow_folder(spark, tmp_path, "log_events"), warehouse)
+
+
 def test_a_late_play_joins_sessions_that_began_days_before(spark, tmp_path, warehouse):
     marathon = [str(datetime(2024, 11, 1, 0, 10) + timedelta(minutes=20 * step)) for step in range(288)]
     apart = ["2024-10-01 12:00:00", "2024-11-05 00:20:00"]

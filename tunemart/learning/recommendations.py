@@ -51,8 +51,9 @@ def recommend(training: DataFrame, held_out: DataFrame, places: int = 10) -> Lea
     scored = candidates.groupBy(*PAIR).agg((taste * F.max("share_of_artist")).alias("score"))
     best = materialize(top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], places))
     popular = top_per_key(candidates.where(F.col("shelf") == WHOLE_CATALOGUE), ["user_id"], ["position"], places)
+    played_later = held_out.select(*PAIR).distinct()
     hits, popular_hits = run_together(
-        training.sparkSession, *(picks.join(held_out, PAIR, "left_semi").count for picks in (best, popular))
+        training.sparkSession, *(picks.join(played_later, PAIR, "left_semi").count for picks in (best, popular))
     )
     metrics = {"hits": hits, "popularity_hits": popular_hits, "prior": prior}
     return Learned(best.select("user_id", "place", "song_id", "score"), metrics)

@@ -1,4 +1,4 @@
-"""What a learning job hands over: its output, and the figures by which to judge it."""
+"""What a learning job hands over: its output, and the figures that tell how good it is."""
 
 from __future__ import annotations
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.execution import materialize
 from tunemart.operators.joins import skew_join
 
 
@@ -40,8 +41,9 @@ def _pick(
 
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str, ties: str) -> DataFrame:
     """All rows at the greatest `time` of their key, with their number in column `ties`."""
-    moments = rows.groupBy(*keys, time).agg(F.count("*").alias(ties))
-    return skew_join(rows, last_per_key(moments, keys, [time]), [*keys, time])
+    newest = rows.groupBy(*keys).agg(F.max(time).alias(time))
+    latest = materialize(rows.join(materialize(newest), [*keys, time], "left_semi"))
+    return skew_join(latest, latest.groupBy(*keys).agg(F.count("*").alias(ties)), keys)
 
 
 def top_per_key(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize
+from tunemart.execution import materialize, run_together
 from tunemart.model import ORIGIN, SONGPLAYS
 from tunemart.operators.joins import skew_join
 from tunemart.operators.numbering import number_rows
@@ -43,14 +43,14 @@ def facts_from(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return number_rows(match_plays(plays, songs).drop(*LINEAGE), SONGPLAYS.key)
 
 
-def append_facts(draft: Draft, unnumbered: DataFrame, name: str = SONGPLAYS.name) -> DataFrame:
-    """Add facts to a fact table with ids above all stored ones, and return them as written.
+def append_facts(draft: Draft, facts: DataFrame, name: str = SONGPLAYS.name) -> DataFrame:
+    """Add facts with ids from 1 to a fact table, moving the ids above all stored ones, and return them as written.
 
-    As the new ids start above the stored ones, the table's key stays unique if it is unique among these rows.
+    The table's key therefore stays unique if it is unique among the returned rows.
     """
     last_id = draft.read(name).agg(F.max(SONGPLAYS.key)).first()[0] if name in draft else None
-    facts = number_rows(unnumbered, SONGPLAYS.key, after=last_id or 0)
-    return draft.append(name, facts, layout_of(SONGPLAYS.name))
+    continued = facts.withColumn(SONGPLAYS.key, F.col(SONGPLAYS.key) + (last_id or 0))
+    return draft.append(name, continued, layout_of(SONGPLAYS.name))
 
 
 def facts_with_artist(facts: DataFrame) -> DataFrame:
@@ -87,15 +87,15 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rematch_late_songs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recover the facts of plays whose songs came only with a later delivery, and keep those that still wait."""
     plays = records.read_valid_plays(spark, data_dir)
-    waiting = materialize(unmatched_plays(plays, records.read_valid_songs(spark, data_dir)))
+    delivery = song_stager().stage(raw_documents(read_unparsed(spark, data_dir, "song_files")))
+    waiting, late_songs = run_together(
+        spark,
+        lambda: materialize(unmatched_plays(plays, records.read_valid_songs(spark, data_dir))),
+        lambda: records.fitting_songs(materialize(delivery.accepted)),
+    )
     draft = Warehouse(spark, target).draft()
-    with song_stager().scope(raw_documents(read_unparsed(spark, data_dir, "song_files"))) as delivery:
-        late_songs = records.fitting_songs(delivery.accepted)
-        written = draft.replace_all(
-            {
-                "recovered_songplays": match_plays(waiting, late_songs),
-                "waiting_plays": unmatched_plays(waiting, late_songs),
-            }
-        )
+    written = draft.replace_all(
+        {"recovered_songplays": match_plays(waiting, late_songs), "waiting_plays": unmatched_plays(waiting, late_songs)}
+    )
     draft.commit()
     return written["recovered_songplays"].select(*LINEAGE, *SONGPLAYS.also_required)

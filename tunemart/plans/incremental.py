@@ -17,11 +17,11 @@ from tunemart.operators.keyed import absent_from, upsert
 from tunemart.plans import records
 from tunemart.plans.audit import audit_tables
 from tunemart.plans.dimensions import dimensions_from
-from tunemart.plans.facts import LINEAGE, append_facts, match_plays
+from tunemart.plans.facts import append_facts, facts_from
 from tunemart.plans.layout import layout_of
 from tunemart.plans.publishing import read_star, write_tables
 from tunemart.plans.records import Batch
-from tunemart.sources.inputs import read_input, read_stored_star
+from tunemart.sources.inputs import read_facts, read_stored_star
 from tunemart.sources.warehouse import COMPACT, Draft, Warehouse
 
 
@@ -52,7 +52,7 @@ def merge_batch(batch: Batch, warehouse: Warehouse) -> DataFrame:
         added[table.name] = _merge_dimension(draft, table, before[table.name], offered[table.name])
 
     def merge_facts() -> None:
-        facts = append_facts(draft, match_plays(batch.plays, batch.songs).drop(*LINEAGE))
+        facts = append_facts(draft, facts_from(batch.plays, batch.songs))
         offered[SONGPLAYS.name] = added[SONGPLAYS.name] = facts
 
     run_together(
@@ -107,11 +107,14 @@ def star_incremental_load(spark: SparkSession, data_dir: str, target: str | None
 def append_songplays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the log's facts to a working copy of the stored facts, continuing their ids."""
     warehouse = Warehouse(spark, target)
-    import_tables({SONGPLAYS.name: read_input(spark, data_dir, "stored_songplays")}, warehouse)
+    _, facts = run_together(
+        spark,
+        lambda: import_tables({SONGPLAYS.name: read_facts(spark, data_dir)}, warehouse),
+        lambda: facts_from(records.read_valid_plays(spark, data_dir), records.read_valid_songs(spark, data_dir)),
+    )
     draft = warehouse.draft()
     stored = draft.read(SONGPLAYS.name)
-    matched = match_plays(records.read_valid_plays(spark, data_dir), records.read_valid_songs(spark, data_dir))
-    added = append_facts(draft, matched.drop(*LINEAGE))
+    added = append_facts(draft, facts)
     audit_tables({SONGPLAYS.name: added})
     draft.commit()
     return stored.withColumn("appended", F.lit(False)).unionByName(added.withColumn("appended", F.lit(True)))

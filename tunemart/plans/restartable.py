@@ -13,6 +13,7 @@ from tunemart.execution import materialize_measured, run_together
 from tunemart.model import SONGPLAYS, TABLES, TIME
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import absent_from
+from tunemart.operators.numbering import number_rows
 from tunemart.plans import records
 from tunemart.plans.audit import audit_tables
 from tunemart.plans.dimensions import dimensions_from
@@ -47,7 +48,7 @@ def load_table_by_table(
 
     Runs with the same `load_name` must be given the same batch. `before_commit` is called with each table's
     name once its files are written, and may raise to stop the load. The facts come last and are committed
-    only if all keys and foreign keys hold.
+    only if all keys and foreign keys hold. Until then, readers see any older facts beside the new dimensions.
     """
     draft, run = _start_run(warehouse, load_name)
     progress = f"committed.{load_name}"
@@ -101,7 +102,7 @@ def load_unseen_files(events: DataFrame, songs: DataFrame, warehouse: Warehouse)
     play_counts = plays.groupBy("file_path").agg(F.count("*").alias("plays"))
     run_together(
         warehouse.spark,
-        lambda: append_facts(draft, match_plays(plays, songs), TRACED_FACTS),
+        lambda: append_facts(draft, number_rows(match_plays(plays, songs), SONGPLAYS.key), TRACED_FACTS),
         lambda: draft.append(LOADED_FILES, unseen.join(play_counts, "file_path", "left").fillna({"plays": 0})),
     )
     draft.commit()

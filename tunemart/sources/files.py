@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, materialize_measured
 from tunemart.functions.text import folder_name, is_json_file
-from tunemart.operators.joins import skew_join, union_all
+from tunemart.operators.joins import union_all
 from tunemart.sources.folders import SharedPath
 from tunemart.sources.inputs import read_input
 
 FILES_PER_BATCH = 256
+# Enough for the line offsets of millions of splits, whose broadcast spares all raw text a shuffle.
+MAX_BROADCAST_BYTES = 200 * 2**20
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -107,16 +109,19 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     Each split of a file counts its own lines, and the counts of the file's earlier splits are added. The
     lines are first compacted into a scratch table, because a second scan could be split differently.
     """
-    split = ["file_path", "split_start"]
     placed = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    split = ["file_path", "split_start"]
     up_to_here = Window.partitionBy("file_path").orderBy("split_start")
-    shifts = (
+    shifts, size = materialize_measured(
         placed.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*split, (F.sum("lines").over(up_to_here) - F.col("last_position")).alias("shift"))
+        .select(*split, (F.sum("lines").over(up_to_here) - F.col("last_position")).alias("shift")),
+        bytes=F.sum(F.octet_length("file_path") + 16),
     )
+    if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES:
+        shifts = F.broadcast(shifts)
     line_no = F.col("position") + F.col("shift")
-    return skew_join(placed, materialize(shifts), split).select("file_path", line_no.alias("line_no"), "line")
+    return placed.join(shifts, split).select("file_path", line_no.alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:

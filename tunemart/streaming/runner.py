@@ -25,7 +25,9 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandl
     `handle` writes one micro-batch into a draft. The batch's number is part of the same commit, so a batch
     that Spark repeats after a crash is recognized and changes nothing.
     """
-    note = f"last_batch.{name}"
+    note, checkpoint = f"last_batch.{name}", SharedPath(warehouse.spark, f"{warehouse.root}/_streams/{name}")
+    if note in warehouse.snapshot().notes and not checkpoint.exists():
+        raise FileNotFoundError(f"stream {name!r} has run before, but its checkpoint {checkpoint} is gone")
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         draft = Warehouse(batch.sparkSession, warehouse.root).draft()
@@ -38,7 +40,7 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandl
 
     query = (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", str(checkpoint))
         .foreachBatch(commit_once)
         .trigger(availableNow=True)
         .start()
