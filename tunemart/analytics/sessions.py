@@ -59,6 +59,7 @@ def skip_rates(plays: DataFrame, skip_millis: int = 30_000) -> DataFrame:
 
     Only a strictly later play counts as the next one, so a re-sent copy does not make its original a skip.
     """
+    # The line number tells copies of a play apart, so that a flood of them can be spread over many tasks.
     backwards = _in_logged_sessions(plays).select(*SESSION, *SONG_NAME, "line_no", (-F.col("ts")).alias("countdown"))
     placed = ordered.over_groups(backwards, SESSION, ["countdown"], next=ordered.next_smaller(F.col("countdown")))
     gap = F.col("countdown") - F.col("next")

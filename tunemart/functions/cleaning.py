@@ -52,7 +52,7 @@ def falsy_to_null(value: Column, data_type: DataType) -> Column:
 
 def strip_quotes(text: Column) -> Column:
     """Remove all leading and trailing double quotes; inner ones stay."""
-    return F.btrim(text, F.lit('"'))
+    return F.when(text.startswith('"') | text.endswith('"'), F.btrim(text, F.lit('"'))).otherwise(text)
 
 
 def key_text(rows: DataFrame, column: str) -> Column:

@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, run_together
+from tunemart.execution import materialize, materialize_measured, run_together
 from tunemart.functions.evaluation import evaluated_once
-from tunemart.operators.joins import repeated_join, skew_join
+from tunemart.operators.joins import repeated_join
 
 # Directions weaker than this fraction of the strongest are numerical noise.
 NOISE_LEVEL = 1e-7
@@ -29,17 +29,11 @@ def spectral_vectors(entries: DataFrame, dimensions: int, passes: int) -> tuple[
     roots of their degrees, each raised by the mean degree so that stray corners of the matrix do not claim
     the leading directions (Qin and Rohe, 2013).
     """
-    entries = materialize(entries.toDF("row", "column", "weight"))
-    scaled = entries
-    for side in ("row", "column"):
-        degrees = _degrees(entries, side)
-        damper = F.sqrt(F.col("degree") + degrees.agg(F.avg("degree")).scalar())
-        scaled = skew_join(scaled, degrees, [side]).withColumn("weight", F.col("weight") / damper).drop("degree")
-    matrix = materialize(scaled)
+    spark = entries.sparkSession
+    matrix, rows = _scaled_matrix(entries)
     sums = F.expr(_array_of("sum(weight * vector[{}])", dimensions)).alias("vector")
     # Hashes make a random start that is the same on every run and in a task that runs again.
-    noise = F.expr(_array_of("xxhash64(`row`, {}) / 9.2e18", dimensions))
-    vectors = matrix.select("row").distinct().withColumn("vector", noise)
+    vectors = rows.select("row", F.expr(_array_of("xxhash64(name, {}) / 9.2e18", dimensions)).alias("vector"))
     with repeated_join(matrix, "row") as join_rows, repeated_join(matrix, "column") as join_columns:
 
         def there_and_back(by_row: DataFrame) -> DataFrame:
@@ -51,12 +45,11 @@ def spectral_vectors(entries: DataFrame, dimensions: int, passes: int) -> tuple[
         after = materialize(there_and_back(before))
 
     # The last pass is linear, so what makes its input orthonormal can be applied to its output instead.
-    gram_before, gram_after = run_together(
-        entries.sparkSession, *(partial(_gram_matrix, table, dimensions) for table in (before, after))
-    )
+    gram_before, gram_after = run_together(spark, *(partial(_gram_matrix, at, dimensions) for at in (before, after)))
     to_basis, _ = _orthonormalizer(gram_before)
     to_directions, strengths = _orthonormalizer(to_basis.T @ gram_after @ to_basis)
-    return _degrees(entries, "row").join(_multiplied(after, to_basis @ to_directions), "row"), strengths
+    named = rows.join(_multiplied(after, to_basis @ to_directions), "row")
+    return named.select(F.col("name").alias("row"), "degree", "vector"), strengths
 
 
 def unit_length(rows: DataFrame, column: str) -> DataFrame:
@@ -66,8 +59,23 @@ def unit_length(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_length", evaluated_once(length)).withColumn(column, scaled).drop("_length")
 
 
-def _degrees(entries: DataFrame, side: str) -> DataFrame:
-    return entries.groupBy(side).agg(F.sum("weight").cast("double").alias("degree"))
+def _scaled_matrix(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries divided by their degrees, and each row's ``name`` and ``degree``.
+
+    Rows and columns go by 64-bit hashes, which are far cheaper to shuffle in every pass than their names.
+    """
+    named = entries.toDF("name", "column", "weight")
+    hashed = materialize(named.withColumns({"row": F.xxhash64("name"), "column": F.xxhash64("column")}))
+
+    def degrees(*keys: str) -> DataFrame:
+        summed = hashed.groupBy(*keys).agg(F.sum("weight").cast("double").alias("degree"))
+        table, measured = materialize_measured(summed, mean=F.avg("degree"))
+        return table.withColumn(f"{keys[0]}_damper", F.sqrt(F.col("degree") + measured["mean"]))
+
+    rows, columns = run_together(entries.sparkSession, partial(degrees, "row", "name"), partial(degrees, "column"))
+    weight = F.col("weight") / F.col("row_damper") / F.col("column_damper")
+    scaled = hashed.join(rows, "row").join(columns, "column").select("row", "column", weight.alias("weight"))
+    return materialize(scaled), rows
 
 
 def _array_of(template: str, dimensions: int) -> str:
