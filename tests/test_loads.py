@@ -126,6 +126,15 @@ def test_a_merge_keeps_stored_rows_and_overwrites_only_users(spark, small_dir, w
     assert fact_files < set(warehouse.read("songplays").inputFiles())
 
 
+def test_a_named_delivery_is_merged_only_once(spark, small_dir, warehouse):
+    batch = records.read_batch(spark, small_dir)
+    incremental.import_tables(read_stored_star(spark, small_dir), warehouse)
+    incremental.merge_batch(batch, warehouse, "tuesday")
+    with pytest.raises(ValueError, match="merged already"):
+        incremental.merge_batch(batch, warehouse, "tuesday")
+    assert warehouse.read("songplays").count() == 4
+
+
 def test_a_single_merge_publishes_only_the_tables_own_columns(spark, small_dir, warehouse):
     assert "inserted" in merges.merge_songs(spark, small_dir, warehouse.root).columns
     assert warehouse.read("songs").columns == SONGS.columns

@@ -54,7 +54,7 @@ def merge(args: argparse.Namespace) -> None:
     """Merge a folder of song files and a folder of log files into a loaded star."""
     spark = _session(args)
     with staged_batch(spark, args.songs, args.logs, args.zone) as batch:
-        merge_batch(batch, Warehouse(spark, args.warehouse)).show()
+        merge_batch(batch, Warehouse(spark, args.warehouse), args.delivery).show()
 
 
 def ingest(args: argparse.Namespace) -> None:
@@ -67,7 +67,7 @@ def follow(args: argparse.Namespace) -> None:
     spark = _session(args)
     warehouse = Warehouse(spark, args.warehouse)
     if args.table == "log_staging":
-        loads.stage_new_files(args.inbox, log_stager(), warehouse)
+        loads.stage_new_files(args.inbox, log_stager(args.zone), warehouse)
     elif args.table == loads.STREAMED_SONGS:
         loads.keep_songs(follow_folder(spark, args.inbox, "song_records"), warehouse)
     elif args.table == loads.STREAMED_USERS:
@@ -135,14 +135,16 @@ def _parser() -> argparse.ArgumentParser:
     loading = command("load", load, "songs", "logs", "warehouse")
     loading.add_argument("--strict", action="store_true", help="refuse the load if any record is faulty")
     loading.add_argument("--namespace", help="also copy the star into this catalog namespace, replacing it")
-    for added in (loading, command("merge", merge, "songs", "logs", "warehouse")):
-        added.add_argument("--zone", default="UTC", help="the zone whose wall-clock time the star stores")
+    merging = command("merge", merge, "songs", "logs", "warehouse")
+    merging.add_argument("--delivery", help="a name for this delivery, so that it cannot be merged twice")
     command("ingest", ingest, "songs", "logs", "warehouse")
 
     following = command("follow", follow, "inbox", "warehouse")
     tables = ["log_staging", loads.STREAMED_SONGS, loads.STREAMED_USERS, loads.STREAMED_FACTS, *summaries.SUMMARIES]
     following.add_argument("--table", required=True, choices=tables, help="log_staging reads JSON, the others Parquet")
     following.add_argument("--catalogue", help="the data folder with song_records; by default the warehouse")
+    for added in (loading, merging, following):
+        added.add_argument("--zone", default="UTC", help="the zone in whose wall-clock time raw logs are staged")
 
     command("jobs", list_jobs)
     running = command("run", run_job, "job", "data_dir")

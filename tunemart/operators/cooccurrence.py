@@ -29,9 +29,10 @@ def top_partners(
 
     Ties go to more shared groups, then to the lesser partner.
 
-    Take the narrowest group that a pair shares. Partners in it that belong to exactly the same wider groups
-    share at least as many groups with the item as that pair does. So if `places` of them are in fewer groups
-    overall, they all outrank it, and only the rarest few of each such class need to be paired.
+    Within a wide group, call two items alike if they belong to the same wider groups; a sum of hashes tells.
+    Now take the narrowest group that an item shares with a partner. Everything alike to the partner there
+    shares at least as many groups with the item, and outranks the partner if it is in fewer groups overall.
+    So of each set of alike items, only the rarest few need to be offered as partners.
     """
     members, widest = _memberships(rows, group, item)
     if widest <= narrow:

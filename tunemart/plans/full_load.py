@@ -19,7 +19,7 @@ from tunemart.plans.audit import audit_tables, require_empty
 from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.exports import widen
 from tunemart.plans.facts import count_matches, facts_from, facts_with_artist
-from tunemart.plans.publishing import read_star, write_tables
+from tunemart.plans.publishing import MERGED_DELIVERIES, read_star, write_tables
 from tunemart.plans.records import Batch
 from tunemart.sources.files import read_documents, read_lines
 from tunemart.sources.inputs import read_input, read_unparsed
@@ -56,7 +56,7 @@ def rebuild_star(batch: Batch, warehouse: Warehouse) -> LoadResult:
     star = read_star(draft)
     attributed = facts_with_artist(star[SONGPLAYS.name])
     _, matched_plays = run_together(spark, lambda: audit_tables(star), attributed.count)
-    draft.commit({"matched_plays": matched_plays})
+    draft.commit({"matched_plays": matched_plays, MERGED_DELIVERIES: []})
     log.info("Published the star in %s; %d plays carry an artist", warehouse.root, matched_plays)
     return LoadResult(star, matched_plays)
 

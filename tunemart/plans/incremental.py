@@ -19,7 +19,7 @@ from tunemart.plans.audit import audit_tables
 from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.facts import append_facts, facts_from
 from tunemart.plans.layout import layout_of
-from tunemart.plans.publishing import read_star, write_tables
+from tunemart.plans.publishing import MERGED_DELIVERIES, read_star, write_tables
 from tunemart.plans.records import Batch
 from tunemart.sources.inputs import read_facts, read_stored_star
 from tunemart.sources.warehouse import COMPACT, Draft, Warehouse
@@ -36,13 +36,16 @@ def import_tables(tables: Star, warehouse: Warehouse) -> None:
         draft.commit()
 
 
-def merge_batch(batch: Batch, warehouse: Warehouse) -> DataFrame:
+def merge_batch(batch: Batch, warehouse: Warehouse, delivery: str | None = None) -> DataFrame:
     """Merge `batch` into the warehouse's star in one commit, and report what happened to each table.
 
     Only the users are rewritten; the other tables gain new files. Old orphans do not refuse the merge, but
-    new ones do.
+    new ones do. Merging a batch twice doubles its facts, so a `delivery` name is accepted only once.
     """
     draft = warehouse.draft()
+    merged = draft.notes.get(MERGED_DELIVERIES, [])
+    if delivery in merged:
+        raise ValueError(f"delivery {delivery!r} has been merged already")
     before = read_star(draft)
     candidates = dimensions_from(batch)
     offered, added = {}, {}
@@ -63,7 +66,7 @@ def merge_batch(batch: Batch, warehouse: Warehouse) -> DataFrame:
     )
     after = read_star(draft)
     audit_tables({**after, SONGPLAYS.name: added[SONGPLAYS.name]}, new_rows=added)
-    draft.commit()
+    draft.commit({MERGED_DELIVERIES: [*merged, delivery] if delivery else merged})
     return _merge_report(before, offered, after)
 
 

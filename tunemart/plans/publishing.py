@@ -9,6 +9,9 @@ from tunemart.plans.audit import audit_tables
 from tunemart.plans.layout import LAYOUTS
 from tunemart.sources.warehouse import COMPACT, Draft, Snapshot, Tables, Warehouse
 
+# The commit note that lists the deliveries merged since the star was last rebuilt.
+MERGED_DELIVERIES = "merged_deliveries"
+
 
 def write_tables(draft: Draft, tables: Tables, quarantine: Tables | None = None) -> Tables:
     """Replace star tables, each in its layout, and quarantine tables, all at the same time."""
