@@ -128,14 +128,15 @@ def subscription_funnel(events: DataFrame) -> DataFrame:
 
     saw_plans = first_visit("Plans", listened, "saw_plans")
     subscribed = first_visit("Subscribe", saw_plans, "subscribed")
-    hours = (F.col("subscribed") - F.col("listened")) / MILLIS_PER_HOUR
+    # Whole milliseconds add up exactly in any order, so they are turned into hours last.
+    mean_hours = F.avg(F.col("subscribed") - F.col("listened")) / MILLIS_PER_HOUR
     return (
         listened.join(saw_plans, "user_id", "left")
         .join(subscribed, "user_id", "left")
         .groupBy(week_start(event_date(F.col("listened"))).alias("week_start"))
         .agg(
             *(F.count(step).alias(step) for step in ("listened", "saw_plans", "subscribed")),
-            F.avg(hours).alias("mean_hours"),
+            mean_hours.alias("mean_hours"),
         )
     )
 

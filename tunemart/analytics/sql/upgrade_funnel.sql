@@ -9,7 +9,7 @@ WITH first_step AS (
     WHERE page = 'Subscribe' AND ts > t2 GROUP BY user_id
 )
 SELECT CAST(date_trunc('week', make_timestamp(t1 * 1000)) AS DATE) AS week_start, count(t1) AS listened,
-       count(t2) AS saw_plans, count(t3) AS subscribed, avg((t3 - t1) / 3600000) AS mean_hours
+       count(t2) AS saw_plans, count(t3) AS subscribed, avg(t3 - t1) / 3600000 AS mean_hours
 FROM first_step
 LEFT JOIN second_step USING (user_id)
 LEFT JOIN third_step USING (user_id)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.model import TABLES, Star
+from tunemart.model import ORIGIN, TABLES, Star
 from tunemart.sources.folders import SharedPath
 from tunemart.sources.warehouse import Snapshot, Warehouse
 
@@ -57,12 +57,14 @@ def input_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw text. If it is too small to give every core a row group, share out its rows.
+    """Read a table of raw text. If its row groups would leave half the cores idle, share out its rows.
 
     Parsing costs far more than that small shuffle. Larger tables are parsed where they are read.
     """
     rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(spark, data_dir, name) < cores * ROW_GROUP_BYTES / 2 else rows
+    if input_bytes(spark, data_dir, name) >= cores * ROW_GROUP_BYTES / 2:
+        return rows
+    return rows.repartition(cores, *(column for column in ORIGIN if column in rows.columns))
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
