@@ -10,7 +10,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ Result = TypeVar("Result")
 _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _work_folders: dict[str, str] = {}
+_open_block: ContextVar[ExitStack | None] = ContextVar("scratch_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,16 +62,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read that table.
 
     This cuts the lineage and freezes anything random. Unlike a checkpoint, the table has a true size
-    for join planning, and later steps read only the columns they need.
+    for join planning, and later steps read only the columns they need. It lasts until the innermost
+    `scratch_block` ends, or else until the application does.
     """
-    return write_scratch(rows, scratch_path(rows.sparkSession, "rows"))
+    return _materialize_until(_open_block.get() or ExitStack(), rows, "rows")
+
+
+def _materialize_until(end: ExitStack, rows: DataFrame, label: str) -> DataFrame:
+    folder = SharedPath(rows.sparkSession, _work_folder(rows.sparkSession)).child_until(end, label)
+    return write_scratch(rows, str(folder))
+
+
+@contextmanager
+def scratch_block() -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends, also on failure."""
+    with ExitStack() as block:
+        block.callback(_open_block.reset, _open_block.set(block))
+        yield
 
 
 @contextmanager
 def staging_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize `rows` for the block, and remove the table afterwards, also on failure."""
-    with SharedPath(rows.sparkSession, _work_folder(rows.sparkSession)).child_for_block("staging") as folder:
-        yield write_scratch(rows, str(folder))
+    with ExitStack() as block:
+        yield _materialize_until(block, rows, "staging")
+
+
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Materialize `state`, then what `step` makes of it and so on, until `step` gives None. Returns the last table.
+
+    Each earlier table, and whatever its step materialized, is removed as soon as the next is written.
+    """
+    with ExitStack() as current:
+        state = _materialize_until(current, state, "state")
+        while True:
+            with scratch_block():
+                if (following := step(state)) is None:
+                    break
+                with current.pop_all():
+                    state = _materialize_until(current, following, "state")
+        (_open_block.get() or ExitStack()).push(current.pop_all())
+    return state
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -98,5 +131,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     All actions have ended when this returns or raises.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, materialize_measured
+from tunemart.execution import iterate, materialize, materialize_measured
 from tunemart.operators.joins import repeated_join, skew_join
 
 STEPS_PER_QUERY = 9
@@ -22,9 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
-    edges = materialize(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    edges = iterate(edges.distinct(), lambda edges: None if _is_star_forest(edges) else _small_star(_large_star(edges)))
     roots = edges.select("low", "low").distinct()
     return edges.union(roots).toDF("node", "component")
 

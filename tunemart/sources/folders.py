@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -53,14 +52,11 @@ class SharedPath:
         child._fs.deleteOnExit(child._path)
         return child
 
-    @contextmanager
-    def child_for_block(self, label: str) -> Iterator[SharedPath]:
-        """Name a new subfolder for the block to create, and remove it afterwards, also on failure."""
+    def child_until(self, end: ExitStack, label: str) -> SharedPath:
+        """Name a new subfolder for the caller to create, which is removed when `end` closes."""
         child = self / f"{label}-{uuid.uuid4().hex}"
-        try:
-            yield child
-        finally:
-            child._fs.delete(child._path, True)
+        end.callback(child._fs.delete, child._path, True)
+        return child
 
     def move_to(self, target: SharedPath) -> None:
         """Rename this path, refusing to replace anything."""
@@ -75,11 +71,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. Fails if it exists."""
         pending = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         pending.move_to(self)
