@@ -42,7 +42,7 @@ class Rules:
     max_repeat_percent: int = 50
     deviations: float = 6.0
     least_reach: tuple[float, ...] = (0.6, 0.15, 0.4)
-    limits: tuple[tuple[float, float], ...] = ((0.3, 10.0), (0.0, 1.0), (2.0, 6.0))
+    limits: tuple[tuple[float, float], ...] = ((0.2, 10.0), (0.0, 1.0), (2.0, 6.0))
     min_documents: int = 10
 
 
