@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tunemart.execution import materialize, materialize_measured
 from tunemart.llm.batches import bounds_of, cut_bytes, enumerate_runs, lists, map_texts, records, ship_package
 from tunemart.llm.bins import best_fit_decreasing, lower_bound
-from tunemart.llm.vocabulary import load_vocabulary
+from tunemart.llm.vocabulary import ENCODING_BYTES, load_vocabulary
 from tunemart.operators.joins import union_all
 from tunemart.operators.numbering import number_rows
 
@@ -46,7 +46,7 @@ def cut_documents(documents: DataFrame, vocabulary: str, capacity: int, end_id:
         pieces = records(piece=piece.astype(np.int32), start=end - length, length=length, ids=packed)
         return lists(pieces, bounds_of(counts))
 
-    cuts = documents.select("doc_id", map_texts(documents.sparkSession, cut, _PIECES).alias("pieces"))
+    cuts = documents.select("doc_id", map_texts(documents.sparkSession, cut, _PIECES, ENCODING_BYTES).alias("pieces"))
     return cuts.select("doc_id", F.inline("pieces"))
 
 

@@ -8,7 +8,7 @@ within a block, so many blocks advance in step, one NumPy lane each.
 
 The model gives id x the probability ``w0 * share(x) + w1 * [x = guess1] + w2 * [x = guess2]``. The share is the
 frequency so far in the block. The guesses are the ids that last followed the previous id and the previous two.
-Their weights follow their recent hit rates, separately by whether they agree and whether they hit last time.
+Their weights follow their recent hit rates, separately by whether they agree and which of them hit last time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tunemart.llm.batches import bounds_of
+from tunemart.llm.batches import bounds_of, enumerate_runs
 
 MAX_BLOCK_IDS = 8192
 
@@ -27,11 +27,11 @@ _HEADER = struct.Struct("<III")
 # The range stays between 2**30 and 2**62, so that all arithmetic fits signed 64-bit integers.
 _FLOOR_BITS, _WORD_BITS = 30, 32
 _FLOOR, _WORD_MASK = 1 << _FLOOR_BITS, (1 << _WORD_BITS) - 1
-_WEIGHT_BITS = 16
-_GUESS_WEIGHT = (1 << _WEIGHT_BITS) - 512  # The rest stays with order 0, so that every id remains codable.
+_WEIGHT_BITS = 26
+_GUESS_WEIGHT = 127 << _WEIGHT_BITS - 7  # The rest stays with order 0, so that every id remains codable.
 _ADAPTATION_BITS = 5
-_MIXERS = 8
-_ORDER2_SLOTS = 2048
+_MIXERS = 6
+_ORDER2_SLOTS = 1024
 
 
 class CorruptBlockError(ValueError):
@@ -39,71 +39,76 @@ class CorruptBlockError(ValueError):
 
 
 class _Mixture:
-    """The models of many blocks. A symbol is a place in their alphabets, which lie end to end."""
+    """The models of many blocks. A symbol is an id's place in the alphabet of its block.
+
+    Probabilities are whole numbers of which ``2**26`` make 1. The guesses and their weights have a row per order.
+    Conditions are masks of all or no bits, which keeps the arithmetic in one type.
+    """
 
     def __init__(self, alphabet_sizes: np.ndarray) -> None:
-        self._bounds = bounds_of(alphabet_sizes)
-        self._symbols = np.arange(self._bounds[-1], dtype=np.int32)
-        lanes, first = np.arange(len(alphabet_sizes)), self._bounds[:-1]
-
-        self._counts = np.ones(len(self._symbols), np.int32)
-        self._order1 = self._symbols.copy()
-        self._order2, self._order2_start = np.repeat(first.astype(np.int32), _ORDER2_SLOTS), lanes * _ORDER2_SLOTS
-        self._weights1, self._weights2 = np.full((2, len(lanes) * _MIXERS), _GUESS_WEIGHT >> 4)
-        self._mixer_start = self._history = lanes * _MIXERS
-        self._last, self._context = first, self._order2_start
+        self._sizes, self._first = alphabet_sizes.astype(np.int32), bounds_of(alphabet_sizes)[:-1]
+        self._symbols = enumerate_runs(alphabet_sizes)[1].astype(np.int16)
+        # Waiting for memory takes much of the time, so what is known about a symbol lies side by side.
+        self._table = np.zeros((len(self._symbols), 4), np.int16)
+        self._below, self._share, self._count, self._order1 = self._table.T
+        self._count += 1
+
+        lanes = len(alphabet_sizes)
+        self._order2, self._order2_start = np.zeros(lanes * _ORDER2_SLOTS, np.int16), np.arange(lanes) * _ORDER2_SLOTS
+        self._weights = np.full(lanes * 2 * _MIXERS, _GUESS_WEIGHT >> 4, np.int32)
+        self._mixer_start = (2 * np.arange(lanes) + [[0], [1]]) * _MIXERS
+        self._guess, (self._last, self._history) = np.zeros((2, 2, lanes), np.int32)
+        self._last_place, self._context = self._first, self._order2_start
         self._steps = self._next_refresh = 0
 
     def _refresh(self) -> None:
-        """Bring the cumulative order-0 counts up to date. That is done ever less often, as they settle."""
-        self._cumulative = bounds_of(self._counts).astype(np.int32)
-        edges = self._cumulative[self._bounds].astype(np.int64)
-        self._base, self._total = edges[:-1], np.diff(edges)
+        """Bring the order-0 shares up to date with the counts. That is done ever less often, as they settle."""
+        self._share[:] = counts = self._count.copy()
+        self._total = self._sizes + self._steps
+        # Taking the previous block's total off each first count restarts the running sum.
+        restarting = counts.copy()
+        restarting[self._first[1:]] -= self._total[:-1].astype(np.int16)
+        self._below[:] = np.cumsum(restarting, dtype=np.int16) - counts
         self._by_count = None
-        self._next_refresh = self._steps + 32 + self._steps // 2
+        self._next_refresh = 2 * self._steps + 96
 
-    def predict(self, span: np.ndarray) -> None:
-        """Divide each lane's `span` among the three orders."""
+    def predict(self) -> None:
+        """Weigh the three orders for the next symbol."""
         if self._steps == self._next_refresh:
             self._refresh()
-        self._guess1, self._guess2 = self._order1.take(self._last), self._order2.take(self._context)
-        self._mixer = self._history + (self._guess1 == self._guess2)
-        self._weight1, self._weight2 = self._weights1.take(self._mixer), self._weights2.take(self._mixer)
-        grain = span >> _WEIGHT_BITS
-        self._mass1, self._mass2 = grain * self._weight1, grain * self._weight2
-        self._unit = (span - self._mass1 - self._mass2) // self._total
+        self._mixer = self._mixer_start + (self._history + (self._guess[0] == self._guess[1])).astype(np.intp)
+        self._weight = self._weights.take(self._mixer)
+        self._unit = ((1 << _WEIGHT_BITS) - self._weight[0] - self._weight[1]) // self._total
 
     def find(self, point: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold `point`. A guess's mass lies at the end of its symbol's interval."""
+        """The symbols whose intervals hold `point`. A guess's weight lies at the start of its symbol's interval."""
         if self._by_count is None:
-            self._by_count = np.repeat(self._symbols, np.diff(self._cumulative))
-        ends, second_is_later = self._cumulative[1:], self._guess2 >= self._guess1
-        start1 = (ends.take(self._guess1) - self._base) * self._unit + self._mass2 * ~second_is_later
-        start2 = (ends.take(self._guess2) - self._base) * self._unit + self._mass1 * second_is_later
-        reach = point + 1
-        passed1 = np.minimum(np.maximum(reach, start1) - start1, self._mass1)
-        passed2 = np.minimum(np.maximum(reach, start2) - start2, self._mass2)
-        return self._by_count.take(self._base + (point - passed1 - passed2) // self._unit)
+            self._by_count, self._count_start = np.repeat(self._symbols, self._share), bounds_of(self._total)[:-1]
+        start = self._table.take(self._first + self._guess, axis=0)[..., 0].astype(np.int32) * self._unit
+        first_is_later = self._guess[1] - self._guess[0] >> 31
+        start[0] += self._weight[1] & first_is_later
+        start[1] += self._weight[0] & ~first_is_later
+        passed = np.minimum(np.maximum(point, start) - start, self._weight)
+        return self._by_count.take(self._count_start + (point - passed[0] - passed[1]) // self._unit)
 
     def consume(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each `symbol`'s interval. The model then learns from the symbols."""
-        place = symbol.astype(np.intp)
-        below, through = self._cumulative.take(place), self._cumulative[1:].take(place)
-        hit1, hit2 = symbol == self._guess1, symbol == self._guess2
-        start = (below - self._base) * self._unit
-        start += self._mass1 * (symbol > self._guess1) + self._mass2 * (symbol > self._guess2)
-        width = (through - below) * self._unit + self._mass1 * hit1 + self._mass2 * hit2
+        self._order1[self._last_place] = self._order2[self._context] = symbol
+        symbol, place = symbol.astype(np.int32), self._first + symbol
+        below, share, count, successor = self._table.take(place, axis=0).T.astype(np.int32, order="C")
+        distance = self._guess - symbol
+        hit = np.abs(distance) - 1 >> 31
+        passed, own = self._weight & distance >> 31, self._weight & hit
+        start, width = below * self._unit + passed[0] + passed[1], share * self._unit + own[0] + own[1]
 
         # A hit is credited to one order only, which keeps the sum of the weights within _GUESS_WEIGHT.
-        weight1, weight2 = self._weight1, self._weight2
-        self._weights1[self._mixer] = weight1 + ((hit1 > hit2) * _GUESS_WEIGHT - weight1 >> _ADAPTATION_BITS)
-        self._weights2[self._mixer] = weight2 + (hit2 * _GUESS_WEIGHT - weight2 >> _ADAPTATION_BITS)
-        self._history = self._mixer_start + (hit1.view(np.uint8) * 2 + hit2.view(np.uint8) * 4)
-        self._counts[place] = self._counts.take(place) + 1
-        self._order1[self._last] = self._order2[self._context] = symbol
-        first = self._bounds[:-1]
-        pair = (self._last - first) * 733 + (place - first)
-        self._last, self._context = place, self._order2_start + (pair & _ORDER2_SLOTS - 1)
+        hit[0] &= ~hit[1]
+        self._weights[self._mixer] = self._weight + ((hit & _GUESS_WEIGHT) - self._weight >> _ADAPTATION_BITS)
+        self._history = hit[0] & 2 | hit[1] & 4
+        self._count[place] = (count + 1).astype(np.int16)
+        self._context = self._order2_start + (self._last * 733 + symbol & _ORDER2_SLOTS - 1)
+        self._guess[0], self._guess[1] = successor, self._order2.take(self._context)
+        self._last, self._last_place = symbol, place
         self._steps += 1
         return start, width
 
@@ -122,9 +127,9 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     words, cursor = np.zeros((steps + 1, lanes), np.int64), np.arange(lanes)
     coded: list[bytes] = [b""] * lanes
     for step, symbol in enumerate(symbols, 1):
-        model.predict(span)
-        start, span = model.consume(symbol)
-        low += start
+        model.predict()
+        grain, (start, width) = span >> _WEIGHT_BITS, model.consume(symbol)
+        low, span = low + start * grain, width * grain
         narrow = (span < _FLOOR).nonzero()[0]
         settled, at = low.take(narrow), cursor.take(narrow)
         words.ravel()[at], cursor[narrow] = settled >> _FLOOR_BITS, at + lanes
@@ -142,39 +147,38 @@ def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
     model = _Mixture(np.array([len(alphabet) for alphabet in alphabets]))
 
     # The encoder's words leave the top of its 62 bits; moved by two bits, they enter at the bottom here.
-    padded = [np.pad(stream, (0, 2)) for stream in streams]
+    padded = [np.concatenate([stream, np.zeros(2, np.uint32)]) for stream in streams]
     words, cursor = np.concatenate(padded), bounds_of([len(stream) for stream in padded])[:-1] + 1
     point = words[cursor - 1].astype(np.int64) << _FLOOR_BITS | words[cursor] >> _WORD_BITS - _FLOOR_BITS
     words = words[:-1] << _FLOOR_BITS | words[1:] >> _WORD_BITS - _FLOOR_BITS
 
     span = np.full(len(coded), _FLOOR << _WORD_BITS)
-    symbols, counts = np.empty((max(sizes), len(coded)), np.int32), np.array(sizes)
+    symbols, counts = np.empty((max(sizes), len(coded)), np.int16), np.array(sizes)
     shortest = min(sizes)
     for step in range(len(symbols)):
         if step >= shortest:  # A lane whose block has ended idles on its first symbol.
             point *= counts > step
-        model.predict(span)
-        symbols[step] = symbol = model.find(point)
-        start, span = model.consume(symbol)
-        point -= start
+        model.predict()
+        grain = span >> _WEIGHT_BITS
+        symbols[step] = symbol = model.find((point // grain).astype(np.int32))
+        start, width = model.consume(symbol)
+        point, span = point - start * grain, width * grain
         narrow = (span < _FLOOR).nonzero()[0]
         at = cursor.take(narrow)
         point[narrow] = point.take(narrow) << _WORD_BITS | words.take(at, mode="clip")
         span[narrow], cursor[narrow] = span.take(narrow) << _WORD_BITS, at + 1
-    ids = np.concatenate(alphabets)
-    return [ids.take(symbols[:size, lane]) for lane, size in enumerate(sizes)]
+    return [alphabet.take(lane[:size]) for alphabet, lane, size in zip(alphabets, symbols.T, sizes)]
 
 
 def _to_symbols(blocks: Sequence[np.ndarray], steps: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Each block's alphabet, and the symbols by step and lane. A short block is filled up with its first symbol."""
-    symbol_of = np.zeros(max(int(block.max()) for block in blocks) + 1, np.int32)
-    alphabets, symbols, first = [], np.empty((steps, len(blocks)), np.int32), 0
+    symbol_of = np.zeros(max(int(block.max()) for block in blocks) + 1, np.int16)
+    alphabets, symbols = [], np.zeros((steps, len(blocks)), np.int16)
     for lane, block in enumerate(blocks):
-        ordered = np.sort(block)
+        ordered = np.sort(block.astype(np.uint32))
         alphabets.append(alphabet := ordered[np.append(True, ordered[1:] != ordered[:-1])])
-        symbol_of[alphabet] = np.arange(first, first + len(alphabet))
-        symbols[: len(block), lane], symbols[len(block) :, lane] = symbol_of.take(block), first
-        first += len(alphabet)
+        symbol_of[alphabet] = np.arange(len(alphabet))
+        symbols[: len(block), lane] = symbol_of.take(block)
     return alphabets, symbols
 
 

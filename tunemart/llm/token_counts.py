@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize
-from tunemart.llm.batches import lists, map_texts, owners, records, ship_package, text_slices
+from tunemart.llm.batches import flat_bytes, lists, map_texts, owners, records, ship_package, text_slices
 from tunemart.llm.vocabulary import load_vocabulary
 from tunemart.operators.joins import skew_join
 
@@ -66,8 +66,8 @@ def _commonest(documents: DataFrame, vocabulary: str, count: int) -> DataFrame:
 def _with_pieces(pre_tokens: DataFrame, vocabulary: str) -> DataFrame:
     @F.arrow_udf("int")
     def pieces(values: pa.Array) -> pa.Array:
-        encode = load_vocabulary(vocabulary).pre_token_ids
-        return pa.array([len(encode(value)) for value in values.to_numpy(zero_copy_only=False)], pa.int32())
+        _, bounds = flat_bytes(load_vocabulary(vocabulary).encode_each(values.cast(pa.large_string())))
+        return pa.array(np.diff(bounds) // 4, pa.int32())
 
     return pre_tokens.withColumn("pieces", pieces("pre_token"))
 

@@ -25,11 +25,11 @@ from tunemart.llm.batches import bounds_of, cut_bytes, ship_package, text_slices
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
 from tunemart.llm.spreading import with_offsets
-from tunemart.llm.vocabulary import load_vocabulary
+from tunemart.llm.vocabulary import ENCODING_BYTES, load_vocabulary
 
 IDS_PER_BLOCK = 4096
 IDS_PER_FILE = 8 << 20
-BLOCKS_AT_ONCE = 2400
+BLOCKS_AT_ONCE = 3000
 DOCUMENTS_PER_BATCH = 512
 
 _MAGIC = b"TOK1"
@@ -132,7 +132,7 @@ def _tokenized(
 
     pending: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
     for batch in batches:
-        for first, texts in text_slices(batch["text"], min(ids_per_file, 2 << 20)):
+        for first, texts in text_slices(batch["text"], min(ids_per_file, ENCODING_BYTES)):
             ids, bounds = load_vocabulary(vocabulary).encode(texts, end_id)
             narrow = ids.astype(np.min_scalar_type(ids.max()))
             # A copy, since a slice would keep the batch's texts alive.

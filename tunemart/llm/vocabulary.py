@@ -9,8 +9,7 @@ from __future__ import annotations
 import os
 import re
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -20,12 +19,16 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from tunemart.llm.batches import cut_bytes, flat_bytes
+from tunemart.llm.batches import bounds_of, code_points, cut_bytes, flat_bytes
 
-REMEMBERED_PRE_TOKENS = 340_000
-LONGEST_REMEMBERED = 40
+# The size of slice that `Vocabulary.encode` is best given: larger ones repeat more of their pre-tokens.
+ENCODING_BYTES = 4 << 20
+REMEMBERED_PRE_TOKENS = 800_000
+REMEMBERED_BYTES = 48 << 20
+LONGEST_REMEMBERED_BYTES = 48
 
-_PUNCTUATION = b".,;:!?"
+_SLOT_BITS = 22
+_PUNCTUATION = b'.,;:!?"()#$%&*+=@'
 _LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # The protocol buffer ``normalizer_spec { add_dummy_prefix: false }``, which overrides a model that it is appended to.
 _NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
@@ -52,33 +55,65 @@ def _byte_set(members: bytes) -> Callable[[bytes], np.ndarray]:
 
 
 _is_letter = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
+# The two bytes of an accented Latin letter. The signs for times and divided by lie among those letters.
+_ACCENTED, _ends_accented = 0xC3, _byte_set(bytes({*range(0x80, 0xC0)} - {*"×÷".encode()}))
 _is_punctuation = _byte_set(_PUNCTUATION)
 # Left out are the first bytes of white space, of SentencePiece's space mark and of special tokens.
 _starts_word = _byte_set(bytes({*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3, *b"<["}))
 _ends_space = _byte_set(b" " + "▁".encode()[-1:])
 
 
-class _Memory(dict):
-    """The packed ids of pre-tokens. When it is full, the later half goes; common words were met early."""
+class _Memory:
+    """The packed ids of pre-tokens. When it is full, the half that fewest batches have used is forgotten.
 
-    def __init__(self, encode: Callable[[str], list[int]]) -> None:
-        self._encode = encode
+    Each slot of a hash table names one entry, which is compared with the pre-token. A collision is just a miss.
+    """
 
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = array("I", self._encode(pre_token)).tobytes()
-        if len(self) >= REMEMBERED_PRE_TOKENS:
-            for _ in range(REMEMBERED_PRE_TOKENS // 2):
-                self.popitem()
-        if len(pre_token) <= LONGEST_REMEMBERED:
-            self[pre_token] = ids
-        return ids
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self._encode = encode
+        self._reset(pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary()), np.zeros(1, np.int32))
+
+    def _reset(self, pre_tokens: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
+        self._pre_tokens, self._ids, self._uses = pre_tokens, ids, uses
+        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._entries[_slots(pre_tokens)] = np.arange(len(uses))
+
+    def look_up(self, distinct: pa.Array) -> pa.Array:
+        slots = _slots(distinct)
+        entry = self._entries[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._pre_tokens.take(entry), distinct).to_numpy(zero_copy_only=False))
+        new = distinct.take(unknown)
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._pre_tokens = pa.concat_arrays([self._pre_tokens, new])
+        self._entries[slots[unknown]] = entry[unknown] = len(self._uses) + np.arange(len(new))
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[entry] += 1
+
+        found = self._ids.take(entry)
+        if len(self._uses) > REMEMBERED_PRE_TOKENS or self._pre_tokens.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            short = np.flatnonzero(pc.binary_length(self._pre_tokens).to_numpy() <= LONGEST_REMEMBERED_BYTES)
+            kept = np.append(0, short[np.argsort(self._uses[short])][len(short) // 2 :])
+            self._reset(self._pre_tokens.take(kept), self._ids.take(kept), self._uses[kept])
+        return found
+
+
+def _slots(values: pa.Array) -> np.ndarray:
+    """A hash of each value's length and first 24 bytes."""
+    data, bounds = flat_bytes(values)
+    eight_bytes_from = np.ndarray(len(data) + 17, "<u8", np.pad(data, (0, 24)), strides=(1,))
+    masks, sizes = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64), np.diff(bounds)
+    hashes = sizes.astype(np.uint64)
+    for skip in (0, 8, 16):
+        hashes ^= (hashes >> 32) + (eight_bytes_from[bounds[:-1] + skip] & masks[(sizes - skip).clip(0, 8)])
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+    return (hashes >> 64 - _SLOT_BITS).astype(np.intp)
 
 
 class Vocabulary(ABC):
     """A tokenizer that adds no begin or end token, and neither truncates nor pads."""
 
     def __init__(self) -> None:
-        self._memory = _Memory(self.pre_token_ids)
+        self._memory = _Memory(self.encode_each)
 
     @abstractmethod
     def _library_ids(self, text: str) -> list[int]: ...
@@ -92,8 +127,9 @@ class Vocabulary(ABC):
     def is_fallback(self) -> np.ndarray:
         """By id, whether the token stands for raw bytes because the vocabulary lacks the character."""
 
-    def pre_token_ids(self, pre_token: str) -> list[int]:
-        return self._library_ids(pre_token)
+    def encode_each(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of each of a large string array's pre-tokens, packed as unsigned 32-bit integers."""
+        return _packed(map(self._library_ids, pre_tokens.to_numpy(zero_copy_only=False)))
 
     @cached_property
     def _can_cut(self) -> bool:
@@ -109,28 +145,38 @@ class Vocabulary(ABC):
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all `texts`, each followed by `end_id` if given, and each text's bounds."""
         parts, bounds = self.pre_tokens(texts)
-        packed = list(map(self._memory.__getitem__, parts.dictionary.to_numpy(zero_copy_only=False)))
-        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(parts.indices))
+        data, offsets = flat_bytes(self._memory.look_up(parts.dictionary).take(parts.indices))
         ids, bounds = data.view(np.uint32), offsets[bounds] // 4
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, ends = [], [0]
+    for part in id_lists:
+        ids += part
+        ends.append(len(ids))
+    return cut_bytes(np.fromiter(ids, np.uint32, len(ids)), 4 * np.array(ends))
+
+
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before a single space that a word follows, and between a letter and a punctuation mark."""
+    """Cut before a single space that a word follows, between a letter and punctuation, and after a sentence's line."""
     data, bounds = flat_bytes(texts)
     raw = data.tobytes()
     cuts = np.zeros(len(data) + 1, bool)
     cuts[bounds] = True
-    cuts[1:-2] |= (data[1:-1] == ord(" ")) & ~_ends_space(raw)[:-2] & _starts_word(raw)[2:] & ~cuts[2:-1]
-    cuts[1:-1] |= _is_letter(raw)[:-1] & _is_punctuation(raw)[1:]
+    word_follows, punctuation = _starts_word(raw)[2:] & ~cuts[2:-1], _is_punctuation(raw)
+    cuts[1:-2] |= ~_ends_space(raw)[:-2] & (data[1:-1] == ord(" ")) & word_follows
+    cuts[2:-1] |= punctuation[:-2] & (data[1:-1] == ord("\n")) & word_follows
+    cuts[2:-1] |= (data[:-2] == _ACCENTED) & _ends_accented(raw)[1:-1] & punctuation[2:]
+    cuts[1:-1] |= _is_letter(raw)[:-1] & punctuation[1:]
     offsets = np.flatnonzero(cuts)
     return cut_bytes(data, offsets, pa.large_string()), np.searchsorted(offsets, bounds)
 
 
 def _holds_cut(entry: str) -> bool:
-    return bool(re.search(f"[^ ] |[A-Za-z][{_PUNCTUATION.decode()}]", entry))
+    return bool(re.search(f"[^ ] |\n.|[{_LATIN_LETTERS}][{_PUNCTUATION.decode()}]", entry))
 
 
 class _JsonVocabulary(Vocabulary):
@@ -138,8 +184,6 @@ class _JsonVocabulary(Vocabulary):
         self._tokenizer = tokenizers.Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._is_plain_word = re.compile(f" [{_LATIN_LETTERS}]+").fullmatch
         self._spelling = self._learn_spelling()
         super().__init__()
 
@@ -150,8 +194,8 @@ class _JsonVocabulary(Vocabulary):
         added = self._tokenizer.get_added_tokens_decoder().values()
         return all(token.content[0] in "<[" and not token.rstrip and not _holds_cut(token.content) for token in added)
 
-    def _learn_spelling(self) -> dict[int, str] | None:
-        """How the steps before the model spell a space and each Latin letter, if they treat them one by one."""
+    def _learn_spelling(self) -> pa.Array | None:
+        """By code point, how the steps before the model spell a space and each Latin letter, if one by one."""
 
         def spelled(text: str) -> list[str]:
             normal = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
@@ -162,14 +206,21 @@ class _JsonVocabulary(Vocabulary):
         letters = "".join(re.findall(f"[{_LATIN_LETTERS}]", bytes(range(256)).decode("latin-1")))
         spelling = {ord(letter): "".join(spelled(letter)) for letter in letters}
         spelling[ord(" ")] = "".join(spelled(" a")).removesuffix("a")
-        words = [f" {letters}", f" {letters[::-1]}"]
-        return spelling if all(spelled(word) == [word.translate(spelling)] for word in words) else None
-
-    def pre_token_ids(self, pre_token: str) -> list[int]:
-        # Most of the library's time goes into tracking offsets through the steps before the model.
-        if self._spelling and self._is_plain_word(pre_token):
-            return [token.id for token in self._merge(pre_token.translate(self._spelling))]
-        return self._library_ids(pre_token)
+        if any(spelled(word) != [word.translate(spelling)] for word in (f" {letters}", letters[::-1])):
+            return None
+        return pa.array([spelling.get(point, "") for point in range(256)], pa.large_string())
+
+    def encode_each(self, pre_tokens: pa.Array) -> pa.Array:
+        """Plain words go straight to the library's model, since the steps before it take most of its time."""
+        if self._spelling is None:
+            return super().encode_each(pre_tokens)
+        is_plain = pc.match_substring_regex(pre_tokens, f"^ ?[{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        words, merge = pre_tokens.filter(is_plain), self._tokenizer.model.tokenize
+        data, offsets = flat_bytes(self._spelling.take(code_points(words)))
+        spelled = cut_bytes(data, offsets[bounds_of(pc.utf8_length(words).to_numpy())], pa.large_string())
+        plain = _packed([token.id for token in merge(word)] for word in spelled.to_numpy(zero_copy_only=False))
+        both = pa.concat_arrays([plain, super().encode_each(pre_tokens.filter(~is_plain))])
+        return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
     @cached_property
     def is_fallback(self) -> np.ndarray:
