@@ -6,12 +6,16 @@ Whatever a job needs to read twice goes to the shared folder that the cluster na
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -121,6 +125,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, for tasks that import it. It then need not be installed there."""
+    package, archive = Path(__file__).parent, io.BytesIO()
+    if not package.is_dir():  # Imported from an archive, which spark-submit has shipped.
+        return
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    target = SharedPath(spark, f"{scratch_path(spark, package.name)}.zip")
+    target.create(archive.getvalue())
+    spark.sparkContext.addPyFile(target.uri())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -6,6 +6,8 @@ the session's zone and would shift a time that falls into that zone's daylight-s
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,6 +78,16 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def is_between(day: Column, first: date | None, last: date | None) -> Column:
+    """Whether a date lies in a range that includes its ends. A missing end sets no limit."""
+    within = F.lit(True)
+    if first:
+        within &= day >= F.lit(first.isoformat()).cast("date")
+    if last:
+        within &= day <= F.lit(last.isoformat()).cast("date")
+    return within
+
+
 def is_weekday(time: Column) -> Column:
     """True from Monday to Friday."""
     return F.weekday(time) < 5

@@ -20,6 +20,9 @@ ORIGIN = ("file_path", "line_no")
 # Plays in the same second are told apart by their order of arrival, not by their milliseconds.
 PLAY_ORDER = ("start_time", *ORIGIN)
 
+# The date of a fact, which SQL users get as an extra column because a filter on it prunes files.
+PLAY_DATE = "play_date"
+
 Star = Mapping[str, DataFrame]
 
 

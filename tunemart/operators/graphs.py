@@ -60,11 +60,13 @@ def follow_links(links: DataFrame, scope: Sequence[str], source: str, target: st
     Every step doubles the distance that has been covered. Chains have no gaps in their lengths, so once a
     step brings no chain to its end, all that remain are cyclic.
     """
-    done = F.col("done")
-    open_chains = materialize(links.select(*scope, source, target, F.lit(1).cast("bigint").alias("hops")))
-    chains = open_chains.withColumn("done", F.lit(False))
-    finished = 0
-    while True:
+    done, finished = F.col("done"), -1
+
+    def double(chains: DataFrame) -> DataFrame | None:
+        nonlocal finished
+        before, (finished, total) = finished, chains.agg(F.count_if(done), F.count("*")).first()
+        if finished in (before, total):
+            return None
         onward = chains.select(*scope, F.col(source).alias(target), F.struct(target, "hops", "done").alias("next"))
         extended = skew_join(chains.where(~done), onward, [*scope, target], "left").select(
             *scope,
@@ -73,12 +75,10 @@ def follow_links(links: DataFrame, scope: Sequence[str], source: str, target: st
             (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
             F.coalesce("next.done", F.lit(True)).alias("done"),
         )
-        chains, progress = materialize_measured(
-            chains.where(done).unionByName(extended), finished=F.count_if(done), total=F.count("*")
-        )
-        if progress["finished"] in (finished, progress["total"]):
-            break
-        finished = progress["finished"]
+        return chains.where(done).unionByName(extended)
+
+    start = {"hops": F.lit(1).cast("bigint"), "done": F.lit(False)}
+    chains = iterate(links.select(*scope, source, target).withColumns(start), double)
     ends = (F.when(done, F.col(column)).alias(column) for column in (target, "hops"))
     return chains.select(*scope, source, *ends, (~done).alias("cyclic"))
 
@@ -96,26 +96,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     # Numbers are far cheaper than names to hash and to shuffle in every step.
     numbered = materialize(nodes.toDF("name").withColumn("node", F.monotonically_increasing_id()))
     node_count = numbered.count()
-    scores = numbered.select("node", F.lit(1 / (1 - damping)).alias("score"))
+    start = numbered.select("node", F.lit(1 / (1 - damping)).alias("score"))
     step = [
         (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
         F.max(F.when(F.col("share") == 0, F.col("score"))).alias("previous"),
     ]
+
+    def walk(scores: DataFrame) -> DataFrame:
+        for _ in range(STEPS_PER_QUERY):
+            scores = join_moves(scores).groupBy(F.col("target").alias("node")).agg(*step)
+        return scores
+
+    def walk_on(scores: DataFrame) -> DataFrame | None:
+        changed = F.abs(F.col("previous") / F.col("score") - 1) > tolerance
+        lost, unsettled = scores.agg(F.sum("previous") - F.sum("score"), F.count_if(changed)).first()
+        if not unsettled:
+            return None
+        jump_per_node = 1 + lost / node_count
+        return walk(scores.select("node", (F.col("score") / jump_per_node).alias("score")))
+
     with repeated_join(materialize(_moves(numbered, edges, damping)), "node") as join_moves:
-        while True:
-            for _ in range(STEPS_PER_QUERY):
-                scores = join_moves(scores).groupBy(F.col("target").alias("node")).agg(*step)
-            scores, totals = materialize_measured(
-                scores,
-                now=F.sum("score"),
-                before=F.sum("previous"),
-                unsettled=F.count_if(F.abs(F.col("previous") / F.col("score") - 1) > tolerance),
-            )
-            if not totals["unsettled"]:
-                break
-            jump_per_node = 1 + (totals["before"] - totals["now"]) / node_count
-            scores = scores.select("node", (F.col("score") / jump_per_node).alias("score"))
-    return numbered.join(scores, "node").select("name", F.col("score") / totals["now"]).toDF("node", "score")
+        scores = iterate(walk(start), walk_on)
+    (total,) = scores.agg(F.sum("score")).first()
+    return numbered.join(scores, "node").select("name", F.col("score") / total).toDF("node", "score")
 
 
 def _moves(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, run_together
+from tunemart.execution import materialize, run_together, scratch_block
 from tunemart.model import ORIGIN, SONGPLAYS
 from tunemart.operators.joins import skew_join
 from tunemart.operators.numbering import number_rows
@@ -20,6 +20,8 @@ from tunemart.staging.stager import raw_documents
 
 # The log line and the song file that a fact came from. No two facts share them.
 LINEAGE = (*ORIGIN, "song_path")
+# What matching reads of a song record.
+MATCHED_COLUMNS = ("title", "artist_name", "song_id", "artist_id", "file_path")
 
 
 def match_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -43,14 +45,18 @@ def facts_from(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return number_rows(match_plays(plays, songs).drop(*LINEAGE), SONGPLAYS.key)
 
 
+def after_stored(draft: Draft, facts: DataFrame, name: str = SONGPLAYS.name) -> DataFrame:
+    """Move ids that start at 1 above all ids of a fact table."""
+    last_id = draft.read(name).agg(F.max(SONGPLAYS.key)).first()[0] if name in draft else None
+    return facts.withColumn(SONGPLAYS.key, F.col(SONGPLAYS.key) + (last_id or 0))
+
+
 def append_facts(draft: Draft, facts: DataFrame, name: str = SONGPLAYS.name) -> DataFrame:
     """Add facts with ids from 1 to a fact table, moving the ids above all stored ones, and return them as written.
 
     The table's key therefore stays unique if it is unique among the returned rows.
     """
-    last_id = draft.read(name).agg(F.max(SONGPLAYS.key)).first()[0] if name in draft else None
-    continued = facts.withColumn(SONGPLAYS.key, F.col(SONGPLAYS.key) + (last_id or 0))
-    return draft.append(name, continued, layout_of(SONGPLAYS.name))
+    return draft.append(name, after_stored(draft, facts, name), layout_of(SONGPLAYS.name))
 
 
 def facts_with_artist(facts: DataFrame) -> DataFrame:
@@ -68,8 +74,9 @@ def count_matches(plays: DataFrame, songs: DataFrame) -> DataFrame:
 def fact_songplays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the fact table from the log and the catalogue."""
     batch = records.read_batch(spark, data_dir)
-    facts = facts_from(batch.plays, batch.songs)
-    return publish_table(Warehouse(spark, target), SONGPLAYS, facts, batch.quarantine, audited=True)
+    with scratch_block():
+        facts = facts_from(batch.plays, batch.songs)
+        return publish_table(Warehouse(spark, target), SONGPLAYS, facts, batch.quarantine, audited=True)
 
 
 def count_matched_plays(spark: SparkSession, data_dir: str) -> DataFrame:

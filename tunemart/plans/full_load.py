@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, materialize_measured, run_together
+from tunemart.execution import materialize, materialize_measured, run_together, scratch_block
 from tunemart.model import SONGPLAYS, TABLES, Star
 from tunemart.operators.joins import union_all
 from tunemart.operators.rules import count_violations
@@ -48,11 +48,12 @@ def rebuild_star(batch: Batch, warehouse: Warehouse) -> LoadResult:
     """
     spark, draft = warehouse.spark, warehouse.draft()
     draft.drop(*(table.name for table in TABLES), *records.RECORD_QUARANTINES, *records.STAGING_QUARANTINES)
-    run_together(
-        spark,
-        lambda: write_tables(draft, {SONGPLAYS.name: facts_from(batch.plays, batch.songs)}),
-        lambda: write_tables(draft, dimensions_from(batch), batch.quarantine),
-    )
+    with scratch_block():
+        run_together(
+            spark,
+            lambda: write_tables(draft, {SONGPLAYS.name: facts_from(batch.plays, batch.songs)}),
+            lambda: write_tables(draft, dimensions_from(batch), batch.quarantine),
+        )
     star = read_star(draft)
     attributed = facts_with_artist(star[SONGPLAYS.name])
     _, matched_plays = run_together(spark, lambda: audit_tables(star), attributed.count)

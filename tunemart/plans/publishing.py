@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from tunemart.execution import shuffle_partitions
 from tunemart.model import TABLES, Star, Table
 from tunemart.plans.audit import audit_tables
 from tunemart.plans.layout import LAYOUTS
-from tunemart.sources.warehouse import COMPACT, Draft, Snapshot, Tables, Warehouse
+from tunemart.sources.warehouse import COMPACT, Draft, Layout, Parts, Snapshot, Tables, Warehouse
 
 # The commit note that lists the deliveries merged since the star was last rebuilt.
 MERGED_DELIVERIES = "merged_deliveries"
@@ -36,5 +39,22 @@ def publish_table(
     return written[table.name]
 
 
+def parts_of(rows: DataFrame, layout: Layout) -> Parts:
+    """The periods or buckets that `rows` fall into: one value for each folder that writing them would make."""
+    return {part for (part,) in rows.select(layout.part).distinct().collect()}
+
+
+def merge_by_bucket(
+    draft: Draft, name: str, key: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Rewrite only those hash buckets of a table that `changes` touch, with what `merge` makes of their rows.
+
+    A new table gets a bucket for each shuffle partition. The rewritten buckets are returned.
+    """
+    layout = draft.tables[name].layout if name in draft else Layout(key=key, buckets=shuffle_partitions(draft.spark))
+    touched = parts_of(changes, layout)
+    return draft.replace_parts(name, merge(draft.read_or_empty(name, changes, touched)), layout, touched)
+
+
 def read_star(snapshot: Snapshot) -> Star:
     return {table.name: snapshot.read(table.name) for table in TABLES}

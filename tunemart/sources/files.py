@@ -2,13 +2,19 @@
 
 A catalogue has one tiny file per song, far too many for Spark's own file index, which lives in a single
 process. Such trees are walked and read by the executors, through Arrow's file systems. Logs are fewer and
-larger, so they go through Spark's text source, which splits a large file among tasks.
+larger, so they go through Spark's text source, which splits a large file among tasks. That source
+overlooks paths with a part that starts with ``_`` or ``.``, so such logs are read through Arrow as well.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from fnmatch import translate
+from itertools import islice
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
@@ -16,16 +22,20 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, materialize_measured
-from tunemart.functions.text import folder_name, is_json_file
+from tunemart.execution import materialize, materialize_measured, ship_package
+from tunemart.functions.text import file_name, folder_name, is_json_file
 from tunemart.operators.joins import union_all
 from tunemart.sources.folders import SharedPath
 from tunemart.sources.inputs import read_input
 
 FILES_PER_BATCH = 256
+ROWS_PER_BATCH = 10_000
 # Enough for the line offsets of millions of splits, whose broadcast spares all raw text a shuffle.
 MAX_BROADCAST_BYTES = 200 * 2**20
 
+# A path that Spark's file sources skip.
+_OVERLOOKED = r"(^|/)(\.|_[^/=]*\z|_(?!(common_)?metadata)[^/=]*/|[^/]*\._COPYING_(/|\z))"
+
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below `root`: its ``file_path`` relative to the root, and ``size_bytes``.
@@ -33,18 +43,13 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     Each level of the tree is one job, in which the level's folders are shared out among the executors.
     """
     address = arrow_address(spark, root)
+    ship_package(spark)
 
     def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = fs.FileSystem.from_uri(address)
-        for batch in batches:
-            found = [
-                (entry.path[len(base) + 1 :], entry.size or 0, entry.type == fs.FileType.Directory)
-                for folder in batch["file_path"]
-                for entry in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            if found:
-                yield pd.DataFrame(found, columns=["file_path", "size_bytes", "is_folder"])
+        folders = (f"{base}/{folder}".rstrip("/") for batch in batches for folder in batch["file_path"])
+        found = ((path[len(base) + 1 :], *details) for at in folders for path, *details in _entries(filesystem, at))
+        return _frames(found, ["file_path", "size_bytes", "is_folder"])
 
     levels = []
     folders, folder_count = spark.range(1).select(F.lit("").alias("file_path")), 1
@@ -59,16 +64,37 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     return union_all(levels).where(~F.col("is_folder")).drop("is_folder")
 
 
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, int, bool]]:
+    """The path and size of a folder's entries, and whether each is a folder. A mounted one is listed as it is read."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            usable = (entry for entry in entries if entry.is_file() or entry.is_dir())
+            yield from ((entry.path, entry.stat().st_size, entry.is_dir()) for entry in usable)
+        return
+    for entry in filesystem.get_file_info(fs.FileSelector(folder)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield entry.path, entry.size or 0, entry.type == fs.FileType.Directory
+
+
+def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    remaining = iter(rows)
+    while batch := list(islice(remaining, ROWS_PER_BATCH)):
+        yield pd.DataFrame(batch, columns=columns)
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Each JSON file below `root` as one row: ``file_path`` and its whole ``body``, decoded as UTF-8."""
+    """Each JSON file below `root` as one row: ``file_path`` and its whole ``body``.
+
+    The bytes are unchanged, so that staging can reject a file that is not UTF-8.
+    """
     address = arrow_address(spark, root)
 
     def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = fs.FileSystem.from_uri(address)
 
-        def read(path: str) -> str:
+        def read(path: str) -> bytes:
             with filesystem.open_input_stream(f"{base}/{path}") as stream:
-                return stream.read().decode(errors="replace")
+                return stream.read()
 
         for batch in batches:
             for start in range(0, len(batch), FILES_PER_BATCH):
@@ -77,7 +103,8 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
 
     paths = list_tree(spark, root).where(is_json_file(F.col("file_path"))).select("file_path")
     spread = paths.repartition(spark.sparkContext.defaultParallelism)
-    return spread.mapInPandas(read_files, "file_path string, body string")
+    files = spread.mapInPandas(read_files, "file_path string, body binary")
+    return files.withColumn("body", F.col("body").cast("string"))
 
 
 def arrow_address(spark: SparkSession, root: str) -> str:
@@ -88,8 +115,7 @@ def arrow_address(spark: SparkSession, root: str) -> str:
 def scan_lines(spark: SparkSession, root: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files below `root` whose names match `pattern`, ready for `number_lines`.
 
-    With `files_per_batch`, the result is a stream that follows new files. As in any Spark source, files and
-    folders whose names start with ``.`` or ``_`` are skipped.
+    With `files_per_batch`, the result is a stream that follows new files. The `overlooked_files` are left out.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.read
     lines = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(str(root))
@@ -103,6 +129,35 @@ def scan_lines(spark: SparkSession, root: str, pattern: str, files_per_batch: in
     )
 
 
+def overlooked_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The ``file_path`` of each file that `scan_lines` skips, although its own name matches and is not hidden."""
+    path, name = F.col("file_path"), file_name(F.col("file_path"))
+    wanted = name.rlike(f"^{translate(pattern)}") & ~name.startswith(".")
+    return list_tree(spark, root).where(wanted & path.rlike(_OVERLOOKED)).select(path)
+
+
+def read_listed_lines(files: DataFrame, root: str) -> DataFrame:
+    """The numbered lines of each ``file_path`` below `root`. One task reads a whole file, a batch at a time."""
+    address = arrow_address(files.sparkSession, root)
+    ship_package(files.sparkSession)
+
+    def lines_of(path: str) -> Iterator[tuple[str, int, bytes]]:
+        filesystem, base = fs.FileSystem.from_uri(address)
+        # Latin-1 keeps every byte, and lines end where they do for Spark: at LF, CR or both.
+        with io.TextIOWrapper(filesystem.open_input_stream(f"{base}/{path}"), "latin-1") as stream:
+            for line_no, line in enumerate(stream, 1):
+                raw = line.removesuffix("\n").encode("latin-1")
+                yield path, line_no, raw.removeprefix(codecs.BOM_UTF8) if line_no == 1 else raw
+
+    def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lines = (line for batch in batches for path in batch["file_path"] for line in lines_of(path))
+        return _frames(lines, ["file_path", "line_no", "line"])
+
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    lines = spread.mapInPandas(read_files, "file_path string, line_no bigint, line binary")
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give lines straight from `scan_lines` their ``line_no``, from 1 in each file.
 
@@ -126,7 +181,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
     """Each line of the matching files below `root` as one row: ``file_path``, ``line_no`` and ``line``."""
-    return number_lines(scan_lines(spark, root, pattern))
+    overlooked = read_listed_lines(overlooked_files(spark, root, pattern), root)
+    return number_lines(scan_lines(spark, root, pattern)).unionByName(overlooked)
 
 
 def describe_json_files(files: DataFrame) -> DataFrame:

@@ -6,8 +6,12 @@ import re
 import uuid
 from contextlib import ExitStack
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# On these file systems, renaming a file is atomic and fails if the target exists.
+_EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs", "o3fs")
+
 
 class SharedPath:
     """A file or folder on shared storage, reached with the session's Hadoop configuration."""
@@ -34,10 +38,11 @@ class SharedPath:
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
-    def count_children(self, pattern: str) -> int:
-        """How many entries of this folder, which need not exist, match a glob `pattern`."""
+    def last_child(self, pattern: str) -> str | None:
+        """The greatest name in this folder, which need not exist, that matches a glob `pattern`."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._text)
-        return len(self._fs.globStatus(SharedPath(self._spark, f"{literal}/{pattern}")._path) or ())
+        ascending = self._fs.globStatus(SharedPath(self._spark, f"{literal}/{pattern}")._path)
+        return ascending[-1].getPath().getName() if ascending else None
 
     def child_names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
@@ -70,15 +75,37 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        self.create(text.encode())
-
     def create(self, content: bytes) -> None:
-        """Create this file so that it appears whole or not at all. Fails if it exists."""
-        pending = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending._path, False)
+        """Write a new file."""
+        stream = self._fs.create(self._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        pending.move_to(self)
+
+    def claim(self, text: str) -> None:
+        """Create this file so that it appears whole or not at all. Of rival attempts, exactly one succeeds."""
+        pending = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.pending")
+        pending.create(text.encode())
+        try:
+            if not pending._take_name(self):
+                raise FileExistsError(f"{self} exists already")
+        finally:
+            self._fs.delete(pending._path, False)
+
+    def _take_name(self, sibling: SharedPath) -> bool:
+        address = self._fs.resolvePath(self._path).toUri()
+        if address.getScheme() in _EXCLUSIVE_RENAME:
+            return self._fs.rename(self._path, sibling._path)
+        if address.getScheme() != "file":
+            raise OSError(f"cannot claim {sibling}: on this file system, a rival could overwrite it")
+        # A POSIX rename replaces its target, but a hard link never does.
+        source = getattr(self._spark._jvm, "java.io.File")(address.getPath()).toPath()
+        link = source.resolveSibling(sibling._path.getName())
+        try:
+            getattr(self._spark._jvm, "java.nio.file.Files").createLink(link, source)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+            return False
+        return True

@@ -6,9 +6,13 @@ tables are found by name, and its star serves as the ``stored_`` tables.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunemart.model import ORIGIN, TABLES, Star
+from tunemart.functions.clock import is_between
+from tunemart.model import ORIGIN, SONGPLAYS, TABLES, Star
 from tunemart.sources.folders import SharedPath
 from tunemart.sources.warehouse import Snapshot, Warehouse
 
@@ -67,8 +71,12 @@ def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores, *(column for column in ORIGIN if column in rows.columns))
 
 
-def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "stored_songplays")
+def read_facts(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The stored facts, or those from the `first` to the `last` date. A warehouse opens no other month."""
+    folder = Warehouse(spark, data_dir).snapshot()
+    if (first or last) and SONGPLAYS.name in folder:
+        return folder.read_dated(SONGPLAYS.name, first, last).select(*SONGPLAYS.columns)
+    return _read(folder, "stored_songplays").where(is_between(F.col("start_time").cast("date"), first, last))
 
 
 def read_stored_star(spark: SparkSession, data_dir: str) -> Star:

@@ -2,7 +2,7 @@
 
 ::
 
-    <root>/songs/write-3f9a.../part-*.parquet     one folder per write, never changed afterwards
+    <root>/songs/write=3f9a.../part-*.parquet     one folder per write, never changed afterwards
     <root>/_commits/0000000007.json               which folders make up each table
 
 A job writes into a `Draft`, may audit what it wrote, and then commits. Readers see all of a commit or none
@@ -12,6 +12,7 @@ of it, a failed job leaves the tables as they were, and no job ever overwrites a
 from __future__ import annotations
 
 import json
+import operator
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -19,19 +20,22 @@ from datetime import date
 from functools import partial
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemart.execution import run_together, shared_folder
+from tunemart.execution import run_together, scratch_path
+from tunemart.functions.clock import is_between
 from tunemart.sources.folders import SharedPath
 
 # Spark cannot skip row groups by a timestamp_ntz, so the files of a table filed by time also hold this date.
 DAY = "_day"
-_PERIOD = "period"
-_WRITE_PREFIX = "write-"
+_PART = "part"
+_WRITE_PREFIX = "write="
 
 Period = Literal["day", "month"]
+# A part of a table is named by any day of its period, or by the number of its bucket.
+Parts = Collection[date] | Collection[int]
 Tables = Mapping[str, DataFrame]
 
 
@@ -43,6 +47,7 @@ class Layout:
     cluster_by: columns to sort by across files, so that min/max statistics rule files out.
     bloom_filters: columns looked up by equality that the sort order does not serve.
     compact: gather the rows into well-sized files, for tables to which every task adds only a few.
+    key: instead of `time`, a column by whose hash rows are filed in a folder for each of `buckets`.
     """
 
     time: str | None = None
@@ -50,25 +55,50 @@ class Layout:
     cluster_by: Collection[str] = ()
     bloom_filters: Collection[str] = ()
     compact: bool = False
+    key: str | None = None
+    buckets: int = 1
+
+    @property
+    def filing(self) -> tuple | None:
+        """What decides a row's folder, if anything does."""
+        return (self.time, self.period) if self.time else (self.key, self.buckets) if self.key else None
+
+    @property
+    def part(self) -> Column:
+        """The first day of a row's period, or its bucket."""
+        if self.key:
+            return F.pmod(F.xxhash64(self.key), self.buckets)
+        day = F.col(self.time).cast("date")
+        return day if self.period == "day" else F.trunc(day, self.period)
+
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.bloom_filters}
+        return {**options, "parquet.bloom.filter.adaptive.enabled": "true"}
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        folders = [_PERIOD] if self.time else []
+    def write(self, rows: DataFrame, path: str, shuffle: bool = True) -> None:
+        """Without `shuffle`, the rows are filed in their folders but neither clustered nor gathered."""
+        folders = [_PART] if self.filing else []
         if self.time:
             rows = rows.withColumn(DAY, F.col(self.time).cast("date"))
-            rows = rows.withColumn(_PERIOD, F.col(DAY) if self.period == "day" else F.trunc(DAY, self.period))
-        if self.cluster_by:
+        if folders:
+            rows = rows.withColumn(_PART, self.part)
+        if shuffle and self.cluster_by:
             order = [*folders, *self.cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif self.time or self.compact:
+        elif shuffle and self.key:
+            rows = rows.repartition(self.buckets, _PART)
+        elif shuffle and (folders or self.compact):
             rows = rows.hint("rebalance", *folders)
-        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.bloom_filters}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        rows.write.options(**options).partitionBy(*folders).parquet(path)
+        rows.write.options(**self.parquet_options).partitionBy(*folders).parquet(path)
 
-    def folder_of(self, day: date) -> str:
-        if not self.time:
-            raise ValueError("the table is not filed by time")
-        return f"{_PERIOD}={day if self.period == 'day' else day.replace(day=1)}"
+    def start_of(self, day: date) -> date:
+        return day if self.period == "day" else day.replace(day=1)
+
+    def folder_of(self, part: date | int) -> str:
+        if not (self.time if isinstance(part, date) else self.key):
+            raise ValueError(f"the table is not filed in parts such as {part}")
+        return f"{_PART}={self.start_of(part) if self.time else part}"
 
 
 UNORDERED = Layout()
@@ -83,8 +113,8 @@ class StoredTable:
     layout: Layout
     folders: list[str]
 
-    def folders_holding(self, days: Collection[date]) -> list[str]:
-        names = set(map(self.layout.folder_of, days))
+    def folders_holding(self, parts: Parts) -> list[str]:
+        names = set(map(self.layout.folder_of, parts))
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
 
@@ -101,27 +131,39 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def paths(self, name: str, days: Collection[date] | None = None) -> list[str]:
-        """The folders of a table, or only those of the periods that hold any of `days`."""
+    def paths(self, name: str, parts: Parts | None = None) -> list[str]:
+        """The folders of a table, or only those of some `parts`."""
         table = self._table(name)
-        folders = table.folders if days is None else table.folders_holding(days)
+        folders = table.folders if parts is None else table.folders_holding(parts)
         return [f"{self.root}/{name}/{folder}" for folder in folders]
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name).schema)
 
-    def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
-        """Read a table, or only the whole periods that hold any of `days`."""
-        return self.spark.read.schema(self.schema(name)).parquet(*self.paths(name, days))
+    def read(self, name: str, parts: Parts | None = None) -> DataFrame:
+        """Read a table, or only some of its `parts`, each whole."""
+        return self.spark.read.schema(self.schema(name)).parquet(*self.paths(name, parts))
+
+    def read_dated(self, name: str, first: date | None = None, last: date | None = None) -> DataFrame:
+        """Read a table that is filed by time, with each row's date as `DAY`, from the `first` to the `last` date.
+
+        Only the periods in that range are opened, and only their row groups with such dates are read. A later
+        filter for one value of `DAY` prunes in the same way.
+        """
+        layout, schema = self._table(name).layout, self.schema(name).add(DAY, "date")
+        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string").add(_PART, "date"))
+        rows = reader.option("basePath", f"{self.root}/{name}").parquet(*self.paths(name))
+        period = F.col(DAY) if layout.period == "day" else F.trunc(DAY, layout.period)
+        wanted = is_between(F.col(DAY), first, last) & is_between(F.col(_PART), first and layout.start_of(first), last)
+        # The equation holds for every row, and lets Spark derive the period from a date that a filter fixes.
+        return rows.where((F.col(_PART) == period) & wanted).select(*schema.names)
 
     def read_day(self, name: str, day: date) -> DataFrame:
-        """Read one day of a table that is filed by time, skipping the row groups of all others."""
-        rows = self.spark.read.schema(self.schema(name).add(DAY, "date")).parquet(*self.paths(name, [day]))
-        return rows.where(F.col(DAY) == F.lit(day.isoformat()).cast("date")).drop(DAY)
+        return self.read_dated(name, day, day).drop(DAY)
 
-    def read_or_empty(self, name: str, like: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    def read_or_empty(self, name: str, like: DataFrame, parts: Parts | None = None) -> DataFrame:
         """Like `read`, but no rows with the columns of `like` if the table has yet to be written."""
-        return self.read(name, days) if name in self else self.spark.read.schema(like.schema).parquet()
+        return self.read(name, parts) if name in self else self.spark.read.schema(like.schema).parquet()
 
     def _table(self, name: str) -> StoredTable:
         if name not in self:
@@ -140,20 +182,24 @@ class Draft(Snapshot):
         """Make `rows` the whole table."""
         return self._write(name, rows, layout, kept=[])
 
+    def adopt(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> DataFrame:
+        """Make `rows` the whole table without shuffling them. `Warehouse.compact` clusters them later."""
+        return self._write(name, rows, layout, kept=[], shuffle=False)
+
     def append(self, name: str, rows: DataFrame, layout: Layout = UNORDERED) -> DataFrame:
         """Add `rows` to the table, which need not exist yet, without touching its files."""
-        return self.replace_periods(name, rows, layout, days=())
+        return self.replace_parts(name, rows, layout, parts=())
 
-    def replace_periods(self, name: str, rows: DataFrame, layout: Layout, days: Collection[date]) -> DataFrame:
-        """Put `rows` in place of the whole periods that hold any of `days`, and keep the table's other files."""
+    def replace_parts(self, name: str, rows: DataFrame, layout: Layout, parts: Parts) -> DataFrame:
+        """Put `rows` in place of whole `parts`, and keep the table's other files."""
         if name not in self:
             return self.replace(name, rows, layout)
         stored, columns = self.tables[name], self.schema(name).simpleString()
         if rows.schema.simpleString() != columns:
             raise ValueError(f"table {name!r} has other columns than the new rows: {columns}")
-        if (layout.time, layout.period) != (stored.layout.time, stored.layout.period):
+        if layout.filing != stored.layout.filing:
             raise ValueError(f"table {name!r} is filed differently: {stored.layout}")
-        return self._write(name, rows, layout, kept=sorted(set(stored.folders) - set(stored.folders_holding(days))))
+        return self._write(name, rows, layout, kept=sorted(set(stored.folders) - set(stored.folders_holding(parts))))
 
     def replace_all(self, tables: Tables, layouts: Mapping[str, Layout] | None = None) -> Tables:
         """Replace several tables, writing them at the same time."""
@@ -178,30 +224,30 @@ class Draft(Snapshot):
         """Publish all changes and `notes` at once. Fails if another job committed in the meantime."""
         self.notes.update(notes or {})
         record = {"tables": {name: asdict(table) for name, table in self.tables.items()}, "notes": self.notes}
-        _commit_file(self.spark, self.root, self.version + 1).create_text(json.dumps(record))
+        SharedPath(self.spark, f"{self.root}/_commits/{self.version + 1:010d}.json").claim(json.dumps(record))
         self.version += 1
 
     def _write_all(self, write: Callable[..., DataFrame], tables: Tables, layouts: Mapping[str, Layout]) -> Tables:
         writes = (partial(write, name, rows, layouts.get(name, UNORDERED)) for name, rows in tables.items())
         return dict(zip(tables, run_together(self.spark, *writes)))
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout, kept: list[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, layout: Layout, kept: list[str], shuffle: bool = True) -> DataFrame:
         home, folder = f"{self.root}/{name}", f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        layout.write(rows, f"{home}/{folder}")
+        layout.write(rows, f"{home}/{folder}", shuffle)
         added = [folder]
-        if layout.time:
+        if layout.filing:
             children = SharedPath(self.spark, f"{home}/{folder}").child_names()
-            added = [f"{folder}/{child}" for child in children if child.startswith(f"{_PERIOD}=")]
+            added = [f"{folder}/{child}" for child in children if child.startswith(f"{_PART}=")]
         self.tables[name] = StoredTable(rows.schema.jsonValue(), layout, kept + added)
         return self.spark.read.schema(rows.schema).parquet(*(f"{home}/{path}" for path in added))
 
 
 class Warehouse:
-    """A folder of published tables. Without `root`, a new one is made in the cluster's shared folder."""
+    """A folder of published tables. Without `root`, a new one is made that lasts until the application ends."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root or f"{shared_folder(spark)}/tunemart-{uuid.uuid4().hex}").rstrip("/")
+        self.root = str(root or scratch_path(spark, "warehouse")).rstrip("/")
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Use one snapshot to read several tables that must agree."""
@@ -224,7 +270,7 @@ class Warehouse:
         """Rewrite a table that many appends have left in small files, keeping its rows and its layout."""
         draft = self.draft()
         rows, layout = draft.read(name), draft.tables[name].layout
-        draft.replace(name, rows, layout if layout.time or layout.cluster_by else COMPACT)
+        draft.replace(name, rows, layout if layout.filing or layout.cluster_by else COMPACT)
         draft.commit()
 
     def unused_folders(self) -> list[str]:
@@ -239,16 +285,12 @@ class Warehouse:
         ]
 
     def _latest(self) -> tuple[int, dict[str, StoredTable], dict[str, Any]]:
-        version = SharedPath(self.spark, f"{self.root}/_commits").count_children("*.json")
-        if not version:
+        commits = SharedPath(self.spark, f"{self.root}/_commits")
+        if not (newest := commits.last_child("[0-9]*.json")):
             return 0, {}, {}
-        record = json.loads(_commit_file(self.spark, self.root, version).read_text())
+        record = json.loads((commits / newest).read_text())
         tables = {
             name: StoredTable(table["schema"], Layout(**table["layout"]), table["folders"])
             for name, table in record["tables"].items()
         }
-        return version, tables, record["notes"]
-
-
-def _commit_file(spark: SparkSession, root: str, version: int) -> SharedPath:
-    return SharedPath(spark, f"{root}/_commits/{version:010d}.json")
+        return int(newest.removesuffix(".json")), tables, record["notes"]

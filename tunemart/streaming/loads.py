@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.execution import materialize, scratch_block, staging_table
 from tunemart.model import PLAY_ORDER, SONGS, USERS
 from tunemart.operators.keyed import absent_from, last_per_key, upsert
 from tunemart.plans import records
 from tunemart.plans.dimensions import first_song_records
-from tunemart.plans.facts import match_plays
+from tunemart.plans.facts import MATCHED_COLUMNS, match_plays
 from tunemart.plans.layout import layout_of
+from tunemart.plans.publishing import merge_by_bucket
 from tunemart.plans.records import REJECTED_PLAYS, REJECTED_SONGS
-from tunemart.sources.files import number_lines, scan_lines
+from tunemart.sources.files import number_lines, overlooked_files, read_listed_lines, scan_lines
 from tunemart.sources.inputs import read_input, read_unparsed
-from tunemart.sources.warehouse import COMPACT, Draft, Warehouse
+from tunemart.sources.warehouse import COMPACT, Draft, Layout, Warehouse
 from tunemart.staging.logs import log_stager
 from tunemart.staging.stager import Stager, raw_lines
 from tunemart.streaming.runner import drain, replay
@@ -37,36 +41,58 @@ def keep_staging(lines: DataFrame, stager: Stager, warehouse: Warehouse) -> None
 
 
 def stage_new_files(root: str, stager: Stager, warehouse: Warehouse, files_per_batch: int = 1000) -> None:
-    """Stage the JSON-lines files that have appeared below `root` since the last run."""
+    """Stage the JSON-lines files that have appeared below `root` since the last run.
+
+    Those whose paths a Spark stream overlooks follow in one more batch, and a table of their own remembers them.
+    """
     scanned = scan_lines(warehouse.spark, root, "*.json", files_per_batch)
     drain(scanned, warehouse, stager.table_name, lambda batch, draft: _stage_batch(stager, number_lines(batch), draft))
 
+    draft, ledger = warehouse.draft(), f"{stager.table_name}_overlooked_files"
+    with scratch_block():
+        paths = overlooked_files(warehouse.spark, root, "*.json")
+        unseen = absent_from(paths, draft.read_or_empty(ledger, paths), ["file_path"])
+        if not unseen.isEmpty():
+            _stage_batch(stager, read_listed_lines(draft.append(ledger, unseen, COMPACT), root), draft)
+            draft.commit()
+
 
 def keep_facts(events: DataFrame, catalogue: DataFrame, warehouse: Warehouse) -> None:
     """Resolve a stream of events against a static catalogue, and append the facts, keyed by their lineage."""
+    with _fact_keeper(catalogue, warehouse) as keep:
+        keep(events)
+
+
+@contextmanager
+def _fact_keeper(catalogue: DataFrame, warehouse: Warehouse) -> Iterator[Callable[[DataFrame], None]]:
+    """Validate the catalogue once, for all batches that are drained inside the block."""
 
     def append(batch: DataFrame, draft: Draft) -> None:
         quarantine = {REJECTED_PLAYS: records.rejected_plays(batch)}
         if REJECTED_SONGS not in draft:
             quarantine[REJECTED_SONGS] = records.rejected_songs(catalogue)
-        facts = match_plays(records.valid_plays(batch), records.valid_songs(catalogue))
-        draft.append_all({STREAMED_FACTS: facts, **quarantine}, dict.fromkeys(quarantine, COMPACT))
+        draft.append_all(
+            {STREAMED_FACTS: match_plays(records.valid_plays(batch), songs), **quarantine},
+            {STREAMED_FACTS: Layout("start_time", "month"), **dict.fromkeys(quarantine, COMPACT)},
+        )
 
-    drain(events, warehouse, STREAMED_FACTS, append)
+    with staging_table(records.valid_songs(catalogue).select(*MATCHED_COLUMNS)) as songs:
+        yield lambda events: drain(events, warehouse, STREAMED_FACTS, append)
 
 
 def keep_users(events: DataFrame, warehouse: Warehouse) -> None:
     """Keep each user's attributes at their latest play, with ``last_played`` and their number of ``plays``.
 
     The stream's state holds one row per user, so a late play is counted but overwrites nothing newer.
+    The table is filed by a hash of the user, and a batch rewrites only the buckets of its users.
     """
     plays = records.valid_plays(events).select(*USERS.columns, *PLAY_ORDER)
     latest = last_per_key(plays, [USERS.key], PLAY_ORDER, plays=F.count("*"))
     changes = latest.select(*USERS.columns, F.col("start_time").alias("last_played"), "plays")
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        stored = draft.read_or_empty(STREAMED_USERS, batch)
-        draft.replace(STREAMED_USERS, upsert(stored, batch, [USERS.key]).drop("outcome"))
+        new, key = materialize(batch), USERS.key
+        merge_by_bucket(draft, STREAMED_USERS, key, new, lambda stored: upsert(stored, new, [key]).drop("outcome"))
 
     drain(changes, warehouse, STREAMED_USERS, merge, mode="update")
 
@@ -88,26 +114,27 @@ def keep_songs(arriving: DataFrame, warehouse: Warehouse) -> None:
 def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw logs as they arrive, with the same rows as the batch job."""
     warehouse, stager = Warehouse(spark), log_stager()
-    replay(read_unparsed(spark, data_dir, "log_lines"), lambda lines: keep_staging(lines, stager, warehouse))
+    replay([read_unparsed(spark, data_dir, "log_lines")], lambda lines: keep_staging(lines, stager, warehouse))
     return warehouse.read(stager.table_name)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn plays into facts as they arrive."""
-    warehouse, catalogue = Warehouse(spark), read_input(spark, data_dir, "song_records")
-    replay(read_input(spark, data_dir, "log_events"), lambda events: keep_facts(events, catalogue, warehouse))
+    warehouse = Warehouse(spark)
+    with _fact_keeper(read_input(spark, data_dir, "song_records"), warehouse) as keep:
+        replay([read_input(spark, data_dir, "log_events")], keep)
     return warehouse.read(STREAMED_FACTS)
 
 
 def stream_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the user dimension current as plays arrive."""
     warehouse = Warehouse(spark)
-    replay(read_input(spark, data_dir, "log_events"), lambda events: keep_users(events, warehouse))
+    replay([read_input(spark, data_dir, "log_events")], lambda events: keep_users(events, warehouse))
     return warehouse.read(STREAMED_USERS)
 
 
 def stream_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add songs to the song dimension as their records arrive."""
     warehouse = Warehouse(spark)
-    replay(read_input(spark, data_dir, "song_records"), lambda arriving: keep_songs(arriving, warehouse))
+    replay([read_input(spark, data_dir, "song_records")], lambda arriving: keep_songs(arriving, warehouse))
     return warehouse.read(STREAMED_SONGS)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import run_together, scratch_path, write_scratch
+from tunemart.execution import run_together, scratch_block, scratch_path, write_scratch
 from tunemart.model import ORIGIN
 from tunemart.sources.folders import SharedPath
 from tunemart.sources.inputs import SCHEMAS
@@ -35,7 +35,8 @@ def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandl
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        handle(batch, draft)
+        with scratch_block():
+            handle(batch, draft)
         draft.commit({note: batch_id})
 
     query = (
@@ -63,23 +64,29 @@ def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(str(folder))
 
 
-def replay(rows: DataFrame, consume: Callable[[DataFrame], None], deliveries: int = 3) -> None:
-    """Backfill a streaming job from stored `rows`, in the order in which they once arrived.
+def replay(tables: Sequence[DataFrame], consume: Callable[..., None], deliveries: int = 3) -> None:
+    """Backfill a streaming job from stored `tables`, in the order in which their rows once arrived.
 
-    The rows are cut into `deliveries` that land in a folder one after the other. After each, `consume` is
-    started anew on the folder's stream and carries on from its checkpoint, as a scheduled run would.
+    Each table is cut into `deliveries` that land in a folder of its own one after the other. After each,
+    `consume` is started anew on the folders' streams and carries on from its checkpoint, as a scheduled run would.
     """
-    spark = rows.sparkSession
-    home = SharedPath(spark, scratch_path(spark, "replay"))
-    inbox = home / "inbox"
-    inbox.make_folder()
-    parts = {f"delivery-{number}": part for number, part in enumerate(_cut_by_arrival(rows, deliveries))}
-    run_together(spark, *(partial(write_scratch, part, str(home / name)) for name, part in parts.items()))
-
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(str(inbox))
-    for name in parts:
-        (home / name).move_to(inbox / name)
-        consume(stream)
+    spark = tables[0].sparkSession
+    homes = [SharedPath(spark, scratch_path(spark, "replay")) for _ in tables]
+    writes, streams = [], []
+    for rows, home in zip(tables, homes):
+        parts = enumerate(_cut_by_arrival(rows, deliveries))
+        writes += [partial(write_scratch, part, f"{home}/delivery-{number}") for number, part in parts]
+        (home / "inbox").make_folder()
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        streams.append(reader.parquet(f"{home}/inbox"))
+    run_together(spark, *writes)
+
+    for name in (f"delivery-{number}" for number in range(deliveries)):
+        arrivals = [home for home in homes if (home / name).exists()]
+        for home in arrivals:
+            (home / name).move_to(home / "inbox" / name)
+        if arrivals:
+            consume(*streams)
 
 
 def _cut_by_arrival(rows: DataFrame, parts: int) -> Iterator[DataFrame]:

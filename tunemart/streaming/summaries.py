@@ -1,14 +1,13 @@
 """Live summaries of listening in which a play counts however late it arrives.
 
 Without a watermark, Spark's state store could never let go of anything. So these jobs keep their memory in
-warehouse tables filed by day, or by month where days would be tiny. A micro-batch reads and rewrites only
-the periods that it touches, and older ones cost nothing until a late play calls for them.
+warehouse tables filed by day. A micro-batch reads and rewrites only the days that it touches, and older
+ones cost nothing until a late play calls for them.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +15,13 @@ from pyspark.sql import functions as F
 from tunemart.execution import materialize, materialize_measured
 from tunemart.functions.cleaning import empty_to_null
 from tunemart.functions.clock import floor_time, seconds_between
+from tunemart.functions.evaluation import constant
 from tunemart.model import ORIGIN
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import top_per_key
 from tunemart.plans.records import SONG_NAME, logged_plays, named
-from tunemart.sources.inputs import input_bytes, read_input
-from tunemart.sources.warehouse import Draft, Layout, Period, Warehouse
+from tunemart.sources.inputs import read_input
+from tunemart.sources.warehouse import Draft, Layout, Warehouse
 from tunemart.streaming.runner import drain, replay
 
 HOURLY_PLAYS, HOURLY_LISTENERS = "hourly_plays", "hourly_listeners"
@@ -30,8 +30,6 @@ LISTENING_SESSIONS = "listening_sessions"
 
 WINDOW_HOURS, SLIDE_HOURS = 24, 6
 SESSION_PAUSE_SECONDS = 1800
-# The summaries of a smaller log are filed by month.
-DAILY_FROM_BYTES = 64 * 2**20
 
 
 def _with_days(rows: DataFrame, time: str) -> tuple[DataFrame, set[date]]:
@@ -44,7 +42,7 @@ def _shifted(days: set[date], *offsets: int) -> set[date]:
     return {day + timedelta(offset) for day in days for offset in offsets}
 
 
-def merge_hourly_plays(plays: DataFrame, draft: Draft, period: Period) -> None:
+def merge_hourly_plays(plays: DataFrame, draft: Draft) -> None:
     """Add a batch to the plays and exact distinct listeners per hour and level."""
     hour = {"hour_start": floor_time(F.col("start_time"), 3600), "level": empty_to_null(F.col("level"))}
     keyed = plays.withColumns(hour)
@@ -52,21 +50,21 @@ def merge_hourly_plays(plays: DataFrame, draft: Draft, period: Period) -> None:
 
     listeners = visits.drop("plays")
     unseen = listeners.subtract(draft.read_or_empty(HOURLY_LISTENERS, listeners, days))
-    unseen = draft.append(HOURLY_LISTENERS, unseen, Layout("hour_start", period))
+    unseen = draft.append(HOURLY_LISTENERS, unseen, Layout("hour_start"))
     gains = union_all([visits, unseen.withColumn("listeners", F.lit(1))], fill_missing=True).drop("user_id")
     totals = (
         gains.unionByName(draft.read_or_empty(HOURLY_PLAYS, gains, days))
         .groupBy(*hour)
         .agg(F.sum("plays").alias("plays"), F.sum("listeners").alias("listeners"))
     )
-    draft.replace_periods(HOURLY_PLAYS, totals, Layout("hour_start", period), days)
+    draft.replace_parts(HOURLY_PLAYS, totals, Layout("hour_start"), days)
 
 
-def merge_top_songs(plays: DataFrame, draft: Draft, period: Period, places: int = 5) -> None:
+def merge_top_songs(plays: DataFrame, draft: Draft, places: int = 5) -> None:
     """Add the plays of a batch that were not sent before to the sliding windows, and chart those anew."""
     offered, days = _with_days(named(plays).select("user_id", "ts", *SONG_NAME, "start_time").distinct(), "start_time")
     unseen = offered.subtract(draft.read_or_empty(COUNTED_PLAYS, offered, days))
-    unseen = draft.append(COUNTED_PLAYS, unseen, Layout("start_time", period))
+    unseen = draft.append(COUNTED_PLAYS, unseen, Layout("start_time"))
 
     slide = floor_time(F.col("start_time"), SLIDE_HOURS * 3600)
     gains = unseen.select(slide.alias("slide"), *SONG_NAME, F.lit(1).cast("bigint").alias("plays"))
@@ -75,13 +73,13 @@ def merge_top_songs(plays: DataFrame, draft: Draft, period: Period, places: int
         .groupBy("slide", *SONG_NAME)
         .agg(F.sum("plays").alias("plays"))
     )
-    draft.replace_periods(SLIDE_COUNTS, counts, Layout("slide", period), days)
+    draft.replace_parts(SLIDE_COUNTS, counts, Layout("slide"), days)
 
     window_days = _shifted(days, -1, 0)
-    is_affected = F.col("window_start").cast("date").cast("string").isin([day.isoformat() for day in window_days])
-    charts = _window_charts(draft.read(SLIDE_COUNTS, _shifted(window_days, 0, 1)), places).where(is_affected)
-    unchanged = draft.read_or_empty(TOP_SONGS, charts, window_days).where(~is_affected)
-    draft.replace_periods(TOP_SONGS, charts.unionByName(unchanged), Layout("window_start", period), window_days)
+    affected = F.explode(constant([day.isoformat() for day in window_days], "array<date>")).alias("day")
+    charts = _window_charts(draft.read(SLIDE_COUNTS, _shifted(window_days, 0, 1)), places)
+    charts = charts.join(draft.spark.range(1).select(affected), F.expr("date(window_start) = day"), "left_semi")
+    draft.replace_parts(TOP_SONGS, charts, Layout("window_start"), window_days)
 
 
 def _window_charts(slide_counts: DataFrame, places: int) -> DataFrame:
@@ -106,7 +104,7 @@ def _window_charts(slide_counts: DataFrame, places: int) -> DataFrame:
     return charts.select("window_start", "place", *SONG_NAME, "plays")
 
 
-def merge_sessions(plays: DataFrame, draft: Draft, period: Period) -> None:
+def merge_sessions(plays: DataFrame, draft: Draft) -> None:
     """Add a batch to the listening sessions, extending and joining stored ones where it touches them.
 
     Plays within one pause-long slot always share a session and are summed first. That leaves at most 48
@@ -122,7 +120,7 @@ def merge_sessions(plays: DataFrame, draft: Draft, period: Period) -> None:
     stored = draft.read_or_empty(LISTENING_SESSIONS, stretches, days).select(*stretches.columns)
     dates = {f"{end}_day": F.col(f"{end}_played").cast("date") for end in ("first", "last")}
     sessions = _join_stretches(stretches.unionByName(stored)).withColumns(dates)
-    draft.replace_periods(LISTENING_SESSIONS, sessions, Layout("first_played", period), days)
+    draft.replace_parts(LISTENING_SESSIONS, sessions, Layout("first_played"), days)
 
 
 def _first_days_of_sessions_on(sessions: DataFrame, days: set[date]) -> set[date]:
@@ -167,18 +165,17 @@ SUMMARIES = {
 }
 
 
-def keep_summary(events: DataFrame, table: str, warehouse: Warehouse, period: Period = "day") -> None:
-    """Bring one of the `SUMMARIES` up to date with a stream of log events. The period cannot change later."""
+def keep_summary(events: DataFrame, table: str, warehouse: Warehouse) -> None:
+    """Bring one of the `SUMMARIES` up to date with a stream of log events."""
     merge, details = SUMMARIES[table]
     plays = logged_plays(events).select("user_id", "ts", "start_time", *details)
-    drain(plays, warehouse, table, partial(merge, period=period))
+    drain(plays, warehouse, table, merge)
 
 
 def _replayed_summary(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     warehouse, (_, details) = Warehouse(spark), SUMMARIES[table]
-    period = "day" if input_bytes(spark, data_dir, "log_events") >= DAILY_FROM_BYTES else "month"
     log = read_input(spark, data_dir, "log_events").select(*ORIGIN, "page", "user_id", "ts", *details)
-    replay(log, lambda events: keep_summary(events, table, warehouse, period))
+    replay([log], lambda events: keep_summary(events, table, warehouse))
     return warehouse.read(table)
 
 
