@@ -128,14 +128,21 @@ def test_json_values_keep_their_type_and_digits(spark):
         '"\\u00312"': ("12", "12", None, Decimal(12)),
         '"x", "a": 3': ("3", None, 3, Decimal(3)),
         "9" * 45: ("9" * 45, None, None, None),
-        "0.1000000000000000015": ("0.1", None, None, Decimal("0.100000000000000002")),
+        "0.1000000000000000015": ("0.1000000000000000015", None, None, Decimal("0.100000000000000002")),
+        "1e400": ("1e400", None, None, None),
+        "1e-400": ("1e-400", None, None, Decimal(0)),
+        "0.00E+5": (None, None, None, None),
+        '12345678.50, "b": "\\"1.5"': ("12345678.50", None, None, Decimal("12345678.5")),
+        '[1, "2"], "b": 0.5': ('[1,"2"]', None, None, None),
+        '"x: 1.50 \\" -3"': ('x: 1.50 " -3', 'x: 1.50 " -3', None, None),
         '"1,5"': ("1,5", "1,5", None, None),
     }
     sources = [(value, f'{{"A": 1, "a": {value}}}') for value in expected]
     frame = spark.createDataFrame(sources, "value string, source string")
     objects = parse_objects(frame, "source", ["a"])
     a = objects["a"]
-    readings = [a.text_if_set(), a.string(), a.whole_number(), a.decimal_if_set(DecimalType(38, 18))]
+    number = cleaning.parse_number(a.text_if_set(), cleaning.SCIENTIFIC, DecimalType(38, 18))
+    readings = [a.text_if_set(), a.string(), a.whole_number(), number]
     read = objects.rows.select("value", *readings)
     assert {value: tuple(rest) for value, *rest in read.collect()} == expected
 

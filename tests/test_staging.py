@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tests.support.compare import executed_plan, nothing_is_staged, rows
+from tunemart.sources.files import read_documents, read_lines
 from tunemart.staging.delimited import delimited_stager
 from tunemart.staging.logs import json_stager, log_stager
 from tunemart.staging.songs import song_stager
-from tunemart.staging.stager import Stager, declared_schema, python_transformer
+from tunemart.staging.stager import Stager, declared_schema, python_transformer, raw_documents, raw_lines
 
 
 @pytest.fixture
@@ -37,6 +38,23 @@ def test_database_type_names_are_understood(spark):
     assert schema.simpleString() == "struct<a:string,b:int,c:decimal(38,18),d:timestamp_ntz,e:boolean>"
 
 
+def test_a_numeric_column_keeps_its_fraction(raw):
+    stager = json_stager("prices", {"a": "NUMERIC", "b": "dec", "c": "FLOAT"})
+    staged = stager.stage(raw('{"a": 1.5, "b": 2.5, "c": 0.1}'))
+    assert rows(staged.accepted, "a", "b", "c") == [(Decimal("1.5"), Decimal("2.5"), 0.1)]
+
+
+def test_a_file_that_is_not_utf8_is_quarantined(spark, tmp_path):
+    for encoding in ("utf-8", "latin-1"):
+        (tmp_path / f"{encoding}.json").write_bytes('{"title": "Café"}'.encode(encoding))
+    by_function = python_transformer(["title"], lambda path, text: [text.split('"')[3:4]])
+    stagers = json_stager("titles", ["title"]), Stager("titles", ["title"], by_function)
+    for source in (raw_documents(read_documents(spark, str(tmp_path))), raw_lines(read_lines(spark, str(tmp_path)))):
+        for staged in (stager.stage(source) for stager in stagers):
+            assert rows(staged.accepted, "file_path", "title") == [("utf-8.json", "Café")]
+            assert rows(staged.rejected, "file_path", "reason") == [("latin-1.json", "malformed")]
+
+
 def test_each_log_line_is_staged_dropped_or_quarantined(raw):
     staged_lines = [play(), play(user="8", ts="0"), play(user='"0"')]
     dropped = [play(user="0"), play(user='""'), play(user="false", ts="null"), '{"page": "Home", "userId": "x"}', "{}"]
@@ -94,7 +112,7 @@ def test_load_publishes_the_table_and_its_quarantine(raw, warehouse):
 
 
 def test_a_python_function_can_be_the_transformer(raw):
-    def countdown(text):
+    def countdown(path, text):
         return ((number, None if number == 1 else "more") for number in range(int(text), 0, -1))
 
     columns = {"number": "bigint", "note": "text"}
@@ -103,6 +121,21 @@ def test_a_python_function_can_be_the_transformer(raw):
     assert rows(staged.rejected, "reason", "raw_text") == [("ValueError", "x")]
 
 
+def test_a_function_gets_the_path_and_may_give_many_rows_for_one_file(spark, raw):
+    words = python_transformer(["source", "word"], lambda path, text: ((path, word) for word in text.split()))
+    stager, text = Stager("words", {"source": "text", "word": "int"}, words), " ".join(map(str, range(1, 100_001)))
+    with stager.scope(raw(text), view="words", numbered=True):
+        assert spark.sql("SELECT count(*) FROM words WHERE id = word AND source = 'a.json'").first()[0] == 100_000
+
+
+def test_arrival_ids_survive_a_transformer_that_shuffles(raw):
+    def shuffled(lines):
+        return lines.repartition(3, "raw_text").selectExpr("*", "raw_text AS number")
+
+    with Stager("numbers", {"number": "int"}, shuffled).scope(raw(*map(str, range(1, 30))), numbered=True) as staged:
+        assert rows(staged.accepted, "id", "number") == [(number, number) for number in range(1, 30)]
+
+
 def test_staging_is_dropped_when_the_load_fails(spark, raw):
     with pytest.raises(ZeroDivisionError), log_stager().scope(raw(play()), view="staged_plays"):
         assert spark.sql("SELECT user_id FROM staged_plays").first()[0] == 7

@@ -1,7 +1,8 @@
 """Reading declared keys from text that must be exactly one strict JSON object.
 
-Values are parsed once, as text. That cannot tell ``0`` from ``"0"``, and it passes fractions through a
-double, so `JsonValue` goes back to the source for the few values where either matters.
+Values are parsed as text. That cannot tell ``0`` from ``"0"``, so `JsonValue` goes back to the source for the
+few values where it matters. The parser also passes fractions through a double, so a text that has any is
+parsed once more with its numbers in quotes, which keeps their spelling.
 """
 
 from __future__ import annotations
@@ -11,23 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DecimalType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from tunemart.functions.cleaning import SCIENTIFIC, matches
 from tunemart.functions.evaluation import evaluated_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-_FALSE_OR_ZERO = ("false", "0", "0.0", "-0.0")
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+_FRACTION_AS_VALUE = r":\s*+-?[0-9]++[.eE]"
+_ZERO = r"-?0(\.0+)?([eE][+-]?[0-9]+)?"
 _END = "_end_of_text"
 
 
@@ -42,11 +36,9 @@ class JsonValue:
     key: str
     text: Column
 
-    def _parsed_as(self, data_type: DataType) -> Column:
-        return F.from_json(self.source, StructType([StructField(self.key, data_type)]), _STRICT)[self.key]
-
     def _is_string(self) -> Column:
-        return F.schema_of_variant(self._parsed_as(VariantType())) == "STRING"
+        typed = F.from_json(self.source, StructType([StructField(self.key, VariantType())]), _STRICT)[self.key]
+        return F.schema_of_variant(typed) == "STRING"
 
     def string(self) -> Column:
         """The content of a JSON string; null for every other type."""
@@ -54,7 +46,8 @@ class JsonValue:
 
     def text_if_set(self) -> Column:
         """`text`, but null for ``""``, false and numeric zero. The string ``"0"`` is set."""
-        return F.when(self.text.isin(*_FALSE_OR_ZERO), self.string()).when(self.text != "", self.text)
+        may_be_unset = (self.text == "false") | ((self.text < "1") & matches(self.text, _ZERO))
+        return F.when(may_be_unset, self.string()).when(self.text != "", self.text)
 
     def whole_number(self) -> Column:
         """An unquoted integer from 0 up to the greatest bigint; null for everything else."""
@@ -64,10 +57,6 @@ class JsonValue:
         is_number = matches(self.text, "[0-9]+") & ~(may_be_string & self._is_string())
         return F.when(is_number, self.text.try_cast("bigint"))
 
-    def decimal_if_set(self, data_type: DecimalType) -> Column:
-        """A set number, quoted or not, with all its digits; null if it is none or does not fit."""
-        return F.when(matches(self.text_if_set(), SCIENTIFIC), self._parsed_as(data_type))
-
 
 @dataclass(frozen=True)
 class JsonObjects:
@@ -94,7 +83,19 @@ class JsonObjects:
 def parse_objects(rows: DataFrame, source: str, keys: Sequence[str]) -> JsonObjects:
     """Read `keys` from the JSON in column `source`. Case matters; of a repeated key the last value counts."""
     schema = StructType([StructField(key, StringType()) for key in (*keys, _END)])
-    return JsonObjects(_with_parsed(rows, source, F.col(source), schema), F.col(source), F.col("_json"))
+    quoted = F.from_json(F.regexp_replace(source, _UP_TO_NUMBER, '$1"$2"'), schema, _STRICT)
+    has_fraction = F.col("_json").isNotNull() & F.col(source).rlike(_FRACTION_AS_VALUE)
+    parsed = _with_parsed(rows, source, F.col(source), schema)
+
+    # In an array or object, the added quotes would show.
+    def exact(key: str) -> str:
+        name = f"`{key.replace('`', '``')}`"
+        return f"if(left(_json.{name}, 1) IN ('[', '{{'), _json.{name}, _quoted.{name}) AS {name}"
+
+    values = F.expr(f"if(_quoted IS NULL, _json, struct({', '.join(map(exact, schema.names))}))")
+    spelled = parsed.withColumn("_quoted", evaluated_once(F.when(has_fraction, quoted)))
+    objects = spelled.withColumn("_json", evaluated_once(values)).drop("_quoted")
+    return JsonObjects(objects, F.col(source), F.col("_json"))
 
 
 def explode_keys(rows: DataFrame, source: str) -> DataFrame:
@@ -141,7 +142,7 @@ def _with_parsed(rows: DataFrame, source: str, text: Column, schema: DataType) -
     wrapper = StructType([StructField("items", ArrayType(schema)), StructField("corrupt", StringType())])
     parsed = F.from_json(wrapped, wrapper, {**_STRICT, "columnNameOfCorruptRecord": "corrupt"})
     items = F.col("_json.items")
-    is_whole = F.col("_json.corrupt").isNull() & (F.get(items, 1)[_END] == digest)
+    is_whole = F.col("_json.corrupt").isNull() & (F.get(items, 1)[_END] == digest) & F.is_valid_utf8(source)
     return rows.withColumn("_json", evaluated_once(parsed)).withColumn(
         "_json", evaluated_once(F.when(is_whole, F.get(items, 0)))
     )

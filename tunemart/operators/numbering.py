@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize
@@ -25,11 +25,22 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), after: in
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _POSITION_BITS).cast("int")
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
+    return close_gaps(materialize(rows.withColumn(name, F.monotonically_increasing_id())), name, after)
+
+
+def partition_of(name: str) -> Column:
+    """The partition in which a value of ``monotonically_increasing_id`` was made."""
+    return F.shiftright(name, _POSITION_BITS).cast("int")
+
 
-    sizes = dict(placed.groupBy(partition).count().collect())
+def close_gaps(placed: DataFrame, name: str, after: int = 0, sizes: Mapping[int, int] | None = None) -> DataFrame:
+    """Turn stored values of ``monotonically_increasing_id`` into consecutive numbers, and put that column first.
+
+    `sizes` are the rows of each partition, if they have been counted already.
+    """
+    if sizes is None:
+        sizes = dict(placed.groupBy(partition_of(name)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_numbers = constant(list(starts), "array<bigint>")
-    return placed.select((F.get(first_numbers, partition) + position).alias(name), *rows.columns)
+    first_number = F.get(constant(list(starts), "array<bigint>"), partition_of(name))
+    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
+    return placed.select((first_number + position).alias(name), *placed.drop(name).columns)

@@ -32,13 +32,7 @@ def parse_songs(raw: DataFrame) -> DataFrame:
     """Read the catalogue fields of each file. ``""``, false and numeric zero stand for unknown."""
     songs = parse_objects(raw, "raw_text", list(SONG_COLUMNS))
     values = {name: songs[name].text_if_set() for name in SONG_COLUMNS}
-    reasons = [songs.reason]
-    for name, data_type in SONG_COLUMNS.items():
-        if data_type == WIDE_DECIMAL:
-            number = songs[name].decimal_if_set(WIDE_DECIMAL)
-            reasons.append(F.when(values[name].isNotNull() & F.col(name).isNull(), "bad_number"))
-            values[name] = number
-    return songs.rows.withColumns(values).withColumn("reason", F.coalesce(*reasons))
+    return songs.rows.withColumns({**values, "reason": songs.reason})
 
 
 def song_stager() -> Stager:

@@ -4,22 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice, pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructField, StructType
 
-from tunemart.execution import run_together, staging_table
+from tunemart.execution import run_together, shuffle_partitions, staging_table
 from tunemart.functions.cleaning import INTEGER, SCIENTIFIC, parse_number
 from tunemart.functions.text import is_json_file
 from tunemart.model import ORIGIN
-from tunemart.operators.numbering import number_rows
+from tunemart.operators.numbering import close_gaps, number_rows, partition_of
 from tunemart.sources.warehouse import COMPACT, Warehouse
 
 # Database type names that Spark lacks or, like a bare DECIMAL without any fraction, reads differently.
-TYPE_ALIASES = {"text": "string", "varchar": "string", "decimal": "decimal(38,18)", "timestamp": "timestamp_ntz"}
+TYPE_ALIASES = {
+    **dict.fromkeys(["text", "varchar"], "string"),
+    **dict.fromkeys(["decimal", "dec", "numeric"], "decimal(38,18)"),
+    **dict.fromkeys(["float", "double precision"], "double"),
+    "timestamp": "timestamp_ntz",
+}
+ARRIVAL_ID = "id"
+ROWS_PER_BATCH = 10_000
 
 Columns = Sequence[str] | Mapping[str, str | DataType]
 Transformer = Callable[[DataFrame], DataFrame]
@@ -39,7 +47,7 @@ def _data_type(declared: str | DataType) -> DataType:
         return declared
     if not isinstance(declared, str):
         raise TypeError(f"{declared!r} is not a column type")
-    return DataType.fromDDL(TYPE_ALIASES.get(declared.lower(), declared))
+    return DataType.fromDDL(TYPE_ALIASES.get(declared.strip().lower(), declared))
 
 
 def raw_lines(lines: DataFrame) -> DataFrame:
@@ -47,10 +55,14 @@ def raw_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*ORIGIN, F.col("line").alias("raw_text"))
 
 
+def raw_files(files: DataFrame) -> DataFrame:
+    """A table of ``file_path`` and ``body`` as a stager's input; each file counts as line 1."""
+    return files.select("file_path", F.lit(1).cast("bigint").alias("line_no"), F.col("body").alias("raw_text"))
+
+
 def raw_documents(files: DataFrame) -> DataFrame:
-    """The JSON files in a table of ``file_path`` and ``body`` as a stager's input; each counts as line 1."""
-    picked = files.where(is_json_file(F.col("file_path")))
-    return picked.select("file_path", F.lit(1).cast("bigint").alias("line_no"), F.col("body").alias("raw_text"))
+    """Like `raw_files`, for the JSON files alone."""
+    return raw_files(files.where(is_json_file(F.col("file_path"))))
 
 
 @dataclass(frozen=True)
@@ -58,7 +70,7 @@ class Staged:
     """What a stager made of its input.
 
     accepted: ``file_path``, ``line_no`` and the declared columns.
-    rejected: ``file_path``, ``line_no``, ``reason`` and the unchanged ``raw_text``.
+    rejected: ``file_path``, ``line_no``, ``reason`` and the ``raw_text``, unchanged unless it is not UTF-8.
     """
 
     accepted: DataFrame
@@ -76,7 +88,7 @@ class Stager:
     The transformer gets rows of ``file_path``, ``line_no`` and ``raw_text`` and returns any number of rows
     for each. These keep the three input columns, add the declared ones, and may add a ``reason`` that
     rejects them where it is not null. The stager converts the declared columns to their types and rejects
-    rows with a value that cannot be converted.
+    rows with a value that cannot be converted, or whose text is not UTF-8.
     """
 
     def __init__(self, table_name: str, columns: Columns, transformer: Transformer) -> None:
@@ -97,13 +109,18 @@ class Stager:
         return self._split(self._screen(raw))
 
     @contextmanager
-    def scope(self, raw: DataFrame, view: str | None = None) -> Iterator[Staged]:
+    def scope(self, raw: DataFrame, view: str | None = None, numbered: bool = False) -> Iterator[Staged]:
         """Parse the input once and keep it staged inside the block, optionally as a temporary `view`.
 
-        The staged rows and the view are dropped afterwards, also when the block fails.
+        If `numbered`, a leading column ``id`` counts the accepted rows from 1 in order of arrival: by file, by
+        line, and then as the transformer gave them. The staged rows and the view are dropped afterwards, also
+        when the block fails.
         """
-        with staging_table(self._screen(raw)) as screened:
+        with staging_table(self._screen_in_order(raw) if numbered else self._screen(raw)) as screened:
             staged = self._split(screened)
+            if numbered:
+                placed = screened.where(F.col("reason").isNull()).select(ARRIVAL_ID, *staged.accepted.columns)
+                staged = replace(staged, accepted=_in_order_of_arrival(placed))
             if view:
                 staged.accepted.createTempView(view)
             try:
@@ -113,27 +130,27 @@ class Stager:
                     raw.sparkSession.catalog.dropTempView(view)
 
     def load(self, raw: DataFrame, warehouse: Warehouse, numbered: bool = False) -> DataFrame:
-        """Publish the staging table and its quarantine, and return the table.
-
-        If `numbered`, a leading column ``id`` counts the rows from 1 in order of arrival.
-        """
+        """Publish the staging table, `numbered` as by `scope`, and its quarantine, and return the table."""
         draft = warehouse.draft()
-
-        def write_table(rows: DataFrame) -> DataFrame:
-            return draft.replace(self.table_name, number_rows(rows, "id", ORIGIN) if numbered else rows)
-
-        with self.scope(raw) as staged:
+        with self.scope(raw, numbered=numbered) as staged:
             table, _ = run_together(
                 warehouse.spark,
-                lambda: write_table(staged.accepted),
+                lambda: draft.replace(self.table_name, staged.accepted),
                 lambda: draft.replace(self.quarantine_name, staged.rejected, COMPACT),
             )
         draft.commit()
         return table
 
+    def _screen_in_order(self, raw: DataFrame) -> DataFrame:
+        """Parse one range of the input in each task, and note each row's place there, rejected rows last."""
+        ranges = raw.repartitionByRange(shuffle_partitions(raw.sparkSession), *ORIGIN)
+        screened = self._screen(ranges).withColumn(ARRIVAL_ID, F.monotonically_increasing_id())
+        ordered = screened.sortWithinPartitions(F.col("reason").isNotNull(), *ORIGIN, ARRIVAL_ID)
+        return ordered.withColumn(ARRIVAL_ID, F.monotonically_increasing_id())
+
     def _screen(self, raw: DataFrame) -> DataFrame:
         rows = self.transformer(raw)
-        reasons = [F.col("reason") if "reason" in rows.columns else F.lit(None).cast("string")]
+        reasons = [F.when(~F.is_valid_utf8("raw_text"), "malformed"), *{"reason"}.intersection(rows.columns)]
         values = []
         for field in self.schema:
             value, source_type = F.col(field.name), rows.schema[field.name].dataType
@@ -144,7 +161,7 @@ class Stager:
                 value = converted
             values.append(value.alias(field.name))
         typed = rows.select(*ORIGIN, *values, F.coalesce(*reasons).alias("reason"), "raw_text")
-        return typed.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
+        return typed.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.make_valid_utf8("raw_text")))
 
     def _split(self, screened: DataFrame) -> Staged:
         return Staged(
@@ -154,32 +171,47 @@ class Stager:
         )
 
 
+def _in_order_of_arrival(placed: DataFrame) -> DataFrame:
+    """Number rows by their places in their tasks. Only if a transformer has shuffled them are they sorted anew."""
+    origin = F.struct(*ORIGIN)
+    tasks = sorted(placed.groupBy(partition_of(ARRIVAL_ID)).agg(F.count("*"), F.min(origin), F.max(origin)).collect())
+    if all(last < first for (*_, last), (*_, first, _) in pairwise(tasks)):
+        return close_gaps(placed, ARRIVAL_ID, sizes={task: size for task, size, *_ in tasks})
+    return number_rows(placed.withColumnRenamed(ARRIVAL_ID, "_place"), ARRIVAL_ID, [*ORIGIN, "_place"]).drop("_place")
+
+
 def _convert(value: Column, source_type: DataType, target_type: DataType) -> Column:
     if isinstance(source_type, StringType) and isinstance(target_type, NumericType):
         return parse_number(value, INTEGER if isinstance(target_type, IntegralType) else SCIENTIFIC, target_type)
     return value.try_cast(target_type)
 
 
-def python_transformer(names: Sequence[str], to_rows: Callable[[str], Iterable[Sequence[object]]]) -> Transformer:
-    """Make a transformer of a plain function from one raw text to its rows, for formats that Spark cannot read.
+def python_transformer(names: Sequence[str], to_rows: Callable[[str, str], Iterable[Sequence[object]]]) -> Transformer:
+    """Make a transformer of a plain function from a file's path and one raw text to its rows.
 
     The rows hold a value for each of `names`; the stager converts them from their text. If the function
     raises `ValueError` or `LookupError`, the text gives no rows and is rejected with the error's name.
     """
     columns = [*ORIGIN, "raw_text", "reason", *names]
-    schema = ", ".join(f"`{name}` {'bigint' if name == 'line_no' else 'string'}" for name in columns)
+    types = {"line_no": "bigint", "raw_text": "binary"}
+    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in columns)
 
-    def transform_text(path: str, line_no: int, text: str) -> list[tuple]:
+    def transform_text(path: str, line_no: int, raw: bytes | None) -> list[tuple]:
         try:
-            rows = [[None if value is None else str(value) for value in row] for row in to_rows(text)]
+            rows = to_rows(path, (raw or b"").decode())
+            # Only a rejected row needs its text, which may be a whole file.
+            return [(path, line_no, None, None, *(None if at is None else str(at) for at in row)) for row in rows]
         except (ValueError, LookupError) as error:
-            return [(path, line_no, text, type(error).__name__, *[None] * len(names))]
-        return [(path, line_no, text, None, *row) for row in rows]
+            return [(path, line_no, raw, type(error).__name__, *[None] * len(names))]
 
     def transform_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [row for source in batch.itertuples(index=False) for row in transform_text(*source)]
-            if rows:
-                yield pd.DataFrame(rows, columns=columns)
+        sources = (source for batch in batches for source in batch.itertuples(index=False))
+        rows = (row for source in sources for row in transform_text(*source))
+        while batch := list(islice(rows, ROWS_PER_BATCH)):
+            yield pd.DataFrame(batch, columns=columns)
+
+    def transform(raw: DataFrame) -> DataFrame:
+        rows = raw.select(*ORIGIN, F.col("raw_text").cast("binary")).mapInPandas(transform_batches, schema)
+        return rows.withColumn("raw_text", F.col("raw_text").cast("string"))
 
-    return lambda raw: raw.select(*ORIGIN, "raw_text").mapInPandas(transform_batches, schema)
+    return transform
