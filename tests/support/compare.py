@@ -67,6 +67,26 @@ def rows_scanned(frame):
     return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(frame):
+    """Run `frame`, and return how many rows its shuffles wrote."""
+
+    def written(node):
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return written(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
+def partitions_scanned(frame):
+    """Run a filter on one table, and return how many of its partitions were opened."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numPartitions").value()
+
+
 def nothing_is_staged(spark):
     work_folder = SharedPath(spark, scratch_path(spark, "probe").rpartition("/")[0])
     return not any(name.startswith("staging") for name in work_folder.child_names())

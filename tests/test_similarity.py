@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support.compare import rows
+from tests.support.compare import rows, rows_shuffled
 from tunemart.operators import edit_join
 from tunemart.operators.cooccurrence import similar_pairs, top_partners
 
@@ -92,3 +92,13 @@ def test_groups_that_hold_every_item_are_not_paired_up(spark):
     assert rows(found.where("item IN (1, 777)"), "item", "partner", "shared") == [
         (1, 0, 2), (1, 2, 2), (777, 0, 2), (777, 1, 2),
     ]
+
+
+def test_shuffled_rows_grow_with_the_input_under_a_thousand_different_wide_groups(spark):
+    def shuffled(items):
+        everything = spark.range(items).selectExpr("id AS name", "explode(sequence(1, 1000)) AS group")
+        frame = everything.where("pmod(xxhash64(name, group), 20) = 0")
+        best = top_partners(frame, ["group"], "name", 10, narrow=16)
+        return rows_shuffled(best), rows_shuffled(similar_pairs(frame, ["group"], "name", Fraction(15, 100), 10, 16))
+
+    assert all(large < 4.5 * small for small, large in zip(shuffled(1000), shuffled(4000)))

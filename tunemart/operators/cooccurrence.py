@@ -1,25 +1,31 @@
 """Exact Jaccard similarity between items, by the groups that they share.
 
 Pairing up the items of each group is fine while groups are narrow, and hopeless for a session or an account
-that holds much of the catalogue. So memberships in wide groups are held back from the pairing wherever that
-provably loses no wanted pair. They are looked up afterwards, for the pairs found, to complete the counts.
+that holds much of the catalogue. So only narrow groups are paired by a join. The items of wide groups are dealt
+into blocks, and one task for each two blocks gets their wide memberships and their narrow counts. It completes
+the counts and returns only the pairs that are wanted, so no pair from a wide group is ever shuffled unselected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import isqrt
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, materialize_measured
-from tunemart.operators import ordered
+from tunemart.execution import materialize, materialize_measured, ship_package, shuffle_partitions
 from tunemart.operators.joins import skew_join, union_all
 from tunemart.operators.keyed import top_per_key
+from tunemart.operators.wide_groups import AboveThreshold, BestPartners, Selection, select_pairs
 
 # Groups with more items than this are wide. The value affects the cost, never the result.
 NARROW_GROUP = 128
+MEMBERSHIPS_PER_BLOCK = 1_000_000
+
+_PAIR = ["item", "partner", "reach", "partner_reach"]
 
 
 def top_partners(
@@ -28,25 +34,9 @@ def top_partners(
     """Each ``item``'s most similar ``partner`` items, with ``shared`` groups, ``similarity`` and ``place``.
 
     Ties go to more shared groups, then to the lesser partner.
-
-    Within a wide group, call two items alike if they belong to the same wider groups; a sum of hashes tells.
-    Now take the narrowest group that an item shares with a partner. Everything alike to the partner there
-    shares at least as many groups with the item, and outranks the partner if it is in fewer groups overall.
-    So of each set of alike items, only the rarest few need to be offered as partners.
     """
-    members, widest = _memberships(rows, group, item)
-    if widest <= narrow:
-        pairs = _count_pairs(members, members, group)
-    else:
-        wider_groups = ordered.running_total(F.xxhash64(*group).cast("decimal(28,0)"))
-        wide = _widest_first(members, group, narrow, fingerprint=wider_groups)
-        rarest = top_per_key(wide, [*group, "fingerprint"], ["reach", "item"], places + 1)
-        rarest = materialize(rarest.select(*members.columns))
-        held = members.where(F.col("width") > narrow).join(rarest, [*group, "item"], "left_anti")
-        paired = members.where(F.col("width") <= narrow).unionByName(rarest)
-        pairs = _complete_counts(materialize(_count_pairs(members, paired, group)), members, held, group)
-    order = [F.desc("similarity"), F.desc("shared"), "partner"]
-    return top_per_key(_with_similarity(pairs), ["item"], order, places)
+    pairs = _shared_groups(rows, group, item, 1, narrow, F.expr("item != partner"), BestPartners(places))
+    return top_per_key(_with_similarity(pairs), ["item"], [F.desc("similarity"), F.desc("shared"), "partner"], places)
 
 
 def similar_pairs(
@@ -55,74 +45,60 @@ def similar_pairs(
     """Every pair, once, of items in at least `min_reach` groups each whose similarity reaches `threshold`.
 
     The columns are ``item``, ``partner``, ``shared`` and ``similarity``.
-
-    Let the partner be the one in fewer groups. To qualify, a pair must share a known number of them, so one
-    fewer than that, the partner's widest, can be held back (the prefix filter of Chaudhuri et al., 2006).
     """
-    top, bottom = threshold.numerator, threshold.denominator
-    members, widest = _memberships(rows, group, item, min_reach)
-    reach, partner_reach = F.col("reach"), F.col("partner_reach")
+    selection, reach, partner_reach = AboveThreshold(threshold), F.col("reach"), F.col("partner_reach")
     is_smaller = (partner_reach < reach) | ((partner_reach == reach) & (F.col("partner") < F.col("item")))
-    comparable = is_smaller & (partner_reach * bottom >= reach * top)
-
-    def qualifies(shared: Column, other_reach: Column = partner_reach) -> Column:
-        return shared * (top + bottom) >= (reach + other_reach) * top
-
-    shared, nth = F.col("shared"), F.col("nth_widest")
-    if widest <= narrow:
-        return _with_similarity(_count_pairs(members, members, group, comparable).where(qualifies(shared)))
-
-    wide = materialize(_widest_first(members, group, narrow, nth_widest=ordered.rank()))
-    # What is held back even from an item of the partner's own reach need not enter the join at all.
-    paired = union_all([members.where(F.col("width") <= narrow), wide.where(qualifies(nth, reach))], fill_missing=True)
-    found = _count_pairs(members, paired, group, comparable & (nth.isNull() | qualifies(nth)))
-
-    wide_counts = wide.groupBy(F.col("item").alias("partner")).count()
-    at_best = shared + F.coalesce("count", F.lit(0))
-    hopeful = materialize(skew_join(found, wide_counts, ["partner"], "left").where(qualifies(at_best)).drop("count"))
-    return _with_similarity(_complete_counts(hopeful, members, wide, group, ~qualifies(nth)).where(qualifies(shared)))
-
-
-def _memberships(rows: DataFrame, group: Sequence[str], item: str, min_reach: int = 1) -> tuple[DataFrame, int]:
-    """The distinct memberships with the item's ``reach`` and the group's ``width``, and the greatest width."""
-    members = rows.select(*group, F.col(item).alias("item")).distinct()
-    reaches = members.groupBy("item").agg(F.count("*").alias("reach")).where(F.col("reach") >= min_reach)
-    members = materialize(skew_join(members, reaches, ["item"]))
-    widths = members.groupBy(*group).agg(F.count("*").alias("width")).where("width > 1")
-    members, measured = materialize_measured(skew_join(members, widths, group), widest=F.max("width"))
-    return members, measured["widest"] or 0
-
-
-def _widest_first(
-    members: DataFrame, group: Sequence[str], narrow: int, **functions: ordered.OrderedFunction
+    comparable = is_smaller & selection.reached(partner_reach, reach, partner_reach)
+    pairs = _shared_groups(rows, group, item, min_reach, narrow, comparable, selection)
+    return _with_similarity(pairs.where(selection.reached(F.col("shared"), reach, partner_reach)))
+
+
+def _shared_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    item: str,
+    min_reach: int,
+    narrow: int,
+    eligible: Column,
+    selection: Selection,
 ) -> DataFrame:
-    """The memberships in wide groups, with `functions` over each item's groups from the widest down."""
-    return ordered.over_groups(members.where(F.col("width") > narrow), ["item"], [-F.col("width"), *group], **functions)
+    """Pairs with the ``reach`` of both and their ``shared`` groups, among them all that `selection` wants."""
+    members = rows.select(*group, F.col(item).alias("item")).dropna().distinct()
+    widths = members.groupBy(*group).agg((F.count("*") > narrow).alias("wide"))
+    members = materialize(skew_join(members, widths, group))
+    reaches = members.groupBy("item").agg(F.count("*").alias("reach"), F.bool_or("wide").alias("in_block"))
+    members, measured = materialize_measured(
+        skew_join(members, reaches.where(F.col("reach") >= min_reach), ["item"]), wide=F.count_if("wide")
+    )
 
+    def narrow_pairs(among: DataFrame, condition: Column) -> DataFrame:
+        items = among.where("NOT wide").select(*group, "item", "reach", "in_block")
+        partners = items.toDF(*group, "partner", "partner_reach", "partner_in_block")
+        return skew_join(items, partners, group).where(condition).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
-def _as_partners(members: DataFrame) -> DataFrame:
-    return members.withColumnsRenamed({"item": "partner", "reach": "partner_reach"}).drop("width")
+    finished = narrow_pairs(members, eligible & ~(F.col("in_block") & F.col("partner_in_block")))
+    blocks = max(isqrt(shuffle_partitions(rows.sparkSession) - 1) + 1, -(-measured["wide"] // MEMBERSHIPS_PER_BLOCK))
 
+    def block(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), blocks).cast("int")
 
-def _count_pairs(
-    members: DataFrame, partners: DataFrame, group: Sequence[str], condition: Column | str = "item != partner"
-) -> DataFrame:
-    return (
-        skew_join(members, _as_partners(partners), group)
-        .where(condition)
-        .groupBy("item", "partner", "reach", "partner_reach")
-        .agg(F.count("*").alias("shared"))
-    )
+    def cell(item_block: Column, partner_block: Column) -> Column:
+        return (item_block * blocks + partner_block).alias("cell")
 
+    wide = members.where("wide").withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    name, own, other = F.to_json(F.struct(*group)).alias("group"), block("item"), F.col("other")
+    parts = [
+        wide.select(cell(own, other), name, "item", "reach"),
+        wide.select(cell(other, own), name, F.col("item").alias("partner"), F.col("reach").alias("partner_reach")),
+        narrow_pairs(members.where("in_block"), eligible).select("*", cell(block("item"), block("partner"))),
+    ]
 
-def _complete_counts(
-    pairs: DataFrame, members: DataFrame, held: DataFrame, group: Sequence[str], condition: Column | str = "true"
-) -> DataFrame:
-    """Add to ``shared`` the partner's `held` groups that meet `condition` and hold the item too."""
-    to_check = skew_join(pairs, _as_partners(held), ["partner", "partner_reach"]).where(condition)
-    extra = to_check.join(members, [*group, "item"], "left_semi").groupBy("item", "partner").count()
-    shared = F.col("shared") + F.coalesce("count", F.lit(0))
-    return pairs.join(extra, ["item", "partner"], "left").withColumn("shared", shared)
+    def complete(table: pa.Table) -> pa.Table:
+        return select_pairs(table, selection)
+
+    ship_package(rows.sparkSession)
+    cells = union_all(parts, fill_missing=True).repartitionById(blocks**2, "cell").groupBy("cell")
+    return finished.unionByName(cells.applyInArrow(complete, finished.schema.toNullable()))
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:
