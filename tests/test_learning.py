@@ -141,6 +141,16 @@ def test_planted_scenes_are_found_despite_a_session_that_holds_everyone(spark, t
     assert len(found) == 100 and all(scene[0] == artist[0] and size == 20 for artist, scene, size in found)
 
 
+@pytest.mark.parametrize("scenes", [40, 200])
+def test_the_data_decides_how_many_scenes_there_are(spark, tmp_path, scenes):
+    rng = random.Random(0)
+    plays = [(session, f"{session % scenes} {rng.randrange(12)}") for session in range(60 * scenes) for _ in range(5)]
+    facts = [fact(at, session_id=session, artist_id=artist) for at, (session, artist) in enumerate(plays)]
+    found = rows(clusters.artist_communities(spark, write_data_folder(tmp_path, stored_songplays=facts)))
+    assert len(found) == 12 * scenes
+    assert all(scene.split()[0] == artist.split()[0] and size == 12 for artist, scene, size in found)
+
+
 def test_embeddings_predict_neighbours_in_held_out_sessions(spark, sample_dir):
     facts, is_held_out = read_facts(spark, sample_dir), F.col("session_id") % 5 == 0
     vectors = {song: np.array(vector) for song, vector in embeddings.embed_songs(facts.where(~is_held_out)).collect()}

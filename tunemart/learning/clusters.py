@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +14,14 @@ from tunemart.analytics.sessions import SESSION, in_sessions
 from tunemart.execution import materialize, run_together
 from tunemart.functions.clock import is_weekday
 from tunemart.functions.evaluation import constant
+from tunemart.operators.communities import communities
 from tunemart.operators.joins import skew_join
-from tunemart.operators.spectral import spectral_vectors, unit_length
 from tunemart.sources.inputs import read_facts
 
 # The quarters of the day, from midnight.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 RESTARTS = 3
-SCENE_PASSES = 5
+CIRCLE_SIZE = 16
 
 
 def with_cluster(
@@ -60,27 +59,28 @@ def habit_segments(facts: DataFrame, segments: int = 4) -> DataFrame:
     return with_cluster(materialize(shares), list(map(F.col, habits)), F.lit(1.0), segments, "segment")
 
 
-def artist_scenes(facts: DataFrame, max_scenes: int = 23) -> DataFrame:
+def artist_scenes(facts: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Every played artist with their ``scene``, named after its most heard artist, and the ``scene_size``.
 
-    This is spectral clustering of the table of artists by sessions, so the artists of a session are never
-    paired up. The number of scenes is where the singular values drop most. An artist who never shares a
-    session is a scene alone.
+    Scenes are the communities of a graph in which each session gives each of its artists one unit of weight,
+    shared among their companions. A long session is dealt at random into circles of about `CIRCLE_SIZE`, which
+    leaves the expected weights as they are and the number of edges linear. An artist who never shares a session
+    is a scene alone.
     """
-    members = in_sessions(facts).select("artist_id", F.xxhash64(*SESSION).alias("session")).distinct()
-    shared_sessions = members.groupBy("session").count().where("count > 1")
-    entries = skew_join(members, shared_sessions, ["session"]).select("artist_id", "session", F.lit(1.0))
-    vectors, strengths = spectral_vectors(entries, max_scenes + 1, SCENE_PASSES)
-    # The first direction reflects mere popularity, so the drop after it says nothing about scenes.
-    scene_count = 2 + int(np.argmax(-np.diff(strengths[1:])))
-
-    points = materialize(unit_length(vectors.withColumn("vector", F.slice("vector", 1, scene_count)), "vector"))
-    coordinates = [F.col("vector")[at] for at in range(scene_count)]
-    clustered = with_cluster(points, coordinates, F.col("degree"), scene_count, "cluster")
-    scenes = clustered.groupBy("cluster").agg(
-        F.min_by("row", F.struct(-F.col("degree"), "row")).alias("scene"), F.count("*").alias("scene_size")
+    visits = in_sessions(facts).select("artist_id", F.xxhash64(*SESSION).alias("session")).distinct()
+    members = materialize(visits.withColumn("node", F.xxhash64("artist_id")))
+    circle = F.pmod(F.xxhash64("node", "session"), F.greatest(F.floor(F.col("count") / CIRCLE_SIZE), F.lit(1)))
+    seated = skew_join(members, members.groupBy("session").count(), ["session"])
+    seated = materialize(seated.select(F.xxhash64("session", circle).alias("circle"), "node"))
+    companions = seated.toDF("circle", "companion").join(seated.groupBy("circle").count(), "circle")
+    pairs = seated.join(companions, "circle").where("node < companion")
+    links = pairs.select("node", "companion", 1 / (F.col("count") - 1))
+
+    clustered = members.groupBy("artist_id", "node").count().join(communities(links, resolution), "node")
+    scenes = clustered.groupBy("community").agg(
+        F.min_by("artist_id", F.struct(-F.col("count"), "artist_id")).alias("scene"), F.count("*").alias("scene_size")
     )
-    placed = clustered.join(F.broadcast(scenes), "cluster").withColumnRenamed("row", "artist_id")
+    placed = skew_join(clustered, scenes, ["community"])
     return (
         facts.select("artist_id")
         .distinct()
@@ -98,6 +98,6 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return habit_segments(read_facts(spark, data_dir))
 
 
-def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_communities(spark: SparkSession, data_dir: str, resolution: float | str = 1.0) -> DataFrame:
     """Divide artists into scenes that are heard together, as a stand-in for the genres the catalogue lacks."""
-    return artist_scenes(read_facts(spark, data_dir))
+    return artist_scenes(read_facts(spark, data_dir), float(resolution))
