@@ -10,13 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.jobs import all_jobs
+from tunemart.model import PLAY_DATE
 from tunemart.plans.full_load import load_star, staged_batch
 from tunemart.plans.incremental import merge_batch
+from tunemart.plans.serving import publish_star
 from tunemart.session import build_session
-from tunemart.sources.catalog import export_star, reset_namespace
+from tunemart.sources.catalog import reset_namespace
 from tunemart.sources.files import list_json_files
 from tunemart.sources.inputs import read_input
-from tunemart.sources.warehouse import Warehouse
+from tunemart.sources.warehouse import DAY, Warehouse
 from tunemart.staging.ingest import ingest_folders
 from tunemart.staging.logs import log_stager
 from tunemart.streaming import loads, summaries
@@ -46,7 +48,7 @@ def load(args: argparse.Namespace) -> None:
     spark = _session(args)
     loaded = load_star(args.songs, args.logs, Warehouse(spark, args.warehouse), args.zone, args.strict)
     if args.namespace:
-        export_star(spark, loaded.star, args.namespace, args.warehouse)
+        publish_star(spark, loaded.star, args.namespace, args.warehouse)
     print(f"{loaded.matched_plays} plays carry an artist")
 
 
@@ -80,11 +82,12 @@ def follow(args: argparse.Namespace) -> None:
 
 
 def query(args: argparse.Namespace) -> None:
-    """Run Spark SQL on the tables of a warehouse."""
+    """Run Spark SQL on the tables of a warehouse. Filter on play_date to read only some days."""
     spark = _session(args)
     snapshot = Warehouse(spark, args.warehouse).snapshot()
-    for name in snapshot.tables:
-        snapshot.read(name).createOrReplaceTempView(name)
+    for name, table in snapshot.tables.items():
+        rows = snapshot.read_dated(name) if table.layout.time else snapshot.read(name)
+        rows.withColumnRenamed(DAY, PLAY_DATE).createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
 
 

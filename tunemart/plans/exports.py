@@ -12,7 +12,7 @@ from tunemart.functions.clock import format_timestamp
 from tunemart.model import ARTISTS, ORIGIN, SONGPLAYS, SONGS, TIME, USERS, Star
 from tunemart.operators.joins import skew_join
 from tunemart.plans.records import read_plays
-from tunemart.sources.catalog import export_star
+from tunemart.plans.serving import publish_star
 from tunemart.sources.delimited import read_tsv, write_tsv
 from tunemart.sources.inputs import read_stored_star
 from tunemart.sources.warehouse import Warehouse
@@ -67,5 +67,5 @@ def export_to_catalog(
 ) -> DataFrame:
     """Copy the stored star into a catalog namespace, by default a new one, and return its fact table."""
     namespace = namespace or f"star_{uuid.uuid4().hex}"
-    export_star(spark, read_stored_star(spark, data_dir), namespace, target)
-    return spark.table(f"`{namespace}`.{SONGPLAYS.name}")
+    publish_star(spark, read_stored_star(spark, data_dir), namespace, Warehouse(spark, target).root)
+    return spark.table(f"`{namespace}`.{SONGPLAYS.name}").select(*SONGPLAYS.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from functools import partial
@@ -11,27 +12,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import run_together, scratch_path, shared_folder
-from tunemart.model import TABLES, Star, Table
+from tunemart.model import TABLES, Star
 from tunemart.operators.joins import union_all
 from tunemart.sources.folders import SharedPath
 
+log = logging.getLogger(__name__)
+
+# The names of the namespace folders that this application has made.
+_own_folders: set[str] = set()
+
 
 def reset_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    """Drop `namespace` with all it holds, if it exists, and create it anew with the five empty star tables.
+    """Recreate `namespace` with the five empty star tables."""
+    recreate_namespace(spark, namespace, location)
+    for table in TABLES:
+        spark.sql(f"CREATE TABLE `{namespace}`.`{table.name}` ({table.ddl}) USING parquet")
+
 
-    The tables get a new folder below `location`, by default the cluster's shared folder. The files of
-    dropped tables stay where they are, so a mistaken reset loses no data.
+def recreate_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Drop `namespace` with all it holds, if it exists, and create it anew and empty.
+
+    It gets a new folder below `location`, by default the cluster's shared folder. If this application made the
+    dropped namespace, the files of its managed tables go with it. The folder of any other is left for its owner
+    to remove, and is named in the log. External tables always keep their files.
     """
     if not re.fullmatch(r"\w+", namespace, re.ASCII) or namespace.lower() == "default":
         raise ValueError(f"cannot reset a namespace named {namespace!r}")
     if spark.catalog.databaseExists(namespace):
-        _release_files(spark, namespace)
+        old_home = spark.catalog.getDatabase(namespace).locationUri
+        if old_home.rpartition("/")[2] not in _own_folders:
+            _release_files(spark, namespace)
+            log.warning("The files of the dropped namespace %s remain in %s", namespace, old_home)
         spark.sql(f"DROP NAMESPACE `{namespace}` CASCADE")
 
-    home = SharedPath(spark, location or shared_folder(spark)) / f"{namespace}-{uuid.uuid4().hex}"
+    folder = f"{namespace}-{uuid.uuid4().hex}"
+    home = SharedPath(spark, location or shared_folder(spark)) / folder
     spark.sql(f"CREATE NAMESPACE `{namespace}` LOCATION {_literal(str(home))}")
-    for table in TABLES:
-        spark.sql(f"CREATE TABLE `{namespace}`.`{table.name}` ({table.ddl}) USING parquet")
+    _own_folders.add(folder)
 
 
 def _release_files(spark: SparkSession, namespace: str) -> None:
@@ -42,18 +59,21 @@ def _release_files(spark: SparkSession, namespace: str) -> None:
         folder.make_folder()
         return f"SET LOCATION {_literal(str(folder))}"
 
-    for listed in spark.sql(f"SHOW TABLES IN `{namespace}`").where("NOT isTemporary").collect():
-        name = f"`{namespace}`.`{listed.tableName}`"
+    for name in (f"`{namespace}`.`{table}`" for table in _table_names(spark, namespace)):
         details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if details["Type"] != "MANAGED":
             continue
         if details.get("Partition Provider") == "Catalog" and "# Partition Information" in details:
-            for partition in spark.sql(f"SHOW PARTITIONS {name}").collect():
+            for partition in spark.sql(f"SHOW PARTITIONS {name}").toLocalIterator():
                 spark.sql(f"ALTER TABLE {name} PARTITION ({_partition_spec(partition[0])}) {new_location()}")
         spark.sql(f"ALTER TABLE {name} {new_location()}")
     spark.sql(f"ALTER NAMESPACE `{namespace}` {new_location()}")
 
 
+def _table_names(spark: SparkSession, namespace: str) -> list[str]:
+    return [table.tableName for table in spark.sql(f"SHOW TABLES IN `{namespace}`").where("NOT isTemporary").collect()]
+
+
 def _partition_spec(folder: str) -> str:
     pairs = (part.split("=", 1) for part in folder.split("/"))
     return ", ".join(f"`{unquote(column)}` = {_literal(unquote(value))}" for column, value in pairs)
@@ -86,21 +106,23 @@ def export_star(spark: SparkSession, star: Star, namespace: str, location: str |
 
 
 def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
-    """One row per column of the star tables in `namespace`, as the catalog has them, with row counts."""
+    """One row per column of each table that the catalog lists in `namespace`, with row counts."""
+    keys = {(table.name, table.key) for table in TABLES}
+    required = {(table.name, column) for table in TABLES for column in table.required}
 
-    def describe(table: Table) -> DataFrame:
-        rows = spark.table(f"`{namespace}`.`{table.name}`")
+    def describe(name: str) -> DataFrame:
+        rows = spark.table(f"`{namespace}`.`{name}`")
         columns = (
             F.struct(
-                F.lit(table.name).alias("table_name"),
+                F.lit(name).alias("table_name"),
                 F.lit(ordinal).alias("ordinal"),
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.lit(field.name == table.key).alias("is_key"),
-                F.lit(field.name in table.required).alias("required"),
+                F.lit(column).alias("column_name"),
+                F.lit(data_type).alias("data_type"),
+                F.lit((name, column) in keys).alias("is_key"),
+                F.lit((name, column) in required).alias("required"),
             )
-            for ordinal, field in enumerate(rows.schema, start=1)
+            for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1)
         )
         return rows.agg(F.count("*").alias("row_count")).select(F.inline(F.array(*columns)), "row_count")
 
-    return union_all(map(describe, TABLES))
+    return union_all(map(describe, _table_names(spark, namespace)))
