@@ -1,18 +1,21 @@
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support.compare import configured, rows
 from tests.support.tables import write_tree
-from tunemart.execution import materialize, shared_folder
+from tunemart.execution import iterate, materialize, run_together, scratch_block, shared_folder
 from tunemart.model import TABLES
-from tunemart.quality.constraints import preview_tables
+from tunemart.quality.constraints import preview, preview_tables
 from tunemart.sources import catalog, files
 from tunemart.sources.delimited import read_tsv, write_tsv
+from tunemart.sources.folders import SharedPath
 from tunemart.sources.inputs import read_stored_star
 from tunemart.sources.warehouse import Layout
 
@@ -38,6 +41,20 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
     assert found == [(path, at, line) for path, texts in lines.items() for at, line in enumerate(texts, 1)]
 
 
+def test_every_listed_log_file_is_read(spark, tmp_path):
+    paths = ["a.json", "_b.json", "_late/c.json", ".old/d.json", "_day=1/e.json", "f/_g=1.json", "_metadata.json"]
+    root = write_tree(tmp_path / "logs", dict.fromkeys([*paths, ".hidden.json", "_SUCCESS"], "\ufeffé\r\n\rlast"))
+    assert rows(files.list_json_files(spark, root), "file_path") == sorted((path,) for path in paths)
+    expected = [(path, at, line) for path in sorted(paths) for at, line in enumerate(["é", "", "last"], 1)]
+    assert rows(files.read_lines(spark, root)) == expected
+
+
+def test_a_flat_folder_is_listed_in_pieces(spark, tmp_path):
+    for number in range(2 * files.ROWS_PER_BATCH + 1):
+        (tmp_path / f"{number}.json").touch()
+    assert files.list_json_files(spark, str(tmp_path)).distinct().count() == 2 * files.ROWS_PER_BATCH + 1
+
+
 def test_delimited_text_survives_writing_and_reading(spark, tmp_path):
     texts = ["﻿mark", "a\tb", "a\r\nb\r", "\\", "\\t", "\\\t\\\\n", '"q"', " pad ", "\0", " 🎵", "\\N", None]
     typed = (Decimal("-0.50"), datetime(2024, 3, 10, 2, 30), True)
@@ -73,6 +90,34 @@ def test_the_later_of_two_rival_commits_fails(spark, warehouse):
     assert warehouse.read("numbers").count() == 2
 
 
+def test_exactly_one_of_simultaneous_commits_wins(warehouse):
+    def commit(writer):
+        draft = warehouse.draft()
+        start.wait()
+        try:
+            draft.commit({"writer": writer})
+        except FileExistsError:
+            return None
+        return writer
+
+    start = Barrier(3)
+    with ThreadPoolExecutor(3) as pool:
+        for version in range(1, 101):
+            (winner,) = filter(None, pool.map(commit, "abc"))
+            latest = warehouse.snapshot()
+            assert (latest.version, latest.notes) == (version, {"writer": winner})
+    assert len(list(Path(warehouse.root, "_commits").iterdir())) == 100
+
+
+def test_old_commit_files_may_be_retired(spark, warehouse):
+    for size in (1, 2):
+        warehouse.publish("numbers", spark.range(size))
+    min(Path(warehouse.root, "_commits").glob("*.json")).unlink()
+    assert warehouse.read("numbers").count() == 2
+    warehouse.publish("numbers", spark.range(3))
+    assert warehouse.snapshot().version == 3
+
+
 def test_appending_other_columns_is_refused(spark, warehouse):
     warehouse.publish("numbers", spark.range(2))
     with pytest.raises(ValueError):
@@ -84,7 +129,7 @@ def test_only_the_named_periods_are_replaced(spark, warehouse):
     warehouse.publish("visits", spark.createDataFrame([(day, "old") for day in days], "day date, age string"), by_day)
     draft = warehouse.draft()
     untouched = draft.read("visits", days[:1]).inputFiles()
-    draft.replace_periods("visits", spark.createDataFrame([(days[1], "new")], "day date, age string"), by_day, days[1:])
+    draft.replace_parts("visits", spark.createDataFrame([(days[1], "new")], "day date, age string"), by_day, days[1:])
     assert rows(draft.read("visits")) == [(days[0], "old"), (days[1], "new")]
     assert draft.read("visits", days[:1]).inputFiles() == untouched
 
@@ -107,19 +152,37 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_go_with_their_block_or_their_step(spark):
+    def exists(table):
+        return SharedPath(spark, table.inputFiles()[0]).exists()
+
+    def step(state):
+        assert not any(map(exists, earlier))
+        earlier.extend([state, following := materialize(state.selectExpr("id + 1 AS id"))])
+        return following if len(earlier) < 6 else None
+
+    earlier, outside = [], materialize(spark.range(1))
+    with scratch_block():
+        last, beside = run_together(spark, lambda: iterate(spark.range(1), step), lambda: materialize(outside))
+        assert rows(last) == [(2,)] and exists(beside)
+    assert exists(outside) and not exists(last) and not exists(beside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
 
-def test_reset_empties_a_namespace_and_removes_no_file(spark, awkward_dir, tmp_path):
+def test_reset_removes_the_managed_files_of_a_namespace_of_its_own(spark, awkward_dir, tmp_path):
     catalog.export_star(spark, read_stored_star(spark, awkward_dir), "old_star", str(tmp_path))
     extra = spark.range(4).selectExpr("id", "concat('p/', id % 2) AS part")
     extra.write.partitionBy("part").saveAsTable("old_star.extra")
     spark.sql("CREATE VIEW old_star.shown AS SELECT 1 AS one")
     assert spark.table("old_star.songplays").count() == 2400
     data_files = list(tmp_path.rglob("*.parquet"))
+    extra.write.saveAsTable("old_star.external", path=str(tmp_path / "external"))
+    assert ("extra", 4) in rows(catalog.describe_namespace(spark, "old_star"), "table_name", "row_count")
 
     for _ in range(2):
         catalog.reset_namespace(spark, "old_star", str(tmp_path))
@@ -131,7 +194,15 @@ def test_reset_empties_a_namespace_and_removes_no_file(spark, awkward_dir, tmp_p
         for table in TABLES
         for at, (column, data_type) in enumerate(table.types.items(), 1)
     )
-    assert all(map(Path.exists, data_files))
+    assert not any(map(Path.exists, data_files))
+    assert spark.read.parquet(str(tmp_path / "external")).count() == 4
+
+
+def test_reset_leaves_the_files_of_a_namespace_that_others_made(spark, tmp_path):
+    spark.sql(f"CREATE NAMESPACE inherited LOCATION '{tmp_path}/inherited'")
+    spark.range(4).selectExpr("id", "concat('p/', id % 2) AS part").write.saveAsTable("inherited.t", partitionBy="part")
+    catalog.reset_namespace(spark, "inherited", str(tmp_path))
+    assert not spark.catalog.tableExists("inherited.t") and spark.read.parquet(f"{tmp_path}/inherited/t").count() == 4
 
 
 @pytest.mark.parametrize("name", ["default", "a`; DROP", ""])
@@ -155,3 +226,8 @@ def test_preview_shows_five_whole_rows_of_each_table(spark, awkward_dir):
         assert [list(row) for name, row in shown if name == table.name] == [table.columns] * 5
     stored = [row.asDict() for row in read_stored_star(spark, awkward_dir)["users"].collect()]
     assert all(row in stored for name, row in shown if name == "users")
+
+
+def test_preview_reads_one_split_if_that_has_enough_rows(spark):
+    table = spark.range(0, 80, 1, 8).selectExpr("if(id < 10, id, raise_error('a later split was read')) AS id")
+    assert preview({"songplays": table}).count() == 5

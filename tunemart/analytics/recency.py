@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.execution import materialize
 from tunemart.functions.clock import epoch_seconds
 from tunemart.model import ORIGIN, USERS
 from tunemart.operators import ordered
@@ -20,7 +21,7 @@ def with_recency_rank(plays: DataFrame) -> DataFrame:
 
 def rank_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each user's plays from newest to oldest."""
-    return with_recency_rank(read_plays(spark, data_dir).select(*ORIGIN, "user_id", "start_time"))
+    return with_recency_rank(materialize(read_plays(spark, data_dir).select(*ORIGIN, "user_id", "start_time")))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, materialize_measured, run_together
+from tunemart.execution import materialize, materialize_measured, run_together, scratch_block
 from tunemart.learning.results import Learned
 from tunemart.operators import ordered
 from tunemart.operators.joins import skew_join
@@ -43,20 +43,20 @@ def recommend(training: DataFrame, held_out: DataFrame, places: int = 10) -> Lea
     prior, candidates = run_together(
         training.sparkSession,
         lambda: _learn_prior(tastes),
-        lambda: materialize(_candidates(heard, songs, tastes, places)),
+        lambda: _candidates(heard, songs, tastes, places),
     )
 
     # A song that is on both of a user's shelves counts with its artist's.
     taste = (F.max("of_artist") + prior * F.max("artist_share")) / (F.max("of_all") + prior)
-    scored = candidates.groupBy(*PAIR).agg((taste * F.max("share_of_artist")).alias("score"))
-    best = materialize(top_per_key(scored, ["user_id"], [F.desc("score"), "song_id"], places))
-    popular = top_per_key(candidates.where(F.col("shelf") == WHOLE_CATALOGUE), ["user_id"], ["position"], places)
-    played_later = held_out.select(*PAIR).distinct()
-    hits, popular_hits = run_together(
-        training.sparkSession, *(picks.join(played_later, PAIR, "left_semi").count for picks in (best, popular))
+    popularity = -F.min(F.when(F.col("shelf") == WHOLE_CATALOGUE, F.col("position")))
+    scored = candidates.groupBy(*PAIR).agg(
+        (taste * F.max("share_of_artist")).alias("taste"), popularity.cast("double").alias("popularity")
     )
-    metrics = {"hits": hits, "popularity_hits": popular_hits, "prior": prior}
-    return Learned(best.select("user_id", "place", "song_id", "score"), metrics)
+    rankings = scored.unpivot(PAIR, ["taste", "popularity"], "ranking", "score").dropna(subset="score")
+    best = materialize(top_per_key(rankings, ["user_id", "ranking"], [F.desc("score"), "song_id"], places))
+    hits = dict(best.join(held_out.select(*PAIR).distinct(), PAIR, "left_semi").groupBy("ranking").count().collect())
+    metrics = {"hits": hits.get("taste", 0), "popularity_hits": hits.get("popularity", 0), "prior": prior}
+    return Learned(best.where("ranking = 'taste'").select("user_id", "place", "song_id", "score"), metrics)
 
 
 def _song_popularity(heard: DataFrame, pair_count: int) -> DataFrame:
@@ -116,4 +116,6 @@ def recommend_songs(
     """Recommend ten unheard songs to each listener, learning only from the plays before `cutoff`."""
     facts = read_facts(spark, data_dir)
     is_known = F.col("start_time") < F.lit(cutoff).cast("timestamp_ntz")
-    return recommend(facts.where(is_known), facts.where(~is_known)).publish(Warehouse(spark, target), "recommendations")
+    with scratch_block():
+        learned = recommend(facts.where(is_known), facts.where(~is_known))
+        return learned.publish(Warehouse(spark, target), "recommendations")

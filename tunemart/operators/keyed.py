@@ -40,9 +40,12 @@ def _pick(
 
 
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str, ties: str) -> DataFrame:
-    """All rows at the greatest `time` of their key, with their number in column `ties`."""
-    newest = rows.groupBy(*keys).agg(F.max(time).alias(time))
-    latest = materialize(rows.join(materialize(newest), [*keys, time], "left_semi"))
+    """All rows at the greatest `time` of their key, with their number in column `ties`.
+
+    Spark applies the limit on the rank in every task before the shuffle.
+    """
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(time)))
+    latest = materialize(rows.withColumn(ties, rank).where(F.col(ties) == 1).drop(ties))
     return skew_join(latest, latest.groupBy(*keys).agg(F.count("*").alias(ties)), keys)
 
 

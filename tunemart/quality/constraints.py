@@ -86,12 +86,10 @@ def misfit_values(catalogue: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def preview(star: Star, rows: int = 5) -> DataFrame:
-    """Any few rows of each table, as JSON."""
+    """Any few rows of each table, as JSON. Splits are read only until there are enough."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return union_all(
-        table.limit(rows).select(F.lit(name).alias("table_name"), as_json.alias("row_json"))
-        for name, table in star.items()
-    )
+    shown = [(name, text) for name, table in star.items() for (text,) in table.select(as_json).take(rows)]
+    return star[SONGPLAYS.name].sparkSession.createDataFrame(shown, "table_name string, row_json string")
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
