@@ -22,7 +22,8 @@ def estimate_years(songs: DataFrame) -> Learned:
 
     A song's own year has no part in its estimate. It is left out of the artist's years, and the mean and
     the strength of its pull are learned from the folds of the catalogue that do not hold the song. So the
-    reported mean absolute error is a held-out one. The baseline is the plain mean of the artist's other years.
+    reported mean absolute error is a held-out one. The baseline is the plain mean of the artist's other years,
+    or without any, of all other years.
     """
     year = F.col("known_year")
     folded = songs.select(
@@ -46,7 +47,8 @@ def estimate_years(songs: DataFrame) -> Learned:
     )
     models = F.broadcast(first_per_key(errors, ["model"], ["error", "shrinkage"]).withColumnRenamed("model", "fold"))
 
-    baseline = F.coalesce(F.try_divide("other_total", "other_songs"), "mean_year")
+    dated, total = folded.agg(F.count(year), F.sum(year)).first()
+    baseline = F.coalesce(F.try_divide("other_total", "other_songs"), F.try_divide(total - year, F.lit(dated - 1)))
     estimated, metrics = materialize_measured(
         _with_other_years(folded, ["artist_id"]).join(models, "fold", "left").withColumn("estimated_year", _estimate()),
         error=F.avg(F.abs(F.col("estimated_year") - year)),
