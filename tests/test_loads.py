@@ -1,22 +1,23 @@
 """What the loads leave in the warehouse. What they return is covered by the comparison with SQL."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import configured, nothing_is_staged, rows, rows_scanned
+from tests.support.compare import configured, nothing_is_staged, partitions_scanned, rows, rows_scanned
 from tests.support.tables import event, fact, record, write_data_folder, write_tree
 from tests.support.tiny_service import EXPECTED_STAR, write_folders
 from tunemart.model import DIMENSIONS, SONGS, TABLES
-from tunemart.plans import curation, full_load, incremental, merges, records, repairs, restartable
+from tunemart.plans import curation, erasure, full_load, incremental, merges, records, repairs, restartable, serving
 from tunemart.plans.audit import IntegrityError, audit_tables
 from tunemart.plans.layout import look_up
 from tunemart.plans.publishing import read_star, write_tables
 from tunemart.quality.constraints import conform_to_schema, missing_parents
-from tunemart.sources.inputs import read_input, read_stored_star
-from tunemart.sources.warehouse import Draft, Warehouse
+from tunemart.sources.inputs import read_facts, read_input, read_stored_star
+from tunemart.sources.warehouse import DAY, Draft, Warehouse
 
 
 def star_rows(warehouse):
@@ -219,7 +220,7 @@ def test_placeholders_make_every_foreign_key_hold(spark, awkward_dir, warehouse)
     added = repairs.repair_orphans(spark, awkward_dir, warehouse.root).count()
     after = {**before, **{table.name: warehouse.read(table.name) for table in DIMENSIONS}}
     assert missing_parents(after).isEmpty()
-    assert 0 < added == sum(after[name].count() - before[name].count() for name in before)
+    assert 0 < added == sum(after[name].count() - before[name].distinct().count() for name in before)
 
 
 def test_the_fact_layout_lets_every_lookup_skip_most_files(spark, warehouse):
@@ -238,3 +239,75 @@ def test_the_fact_layout_lets_every_lookup_skip_most_files(spark, warehouse):
     probes = {"start_time": "2024-09-02 00:00:00", "user_id": "777", "song_id": "S1234", "artist_id": "A234"}
     for column, value in probes.items():
         assert 0 < rows_scanned(look_up(draft, "songplays", column, value)) <= 200_000 * 11 / 32, column
+
+
+@pytest.mark.parametrize("mend", [repairs.repair_orphans, curation.update_cascade, curation.delete_restrict])
+def test_a_merge_can_follow_a_repair_or_curation(spark, sample_dir, warehouse, mend):
+    mend(spark, sample_dir, warehouse.root)
+    seconds = warehouse.read("time").select("start_time").distinct().count()
+    report = incremental.star_incremental_load(spark, sample_dir, warehouse.root).collect()
+    assert all(row.rows_after == row.rows_before + row.inserted for row in report)
+    assert [row.rows_before for row in report if row.table_name == "time"] == [seconds]
+
+
+def test_a_reload_replaces_whole_days_and_can_be_repeated(spark, tmp_path, warehouse):
+    times = ["2024-10-31 12:00:00", "2024-11-04 23:59:59", "2024-11-05 00:00:00", "2024-11-06 08:00:00"]
+    log = [event(1, "2024-11-04 23:59:59.6"), event(2), event(3, times[3], song="Unknown"), event(4, level="premium")]
+    facts = [fact(10 * at, time) for at, time in enumerate(times, 1)]
+    data_dir = write_data_folder(tmp_path / "in", song_records=[record("1")], log_events=log, stored_songplays=facts)
+    assert rows(incremental.star_reload_days(spark, data_dir, warehouse.root)) == [
+        (date(2024, 10, 31), False, 1, 1, 1, 1),
+        (date(2024, 11, 4), False, 1, 1, 1, 1),
+        (date(2024, 11, 5), True, 1, 2, 1, 1),
+        (date(2024, 11, 6), True, 1, 0, 0, 0),
+    ]
+    assert rows(warehouse.read("songplays"), "songplay_id") == [(10,), (20,), (41,), (42,)]
+
+    once, october = star_rows(warehouse), warehouse.snapshot().paths("songplays", [date(2024, 10, 1)])
+    incremental.star_reload_days(spark, data_dir, warehouse.root)
+    assert star_rows(warehouse) == once and warehouse.read("rejected_plays").count() == 1
+    assert warehouse.snapshot().paths("songplays", [date(2024, 10, 1)]) == october
+
+
+def test_erasure_removes_every_spelling_of_a_user_and_nothing_else(spark, tmp_path, warehouse):
+    keys = ["007", "7", "0", "99", " 8", None]
+    texts = ['{"userId": "07"}', '{"userId": 7}', '{"userId": 0}', '{"userID": 7}', '{"userId": 7.0}', '{"userId": 7']
+    data_dir = write_data_folder(
+        tmp_path / "in",
+        key_changes=[{"entity": "users", "op": "delete", "old_key": key} for key in keys],
+        stored_users=[{"user_id": 7}, {"user_id": 8}],
+        stored_songplays=[fact(1), fact(2), fact(3, user_id=8)],
+        log_events=[event(1, user_id="0007", page="Home", ts=None), event(2, user_id="7 "), event(3, user_id=None)],
+        log_lines=[{"file_path": "a.json", "line_no": at, "line": text} for at, text in enumerate(texts, 1)],
+    )
+    report = erasure.erase_users(spark, data_dir, warehouse.root)
+    assert rows(report) == [(0, 1, 0, 0, 0, 1), (7, 2, 1, 2, 1, 2), (99, 1, 0, 0, 0, 0)]
+    assert rows(warehouse.read("log_lines")) == rows(read_input(spark, data_dir, "log_lines"))[3:]
+    assert rows(warehouse.read("log_events")) == rows(read_input(spark, data_dir, "log_events"))[1:]
+    assert rows(warehouse.read("songplays"), "user_id") == rows(warehouse.read("users"), "user_id") == [(8,)]
+    assert rows(warehouse.read(erasure.UNUSABLE_REQUESTS), "old_key") == [(None,), (" 8",)]
+    assert rows(warehouse.read(erasure.UNREADABLE_LINES)) == [("a.json", 6, "malformed")]
+
+
+def test_one_date_is_read_from_one_period_of_the_warehouse_and_of_the_catalog(spark, tmp_path, warehouse):
+    times = ["2024-08-31 23:59:59", "2024-09-01 00:00:00", "2024-09-02 00:00:00", "2024-09-02 23:59:59", "2024-10-02"]
+    data_dir = write_data_folder(
+        tmp_path / "in",
+        stored_songplays=[fact(at, time) for at, time in enumerate(times)],
+        stored_users=[{"user_id": 7}],
+        stored_artists=[{"artist_id": "A1"}],
+        stored_songs=[{"song_id": "S1", "duration": Decimal("1.5")}],
+        stored_time=[{"start_time": datetime(2024, 9, 2)}] * 2,
+    )
+    day = date(2024, 9, 2)
+    for _ in range(2):
+        report = serving.serve_star_sql(spark, data_dir, namespace="served", first=str(day), last=str(day))
+    assert rows(report) == [(day, 2, 1, 1, Decimal(3), 1)] and dict(report.dtypes)["seconds"] == "decimal(28,5)"
+
+    incremental.import_tables(read_stored_star(spark, data_dir), warehouse)
+    for facts in (
+        spark.sql(f"SELECT * FROM served.songplays WHERE play_date = '{day}'"),
+        read_facts(spark, warehouse.root, day, day),
+        warehouse.snapshot().read_dated("songplays").where(f"{DAY} = '{day}'"),
+    ):
+        assert rows(facts, "songplay_id") == [(2,), (3,)] and partitions_scanned(facts) == 1

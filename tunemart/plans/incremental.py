@@ -1,85 +1,141 @@
 """Merging a new batch into a star that is already filled.
 
-Artists, songs and seconds are added if absent, users are overwritten, and facts are appended.
+Artists, songs and seconds are added if absent, users are overwritten, and facts are appended. A reload
+first removes the facts of the days that the batch covers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, run_together
-from tunemart.model import DIMENSIONS, SONGPLAYS, TABLES, TIME, USERS, Star, Table
+from tunemart.model import DIMENSIONS, PLAY_DATE, SONGPLAYS, TABLES, TIME, USERS, Star, Table
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import absent_from, upsert
 from tunemart.plans import records
 from tunemart.plans.audit import audit_tables
 from tunemart.plans.dimensions import dimensions_from
-from tunemart.plans.facts import append_facts, facts_from
+from tunemart.plans.facts import after_stored, append_facts, facts_from
 from tunemart.plans.layout import layout_of
-from tunemart.plans.publishing import MERGED_DELIVERIES, read_star, write_tables
+from tunemart.plans.publishing import MERGED_DELIVERIES, parts_of, read_star
 from tunemart.plans.records import Batch
 from tunemart.sources.inputs import read_facts, read_stored_star
 from tunemart.sources.warehouse import COMPACT, Draft, Warehouse
 
 
 def import_tables(tables: Star, warehouse: Warehouse) -> None:
-    """Copy star tables from elsewhere into a warehouse that lacks them. Tables that it has stay as they are."""
+    """Copy star tables from elsewhere into a warehouse that lacks them. Tables that it has stay as they are.
+
+    Only the seconds are shuffled, to collapse their repeats.
+    """
     draft = warehouse.draft()
     missing = {name: rows for name, rows in tables.items() if name not in draft}
     if TIME.name in missing:
         missing[TIME.name] = missing[TIME.name].distinct()
     if missing:
-        write_tables(draft, missing)
+        run_together(draft.spark, *(partial(draft.adopt, name, missing[name], layout_of(name)) for name in missing))
         draft.commit()
 
 
+def merge_tables(draft: Draft, dimensions: Star, write_facts: Callable[[], DataFrame]) -> Star:
+    """Merge `dimensions` into a draft beside what `write_facts` adds, audit the new rows, and return all offered.
+
+    Only the users are rewritten; the other tables gain new files. The audit covers just the keys that are offered
+    or that new facts refer to, so it costs no more than the batch, and faults of earlier loads refuse nothing.
+    """
+    stored = {table.name: draft.read_or_empty(table.name, dimensions[table.name]) for table in DIMENSIONS}
+    offered, written = {}, {}
+
+    def merge_dimension(table: Table) -> None:
+        name, key = table.name, [table.key]
+        offered[name] = materialize(dimensions[name])
+        if table is USERS:
+            written[name] = draft.replace(name, upsert(stored[name], offered[name], key).drop("outcome"))
+        else:
+            written[name] = draft.append(name, absent_from(offered[name], stored[name], key), layout_of(name))
+
+    def affected_keys(table: Table) -> DataFrame:
+        touched = offered[table.name].select(table.key).union(facts.select(table.key))
+        if table is USERS:
+            return written[table.name].join(touched, table.key, "left_semi")
+        return stored[table.name].select(table.key).intersect(touched).union(written[table.name].select(table.key))
+
+    facts, *_ = run_together(draft.spark, write_facts, *(partial(merge_dimension, table) for table in DIMENSIONS))
+    affected = {table.name: affected_keys(table) for table in DIMENSIONS}
+    audit_tables({**affected, SONGPLAYS.name: facts}, new_rows={**written, SONGPLAYS.name: facts})
+    return {**offered, SONGPLAYS.name: facts}
+
+
 def merge_batch(batch: Batch, warehouse: Warehouse, delivery: str | None = None) -> DataFrame:
     """Merge `batch` into the warehouse's star in one commit, and report what happened to each table.
 
-    Only the users are rewritten; the other tables gain new files. Old orphans do not refuse the merge, but
-    new ones do. Merging a batch twice doubles its facts, so a `delivery` name is accepted only once.
+    Merging a batch twice doubles its facts, so a `delivery` name is accepted only once.
     """
     draft = warehouse.draft()
     merged = draft.notes.get(MERGED_DELIVERIES, [])
     if delivery in merged:
         raise ValueError(f"delivery {delivery!r} has been merged already")
     before = read_star(draft)
-    candidates = dimensions_from(batch)
-    offered, added = {}, {}
 
-    def merge_dimension(table: Table) -> None:
-        offered[table.name] = materialize(candidates[table.name])
-        added[table.name] = _merge_dimension(draft, table, before[table.name], offered[table.name])
-
-    def merge_facts() -> None:
-        facts = append_facts(draft, facts_from(batch.plays, batch.songs))
-        offered[SONGPLAYS.name] = added[SONGPLAYS.name] = facts
+    def write_facts() -> DataFrame:
+        return append_facts(draft, facts_from(batch.plays, batch.songs))
 
-    run_together(
-        warehouse.spark,
-        merge_facts,
-        *(partial(merge_dimension, table) for table in DIMENSIONS),
-        *(partial(draft.append, name, rows, COMPACT) for name, rows in batch.quarantine.items()),
+    offered, _ = run_together(
+        draft.spark,
+        lambda: merge_tables(draft, dimensions_from(batch), write_facts),
+        lambda: draft.append_all(batch.quarantine, dict.fromkeys(batch.quarantine, COMPACT)),
     )
-    after = read_star(draft)
-    audit_tables({**after, SONGPLAYS.name: added[SONGPLAYS.name]}, new_rows=added)
     draft.commit({MERGED_DELIVERIES: [*merged, delivery] if delivery else merged})
-    return _merge_report(before, offered, after)
+    return _merge_report(before, offered, read_star(draft))
 
 
-def _merge_dimension(draft: Draft, table: Table, stored: DataFrame, offered: DataFrame) -> DataFrame:
-    if table is USERS:
-        return draft.replace(table.name, upsert(stored, offered, [table.key]).drop("outcome"))
-    return draft.append(table.name, absent_from(offered, stored, [table.key]), layout_of(table.name))
+def reload_days(batch: Batch, warehouse: Warehouse) -> DataFrame:
+    """Replace the facts of every date on which `batch` has a play, in one commit, and report on each date.
+
+    Only the months of those dates are rewritten. Repeating the reload changes nothing but the ids of its facts.
+    """
+    draft, layout = warehouse.draft(), layout_of(SONGPLAYS.name)
+    before, play_date = draft.read(SONGPLAYS.name), F.col("start_time").cast("date").alias(PLAY_DATE)
+    days = materialize(batch.plays.groupBy(play_date).agg(F.min("start_time").alias("start_time")))
+    months, reloaded = parts_of(days, layout), days.select(PLAY_DATE, F.lit(True).alias("reloaded"))
+
+    def write_facts() -> DataFrame:
+        facts = after_stored(draft, facts_from(batch.plays, batch.songs))
+        kept = draft.read(SONGPLAYS.name, months).select("*", play_date).join(reloaded, PLAY_DATE, "left_anti")
+        draft.replace_parts(SONGPLAYS.name, kept.drop(PLAY_DATE), layout, months)
+        return draft.append(SONGPLAYS.name, facts, layout)
+
+    unseen = {name: rows.exceptAll(draft.read_or_empty(name, rows)) for name, rows in batch.quarantine.items()}
+    run_together(
+        draft.spark,
+        lambda: merge_tables(draft, dimensions_from(batch), write_facts),
+        lambda: draft.append_all(unseen, dict.fromkeys(unseen, COMPACT)),
+    )
+    draft.commit()
+
+    after = draft.read(SONGPLAYS.name).groupBy(play_date).agg(
+        F.count("*").alias("facts_after"),
+        F.countDistinct("user_id").alias("listeners_after"),
+        F.countDistinct("song_id").alias("songs_after"),
+    )
+    dates = reloaded.join(before.groupBy(play_date).agg(F.count("*").alias("facts_before")), PLAY_DATE, "full")
+    return dates.join(after, PLAY_DATE, "left").fillna(0).fillna(False)
 
 
 def _merge_report(before: Star, offered: Star, after: Star) -> DataFrame:
     states = {"rows_before": before, "offered": offered, "rows_after": after}
+
+    def keys(tables: Star, table: Table) -> DataFrame:
+        # Other writers may have left a second in the table more than once.
+        may_repeat = table is TIME and tables is not offered
+        return tables[table.name].select(table.key).distinct() if may_repeat else tables[table.name]
+
     marks = union_all(
-        tables[table.name].select(F.lit(table.name).alias("table_name"), F.lit(state).alias("state"))
+        keys(tables, table).select(F.lit(table.name).alias("table_name"), F.lit(state).alias("state"))
         for state, tables in states.items()
         for table in TABLES
     )
@@ -107,6 +163,13 @@ def star_incremental_load(spark: SparkSession, data_dir: str, target: str | None
     return merge_batch(records.read_batch(spark, data_dir), warehouse)
 
 
+def star_reload_days(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Backfill a working copy of the stored star: replace the facts of each day in the log, and keep all others."""
+    warehouse = Warehouse(spark, target)
+    import_tables(read_stored_star(spark, data_dir), warehouse)
+    return reload_days(records.read_batch(spark, data_dir), warehouse)
+
+
 def append_songplays(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the log's facts to a working copy of the stored facts, continuing their ids."""
     warehouse = Warehouse(spark, target)

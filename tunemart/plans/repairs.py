@@ -14,6 +14,7 @@ from tunemart.model import DIMENSIONS, RELATIONSHIPS, SONGPLAYS, TIME, Star, Tab
 from tunemart.operators.integrity import orphans
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import first_per_key
+from tunemart.plans.audit import audit_tables
 from tunemart.plans.publishing import publish_table, write_tables
 from tunemart.sources.inputs import read_facts, read_stored_star
 from tunemart.sources.warehouse import Warehouse
@@ -32,11 +33,15 @@ def placeholders(star: Star, dimension: Table) -> DataFrame:
 
 
 def adopt_orphans(star: Star, warehouse: Warehouse) -> DataFrame:
-    """Publish the dimensions with a placeholder for every missing parent, and return the keys that were added."""
+    """Publish the dimensions with a placeholder for every missing parent, and return the keys that were added.
+
+    Repeated seconds are collapsed. Nothing is published unless all keys of the star then hold.
+    """
     spark, draft = warehouse.spark, warehouse.draft()
     found = run_together(spark, *(partial(materialize, placeholders(star, table)) for table in DIMENSIONS))
-    added = list(zip(DIMENSIONS, found))
-    write_tables(draft, {table.name: star[table.name].unionByName(rows.drop("child_rows")) for table, rows in added})
+    added, stored = list(zip(DIMENSIONS, found)), {**star, TIME.name: star[TIME.name].distinct()}
+    mended = {table.name: stored[table.name].unionByName(rows.drop("child_rows")) for table, rows in added}
+    audit_tables({**star, **write_tables(draft, mended)})
     draft.commit()
     return union_all(
         rows.select(F.lit(table.name).alias("table_name"), key_text(rows, table.key).alias("added_key"), "child_rows")
