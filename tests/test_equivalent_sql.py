@@ -10,7 +10,7 @@ from tunemart.jobs import all_jobs
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_file(job).exists()}
 # These jobs hand out their fact ids in no particular order.
-NUMBERED_FREELY = ("star_full_load", "fact_songplays", "append_songplays")
+NUMBERED_FREELY = ("star_full_load", "fact_songplays", "append_songplays", "stream_star_load")
 
 
 @pytest.fixture(scope="module")

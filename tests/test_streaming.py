@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and wherever they crash."""
 
+import json
 import random
 from datetime import datetime, timedelta
 
@@ -10,12 +11,14 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows, run_sql
 from tests.support.tables import event, write_table, write_tree
 from tunemart.equivalent_sql import equivalent_sql
+from tunemart.plans.audit import audit_tables
+from tunemart.plans.publishing import read_star
 from tunemart.sources.files import read_lines
 from tunemart.sources.inputs import read_input
 from tunemart.sources.warehouse import Draft
 from tunemart.staging.logs import log_stager
 from tunemart.staging.stager import raw_lines
-from tunemart.streaming import loads, summaries
+from tunemart.streaming import loads, star, summaries
 from tunemart.streaming.runner import follow_folder
 
 
@@ -109,10 +112,48 @@ def test_a_late_play_joins_sessions_that_began_days_before(spark, tmp_path, ware
 def test_following_a_json_folder_equals_staging_it_at_once(spark, tmp_path, warehouse):
     line = '{"page": "NextSong", "userId": "7", "ts": %d}\n'
     for day in (1, 2):
-        files = {f"{day}/{part}.json": line % day + "not json\n" + line % part for part in (1000, 2000)}
+        files = {f"{day}/{name}.json": line % day + "not json\n" + line % 2000 for name in ("on_time", "_late")}
         root = write_tree(tmp_path / "logs", files)
         loads.stage_new_files(root, log_stager(), warehouse, files_per_batch=day)
     at_once = log_stager().stage(raw_lines(read_lines(spark, root)))
     assert at_once.accepted.count() == 8
     assert rows(warehouse.read("log_staging")) == rows(at_once.accepted)
     assert rows(warehouse.read("log_staging_quarantine")) == rows(at_once.rejected)
+
+
+def test_a_batch_of_users_leaves_the_files_of_other_buckets_alone(spark, tmp_path, warehouse):
+    def deliver(name, users):
+        write_table(tmp_path / "inbox" / name, "log_events", [event(user, user_id=str(user)) for user in users])
+        loads.keep_users(follow_folder(spark, tmp_path / "inbox", "log_events"), warehouse)
+        return warehouse.read(loads.STREAMED_USERS)
+
+    before, after = deliver("all.parquet", range(100)), deliver("one.parquet", [5])
+    assert rows(after, "user_id", "plays") == [(user, 1 + (user == 5)) for user in range(100)]
+    assert len(before.inputFiles()) == 8 and len(set(before.inputFiles()) - set(after.inputFiles())) == 1
+
+
+def test_plays_wait_for_their_songs_and_published_ids_never_change(spark, tmp_path, warehouse, monkeypatch):
+    def deliver(table, name, **values):
+        text = json.dumps(values)
+        row = {"file_path": f"{name}.json", "line_no": 1, "line": text, "body": text}
+        write_table(tmp_path / table / name, table, [row])
+
+    def run():
+        streams = (follow_folder(spark, tmp_path / table, table) for table in ("song_files", "log_lines"))
+        star.keep_star(*streams, warehouse)
+        audit_tables(read_star(warehouse.snapshot()))
+        return rows(warehouse.read("songplays"), "songplay_id", "song_id", "level")
+
+    play = {"page": "NextSong", "userId": "7", "song": "Fjord", "artist": "Børge"}
+    song = {"artist_id": "A1", "artist_name": "Børge"}
+    deliver("log_lines", "a", **play, ts=9000, level="paid")
+    deliver("song_files", "a", **song, song_id="S0", title="Other")
+    assert run() == []
+    deliver("song_files", "b", **song, song_id="S1", title="Fjord")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
+        patch.setattr(Draft, "commit", lambda *_: 1 / 0)
+        run()
+    assert run() == [(1, "S1", "paid")]
+    deliver("log_lines", "b", **play, ts=1000, level="free")
+    assert run() == [(1, "S1", "paid"), (2, "S1", "free")]
+    assert rows(warehouse.read("users"), "level") == [("paid",)]
