@@ -16,6 +16,24 @@ from tunemart.sources.inputs import read_input
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|Exchange SinglePartition")
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -29,19 +47,24 @@ UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|Exchang
         "related_artists",
         "match_misspelled",
         "recommend_songs",
+        "artist_payout_shares",
+        "profile_star",
     ],
 )
-def test_no_step_pairs_everything_or_funnels_rows_into_one_task(spark, awkward_dir, monkeypatch, name):
-    frames, write = [], DataFrameWriter.parquet
+def test_no_step_pairs_everything_or_funnels_rows_into_one_task(spark, awkward_dir, written_plans, name):
+    result = all_jobs()[name](spark, awkward_dir)
+    assert not any(map(UNSCALABLE.search, [*written_plans, plan_of(result)]))
 
-    def recording_write(writer, path):
-        frames.append(writer._df)
-        write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    result = all_jobs()[name](spark, awkward_dir)
-    for frame in (*frames, result):
-        assert not UNSCALABLE.search(frame._jdf.queryExecution().executedPlan().toString())
+def test_the_latest_plays_are_picked_before_the_shuffle(spark, awkward_dir, written_plans):
+    all_jobs()["latest_per_key"](spark, awkward_dir)
+    assert re.search("Exchange.*WindowGroupLimit.*Partial", written_plans[0], re.DOTALL)
+
+
+def test_stored_facts_are_copied_without_a_shuffle(spark, awkward_dir, written_plans):
+    all_jobs()["star_incremental_load"](spark, awkward_dir)
+    (copy,) = (plan for plan in written_plans if "stored_songplays" in plan)
+    assert "Exchange" not in copy
 
 
 def test_the_log_scan_is_filtered_and_pruned(spark, awkward_dir):

@@ -60,6 +60,16 @@ def running_total(value: Column) -> OrderedFunction:
     return OrderedFunction(F.sum(value).over, F.sum(value), _total_before, _add)
 
 
+def running_maximum(value: Column) -> OrderedFunction:
+    """The greatest `value` up to and including the row."""
+    return OrderedFunction(
+        F.max(value).over,
+        F.max(value),
+        lambda summary, slices: F.max(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
+        F.greatest,
+    )
+
+
 def group_size() -> OrderedFunction:
     """The number of rows in the group. Ties are allowed."""
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
