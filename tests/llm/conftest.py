@@ -4,7 +4,11 @@ import pytest
 
 from tests.llm.corpus import CLASHING_COLUMNS, odd_documents, prose
 
-COLUMNS = {"documents": ("doc_id", "text", "lang"), "pages": ("page_id", "url", "html"), "benchmark": ("item_id", "text")}
+COLUMNS = {
+    "documents": ("doc_id", "text", "lang"),
+    "pages": ("page_id", "url", "html"),
+    "benchmark": ("item_id", "text"),
+}
 
 
 def write_corpus(folder, **tables):

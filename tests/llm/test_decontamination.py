@@ -11,6 +11,8 @@ from tunemart.llm import jobs, qgram_filter
 from tunemart.llm.decontamination import drop_contaminated, find_contamination
 from tunemart.llm.qgram_filter import PassageIndex, Tolerance
 
+LOOSE = Tolerance(window=30, stride=7, chars_per_edit=6, q=4, min_chars=12)
+
 
 def folded(text):
     return re.sub(r"[\W_]+", " ", text.lower()).lstrip()
@@ -41,13 +43,13 @@ def edited(text, edits, rng):
 
 
 @pytest.mark.parametrize("hits_at_once", [1 << 20, 40])
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(window=30, stride=7, chars_per_edit=6, q=4, min_chars=12)])
+@pytest.mark.parametrize("tolerance", [Tolerance(), LOOSE])
 def test_the_filter_finds_what_aligning_everything_finds(monkeypatch, tolerance, hits_at_once):
     monkeypatch.setattr(qgram_filter, "HITS_AT_ONCE", hits_at_once)
     rng = random.Random(0)
     items = [folded(prose(f"item {size}"))[:size].strip() for size in (25, 40, 64, 65, 130)] + ["ab" * 40]
     leaks = [edited(item, edits, rng) for item in items for edits in (0, 1, 2, 3, 5, 6, 8, 12, 20)]
-    texts = [f"{prose(leak, rng.choice([0, 9]))} {leak} {prose(leak * 2, rng.choice([0, 9]))}".strip() for leak in leaks]
+    texts = [f"{prose(leak, rng.choice([0, 9]))} {leak} {prose(1, rng.choice([0, 9]))}".strip() for leak in leaks]
     # Two halves of an item in neighbouring texts are no match.
     texts += [items[2][:32], items[2][32:], "", items[2][3:], items[2][:-3]]
 
@@ -76,7 +78,8 @@ def test_parts_of_long_items_are_located_whatever_the_size_of_blocks(spark, bloc
     benchmark = spark.createDataFrame([(7, long_item), (None, short_item)], "item_id int, text string")
 
     found = dict(find_contamination(documents, benchmark, block_chars=block_chars).collect())
-    assert [[match.item_id for match in found[number]] for number in range(4)] == [[None], [7], [], [None, 7]]
+    items = [[match.item_id for match in found[number]] for number in range(4)]
+    assert items == [[None], [7], [], [None, 7]]
     assert folded(texts[0][found[0][0].start : found[0][0].end]) == folded(short_item).strip()
     assert rows(drop_contaminated(documents, benchmark, block_chars=block_chars)) == [(2, texts[2])]
 

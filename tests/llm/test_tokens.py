@@ -19,6 +19,7 @@ from tunemart.llm.vocabulary import load_vocabulary, vocabulary_path
 VOCABULARIES = [jobs.WORD_VOCABULARY, jobs.BYTE_VOCABULARY, "piece_bpe_32k.model"]
 FRAGMENTS = [*" \n\t 　\x85\x1c.,!'<|aSΣİ1ß漢▁́🎵", " ", "  ", "'s", "'ll", " É", "the", "<|endoftext|>"]
 FRAGMENTS += [".\n", "é", "×", "ÿ"]
+BLOCKS = st.lists(st.integers(0, 3) | st.integers(0, 300_000), min_size=1, max_size=150)
 
 
 def encoded(tokenizer, texts):
@@ -34,10 +35,12 @@ def test_encoding_by_pre_tokens_gives_the_ids_of_the_library(name, texts):
     assert encoded(load_vocabulary(vocabulary_path(name)), texts) == list(map(library(name), texts))
 
 
-def test_a_full_memory_of_pre_tokens_changes_no_id(monkeypatch):
+def test_a_full_memory_of_pre_tokens_with_colliding_slots_changes_no_id(monkeypatch):
     monkeypatch.setattr(vocabulary, "REMEMBERED_PRE_TOKENS", 50)
-    tokenizer, texts = load_vocabulary.__wrapped__(vocabulary_path(jobs.BYTE_VOCABULARY)), [prose(1, 900), prose(2, 900)]
-    assert encoded(tokenizer, texts) == list(map(library(jobs.BYTE_VOCABULARY), texts))
+    monkeypatch.setattr(vocabulary, "_SLOT_BITS", 6)
+    tokenizer = load_vocabulary.__wrapped__(vocabulary_path(jobs.BYTE_VOCABULARY))
+    for texts in ([prose(size, size), prose(1, size)] for size in (10, 900, 15, 15, 900)):
+        assert encoded(tokenizer, texts) == list(map(library(jobs.BYTE_VOCABULARY), texts))
 
 
 def test_texts_stay_whole_for_a_tokenizer_that_cuts_would_mislead(tmp_path):
@@ -60,7 +63,7 @@ def test_counts_do_not_depend_on_how_many_pre_tokens_are_broadcast(spark, name):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 3) | st.integers(0, 300_000), min_size=1, max_size=150), min_size=1, max_size=6))
+@given(st.lists(BLOCKS, min_size=1, max_size=6))
 def test_blocks_round_trip_together_and_alone(blocks):
     coded = encode_blocks([np.array(block, np.uint32) for block in blocks])
     assert [block.tolist() for block in decode_blocks(coded)] == blocks

@@ -62,7 +62,7 @@ def test_lookups_find_all_captures_of_a_url_or_domain_across_blocks_and_parts(sp
         return [(number, "2024-11-03T08:30:00Z", f"<p>{number}</p>".encode()) for number in wanted]
 
     assert len(list((folder / "index/blocks").glob("*.idx"))) == 8
-    assert fetch(spark, folder, warc.find_urls, "url", "https://www.hot.net", "http://absent.net/") == expected("hot.net")
+    assert fetch(spark, folder, warc.find_urls, "url", "https://www.hot.net", "absent.net") == expected("hot.net")
     assert fetch(spark, folder, warc.find_domains, "domain", "example.com", "blog.example.com") == expected(*HOSTS[:3])
 
 

@@ -2,37 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import scratch_path
-from tunemart.sources.folders import SharedPath
+from tunemart.execution import ship_package
 
 SLICE_BYTES = 2 << 20
 
 
-@cache
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, whose tasks import it. It then need not be installed there."""
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():  # Imported from an archive, which spark-submit has shipped.
-        return
-    with zipfile.ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = SharedPath(spark, f"{scratch_path(spark, package.name)}.zip")
-    target.create(archive.getvalue())
-    spark.sparkContext.addPyFile(target.uri())
-
-
 def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tunemart.llm.batches import ship_package
+from tunemart.execution import ship_package
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.warc_records import gunzip_member, gzip_member
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, materialize_measured
-from tunemart.llm.batches import bounds_of, cut_bytes, enumerate_runs, lists, map_texts, records, ship_package
+from tunemart.execution import materialize, materialize_measured, ship_package
+from tunemart.llm.batches import bounds_of, cut_bytes, enumerate_runs, lists, map_texts, records
 from tunemart.llm.bins import best_fit_decreasing, lower_bound
 from tunemart.llm.vocabulary import ENCODING_BYTES, load_vocabulary
 from tunemart.operators.joins import union_all

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize
-from tunemart.llm.batches import flat_bytes, lists, map_texts, owners, records, ship_package, text_slices
+from tunemart.execution import materialize, ship_package
+from tunemart.llm.batches import flat_bytes, lists, map_texts, owners, records, text_slices
 from tunemart.llm.vocabulary import load_vocabulary
 from tunemart.operators.joins import skew_join
 

@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import staging_table
-from tunemart.llm.batches import bounds_of, cut_bytes, ship_package, text_slices
+from tunemart.execution import ship_package, staging_table
+from tunemart.llm.batches import bounds_of, cut_bytes, text_slices
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
 from tunemart.llm.spreading import with_offsets

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tunemart.execution import staging_table
-from tunemart.llm.batches import ship_package
+from tunemart.execution import ship_package, staging_table
 from tunemart.llm.capture_index import LINES_PER_BLOCK, search_index, write_index
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.urls import url_key
