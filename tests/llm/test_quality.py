@@ -41,7 +41,7 @@ def test_fertility_equals_a_plain_count():
         return -sum(count / len(ids) * math.log2(count / len(ids)) for count in Counter(ids).values())
 
     texts = [prose(1, 300), "a a a a b", "ok\n\U00010348\U00010348", "x" * 999]
-    found = fertility(pa.array([*texts, ""], pa.large_string()), load_vocabulary(vocabulary_path(PIECES)))
+    found, _ = fertility(pa.array([*texts, ""], pa.large_string()), load_vocabulary(vocabulary_path(PIECES)))
     for text, measures in zip(texts, found):
         ids = library(PIECES)(text)
         windows = [entropy(ids[: at + 64][-64:]) for at in range(0, len(ids), 64)]
@@ -74,6 +74,14 @@ def test_each_language_is_held_against_its_own_bands(spark):
     assert rows(keep_good_documents(frame, jobs.fertility_vocabularies())) == made
 
 
+def test_mass_copies_of_junk_do_not_become_the_norm(spark):
+    junk = " | ".join(prose("table", 200).split())
+    clean = [(number, prose(number), "en") for number in range(30)]
+    copies = [(100 + number, f"{junk} {number % 150}", "en") for number in range(300)]
+    kept = keep_good_documents(spark.createDataFrame(clean + copies, SCHEMA), jobs.fertility_vocabularies())
+    assert rows(kept) == clean
+
+
 def test_the_bands_agree_with_the_quality_labels_of_the_sample(spark, sample_dir):
     rated = jobs.rate_quality(spark, sample_dir).where("NOT base_failed")
     labelled = rated.join(jobs.read_table(spark, sample_dir, "labels"), "doc_id")

@@ -23,8 +23,8 @@ SCRIPTS = (
 _NAMED_CODE_POINTS = 0x32000
 
 
-def fertility(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    """The `MEASURES` of each text, as a row. All are 0 for a text without tokens.
+def fertility(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The `MEASURES` of each text as a row, all 0 without tokens, and a number that most of its near copies share.
 
     The entropy is in bits, and is the mean over windows of 64 tokens that cover the text. Unlike that of the whole
     text it does not grow with length, so that one band suits short and long documents.
@@ -32,7 +32,18 @@ def fertility(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     ids, bounds = vocabulary.encode(texts)
     tokens = np.diff(bounds)
     counts = np.stack([pc.utf8_length(texts).to_numpy(), count_in_runs(vocabulary.is_fallback.take(ids), bounds)], 1)
-    return np.column_stack([counts / tokens.clip(1)[:, None], _window_entropy(ids, bounds)]) * (tokens > 0)[:, None]
+    measures = np.column_stack([counts / tokens.clip(1)[:, None], _window_entropy(ids, bounds)])
+    return measures * (tokens > 0)[:, None], _min_hash(ids, bounds)
+
+
+def _min_hash(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The least hash of each text's runs of eight tokens. Texts with fewer all get the same number."""
+    hashes, nothing = np.pad(ids, (0, 8)).astype(np.int64), np.iinfo(np.int64).max
+    for width in (1, 2, 4):
+        hashes = (hashes[:-width] * (1_000_003 + 2 * width) + hashes[width:]) * 0x2545F4914F6CDD1D
+    hashes[np.maximum(bounds[1:, None] - np.arange(1, 8), bounds[:-1, None])[np.diff(bounds) > 0]] = nothing
+    hashes[-1] = nothing
+    return np.where(np.diff(bounds) > 0, np.minimum.reduceat(hashes, bounds[:-1]), nothing)
 
 
 def _window_entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Vocabularies fit languages unequally, so no fixed limit on characters per token is fair to all. Each band is laid
 around the median of the documents with the same language and script, and is as wide as their spread calls for.
-Medians and quartiles are exact for values rounded to three decimals, and come from histograms of all documents.
+Copies and most near copies count once, or one page of mass-produced junk could become the norm of a small language.
+Medians and quartiles come from histograms over the whole corpus, and are exact to three decimals.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tunemart.operators.joins import skew_join
 
 _QUARTILES_PER_DEVIATION = 1.349
 _COUNTS = ", ".join(f"{name}: bigint" for name in repetition.MEASURES)
-_MEASURED = f"struct<{_COUNTS}, script: string, fertility: array<double>>"
+_MEASURED = f"struct<{_COUNTS}, script: string, family: bigint, fertility: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -71,10 +72,12 @@ def _rate(
     documents: DataFrame, row: Column, vocabularies: Sequence[str], rules: Rules, language: str | None
 ) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
-        values = np.hstack([fertility.fertility(texts, load_vocabulary(path)) for path in vocabularies]).round(3)
+        measures, families = zip(*(fertility.fertility(texts, load_vocabulary(path)) for path in vocabularies))
+        values = np.hstack(measures).round(3)
         return records(
             **repetition.word_measures(texts),
             script=fertility.main_scripts(texts),
+            family=families[0],
             fertility=lists(values.ravel(), np.arange(len(texts) + 1) * values.shape[1]),
         )
 
@@ -106,8 +109,9 @@ def _by_measure(values: Sequence, index: Column) -> Column:
 def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
     """For each language and script, the ``low`` and ``high`` end of each measure's band, as ``bands``."""
     group = ["language", "script"]
-    values = measured.where("NOT base_failed AND language IS NOT NULL").select(*group, F.posexplode("fertility"))
-    histogram = values.groupBy(*group, "pos", "col").count()
+    usable = measured.where("NOT base_failed AND language IS NOT NULL")
+    families = usable.groupBy(*group, "family").agg(F.min_by("fertility", F.xxhash64("fertility")).alias("fertility"))
+    histogram = families.select(*group, F.posexplode("fertility")).groupBy(*group, "pos", "col").count()
     spread = histogram.groupBy(*group, "pos").agg(
         F.percentile("col", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"), F.sum("count").alias("documents")
     )
