@@ -69,6 +69,11 @@ def test_filtering_keeps_wanted_and_confident_rows_unchanged(spark, model):
     assert identify_languages(frame, model).columns == ["text", "lang_pred", "score"]
 
 
+def test_without_labels_no_text_is_dropped_for_its_language(spark):
+    frame = spark.createDataFrame([(1, prose(1), None), (2, "123", "en"), (3, None, None)], SCHEMA)
+    assert rows(keep_languages(frame, fit_language_model(frame)), "doc_id") == [(1,)]
+
+
 def test_gradients_agree_with_finite_differences():
     rng, labels = np.random.default_rng(1), np.array([0, 1, 2])
     data, bounds = rng.integers(97, 123, 3 * WINDOW_BYTES).astype(np.uint8), np.arange(4) * WINDOW_BYTES

@@ -25,6 +25,8 @@ STEPS_PER_LANGUAGE = 75
 MAX_LANGUAGES = 1000
 MIN_SCORE = 0.4
 
+_LETTER = r"\p{L}"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -34,7 +36,7 @@ class LanguageModel:
     network: ByteNetwork | None
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         scores = np.zeros((len(texts), 1 + len(self.languages)))
         if self.network:
             scores[:, 1:] = self.network.classify(*flat_bytes(texts)) * known[:, None]
@@ -48,7 +50,7 @@ def fit_language_model(labelled: DataFrame, sample_size: int = SAMPLE_DOCUMENTS,
     Rows without a language or without a letter are ignored. Rows and excerpts are chosen by hashes of ``doc_id`` and
     ``text``, so that the model does not depend on how the table is partitioned.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = usable.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("hash"), F.col("lang").cast("string"), "text")
     counts = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
@@ -82,14 +84,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     language's share. A tie goes to the language that sorts first. A text that is null or has no letter gets ``und``
     and 0, as does every text if the model had nothing to learn from.
     """
-    row = F.struct(*documents.drop("lang_pred", "score")).alias("row")
-    return documents.select(row, _prediction(documents.sparkSession, model)).select("row.*", "found.*")
+    rows, found = documents.drop("lang_pred", "score"), _prediction(documents.sparkSession, model)
+    return rows.select(F.struct("*").alias("row"), found).select("row.*", "found.*")
 
 
 def keep_languages(
     documents: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of `languages`, by default any learned one, with at least `min_score`."""
+    """The rows, unchanged, that are in one of `languages`, by default any learned one, with at least `min_score`.
+
+    If the model had nothing to learn from and no language is asked for, every text with a letter stays.
+    """
+    if not model.network and languages is None:
+        return documents.where(F.col("text").rlike(_LETTER))
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     judged = documents.select(F.struct("*").alias("row"), _prediction(documents.sparkSession, model))
     return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
