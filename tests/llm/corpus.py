@@ -21,7 +21,8 @@ SCHEMA = "doc_id bigint, text string, lang string"
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "row found fingerprint hash bucket shard slot score lang_pred matches kept length offset piece pieces start tie "
-    "key count copy n_tokens n_words language script index position bytes content payload page time pattern blocked"
+    "key count copy n_tokens n_words language script index position bytes content payload page time pattern blocked "
+    "family row.text"
 ).split()
 
 

@@ -55,6 +55,12 @@ def test_token_counts_equal_those_of_the_library(spark, corpus_dir, documents):
     assert rows(jobs.token_counts(spark, corpus_dir)) == in_order((*row, row[2] > 2048) for row in counts)
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    damaged = spark.sql("SELECT 1L AS doc_id, CAST(X'636166E9' AS string) AS text")
+    counted = count_tokens(damaged, vocabulary_path(jobs.BYTE_VOCABULARY))
+    assert rows(counted) == [(1, 4, len(library(jobs.BYTE_VOCABULARY)("caf\ufffd")))]
+
+
 @pytest.mark.parametrize("name", VOCABULARIES[1:])
 def test_counts_do_not_depend_on_how_many_pre_tokens_are_broadcast(spark, name):
     counted = count_tokens(spark.createDataFrame(odd_documents(), SCHEMA), vocabulary_path(name), common=5)

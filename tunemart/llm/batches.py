@@ -14,6 +14,11 @@ from tunemart.execution import ship_package
 SLICE_BYTES = 2 << 20
 
 
+def valid_text() -> Column:
+    """The column ``text``, with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -27,7 +32,7 @@ def map_texts(
 
     ship_package(spark)
     # Without the mark, the optimizer would copy the call into every filter that reads its result.
-    return F.arrow_udf(per_text, result_type).asNondeterministic()(F.col("text").cast("string"))
+    return F.arrow_udf(per_text, result_type).asNondeterministic()(valid_text())
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:

@@ -59,7 +59,7 @@ def pack_pieces(
     own. There are at most `exchanges` exchanges, and they end with the first that saves no sequence.
     """
     ship_package(pieces.sparkSession)
-    row = F.struct(*pieces.drop("sequence_id", "offset")).alias("row")
+    pieces, row = pieces.drop("sequence_id", "offset"), F.struct("*").alias("row")
     refusal = F.raise_error(F.lit(f"a piece must have 1 to {capacity} tokens"))
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(refusal).cast("bigint")
     numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("_piece"), length.alias("length"), row))

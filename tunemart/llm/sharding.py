@@ -33,10 +33,11 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    payload = records.drop("shard", "slot")
-    values = [F.to_json(column) if "map<" in kind else column for column, (_, kind) in zip(payload, payload.dtypes)]
-    content = F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
-    hashed = records.select(content.alias("hash"), F.struct(*payload).alias("row"), size.alias("bytes"))
+    row = F.struct("*").dropFields("shard", "slot")
+    wrapped = records.select(row.alias("row"), size.alias("bytes"))
+    fields = [(F.col("row")[field.name], field.dataType.simpleString()) for field in wrapped.schema["row"].dataType]
+    values = [F.to_json(value) if "map<" in kind else value for value, kind in fields]
+    hashed = wrapped.select(F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)).alias("hash"), "row", "bytes")
     census, totals = materialize_measured(
         hashed.groupBy("hash").agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes")),
         records=F.sum("copies"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, ship_package
-from tunemart.llm.batches import flat_bytes, lists, map_texts, owners, records, text_slices
+from tunemart.llm.batches import flat_bytes, lists, map_texts, owners, records, text_slices, valid_text
 from tunemart.llm.vocabulary import load_vocabulary
 from tunemart.operators.joins import skew_join
 
@@ -58,7 +58,7 @@ def _commonest(documents: DataFrame, vocabulary: str, count: int) -> DataFrame:
                 found = pa.record_batch({"pre_token": parts.dictionary.cast(pa.string()), "repeats": repeats})
                 yield found.filter(pa.array(short & (repeats > 0)))
 
-    repeats = documents.select("text").mapInArrow(repeated, "pre_token string, repeats bigint")
+    repeats = documents.select(valid_text()).mapInArrow(repeated, "pre_token string, repeats bigint")
     totals = repeats.groupBy("pre_token").agg(F.sum("repeats").alias("repeats"))
     return totals.orderBy(F.desc("repeats"), "pre_token").limit(count).select("pre_token")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import ship_package, staging_table
-from tunemart.llm.batches import bounds_of, cut_bytes, text_slices
+from tunemart.llm.batches import bounds_of, cut_bytes, text_slices, valid_text
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
 from tunemart.llm.spreading import with_offsets
@@ -66,7 +66,7 @@ def write_token_files(
             before += len(ids)
 
     order = [F.col("doc_id"), F.col("tie")]
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), "text")
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("tie"), valid_text())
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "task int, file string, n_documents bigint, n_tokens bigint, before bigint"
     with staging_table(ordered.mapInArrow(write, schema)) as written:

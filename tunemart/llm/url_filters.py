@@ -71,8 +71,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     cells = F.sequence(F.expr("shiftright(valid_from, cell_bits)"), F.expr("shiftright(valid_to - 1, cell_bits)"))
     filed = intervals.withColumn("cell", F.explode(cells))
 
-    row = F.struct(*captures.drop("blocked", "list_name", "pattern", "action", "effective_at")).alias("row")
-    timed = captures.select(row, F.col("url").cast("string"), _microseconds("fetched_at").alias("time"))
+    timed = captures.drop("blocked", "list_name", "pattern", "action", "effective_at").select(
+        F.struct("*").alias("row"), F.col("url").cast("string"), _microseconds("fetched_at").alias("time")
+    )
     asked = _with_patterns(timed.select("url", "time").dropna(), deepest["labels"] or 1, deepest["segments"] or 0)
     probes = skew_join(asked, sizes, ["pattern"]).withColumn("cell", F.expr("shiftright(time, cell_bits)"))
     active = skew_join(probes, filed, ["pattern", "cell_bits", "cell"]).where("valid_from <= time AND time < valid_to")
