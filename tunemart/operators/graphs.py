@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import iterate, materialize, materialize_measured
+from tunemart.execution import iterate, materialize
 from tunemart.operators.joins import repeated_join, skew_join
 
 STEPS_PER_QUERY = 9

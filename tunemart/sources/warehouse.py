@@ -12,7 +12,6 @@ of it, a failed job leaves the tables as they were, and no job ever overwrites a
 from __future__ import annotations
 
 import json
-import operator
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
