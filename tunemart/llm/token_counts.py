@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, ship_package
+from tunemart.execution import materialize, scratch_block, ship_package
 from tunemart.llm.batches import flat_bytes, lists, map_texts, owners, records, text_slices, valid_text
 from tunemart.llm.vocabulary import load_vocabulary
 from tunemart.operators.joins import skew_join
@@ -34,7 +34,8 @@ def count_tokens(documents: DataFrame, vocabulary: str, common: int = COMMON_PRE
     Columns other than ``doc_id`` and ``text`` are ignored. At most `common` pre-tokens are broadcast.
     """
     ship_package(documents.sparkSession)
-    common_pieces = _with_pieces(_commonest(documents, vocabulary, common), vocabulary).toArrow()
+    with scratch_block():
+        common_pieces = _with_pieces(_commonest(documents, vocabulary, common), vocabulary).toArrow()
     tallies = materialize(_tally(documents, vocabulary, common_pieces))
 
     rare = tallies.select("row", F.inline("rare"))
@@ -59,7 +60,15 @@ def _commonest(documents: DataFrame, vocabulary: str, count: int) -> DataFrame:
                 yield found.filter(pa.array(short & (repeats > 0)))
 
     repeats = documents.select(valid_text()).mapInArrow(repeated, "pre_token string, repeats bigint")
-    totals = repeats.groupBy("pre_token").agg(F.sum("repeats").alias("repeats"))
+    totals = materialize(repeats.groupBy("pre_token").agg(F.sum("repeats").alias("repeats")))
+
+    # A histogram tells where the cut falls, so that only about `count` rows meet in one task.
+    level, room = F.floor(4 * F.log2("repeats")), count
+    for least, size in sorted(totals.groupBy(level).count().collect(), reverse=True):
+        if size >= room:
+            totals = totals.where((level > least) | (level == least) & (F.pmod(F.xxhash64("pre_token"), size) < room))
+            break
+        room -= size
     return totals.orderBy(F.desc("repeats"), "pre_token").limit(count).select("pre_token")
 
 
