@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_order
@@ -44,7 +45,9 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     assert 1350 < sum(first[:500]) / 500 < 1650
 
 
-def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_all_files(spark, tmp_path):
+@pytest.mark.parametrize("tasks", [4, sharding.MAX_TASKS])
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_all_files(spark, tmp_path, monkeypatch, tasks):
+    monkeypatch.setattr(sharding, "MAX_TASKS", tasks)
     frame = spark.range(15_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
     records = frame.withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
     written = write_shards(records, str(tmp_path / "shards"), 4, F.lit(8), bucket_bytes=20_000)

@@ -16,6 +16,8 @@ from tunemart.operators.joins import skew_join
 
 BUCKET_BYTES = 16 << 20
 BUCKET_ROWS = 100_000
+# With more buckets than this, each task takes several.
+MAX_TASKS = 100_000
 # A record with more identical copies than this does not take them all into its bucket.
 SCATTERED_COPIES = 16
 # Fisher-Yates moves a record about twice. In a bucket of a million, 64 moves have a chance below 1e-15.
@@ -50,12 +52,14 @@ def shuffle_into_shards(
     if (totals["most_copies"] or 0) > SCATTERED_COPIES:
         hashed, census = _scatter_copies(hashed, census)
 
-    bucket = F.pmod("hash", buckets).cast("int").alias("bucket")
-    sizes = materialize(census.groupBy(bucket).agg(F.sum("copies").alias("size")))
-    plans = _fisher_yates(with_offsets(sizes, "bucket", "size", "first"), seed, buckets)
+    # Buckets are dealt to the tasks in turn, and lined up by task, so that each task writes one run of positions.
+    bucket, tasks = F.pmod("hash", buckets).cast("int").alias("bucket"), min(buckets, MAX_TASKS)
+    turn = F.expr(f"bucket % {tasks} * {-(-buckets // tasks)} + bucket div {tasks}")
+    sizes = materialize(census.groupBy(bucket).agg(F.sum("copies").alias("size")).withColumn("turn", turn))
+    plans = _fisher_yates(with_offsets(sizes, "turn", "size", "first"), seed, tasks)
 
     index = F.row_number().over(Window.partitionBy("bucket").orderBy("hash")) - 1
-    scattered = hashed.select(bucket, "hash", "row").repartitionById(buckets, "bucket").withColumn("index", index)
+    scattered = hashed.select(bucket, "hash", "row").repartitionById(tasks, "bucket").withColumn("index", index)
     position = F.col("first") + F.col("places")[F.col("index")]
     placed = scattered.join(plans.hint("shuffle_hash"), "bucket").select("row", position.alias("position"))
     return (
@@ -94,14 +98,14 @@ def _scatter_copies(hashed: DataFrame, census: DataFrame) -> tuple[DataFrame, Da
     return others.unionByName(copies), census.where(F.col("copies") <= SCATTERED_COPIES).union(counts)
 
 
-def _fisher_yates(sizes: DataFrame, seed: int, buckets: int) -> DataFrame:
+def _fisher_yates(sizes: DataFrame, seed: int, tasks: int) -> DataFrame:
     """For each bucket, as ``places``, where Fisher-Yates leaves its first, second, ... record.
 
     Step t swaps cell t with a seeded random cell from 0 to t. Swapping in an immutable array would copy it each
     time, so each record is followed instead. Its own step puts it into the drawn cell. The next step that draws that
     cell takes it to that step's own cell, where it stays until a step draws that one, and so on.
     """
-    steps = sizes.repartitionById(buckets, "bucket").select(
+    steps = sizes.repartitionById(tasks, "bucket").select(
         "bucket", "first", F.explode(F.sequence(F.lit(0), F.col("size").cast("int") - 1)).alias("step")
     )
     step, drawn = F.col("step"), F.pmod(F.xxhash64(F.lit(seed), "bucket", "step"), F.col("step") + 1).cast("int")

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import ship_package, staging_table
+from tunemart.execution import ship_package, shuffle_partitions, staging_table
 from tunemart.llm.batches import bounds_of, cut_bytes, text_slices, valid_text
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
@@ -91,7 +91,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     names = ["doc_id", "start", "n_tokens", "ids"]
     manifest = spark.read.schema("file string, start bigint").parquet(f"{folder}/manifest")
-    spread = manifest.repartitionByRange(max(manifest.count(), 1), "start")
+    spread = manifest.repartitionByRange(shuffle_partitions(spark), "start")
     return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
