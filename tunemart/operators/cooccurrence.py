@@ -2,8 +2,9 @@
 
 Pairing up the items of each group is fine while groups are narrow, and hopeless for a session or an account
 that holds much of the catalogue. So only narrow groups are paired by a join. The items of wide groups are dealt
-into blocks, and one task for each two blocks gets their wide memberships and their narrow counts. It completes
-the counts and returns only the pairs that are wanted, so no pair from a wide group is ever shuffled unselected.
+into blocks, and the cell of each two blocks gets their narrow counts and their memberships in the wide groups that
+touch both. A task completes a cell's counts and returns only the pairs that are wanted, so no pair from a wide group
+is ever shuffled unselected.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from tunemart.operators.wide_groups import AboveThreshold, BestPartners, Selecti
 
 # Groups with more items than this are wide. The value affects the cost, never the result.
 NARROW_GROUP = 128
-MEMBERSHIPS_PER_BLOCK = 1_000_000
+MEMBERSHIPS_PER_CELL = 1_000_000
+MAX_TASKS = 100_000
 
 _PAIR = ["item", "partner", "reach", "partner_reach"]
 
@@ -64,11 +66,13 @@ def _shared_groups(
 ) -> DataFrame:
     """Pairs with the ``reach`` of both and their ``shared`` groups, among them all that `selection` wants."""
     members = rows.select(*group, F.col(item).alias("item")).dropna().distinct()
-    widths = members.groupBy(*group).agg((F.count("*") > narrow).alias("wide"))
+    widths = members.groupBy(*group).agg(F.count("*").alias("width")).withColumn("wide", F.col("width") > narrow)
     members = materialize(skew_join(members, widths, group))
     reaches = members.groupBy("item").agg(F.count("*").alias("reach"), F.bool_or("wide").alias("in_block"))
-    members, measured = materialize_measured(
-        skew_join(members, reaches.where(F.col("reach") >= min_reach), ["item"]), wide=F.count_if("wide")
+    members, wide_size = materialize_measured(
+        skew_join(members.where("width > 1"), reaches.where(F.col("reach") >= min_reach), ["item"]),
+        memberships=F.count_if("wide"),
+        pairs=F.sum(F.when(F.col("wide"), F.col("width"))),
     )
 
     def narrow_pairs(among: DataFrame, condition: Column) -> DataFrame:
@@ -77,7 +81,7 @@ def _shared_groups(
         return skew_join(items, partners, group).where(condition).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
     finished = narrow_pairs(members, eligible & ~(F.col("in_block") & F.col("partner_in_block")))
-    blocks = max(isqrt(shuffle_partitions(rows.sparkSession) - 1) + 1, -(-measured["wide"] // MEMBERSHIPS_PER_BLOCK))
+    blocks = _block_count(wide_size["memberships"], wide_size["pairs"] or 0, shuffle_partitions(rows.sparkSession))
 
     def block(column: str) -> Column:
         return F.pmod(F.xxhash64(column), blocks).cast("int")
@@ -85,7 +89,9 @@ def _shared_groups(
     def cell(item_block: Column, partner_block: Column) -> Column:
         return (item_block * blocks + partner_block).alias("cell")
 
-    wide = members.where("wide").withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    wide = members.where("wide")
+    touched = wide.groupBy(*group).agg(F.collect_set(block("item")).alias("other"))
+    wide = skew_join(wide, touched, group).withColumn("other", F.explode("other"))
     name, own, other = F.to_json(F.struct(*group)).alias("group"), block("item"), F.col("other")
     parts = [
         wide.select(cell(own, other), name, "item", "reach"),
@@ -97,10 +103,19 @@ def _shared_groups(
         return select_pairs(table, selection)
 
     ship_package(rows.sparkSession)
-    cells = union_all(parts, fill_missing=True).repartitionById(blocks**2, "cell").groupBy("cell")
+    cells = union_all(parts, fill_missing=True).repartitionById(min(blocks**2, MAX_TASKS), "cell").groupBy("cell")
     return finished.unionByName(cells.applyInArrow(complete, finished.schema.toNullable()))
 
 
+def _block_count(memberships: int, pairs: int, partitions: int) -> int:
+    """Enough for a cell per partition, and for a bounded number of memberships on either side of a cell.
+
+    A side holds no more than its block's memberships, and no more than the cell's pairs.
+    """
+    by_size = min(memberships // MEMBERSHIPS_PER_CELL, isqrt(pairs // MEMBERSHIPS_PER_CELL))
+    return 1 + max(isqrt(partitions - 1), by_size)
+
+
 def _with_similarity(pairs: DataFrame) -> DataFrame:
     either = F.col("reach") + F.col("partner_reach") - F.col("shared")
     return pairs.select("item", "partner", "shared", (F.col("shared") / either).alias("similarity"))
