@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tunemart.execution import ship_package, staging_table
+from tunemart.execution import ship_package, shuffle_partitions, staging_table
 from tunemart.llm.capture_index import LINES_PER_BLOCK, search_index, write_index
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.urls import url_key
@@ -129,7 +129,9 @@ def read_captures(entries: DataFrame, folder: str) -> DataFrame:
                         captures, size = [], 0
         yield pa.RecordBatch.from_pylist(captures, _CAPTURES)
 
-    places = entries.select("file", "offset", "length").repartition("file", F.shiftright("offset", READ_REGION_BITS))
+    # An entry is tiny beside its record, so adaptive execution must not judge the number of tasks by the entries.
+    tasks, region = shuffle_partitions(entries.sparkSession), F.shiftright("offset", READ_REGION_BITS)
+    places = entries.select("file", "offset", "length").repartition(tasks, "file", region)
     return places.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_CAPTURES))
 
 
