@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import SCHEMA, in_order, odd_documents, prose
-from tests.support.compare import configured, rows
+from tests.support.compare import AS_IF_LARGE, configured, executed_plan, rows
 from tunemart.llm import jobs
 from tunemart.llm.pigeonring import Ring
 from tunemart.llm.simhash import drop_near_duplicates, link_fingerprints
@@ -84,3 +84,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     first_rows = {groups[plain_fingerprint(row[1])]: row for row in in_order(made)[::-1] if row[0] is not None}
     assert kept == in_order([*first_rows.values(), (None, prose("no id"), "en")])
     assert [doc_id for doc_id, _, _ in kept if doc_id in (900, 901, 902)] == [900]
+
+
+def test_texts_are_shuffled_once(spark, odd_corpus):
+    with configured(spark, AS_IF_LARGE):
+        plan = executed_plan(drop_near_duplicates(jobs.read_table(spark, odd_corpus, "documents")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1

@@ -87,7 +87,8 @@ def drop_near_duplicates(
     key = F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", F.xxhash64("text").alias("text_hash"))
     groups = near_duplicate_groups(documents.select(key.alias("doc_id"), "text"), shingle_words, distance)
     winners = groups.select(F.col("component_id").alias("key")).distinct()
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    # With the very type of the other side, down to nullability, the join can reuse the window's shuffle.
+    keyed = documents.select(key.cast(winners.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     # Spark applies this limit before the shuffle as well, so a row repeated very often makes no hot key.
     once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
     return once.join(winners, "key", "left_semi").select("row.*")
