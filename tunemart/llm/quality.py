@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tunemart.execution import materialize
 from tunemart.llm import fertility, repetition
 from tunemart.llm.batches import lists, map_texts, records
-from tunemart.llm.vocabulary import ENCODING_BYTES, load_vocabulary
+from tunemart.llm.vocabulary import load_vocabulary
 from tunemart.operators.joins import skew_join
 
 _QUARTILES_PER_DEVIATION = 1.349
@@ -82,7 +82,7 @@ def _rate(
         )
 
     label = (F.col(language) if language else F.lit("")).cast("string").alias("language")
-    found = map_texts(documents.sparkSession, measure, _MEASURED, ENCODING_BYTES).alias("found")
+    found = map_texts(documents.sparkSession, measure, _MEASURED).alias("found")
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     measured = materialize(
         documents.select(row.alias("row"), label, found)

@@ -21,13 +21,11 @@ import tokenizers
 
 from tunemart.llm.batches import bounds_of, code_points, cut_bytes, flat_bytes
 
-# The size of slice that `Vocabulary.encode` is best given: larger ones repeat more of their pre-tokens.
-ENCODING_BYTES = 4 << 20
-REMEMBERED_PRE_TOKENS = 800_000
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_PRE_TOKENS = 500_000
+REMEMBERED_BYTES = 32 << 20
 LONGEST_REMEMBERED_BYTES = 48
 
-_SLOT_BITS = 22
+_SLOT_BITS = 21
 _PUNCTUATION = b'.,;:!?"()#$%&*+=@'
 _LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # The protocol buffer ``normalizer_spec { add_dummy_prefix: false }``, which overrides a model that it is appended to.
