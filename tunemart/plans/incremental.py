@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, run_together
+from tunemart.execution import materialize, run_together, scratch_block
 from tunemart.model import DIMENSIONS, PLAY_DATE, SONGPLAYS, TABLES, TIME, USERS, Star, Table
 from tunemart.operators.joins import union_all
 from tunemart.operators.keyed import absent_from, upsert
@@ -24,7 +24,7 @@ from tunemart.plans.layout import layout_of
 from tunemart.plans.publishing import MERGED_DELIVERIES, parts_of, read_star
 from tunemart.plans.records import Batch
 from tunemart.sources.inputs import read_facts, read_stored_star
-from tunemart.sources.warehouse import COMPACT, Draft, Warehouse
+from tunemart.sources.warehouse import COMPACT, Draft, Tables, Warehouse
 
 
 def import_tables(tables: Star, warehouse: Warehouse) -> None:
@@ -41,54 +41,56 @@ def import_tables(tables: Star, warehouse: Warehouse) -> None:
         draft.commit()
 
 
-def merge_tables(draft: Draft, dimensions: Star, write_facts: Callable[[], DataFrame]) -> Star:
-    """Merge `dimensions` into a draft beside what `write_facts` adds, audit the new rows, and return all offered.
+def prepare(dimensions: Star, number_facts: Callable[[], DataFrame]) -> Star:
+    """Compute what a batch offers to each of the five tables, all at the same time."""
+    steps = [*(partial(materialize, rows) for rows in dimensions.values()), number_facts]
+    return dict(zip([*dimensions, SONGPLAYS.name], run_together(dimensions[USERS.name].sparkSession, *steps)))
+
+
+def _offer(batch: Batch) -> Star:
+    return prepare(dimensions_from(batch), partial(facts_from, batch.plays, batch.songs))
+
+
+def merge_tables(draft: Draft, offered: Star, quarantine: Tables) -> None:
+    """Merge prepared rows, whose facts have their final ids, into a draft, and audit them as written.
 
     Only the users are rewritten; the other tables gain new files. The audit covers just the keys that are offered
     or that new facts refer to, so it costs no more than the batch, and faults of earlier loads refuse nothing.
     """
-    stored = {table.name: draft.read_or_empty(table.name, dimensions[table.name]) for table in DIMENSIONS}
-    offered, written = {}, {}
+    stored = {table.name: draft.read_or_empty(table.name, offered[table.name]) for table in DIMENSIONS}
 
-    def merge_dimension(table: Table) -> None:
-        name, key = table.name, [table.key]
-        offered[name] = materialize(dimensions[name])
+    def write(table: Table) -> DataFrame:
+        name, rows, key = table.name, offered[table.name], [table.key]
         if table is USERS:
-            written[name] = draft.replace(name, upsert(stored[name], offered[name], key).drop("outcome"))
-        else:
-            written[name] = draft.append(name, absent_from(offered[name], stored[name], key), layout_of(name))
+            return draft.replace(name, upsert(stored[name], rows, key).drop("outcome"))
+        return draft.append(name, rows if table is SONGPLAYS else absent_from(rows, stored[name], key), layout_of(name))
 
     def affected_keys(table: Table) -> DataFrame:
-        touched = offered[table.name].select(table.key).union(facts.select(table.key))
+        touched = offered[table.name].select(table.key).union(written[SONGPLAYS.name].select(table.key))
         if table is USERS:
             return written[table.name].join(touched, table.key, "left_semi")
         return stored[table.name].select(table.key).intersect(touched).union(written[table.name].select(table.key))
 
-    facts, *_ = run_together(draft.spark, write_facts, *(partial(merge_dimension, table) for table in DIMENSIONS))
-    affected = {table.name: affected_keys(table) for table in DIMENSIONS}
-    audit_tables({**affected, SONGPLAYS.name: facts}, new_rows={**written, SONGPLAYS.name: facts})
-    return {**offered, SONGPLAYS.name: facts}
+    set_aside = partial(draft.append_all, quarantine, dict.fromkeys(quarantine, COMPACT))
+    *tables, _ = run_together(draft.spark, *(partial(write, table) for table in TABLES), set_aside)
+    written = {table.name: rows for table, rows in zip(TABLES, tables)}
+    audit_tables({**written, **{table.name: affected_keys(table) for table in DIMENSIONS}}, new_rows=written)
 
 
-def merge_batch(batch: Batch, warehouse: Warehouse, delivery: str | None = None) -> DataFrame:
+def merge_batch(batch: Batch, warehouse: Warehouse, delivery: str | None = None, seed: Star | None = None) -> DataFrame:
     """Merge `batch` into the warehouse's star in one commit, and report what happened to each table.
 
-    Merging a batch twice doubles its facts, so a `delivery` name is accepted only once.
+    Tables that the warehouse lacks are first imported from `seed`. Merging a batch twice doubles its facts, so a
+    `delivery` name is accepted only once.
     """
+    spark = warehouse.spark
+    offered, _ = run_together(spark, partial(_offer, batch), partial(import_tables, seed or {}, warehouse))
     draft = warehouse.draft()
     merged = draft.notes.get(MERGED_DELIVERIES, [])
     if delivery in merged:
         raise ValueError(f"delivery {delivery!r} has been merged already")
     before = read_star(draft)
-
-    def write_facts() -> DataFrame:
-        return append_facts(draft, facts_from(batch.plays, batch.songs))
-
-    offered, _ = run_together(
-        draft.spark,
-        lambda: merge_tables(draft, dimensions_from(batch), write_facts),
-        lambda: draft.append_all(batch.quarantine, dict.fromkeys(batch.quarantine, COMPACT)),
-    )
+    merge_tables(draft, {**offered, SONGPLAYS.name: after_stored(draft, offered[SONGPLAYS.name])}, batch.quarantine)
     draft.commit({MERGED_DELIVERIES: [*merged, delivery] if delivery else merged})
     return _merge_report(before, offered, read_star(draft))
 
@@ -103,18 +105,13 @@ def reload_days(batch: Batch, warehouse: Warehouse) -> DataFrame:
     days = materialize(batch.plays.groupBy(play_date).agg(F.min("start_time").alias("start_time")))
     months, reloaded = parts_of(days, layout), days.select(PLAY_DATE, F.lit(True).alias("reloaded"))
 
-    def write_facts() -> DataFrame:
-        facts = after_stored(draft, facts_from(batch.plays, batch.songs))
-        kept = draft.read(SONGPLAYS.name, months).select("*", play_date).join(reloaded, PLAY_DATE, "left_anti")
-        draft.replace_parts(SONGPLAYS.name, kept.drop(PLAY_DATE), layout, months)
-        return draft.append(SONGPLAYS.name, facts, layout)
-
+    kept = draft.read(SONGPLAYS.name, months).select("*", play_date).join(reloaded, PLAY_DATE, "left_anti")
     unseen = {name: rows.exceptAll(draft.read_or_empty(name, rows)) for name, rows in batch.quarantine.items()}
-    run_together(
-        draft.spark,
-        lambda: merge_tables(draft, dimensions_from(batch), write_facts),
-        lambda: draft.append_all(unseen, dict.fromkeys(unseen, COMPACT)),
-    )
+    with scratch_block():
+        offered = _offer(batch)
+        facts = after_stored(draft, offered[SONGPLAYS.name])
+        draft.replace_parts(SONGPLAYS.name, kept.drop(PLAY_DATE), layout, months)
+        merge_tables(draft, {**offered, SONGPLAYS.name: facts}, unseen)
     draft.commit()
 
     after = draft.read(SONGPLAYS.name).groupBy(play_date).agg(
@@ -158,9 +155,8 @@ def _merge_report(before: Star, offered: Star, after: Star) -> DataFrame:
 
 def star_incremental_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the catalogue and the log into a working copy of the stored star, and report on each table."""
-    warehouse = Warehouse(spark, target)
-    import_tables(read_stored_star(spark, data_dir), warehouse)
-    return merge_batch(records.read_batch(spark, data_dir), warehouse)
+    batch, stored = records.read_batch(spark, data_dir), read_stored_star(spark, data_dir)
+    return merge_batch(batch, Warehouse(spark, target), seed=stored)
 
 
 def star_reload_days(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # The plan is described for the UI after every adaptive step, even when the UI is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Joins rely on adaptive execution to split hot keys and to broadcast sides of measured size.
     "spark.sql.adaptive.enabled": "true",

@@ -20,12 +20,11 @@ from tunemart.plans.dimensions import dimensions_from
 from tunemart.plans.exports import widen
 from tunemart.plans.facts import LINEAGE, MATCHED_COLUMNS, after_stored, match_plays
 from tunemart.plans.full_load import staged_batch
-from tunemart.plans.incremental import merge_tables
-from tunemart.plans.layout import layout_of
+from tunemart.plans.incremental import merge_tables, prepare
 from tunemart.plans.publishing import merge_by_bucket, read_star
 from tunemart.plans.records import Batch, named
 from tunemart.sources.inputs import read_unparsed
-from tunemart.sources.warehouse import COMPACT, Draft, Warehouse
+from tunemart.sources.warehouse import Draft, Warehouse
 from tunemart.streaming.runner import drain, replay
 
 ARRIVED_SONGS, ARRIVED_PLAYS = "arrived_songs", "arrived_plays"
@@ -48,21 +47,17 @@ def _merge(batch: Batch, draft: Draft) -> None:
     of_new_plays = match_plays(plays, draft.read_or_empty(ARRIVED_SONGS, songs).unionByName(songs))
     of_new_songs = match_plays(draft.read_or_empty(ARRIVED_PLAYS, plays), songs)
     matches = of_new_plays if songs.isEmpty() else of_new_plays.unionByName(of_new_songs)
-    kept = {ARRIVED_SONGS: songs, ARRIVED_PLAYS: plays, **batch.quarantine}
 
-    facts, users, _ = run_together(
+    dimensions = {**dimensions_from(batch), USERS.name: _current_users(batch.plays, draft)}
+    offered = prepare(dimensions, lambda: after_stored(draft, number_rows(matches, SONGPLAYS.key)))
+    facts = offered[SONGPLAYS.name]
+    remembered = {ARRIVED_SONGS: songs, ARRIVED_PLAYS: plays, FACT_LINEAGE: facts.select(*LINEAGE, SONGPLAYS.key)}
+    run_together(
         draft.spark,
-        lambda: after_stored(draft, number_rows(matches, SONGPLAYS.key)),
-        partial(_current_users, batch.plays, draft),
-        partial(draft.append_all, kept, dict.fromkeys(batch.quarantine, COMPACT)),
+        partial(merge_tables, draft, {**offered, SONGPLAYS.name: facts.drop(*LINEAGE)}, batch.quarantine),
+        partial(draft.append_all, remembered),
     )
 
-    def write_facts() -> DataFrame:
-        tables = {SONGPLAYS.name: facts.select(*SONGPLAYS.columns), FACT_LINEAGE: facts.select(*LINEAGE, SONGPLAYS.key)}
-        return draft.append_all(tables, {SONGPLAYS.name: layout_of(SONGPLAYS.name)})[SONGPLAYS.name]
-
-    merge_tables(draft, {**dimensions_from(batch), USERS.name: users}, write_facts)
-
 
 def _current_users(plays: DataFrame, draft: Draft) -> DataFrame:
     """The users of a batch as of their latest play so far, which may have come in an earlier batch."""
