@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, ids_crc32, in_order, library, odd_documents, packed, prose
 from tests.support.compare import rows
-from tunemart.llm import jobs, vocabulary
+from tunemart.llm import batches, jobs, vocabulary
 from tunemart.llm.range_coder import MAX_BLOCK_IDS, CorruptBlockError, decode_blocks, encode_blocks
 from tunemart.llm.token_counts import count_tokens
 from tunemart.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -50,6 +50,15 @@ def test_texts_stay_whole_for_a_tokenizer_that_cuts_would_mislead(tmp_path):
     assert encoded(load_vocabulary(str(path)), [prose(1)]) == [library(str(path))(prose(1))]
 
 
+def test_workers_get_batches_of_bounded_size(spark):
+    def slice_sizes(texts):
+        return pa.array([len(texts)] * len(texts))
+
+    texts = spark.range(400, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    sizes = rows(texts.select(batches.map_texts(spark, slice_sizes, "bigint", slice_bytes=1 << 30)))
+    assert len(sizes) == 400 and sizes[-1][0] * 100_000 < 1.1 * batches.BATCH_BYTES
+
+
 def test_token_counts_equal_those_of_the_library(spark, corpus_dir, documents):
     counts = [(doc_id, len(text.encode()), len(library(jobs.WORD_VOCABULARY)(text))) for doc_id, text in documents]
     assert rows(jobs.token_counts(spark, corpus_dir)) == in_order((*row, row[2] > 2048) for row in counts)

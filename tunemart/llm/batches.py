@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 from tunemart.execution import ship_package
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and unless the session names a size for Arrow batches, keep them small.
+
+    A task holds several copies of its batch outside the heap, and texts fill a batch to any limit.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def valid_text() -> Column:
@@ -30,7 +43,7 @@ def map_texts(
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for _, part in text_slices(texts, slice_bytes)])
 
-    ship_package(spark)
+    prepare_workers(spark)
     # Without the mark, the optimizer would copy the call into every filter that reads its result.
     return F.arrow_udf(per_text, result_type).asNondeterministic()(valid_text())
 
@@ -43,7 +56,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
     _, bounds = flat_bytes(texts)
     first = 0
     while first < len(texts):
-        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + slice_bytes, "right")) - 1)
+        end = min(int(np.searchsorted(bounds, bounds[first] + slice_bytes)), len(texts))
         yield first, texts[first:end]
         first = end
 

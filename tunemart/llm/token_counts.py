@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, scratch_block, ship_package
-from tunemart.llm.batches import flat_bytes, lists, map_texts, owners, records, text_slices, valid_text
+from tunemart.execution import materialize, scratch_block
+from tunemart.llm.batches import flat_bytes, lists, map_texts, owners, prepare_workers, records, text_slices, valid_text
 from tunemart.llm.vocabulary import load_vocabulary
 from tunemart.operators.joins import skew_join
 
@@ -33,7 +33,7 @@ def count_tokens(documents: DataFrame, vocabulary: str, common: int = COMMON_PRE
     A null text counts as empty, and has no token. Rows with a null or repeated id are counted each on its own.
     Columns other than ``doc_id`` and ``text`` are ignored. At most `common` pre-tokens are broadcast.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     with scratch_block():
         common_pieces = _with_pieces(_commonest(documents, vocabulary, common), vocabulary).toArrow()
     tallies = materialize(_tally(documents, vocabulary, common_pieces))

@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import ship_package, shuffle_partitions, staging_table
-from tunemart.llm.batches import SLICE_BYTES, bounds_of, cut_bytes, text_slices, valid_text
+from tunemart.execution import shuffle_partitions, staging_table
+from tunemart.llm.batches import SLICE_BYTES, bounds_of, cut_bytes, prepare_workers, text_slices, valid_text
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
 from tunemart.llm.spreading import with_offsets
@@ -54,7 +54,7 @@ def write_token_files(
     Other columns are ignored, and an empty table gives a corpus without files.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     claim_folder(spark, folder, "files")
     files = TaskFolder(spark, f"{folder}/files")
 
@@ -77,7 +77,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
-    ship_package(spark)
+    prepare_workers(spark)
     files = TaskFolder(spark, f"{folder}/files")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
