@@ -20,7 +20,7 @@ BUCKET_ROWS = 100_000
 MAX_TASKS = 100_000
 # A record with more identical copies than this does not take them all into its bucket.
 SCATTERED_COPIES = 16
-# Fisher-Yates moves a record about twice. In a bucket of a million, 64 moves have a chance below 1e-15.
+# Fisher-Yates moves a record about twice. More than 64 moves have a chance of about 1e-18, and fail the job.
 MAX_MOVES = 64
 
 
