@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.execution import shuffle_partitions, staging_table
-from tunemart.llm.batches import SLICE_BYTES, bounds_of, cut_bytes, prepare_workers, text_slices, valid_text
+from tunemart.llm.batches import BATCH_BYTES, bounds_of, cut_bytes, prepare_workers, text_slices, valid_text
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks
 from tunemart.llm.spreading import with_offsets
@@ -29,7 +29,7 @@ from tunemart.llm.vocabulary import load_vocabulary
 
 IDS_PER_BLOCK = 4096
 IDS_PER_FILE = 8 << 20
-BLOCKS_AT_ONCE = 3000
+BLOCKS_AT_ONCE = 4096
 DOCUMENTS_PER_BATCH = 512
 
 _MAGIC = b"TOK1"
@@ -132,7 +132,7 @@ def _tokenized(
 
     pending: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
     for batch in batches:
-        for first, texts in text_slices(batch["text"], min(ids_per_file, SLICE_BYTES)):
+        for first, texts in text_slices(batch["text"], min(ids_per_file, BATCH_BYTES)):
             ids, bounds = load_vocabulary(vocabulary).encode(texts, end_id)
             narrow = ids.astype(np.min_scalar_type(ids.max()))
             # A copy, since a slice would keep the batch's texts alive.
