@@ -74,6 +74,25 @@ def test_exchanges_between_partitions_with_gaps_save_sequences(spark):
     assert sequence_count(exchanged, 100) < sequence_count(first, 100)
 
 
+def test_the_same_rows_get_the_same_places_however_they_are_ordered_and_partitioned(spark):
+    rng = random.Random(1)
+    pieces = [(number, rng.choice([20, 35, 48, 100])) for number in range(200)] + [(None, 35)] * 9
+
+    def places(ordered, partitions):
+        frame = spark.createDataFrame(ordered, "doc_id bigint, length int").repartition(partitions)
+        return rows(pack_pieces(frame, 100, partition_size=30, exchanges=1), "sequence_id", "offset", "doc_id")
+
+    assert places(pieces, 1) == places(pieces[::-1], 7)
+
+
+@pytest.mark.parametrize(
+    "lengths, certified", [([6, 6, 6], [6, 6, 6]), ([10, 4, 4, 3, 3, 3, 3], [10])], ids=["bound met", "bound missed"]
+)
+def test_an_unfilled_sequence_is_certified_only_where_the_bound_is_met(spark, lengths, certified):
+    placed = pack_pieces(spark.createDataFrame([(length,) for length in lengths], "length int"), 10)
+    assert [length for (length,) in rows(placed.where("certified"), "length")] == certified
+
+
 @pytest.mark.parametrize("length", [None, 11])
 def test_a_piece_that_cannot_be_placed_fails_the_job(spark, length):
     with pytest.raises(PySparkException, match="1 to 10 tokens"):

@@ -3,7 +3,7 @@
 Pieces are dealt to partitions in order of length, so that each gets the same mix, and packed by best-fit
 decreasing. A partition that reaches its lower bound is certified and final. The others put their unfilled sequences
 into an exchange, which deals them to new partitions; each packs their pieces again and keeps the better packing.
-Only a number and a length per piece take part in this.
+Only a length and a few numbers per piece take part in this.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tunemart.execution import materialize, materialize_measured, ship_package
 from tunemart.llm.batches import bounds_of, cut_bytes, enumerate_runs, lists, map_texts, records
 from tunemart.llm.bins import best_fit_decreasing, lower_bound
+from tunemart.llm.spreading import struct_hash
 from tunemart.llm.vocabulary import load_vocabulary
 from tunemart.operators.joins import union_all
 from tunemart.operators.numbering import number_rows
@@ -24,7 +25,7 @@ PIECES_PER_PARTITION = 50_000
 EXCHANGES = 3
 
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-_PLACES = "_piece bigint, length bigint, sequence_id bigint, offset bigint, exchange boolean"
+_PLACES = "_piece bigint, rank bigint, length bigint, sequence_id bigint, offset bigint, certified boolean"
 
 
 def cut_documents(documents: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
@@ -53,64 +54,66 @@ def cut_documents(documents: DataFrame, vocabulary: str, capacity: int, end_id:
 def pack_pieces(
     pieces: DataFrame, capacity: int, partition_size: int = PIECES_PER_PARTITION, exchanges: int = EXCHANGES
 ) -> DataFrame:
-    """Add each piece's ``sequence_id``, and its ``offset`` there, replacing columns of these names.
+    """Add each piece's ``sequence_id``, its ``offset`` there and ``certified``, replacing columns of these names.
 
     `pieces` needs a ``length`` from 1 to `capacity`; any other fails the job. Repeated rows are placed each on its
-    own. There are at most `exchanges` exchanges, and they end with the first that saves no sequence.
+    own. There are at most `exchanges` exchanges, and they end with the first that saves no sequence. A sequence is
+    certified if it is full or its partition met the lower bound. A hash of the row breaks ties in length, so the
+    same rows give the same sequences under the same ids, however they are ordered or partitioned.
     """
     ship_package(pieces.sparkSession)
-    pieces, row = pieces.drop("sequence_id", "offset"), F.struct("*").alias("row")
+    pieces, row = pieces.drop("sequence_id", "offset", "certified"), F.struct("*").alias("row")
     refusal = F.raise_error(F.lit(f"a piece must have 1 to {capacity} tokens"))
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(refusal).cast("bigint")
-    numbered = materialize(pieces.select(F.monotonically_increasing_id().alias("_piece"), length.alias("length"), row))
-
-    # A sequence is named after its first piece, and at the outset every piece has one to itself.
-    alone = numbered.select("_piece", "length", F.col("_piece").alias("sequence_id")).where(F.col("length") < capacity)
-    ranked = number_rows(alone, "rank", ["length", "_piece"])
-    unsettled, deal, settled = ranked, F.col("rank"), []
-    piece_count = sequence_count = ranked.count()
+    wrapped = pieces.select(F.monotonically_increasing_id().alias("_piece"), length.alias("length"), row)
+    numbered = materialize(wrapped.withColumn("hash", struct_hash(wrapped, "row")))
+    ranked = number_rows(numbered.drop("row"), "rank", ["length", "hash", "_piece"]).drop("hash")
+
+    # A sequence is named by the rank of its first piece, and at the outset every piece has one to itself.
+    is_full = F.col("length") == capacity
+    alone = ranked.withColumns({"sequence_id": F.col("rank"), "offset": F.lit(0), "certified": is_full})
+    settled, unsettled, deal = [alone.where("certified")], alone.where("NOT certified"), F.col("rank")
+    piece_count = sequence_count = unsettled.count()
     for exchange in range(exchanges + 1):
         places, found = materialize_measured(
             _repack(unsettled, deal, -(-piece_count // partition_size) or 1, capacity),
             sequences=F.count_if(F.col("offset") == 0),
-            open_pieces=F.count_if("exchange"),
-            open_sequences=F.count_if(F.col("exchange") & (F.col("offset") == 0)),
+            open_pieces=F.count_if(~F.col("certified")),
+            open_sequences=F.count_if(~F.col("certified") & (F.col("offset") == 0)),
         )
         if exchange == exchanges or not found["open_pieces"] or exchange and found["sequences"] == sequence_count:
             break
-        settled.append(places.where("NOT exchange"))
-        unsettled, deal = places.where("exchange"), F.xxhash64("sequence_id", F.lit(exchange))
+        settled.append(places.where("certified"))
+        unsettled, deal = places.where("NOT certified"), F.xxhash64("sequence_id", F.lit(exchange))
         piece_count, sequence_count = found["open_pieces"], found["open_sequences"]
 
-    return numbered.join(union_all([*settled, places]), "_piece", "left").select(
-        "row.*",
-        F.coalesce("sequence_id", "_piece").alias("sequence_id"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
-    )
+    return numbered.join(union_all([*settled, places]), "_piece").select("row.*", "sequence_id", "offset", "certified")
 
 
 def _repack(pieces: DataFrame, deal: Column, partitions: int, capacity: int) -> DataFrame:
     """Deal whole sequences to `partitions`, and pack each anew unless that would take more sequences."""
 
     def repack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("_piece", "ascending")])
-        piece, length, before = (table[name].to_numpy() for name in ("_piece", "length", "sequence_id"))
+        table = table.sort_by([("length", "descending"), ("rank", "ascending")])
+        rank, length, before = (table[name].to_numpy() for name in ("rank", "length", "sequence_id"))
         bins = min(best_fit_decreasing(length, capacity), np.unique(before, return_inverse=True)[1], key=np.max)
-        has_gap = bins.max() + 1 > lower_bound(np.bincount(length), capacity)
+        meets_bound = bins.max() + 1 == lower_bound(np.bincount(length), capacity)
 
         order = np.argsort(bins, kind="stable")
-        piece, length, bins = piece[order], length[order], bins[order]
+        rank, length, bins = rank[order], length[order], bins[order]
         firsts, starts = bounds_of(np.bincount(bins)), bounds_of(length)
         places = {
-            "_piece": piece,
+            "_piece": table["_piece"].take(order),
+            "rank": rank,
             "length": length,
-            "sequence_id": piece[firsts[bins]],
+            "sequence_id": rank[firsts[bins]],
             "offset": starts[:-1] - starts[firsts[bins]],
-            "exchange": has_gap & (np.diff(starts[firsts]) < capacity)[bins],
+            "certified": meets_bound | (np.diff(starts[firsts]) == capacity)[bins],
         }
         return pa.table(places)
 
-    dealt = pieces.select("_piece", "length", "sequence_id", F.pmod(deal, partitions).cast("int").alias("partition"))
+    partition = F.pmod(deal, partitions).cast("int").alias("partition")
+    dealt = pieces.select("_piece", "rank", "length", "sequence_id", partition)
     return dealt.repartitionById(partitions, "partition").groupBy("partition").applyInArrow(repack, _PLACES)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.execution import materialize, materialize_measured
-from tunemart.llm.spreading import repeat_rows, with_offsets
+from tunemart.llm.spreading import repeat_rows, struct_hash, with_offsets
 from tunemart.operators.joins import skew_join
 
 BUCKET_BYTES = 16 << 20
@@ -37,9 +37,7 @@ def shuffle_into_shards(
         raise ValueError("there must be at least one shard")
     row = F.struct("*").dropFields("shard", "slot")
     wrapped = records.select(row.alias("row"), size.alias("bytes"))
-    fields = [(F.col("row")[field.name], field.dataType.simpleString()) for field in wrapped.schema["row"].dataType]
-    values = [F.to_json(value) if "map<" in kind else value for value, kind in fields]
-    hashed = wrapped.select(F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)).alias("hash"), "row", "bytes")
+    hashed = wrapped.select(struct_hash(wrapped, "row", seed).alias("hash"), "row", "bytes")
     census, totals = materialize_measured(
         hashed.groupBy("hash").agg(F.count("*").alias("copies"), F.sum("bytes").alias("bytes")),
         records=F.sum("copies"),

@@ -1,13 +1,20 @@
-"""Prefix sums and row repetition that do not depend on one task."""
+"""Row hashes, prefix sums and row repetition that depend neither on one task nor on partitioning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE_BITS = 12
 
 
+def struct_hash(rows: DataFrame, name: str, seed: int = 0) -> Column:
+    """A hash of all values in the struct column `name`. Unlike Spark's own, it takes maps and minds which are null."""
+    fields = [(F.col(name)[field.name], field.dataType.simpleString()) for field in rows.schema[name].dataType]
+    values = [F.to_json(value) if "map<" in kind else value for value, kind in fields]
+    return F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
+
+
 def with_offsets(sizes: DataFrame, index: str, size: str, name: str) -> DataFrame:
     """Add as `name` the sum of `size` over the rows with a smaller `index`, which counts the rows from 0.
 
