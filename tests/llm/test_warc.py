@@ -84,7 +84,8 @@ def test_a_lookup_reads_only_the_block_that_holds_its_key(spark, tmp_path):
 
 
 def test_a_revisit_names_its_response_and_an_altered_payload_is_noticed():
-    first, second = ({"page_id": number, "url": "http://a.org/", "date": "2024-01-01T00:00:00Z"} for number in (0, 1))
+    capture = {"url": "http://a.org/", "date": "2024-01-01T00:00:00Z", "key": "org,a)/"}
+    first, second = ({"page_id": number, **capture} for number in (0, 1))
     response, revisit = capture_record(first, None, b"same"), capture_record(second, first, b"same")
     record_id = gzip.decompress(response).split(b"WARC-Record-ID: ")[1].split()[0]
     assert b"WARC-Refers-To: " + record_id in gzip.decompress(revisit) and b"same" not in gzip.decompress(revisit)
@@ -93,6 +94,25 @@ def test_a_revisit_names_its_response_and_an_altered_payload_is_noticed():
         parse_capture(gzip_member(gzip.decompress(response).replace(b"same", b"sane")))
 
 
+def test_revisits_get_the_payloads_of_responses_under_any_url(spark, tmp_path):
+    # The addresses are made up for the test.
+    homes = [None, "", " http://b.example/x\r\ny ", "http://b.example/"]
+    copies = [(number, "http://a.example/", str(number % 4) * 1000) for number in range(8)]
+    copies += [(8, "http://a.example/", "small"), (None, "http://a.example/", "0" * 1000)]
+    originals = [(10 + number, url, str(number) * 1000) for number, url in enumerate(homes)] * 2
+    pages = spark.createDataFrame(copies + originals, "page_id bigint, url string, html string")
+    warc.write_archive(pages, folder := str(tmp_path))
+
+    captures = warc.read_captures(warc.find_urls(pages.where("page_id = 0"), folder), folder)
+    resolved = warc.resolve_revisits(captures, folder)
+    assert resolved.columns == captures.columns
+    found = rows(resolved, "page_id", "payload", "refers_to_url")
+    assert len(found) == len(copies)
+    assert {page_id: payload.decode() for page_id, payload, _ in found} == {page[0]: page[2] for page in copies}
+    referred = [url for page_id, _, url in found if page_id in range(4)]
+    assert referred == [None, "", "%20http://b.example/x%0D%0Ay%20", "http://b.example/"]
+
+
 def test_repeated_and_failed_attempts_spoil_no_file(spark, tmp_path):
     folder = TaskFolder(spark, str(tmp_path))
     for content in (b"one", b"one", b"another"):

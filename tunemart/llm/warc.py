@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tunemart.execution import ship_package, shuffle_partitions, staging_table
+from tunemart.execution import materialize, ship_package, shuffle_partitions, staging_table
 from tunemart.llm.capture_index import LINES_PER_BLOCK, search_index, write_index
 from tunemart.llm.files import TaskFolder, claim_folder
 from tunemart.llm.urls import url_key
@@ -43,6 +43,8 @@ _CAPTURES = pa.schema(
         "record_type": pa.string(),
         "refers_to": pa.int64(),
         "refers_to_url": pa.string(),
+        "refers_to_key": pa.string(),
+        "refers_to_date": pa.string(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "payload": pa.binary(),
@@ -74,9 +76,9 @@ def write_archive(
     in_utc = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
     date = F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    key = url_key(F.col("url")).alias("key")
     rows = pages.select(
-        F.struct(F.col("page_id").cast("bigint").alias("page_id"), "url", date).alias("page"),
-        url_key(F.col("url")).alias("key"),
+        F.struct(F.col("page_id").cast("bigint").alias("page_id"), "url", date, key).alias("page"),
         payload.alias("payload"),
         # Payloads with equal SHA-1 can be made at will, so it does not decide which are equal.
         F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256))).alias("content"),
@@ -95,8 +97,12 @@ def write_archive(
 
 def find_urls(urls: DataFrame, folder: str) -> DataFrame:
     """The index entries of all captures whose key is that of some ``url``. A null finds the captures without one."""
-    keys = urls.select(url_key(F.col("url")).alias("low")).distinct()
-    return search_index(keys.withColumn("high", F.concat("low", F.lit(" "))), f"{folder}/index")
+    return _find_keys(urls.select(url_key(F.col("url")).alias("key")), folder)
+
+
+def _find_keys(keys: DataFrame, folder: str) -> DataFrame:
+    lows = keys.select(F.col("key").alias("low")).distinct()
+    return search_index(lows.withColumn("high", F.concat("low", F.lit(" "))), f"{folder}/index")
 
 
 def find_domains(domains: DataFrame, folder: str) -> DataFrame:
@@ -112,7 +118,8 @@ def read_captures(entries: DataFrame, folder: str) -> DataFrame:
     """The record of each index entry, fetched by a range read.
 
     The columns are ``page_id``, ``url``, ``date``, ``record_type``, ``payload_bytes``, ``payload_digest`` (SHA-1) and
-    ``payload``. A revisit has no payload, but its response's id and URL as ``refers_to`` and ``refers_to_url``.
+    ``payload``. A revisit has no payload, but its response's id as ``refers_to``, and its URL, index key and time as
+    ``refers_to_url``, ``refers_to_key`` and ``refers_to_date``.
     """
     ship_package(entries.sparkSession)
     files = TaskFolder(entries.sparkSession, f"{folder}/warc")
@@ -135,6 +142,26 @@ def read_captures(entries: DataFrame, folder: str) -> DataFrame:
     return places.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_CAPTURES))
 
 
+def resolve_revisits(captures: DataFrame, folder: str) -> DataFrame:
+    """The rows of `read_captures`, each revisit with the ``payload`` of its response.
+
+    A response is found through the index and fetched once, however many of the captures revisit it.
+    """
+    stored = materialize(captures)
+    revisits = stored.where(F.col("record_type") == "revisit")
+    wanted = revisits.select(F.col("refers_to_key").alias("key"), F.col("refers_to_date").alias("date")).distinct()
+    entries = skew_join(_find_keys(wanted, folder), wanted, ["key", "date"], "left_semi")
+    link = ["refers_to", "payload_digest"]
+    responses = (
+        read_captures(entries, folder)
+        .where(F.col("record_type") == "response")
+        .select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload").alias("shared"))
+        .dropDuplicates(link)
+    )
+    resolved = skew_join(revisits, responses, link, "left").withColumn("payload", F.col("shared")).drop("shared")
+    return stored.where(F.col("record_type") != "revisit").unionByName(resolved)
+
+
 def _write_records(files: TaskFolder, records: Iterator[dict], file_bytes: int) -> Iterator[pa.RecordBatch]:
     """Write as many files as the records need, and give the index entries of each."""
     for serial, first in enumerate(records):
@@ -143,7 +170,7 @@ def _write_records(files: TaskFolder, records: Iterator[dict], file_bytes: int)
             archive.append(info_record(stem, first["page"]["date"]))
             for record in chain([first], records):
                 place = archive.append(capture_record(record["page"], record["original"], record["payload"]))
-                entries.append((record["key"], record["page"]["date"], *place))
+                entries.append((record["page"]["key"], record["page"]["date"], *place))
                 if archive.size >= file_bytes or len(entries) == RECORDS_PER_FILE:
                     break
         yield pa.record_batch([*zip(*entries), [archive.name] * len(entries)], _ENTRIES)

@@ -42,7 +42,7 @@ def info_record(stem: str, date: str) -> bytes:
 
 
 def capture_record(page: Mapping[str, Any], original: Mapping[str, Any] | None, payload: bytes) -> bytes:
-    """A response, or a revisit of the response for `original`. Both have a ``page_id``, ``url`` and ``date``."""
+    """A response, or a revisit of the response for `original`. Both have ``page_id``, ``url``, ``date`` and ``key``."""
     digest = hashlib.sha1(payload).digest()
     fields = {
         "WARC-Type": "revisit" if original else "response",
@@ -62,6 +62,7 @@ def capture_record(page: Mapping[str, Any], original: Mapping[str, Any] | None,
         "WARC-Refers-To-Target-URI": _header_url(original["url"]),
         "WARC-Refers-To-Date": original["date"],
         "WARC-Refers-To-Page-ID": original["page_id"],
+        "WARC-Refers-To-Index-Key": original["key"],
     }
     return _record(fields | reference, http)
 
@@ -78,11 +79,13 @@ def parse_capture(member: bytes) -> dict[str, Any]:
     page_id, refers_to = (fields.get(name) for name in ("warc-page-id", "warc-refers-to-page-id"))
     return {
         "page_id": page_id and int(page_id),
-        "url": None if fields["warc-target-uri"] == _NO_URL else fields["warc-target-uri"],
+        "url": _url(fields, "warc-target-uri"),
         "date": fields["warc-date"],
         "record_type": fields["warc-type"],
         "refers_to": refers_to and int(refers_to),
-        "refers_to_url": fields.get("warc-refers-to-target-uri"),
+        "refers_to_url": _url(fields, "warc-refers-to-target-uri"),
+        "refers_to_key": fields.get("warc-refers-to-index-key"),
+        "refers_to_date": fields.get("warc-refers-to-date"),
         "payload_bytes": size,
         "payload_digest": digest.hex(),
         "payload": payload if is_response else None,
@@ -103,6 +106,10 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value for name, _, value in lines}
 
 
+def _url(fields: Mapping[str, str], name: str) -> str | None:
+    return None if fields.get(name) == _NO_URL else fields.get(name)
+
+
 def _record_id(*identity: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity))}>"
 
