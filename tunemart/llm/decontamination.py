@@ -53,8 +53,10 @@ def _search(documents: DataFrame, row: Column, benchmark: DataFrame, tolerance:
         return documents.select(row.alias("row"), _matches(spark, blocks[0], tolerance))
 
     # Each pass ends before the next block is collected, and keeps only its matches.
-    numbered = materialize(documents.select(F.monotonically_increasing_id().alias("number"), row.alias("row"), "text"))
-    passes = (numbered.select("number", _matches(spark, block, tolerance)) for block in blocks)
+    with_text = row.withField("text", F.col("text")).alias("row")
+    numbered = materialize(documents.select(F.monotonically_increasing_id().alias("number"), with_text))
+    texts = numbered.select("number", "row.text")
+    passes = (texts.select("number", _matches(spark, block, tolerance)) for block in blocks)
     found = union_all(materialize(matches.select("number", F.inline("matches"))) for matches in passes)
     merged = found.groupBy("number", "item_id").agg(*(getattr(F, how)(name).alias(name) for name, how in _MERGED))
     listed = F.sort_array(F.collect_list(F.struct(*merged.drop("number")))).alias("matches")
