@@ -3,7 +3,7 @@
 Each stage takes all that the one before kept. Its result is written as Parquet and read again, so that no later
 failure repeats its work.
 
-    spark-submit corpus_pipeline.py DATA_DIR TARGET
+    spark-submit corpus_pipeline.py DATA_DIR TARGET [--resume]
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tunemart.llm.language_id import keep_languages
 from tunemart.llm.quality import keep_good_documents
 from tunemart.llm.simhash import drop_near_duplicates
 from tunemart.session import build_session
+from tunemart.sources.folders import SharedPath
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,17 +56,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the folder's documents, and return the result of the last.
 
-    Each stage writes a subfolder of `target`. Without one, the results last until the application ends.
+    Each stage writes a subfolder of `target`. Without one, the results last until the application ends. With `resume`,
+    the first stages that an earlier run on the same input finished there are not repeated. No folder is ever
+    replaced, so that of a half-written stage, and any after it, fails the run.
     """
     docs, folder = jobs.read_table(spark, sf_dir, "documents"), target or scratch_path(spark, "corpus")
     for name, stage in STAGES:
-        with scratch_block():
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        resume = resume and SharedPath(spark, f"{path}/_SUCCESS").exists()
+        if not resume:
+            with scratch_block():
+                stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -73,5 +78,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("target", help="a new folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished in target")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.target)
+    run(build_session(), arguments.data_dir, arguments.target, arguments.resume)

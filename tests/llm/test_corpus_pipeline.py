@@ -1,3 +1,6 @@
+import pytest
+from pyspark.errors import AnalysisException
+
 import corpus_pipeline
 from tests.llm.conftest import write_corpus
 from tests.llm.corpus import prose
@@ -34,5 +37,28 @@ def test_odd_rows_pass_through_all_stages(spark, odd_corpus, tmp_path):
     assert packed == clean and {None, 100, 107} <= packed and not {0, 1, 128, 2**62} & packed
 
 
+def test_a_resumed_run_repeats_no_finished_stage_and_replaces_nothing(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                raise OSError("the cluster is lost")
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(doc_id) for doc_id in range(3)])
+    data_dir = write_corpus(tmp_path, documents=[(doc_id, "text", "en") for doc_id in range(4)])
+    target = str(tmp_path / "stages")
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, data_dir, target)
+    assert rows(corpus_pipeline.run(spark, data_dir, target, resume=True), "doc_id") == [(3,)]
+    assert calls == [0, 1, 1, 2]
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, data_dir, target)
+
+
 def test_no_documents_give_no_sequences(spark, empty_corpus, tmp_path):
     assert not any(ids_by_stage(spark, empty_corpus, tmp_path))
