@@ -60,20 +60,8 @@ def near_duplicate_groups(
     returned, also with a null or repeated id; rows are never linked through their ids. ``component_id`` is null only
     if all ids of the group are. Other columns are ignored.
     """
-
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()])
-
-    marked = map_texts(documents.sparkSession, fingerprints, "bigint").alias("fingerprint")
-    rows = materialize(documents.select("doc_id", marked))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-
-    components = connected_components(link_fingerprints(distinct, distance, crowded))
-    linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    renamed = skew_join(linked, least, ["component"]).select("fingerprint", "component_id")
-    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-    named = distinct.join(renamed, "fingerprint", "left").select("fingerprint", component_id)
+    rows = materialize(_fingerprinted(documents, shingle_words))
+    named = _group_fingerprints(rows, distance, crowded).drop("doc_id")
     return skew_join(rows, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
@@ -85,8 +73,9 @@ def drop_near_duplicates(
     Among rows with equal ids a hash of the text decides, and of rows that agree in both any one stays.
     """
     key = F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    groups = near_duplicate_groups(documents.select(key.alias("doc_id"), "text"), shingle_words, distance)
-    winners = groups.select(F.col("component_id").alias("key")).distinct()
+    rows = _fingerprinted(documents.select(key.alias("doc_id"), "text"), shingle_words)
+    groups = _group_fingerprints(rows, distance, CROWDED_BUCKET)
+    winners = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
     # With the very type of the other side, down to nullability, the join can reuse the window's shuffle.
     keyed = documents.select(key.cast(winners.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     # Spark applies this limit before the shuffle as well, so a row repeated very often makes no hot key.
@@ -94,6 +83,24 @@ def drop_near_duplicates(
     return once.join(winners, "key", "left_semi").select("row.*")
 
 
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()])
+
+    return documents.select("doc_id", map_texts(documents.sparkSession, fingerprints, "bigint").alias("fingerprint"))
+
+
+def _group_fingerprints(rows: DataFrame, distance: int, crowded: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its least ``doc_id``, and as ``component_id`` the least of its group."""
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    components = connected_components(link_fingerprints(distinct, distance, crowded))
+    linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    renamed = skew_join(linked, least, ["component"]).select("fingerprint", "component_id")
+    component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+    return distinct.join(renamed, "fingerprint", "left").select("fingerprint", "doc_id", component_id)
+
+
 def link_fingerprints(distinct: DataFrame, distance: int, crowded: int = CROWDED_BUCKET) -> DataFrame:
     """Edges that connect two values of the column ``fingerprint`` exactly if a chain of links does."""
     ring = Ring(distance)
