@@ -9,7 +9,13 @@ from tests.llm.corpus import SCHEMA, SYLLABLES, in_order, prose
 from tests.support.compare import rows
 from tunemart.llm import jobs
 from tunemart.llm.byte_network import WIDTHS, WINDOW_BYTES, ByteNetwork, train
-from tunemart.llm.language_id import fit_language_model, identify_languages, keep_languages
+from tunemart.llm.language_id import (
+    fit_language_model,
+    identify_languages,
+    keep_languages,
+    load_language_model,
+    save_language_model,
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +66,28 @@ def test_the_model_depends_neither_on_partitioning_nor_on_held_out_labels(labell
     assert first.languages == second.languages and np.array_equal(first.network.kernel, second.network.kernel)
 
 
+def test_a_text_with_a_third_of_all_rows_counts_once(spark, labelled, model):
+    copies = spark.range(100).select("id", F.lit(prose(3, 80, "de")), F.lit("de"), F.explode(F.lit([1, 2, 3, 4])))
+    flooded = fit_language_model(labelled.union(copies.drop("col")), sample_size=120)
+    assert np.array_equal(flooded.network.kernel, model.network.kernel)
+
+
+def test_unseen_scripts_are_rejected_but_may_be_quoted(spark, model):
+    # The sentences are made up for the test.
+    foreign = ["这是一个用于测试的句子。", "これは試験の文です。", "Αυτή είναι μια δοκιμή. ", "هذه جملة للاختبار ", "이것은 시험입니다. "]
+    quoting = prose(5).replace(". ", ". 東京 ").replace(", ", " — Αθήνα 🎵 ")
+    frame = spark.createDataFrame([(text,) for text in [quoting, *(text * 20 for text in foreign)]], "text string")
+    assert rows(keep_languages(frame, model)) == [(quoting,)]
+    assert all(lang in model.languages and score > 0 for lang, score in predict(model, *foreign))
+
+
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    texts = [prose(7, 5, lang) for lang in SYLLABLES]
+    for name, original in {"learned": model, "blank": replace(model, languages=(), network=None)}.items():
+        save_language_model(spark, original, str(tmp_path / name))
+        assert predict(load_language_model(spark, str(tmp_path / name)), *texts) == predict(original, *texts)
+
+
 def test_filtering_keeps_wanted_and_confident_rows_unchanged(spark, model):
     mixed = " ".join(prose(0, 200, lang)[:500] for lang in SYLLABLES)
     made = list(enumerate([prose(0), prose(0, language="ru"), mixed, "1234", None]))

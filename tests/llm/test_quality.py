@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import SCHEMA, in_order, library, prose
 from tests.support.compare import rows
 from tunemart.llm import jobs, repetition
-from tunemart.llm.fertility import fertility, main_scripts
+from tunemart.llm.fertility import fertility
 from tunemart.llm.quality import keep_good_documents, rate_documents
+from tunemart.llm.scripts import main_scripts
 from tunemart.llm.vocabulary import load_vocabulary, vocabulary_path
 
 PIECES = "piece_bpe_32k.model"

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import unicodedata
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tunemart.llm.batches import bounds_of, code_points, count_in_runs, enumerate_runs
+from tunemart.llm.batches import count_in_runs, enumerate_runs
 from tunemart.llm.vocabulary import Vocabulary
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 ENTROPY_WINDOW = 64
 
-# Scripts, as the Unicode names of their letters begin.
-SCRIPTS = (
-    *("NONE", "OTHER", "LATIN", "CYRILLIC", "GREEK", "ARMENIAN", "GEORGIAN", "HEBREW", "ARABIC", "ETHIOPIC"),
-    *("DEVANAGARI", "BENGALI", "TAMIL", "TELUGU", "THAI", "HANGUL", "HIRAGANA", "KATAKANA", "CJK"),
-)
-_NAMED_CODE_POINTS = 0x32000
-
 
 def fertility(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The `MEASURES` of each text as a row, all 0 without tokens, and a number that most of its near copies share.
@@ -62,22 +52,3 @@ def _window_entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     repeats = np.diff(firsts, append=len(at)) + 1
     entropy = np.log2(size) - np.bincount(window[firsts], repeats * np.log2(repeats), len(text)) / size
     return np.bincount(text, entropy, len(tokens)) / counts.clip(1)
-
-
-def main_scripts(texts: pa.Array) -> pa.Array:
-    """The script of most of each text's letters, or ``NONE``. A tie goes to the earlier of `SCRIPTS`."""
-    scripts = _script_table().take(code_points(texts), mode="clip")
-    bounds = bounds_of(pc.utf8_length(texts).to_numpy())
-    letters = np.zeros((len(SCRIPTS), len(texts)), np.int64)
-    for script in set(pc.unique(scripts).to_pylist()) - {0}:
-        letters[script] = count_in_runs(scripts == script, bounds)
-    return pa.array(SCRIPTS).take(letters.argmax(0))
-
-
-@cache
-def _script_table() -> np.ndarray:
-    numbers = {name: number for number, name in enumerate(SCRIPTS)}
-    table = np.zeros(_NAMED_CODE_POINTS + 1, np.uint8)
-    for letter in filter(str.isalpha, map(chr, range(_NAMED_CODE_POINTS))):
-        table[ord(letter)] = numbers.get(unicodedata.name(letter, "").partition(" ")[0], numbers["OTHER"])
-    return table

@@ -1,11 +1,13 @@
 """Language identification by a byte convolutional network, trained on the corpus's own labels.
 
-Training takes a bounded sample in which all languages have the same share. The model has a few thousand weights, and
-is applied to every byte of every text where the text is read, without a shuffle.
+Training takes a bounded sample in which all languages have the same share, and copies of a text count once. One more
+class stands for the scripts that the sample lacks, since a softmax would else be sure of some language for any text.
+The model has a few thousand weights, and is applied to every byte of every text where it is read, without a shuffle.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -15,17 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.llm.batches import flat_bytes, map_texts, records
+from tunemart.llm.batches import bounds_of, flat_bytes, map_texts, records
 from tunemart.llm.byte_network import ByteNetwork, train
+from tunemart.llm.scripts import SCRIPTS, gibberish, main_scripts
+from tunemart.sources.folders import SharedPath
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 8000
 EXCERPT_BYTES = 2048
-STEPS_PER_LANGUAGE = 75
+STEPS_PER_CLASS = 75
 MAX_LANGUAGES = 1000
 MIN_SCORE = 0.4
 
 _LETTER = r"\p{L}"
+_LEAST_SCORE = 1e-5
+_EXCERPTS_PER_FOREIGN_TEXT, _FOREIGN_CHARS = 8, 128
+_QUOTED_SHARE, _QUOTATION_BYTES = 0.08, 12
 
 
 @dataclass(frozen=True)
@@ -39,38 +46,75 @@ class LanguageModel:
         known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         scores = np.zeros((len(texts), 1 + len(self.languages)))
         if self.network:
-            scores[:, 1:] = self.network.classify(*flat_bytes(texts)) * known[:, None]
+            learned = self.network.classify(*flat_bytes(texts))[:, : len(self.languages)]
+            scores[:, 1:] = learned.clip(_LEAST_SCORE) * known[:, None]
         names = pa.array([UNDETERMINED, *self.languages])
         return records(lang_pred=names.take(scores.argmax(1)), score=scores.max(1).round(5).clip(0, 1))
 
 
 def fit_language_model(labelled: DataFrame, sample_size: int = SAMPLE_DOCUMENTS, seed: int = 0) -> LanguageModel:
-    """Learn the ``lang`` of a ``text`` from one excerpt each of at most `sample_size` rows.
+    """Learn the ``lang`` of a ``text`` from one excerpt each of at most `sample_size` distinct texts.
 
-    Rows without a language or without a letter are ignored. Rows and excerpts are chosen by hashes of ``doc_id`` and
-    ``text``, so that the model does not depend on how the table is partitioned.
+    Rows without a language or without a letter are ignored, as are other columns. Texts and excerpts are chosen by
+    hashes, so the model depends neither on how the table is partitioned nor on how often a text is repeated.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    rows = usable.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("hash"), F.col("lang").cast("string"), "text")
-    counts = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    rows = usable.select(F.xxhash64(F.lit(seed), "text").alias("hash"), F.col("lang").cast("string"), "text")
+    counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("hash")).take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     if not counts:
         return LanguageModel((), None)
 
-    # About the row's rank among those of its language, in random order.
+    # About the text's rank among those of its language, in random order.
     language_size = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
     rank = (F.shiftrightunsigned("hash", 11) / 2**53 * language_size).alias("rank")
     offset = F.pmod("hash", F.greatest(F.octet_length("text") - EXCERPT_BYTES + 1, F.lit(1))).cast("int")
     excerpt = F.substring(F.col("text").cast("binary"), offset + 1, EXCERPT_BYTES).alias("excerpt")
     drawn = rows.select(rank, "lang", excerpt).where(F.col("rank") < sample_size / len(counts))
-    sample = drawn.orderBy("rank", "lang").limit(sample_size).toArrow()
+    sample = drawn.distinct().orderBy("rank", "lang").limit(sample_size).toArrow()
     if not len(sample):
         return LanguageModel((), None)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    data, bounds = flat_bytes(sample["excerpt"].cast(pa.large_binary()).combine_chunks())
-    return LanguageModel(tuple(languages), train(data, bounds, labels, STEPS_PER_LANGUAGE * len(languages), seed))
+    examples = _with_foreign_class(sample["excerpt"].cast(pa.large_binary()).combine_chunks(), labels, seed)
+    return LanguageModel(tuple(languages), train(*examples, STEPS_PER_CLASS * (len(languages) + 1), seed))
+
+
+def _with_foreign_class(excerpts: pa.Array, labels: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes, bounds and labels of `excerpts`, followed by a last class of gibberish in the scripts they lack.
+
+    Scraps of it are also strewn over the excerpts, or max pooling would let one quoted name make a window foreign.
+    """
+    data, bounds = flat_bytes(excerpts)
+    texts = pa.array([excerpt.decode(errors="ignore") for excerpt in excerpts.to_pylist()], pa.large_string())
+    lacking = sorted(set(SCRIPTS) - {"NONE", *main_scripts(texts).to_pylist()})
+    if not lacking:
+        return data, bounds, labels
+
+    random = np.random.default_rng(seed)
+    chosen = np.resize(lacking, len(labels) // _EXCERPTS_PER_FOREIGN_TEXT + 1)
+    foreign = [gibberish(script, _FOREIGN_CHARS, random).encode() for script in chosen]
+    noise = np.frombuffer(b"".join(foreign), np.uint8)
+    quoted = np.repeat(random.random(len(data) // _QUOTATION_BYTES + 1) < _QUOTED_SHARE, _QUOTATION_BYTES)
+    return (
+        np.append(np.where(quoted[: len(data)], np.resize(noise, len(data)), data), noise),
+        bounds_of([*np.diff(bounds), *map(len, foreign)]),
+        np.append(labels, np.full(len(foreign), labels.max() + 1)),
+    )
+
+
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write `model` as JSON into the new file `path`, to be applied later to texts without labels."""
+    weights = model.network and {name: values.tolist() for name, values in vars(model.network).items()}
+    SharedPath(spark, path).create(json.dumps({"languages": model.languages, "weights": weights}).encode())
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that `save_language_model` wrote, which gives the very same predictions."""
+    saved = json.loads(SharedPath(spark, path).read_text())
+    weights = {name: np.array(values, np.float32) for name, values in (saved["weights"] or {}).items()}
+    return LanguageModel(tuple(saved["languages"]), ByteNetwork(**weights) if weights else None)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -81,8 +125,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, replacing columns of these names.
 
     The score is the language's mean probability over the text's windows, so for a mixed text it is about that
-    language's share. A tie goes to the language that sorts first. A text that is null or has no letter gets ``und``
-    and 0, as does every text if the model had nothing to learn from.
+    language's share. A text in a script that the model never saw gets a learned language with a low score. A tie goes
+    to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as does every text if
+    the model had nothing to learn from.
     """
     rows, found = documents.drop("lang_pred", "score"), _prediction(documents.sparkSession, model)
     return rows.select(F.struct("*").alias("row"), found).select("row.*", "found.*")

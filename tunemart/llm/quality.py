@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tunemart.execution import materialize
 from tunemart.llm import fertility, repetition
 from tunemart.llm.batches import lists, map_texts, records
+from tunemart.llm.scripts import main_scripts
 from tunemart.llm.vocabulary import load_vocabulary
 from tunemart.operators.joins import skew_join
 
@@ -76,7 +77,7 @@ def _rate(
         values = np.hstack(measures).round(3)
         return records(
             **repetition.word_measures(texts),
-            script=fertility.main_scripts(texts),
+            script=main_scripts(texts),
             family=families[0],
             fertility=lists(values.ravel(), np.arange(len(texts) + 1) * values.shape[1]),
         )
