@@ -3,7 +3,7 @@
 Each stage takes all that the one before kept. Its result is written as Parquet and read again, so that no later
 failure repeats its work.
 
-    spark-submit corpus_pipeline.py DATA_DIR TARGET [--resume]
+    spark-submit corpus_pipeline.py DATA_DIR TARGET [--resume] [--shards N]
 """
 
 from __future__ import annotations
@@ -74,10 +74,19 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None, resume: boo
     return docs
 
 
+def export_sequences(spark: SparkSession, target: str, shards: int) -> DataFrame:
+    """Write what a finished run packed in `target` as shuffled shards of ids, into its new folder ``sequences``."""
+    kept, plan = (spark.read.parquet(f"{target}/{name}") for name, _ in STAGES[-2:])
+    return jobs.write_sequences(kept, plan, f"{target}/sequences", shards)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("target", help="a new folder for the result of each stage")
     parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished in target")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.target, arguments.resume)
+    parser.add_argument("--shards", type=int, help="also write the token sequences, shuffled into so many shards")
+    arguments, session = parser.parse_args(), build_session()
+    run(session, arguments.data_dir, arguments.target, arguments.resume)
+    if arguments.shards:
+        export_sequences(session, arguments.target, arguments.shards)

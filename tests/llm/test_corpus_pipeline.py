@@ -1,9 +1,11 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm.conftest import write_corpus
-from tests.llm.corpus import prose
+from tests.llm.corpus import library, packed, prose
 from tests.support.compare import rows
 from tunemart.llm import jobs
 
@@ -33,8 +35,23 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
 
 
 def test_odd_rows_pass_through_all_stages(spark, odd_corpus, tmp_path):
-    *_, clean, packed = ids_by_stage(spark, odd_corpus, tmp_path)
-    assert packed == clean and {None, 100, 107} <= packed and not {0, 1, 128, 2**62} & packed
+    *_, clean, placed = ids_by_stage(spark, odd_corpus, tmp_path)
+    assert placed == clean and {None, 100, 107} <= placed and not {0, 1, 128, 2**62} & placed
+
+
+def test_exported_sequences_hold_every_token_where_the_plan_puts_it(spark, tmp_path):
+    texts = {number: prose(number, 40 + 150 * number) for number in range(6)} | {None: None}
+    kept, placed = (str(tmp_path / name) for name, _ in corpus_pipeline.STAGES[-2:])
+    spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").coalesce(1).write.parquet(kept)
+    jobs.packing_plan(spark.read.parquet(kept)).write.parquet(placed)
+
+    expected, plan = defaultdict(bytes), spark.read.parquet(placed)
+    for sequence, _, doc_id, start, length in rows(plan, "sequence_id", "offset", "doc_id", "start", "length"):
+        ids = [*library(jobs.BYTE_VOCABULARY)(texts[doc_id] or ""), jobs.END_ID]
+        expected[sequence] += packed(ids[start : start + length])
+    shards = corpus_pipeline.export_sequences(spark, str(tmp_path), 3)
+    assert rows(shards, "sequence_id", "ids") == sorted(expected.items())
+    assert set(rows(shards, "shard")) == {(0,), (1,), (2,)}
 
 
 def test_a_resumed_run_repeats_no_finished_stage_and_replaces_nothing(spark, tmp_path, monkeypatch):

@@ -12,7 +12,7 @@ from tests.llm.corpus import ids_crc32, in_order, library, packed, prose
 from tests.support.compare import rows
 from tunemart.llm import jobs
 from tunemart.llm.bins import best_fit_decreasing, lower_bound
-from tunemart.llm.packing import cut_documents, fewest_sequences, join_sequences, pack_pieces
+from tunemart.llm.packing import attach_ids, cut_documents, fewest_sequences, join_sequences, pack_pieces
 from tunemart.llm.vocabulary import vocabulary_path
 
 
@@ -99,6 +99,15 @@ def test_a_piece_that_cannot_be_placed_fails_the_job(spark, length):
         pack_pieces(spark.createDataFrame([(length,)], "length int"), 10)
 
 
+def test_a_plan_takes_its_ids_only_from_the_pieces_that_were_packed(spark):
+    made = [(None, 0, 1, packed([5])), (None, 0, 1, packed([5])), (1, 0, 1, packed([6])), (1, 0, 1, packed([7]))]
+    pieces = spark.createDataFrame(made, "doc_id bigint, piece int, length bigint, ids binary")
+    plan = pieces.selectExpr("doc_id", "piece", "length", "crc32(ids) AS ids_crc32", "'clash' AS key")
+    assert rows(attach_ids(plan, pieces), *pieces.columns) == made
+    with pytest.raises(PySparkException, match="not those that were packed"):
+        attach_ids(plan, pieces.dropna()).collect()
+
+
 def test_sequences_hold_the_ids_of_their_documents(spark):
     texts = [prose(number, 1 + number) for number in range(12)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")

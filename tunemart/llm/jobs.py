@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.execution import scratch_path
+from tunemart.execution import materialize, scratch_block, scratch_path
 from tunemart.llm import decontamination, fertility, language_id, packing, quality, sharding, simhash, token_files, warc
 from tunemart.llm.token_counts import count_tokens
 from tunemart.llm.vocabulary import vocabulary_path
@@ -57,10 +57,20 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def _pieces(documents: DataFrame) -> DataFrame:
+    return packing.cut_documents(documents, vocabulary_path(BYTE_VOCABULARY), SEQUENCE_TOKENS, END_ID)
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum in place of its ids."""
-    pieces = packing.cut_documents(documents, vocabulary_path(BYTE_VOCABULARY), SEQUENCE_TOKENS, END_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack_pieces(_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def write_sequences(documents: DataFrame, plan: DataFrame, folder: str, shards: int = SHARDS) -> DataFrame:
+    """Fill the `packing_plan` of `documents` with token ids, and write the sequences as shuffled shards."""
+    with scratch_block():
+        sequences = materialize(packing.join_sequences(packing.attach_ids(plan, _pieces(documents))))
+        return sharding.write_shards(sequences, folder, shards, F.length("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tunemart.llm.batches import bounds_of, cut_bytes, enumerate_runs, lists, ma
 from tunemart.llm.bins import best_fit_decreasing, lower_bound
 from tunemart.llm.spreading import struct_hash
 from tunemart.llm.vocabulary import load_vocabulary
-from tunemart.operators.joins import union_all
+from tunemart.operators.joins import skew_join, union_all
 from tunemart.operators.numbering import number_rows
 
 PIECES_PER_PARTITION = 50_000
@@ -117,6 +117,22 @@ def _repack(pieces: DataFrame, deal: Column, partitions: int, capacity: int) ->
     return dealt.repartitionById(partitions, "partition").groupBy("partition").applyInArrow(repack, _PLACES)
 
 
+def attach_ids(plan: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Give each row of a packing that kept only ``ids_crc32`` the ``ids`` of its piece from `cut_documents`.
+
+    Null ids match each other, repeated pieces multiply no row, and a column ``ids`` is replaced. A planned piece that
+    is missing or has changed fails the job, since its sequence would have a hole.
+    """
+
+    def key(checksum: Column) -> Column:
+        return F.struct("doc_id", "piece", "length", checksum.alias("ids_crc32")).alias("key")
+
+    distinct = pieces.select(key(F.crc32("ids")), "ids").dropDuplicates(["key"])
+    planned = plan.drop("ids").select(key(F.col("ids_crc32")), F.struct("*").alias("row"))
+    ids = F.coalesce("ids", F.raise_error(F.lit("the documents are not those that were packed")))
+    return skew_join(planned, distinct, ["key"], "left").select("row.*", ids.alias("ids"))
+
+
 def join_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
