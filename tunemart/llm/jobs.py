@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunemart.execution import materialize, scratch_block, scratch_path
 from tunemart.llm import decontamination, fertility, language_id, packing, quality, sharding, simhash, token_files, warc
 from tunemart.llm.token_counts import count_tokens
+from tunemart.llm.url_filters import judge_captures
 from tunemart.llm.vocabulary import vocabulary_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -41,6 +42,12 @@ def archive_pages(spark: SparkSession, data_dir: str, target: str | None = None)
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each page by the entries of url_lists.parquet that were in force at the time in its column fetched_at."""
+    captures = read_table(spark, data_dir, "pages").select("page_id", "url", "fetched_at")
+    return judge_captures(captures, read_table(spark, data_dir, "url_lists"))
+
+
 def is_held_out() -> Column:
     """True for a quarter of the documents, whose labels no model learns from; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
