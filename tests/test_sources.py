@@ -1,3 +1,4 @@
+import gzip
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -49,6 +50,17 @@ def test_every_listed_log_file_is_read(spark, tmp_path):
     assert rows(files.read_lines(spark, root)) == expected
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7])
+def test_tasks_share_a_large_file_that_spark_overlooks(spark, tmp_path, split_bytes):
+    content = b"first\r\n\n\r\r\n" + "é".encode() * 20 + b"\rx\ny\r\nlast\n"
+    (tmp_path / "_a.json").write_bytes(content)
+    (tmp_path / "_a.json.gz").write_bytes(gzip.compress(content))
+    scanned = files.scan_listed_lines(files.overlooked_files(spark, str(tmp_path), "*"), str(tmp_path), split_bytes)
+    lines = list(enumerate(content.decode().splitlines(), 1))
+    assert rows(files.number_lines(scanned)) == [(path, *line) for path in ("_a.json", "_a.json.gz") for line in lines]
+    assert len(set(rows(scanned.where("file_path = '_a.json'").selectExpr("spark_partition_id()")))) > 1
+
+
 def test_a_flat_folder_is_listed_in_pieces(spark, tmp_path):
     for number in range(2 * files.ROWS_PER_BATCH + 1):
         (tmp_path / f"{number}.json").touch()

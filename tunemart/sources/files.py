@@ -12,6 +12,7 @@ import codecs
 import io
 import os
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from fnmatch import translate
 from itertools import islice
@@ -30,9 +31,13 @@ from tunemart.sources.inputs import read_input
 
 FILES_PER_BATCH = 256
 ROWS_PER_BATCH = 10_000
+SPLIT_BYTES = 128 * 2**20
+READ_BYTES = 2**20
 # Enough for the line offsets of millions of splits, whose broadcast spares all raw text a shuffle.
 MAX_BROADCAST_BYTES = 200 * 2**20
 
+# The endings of files that Arrow decompresses.
+_COMPRESSED = (".bz2", ".gz", ".lz4", ".zst")
 # A path that Spark's file sources skip.
 _OVERLOOKED = r"(^|/)(\.|_[^/=]*\z|_(?!(common_)?metadata)[^/=]*/|[^/]*\._COPYING_(/|\z))"
 
@@ -136,28 +141,52 @@ def overlooked_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     return list_tree(spark, root).where(wanted & path.rlike(_OVERLOOKED)).select(path)
 
 
-def read_listed_lines(files: DataFrame, root: str) -> DataFrame:
-    """The numbered lines of each ``file_path`` below `root`. One task reads a whole file, a batch at a time."""
-    address = arrow_address(files.sparkSession, root)
+def scan_listed_lines(files: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like `scan_lines`, for each ``file_path`` below `root`. Tasks share a large file unless it is compressed."""
+    address, tasks = arrow_address(files.sparkSession, root), files.sparkSession.sparkContext.defaultParallelism
     ship_package(files.sparkSession)
 
-    def lines_of(path: str) -> Iterator[tuple[str, int, bytes]]:
+    def split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = fs.FileSystem.from_uri(address)
-        # Latin-1 keeps every byte, and lines end where they do for Spark: at LF, CR or both.
-        with io.TextIOWrapper(filesystem.open_input_stream(f"{base}/{path}"), "latin-1") as stream:
-            for line_no, line in enumerate(stream, 1):
-                raw = line.removesuffix("\n").encode("latin-1")
-                yield path, line_no, raw.removeprefix(codecs.BOM_UTF8) if line_no == 1 else raw
+        paths = (path for batch in batches for path in batch["file_path"])
+        splits = ((path, *ends) for path in paths for ends in _splits(filesystem, f"{base}/{path}", split_bytes))
+        return _frames(splits, ["file_path", "start", "end"])
 
-    def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lines = (line for batch in batches for path in batch["file_path"] for line in lines_of(path))
-        return _frames(lines, ["file_path", "line_no", "line"])
+    def read_splits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = fs.FileSystem.from_uri(address)
+        lines = (
+            (path, start, line)
+            for batch in batches
+            for path, start, end in batch.itertuples(index=False)
+            for line in _split_lines(filesystem, f"{base}/{path}", start, end)
+        )
+        return _frames(lines, ["file_path", "split_start", "line"])
 
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    lines = spread.mapInPandas(read_files, "file_path string, line_no bigint, line binary")
+    splits = files.repartition(tasks).mapInPandas(split_files, "file_path string, start bigint, end bigint")
+    lines = splits.repartition(tasks).mapInPandas(read_splits, "file_path string, split_start bigint, line binary")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
+def _splits(filesystem: fs.FileSystem, path: str, split_bytes: int) -> Iterable[tuple[int, int]]:
+    if path.endswith(_COMPRESSED):
+        return [(0, sys.maxsize)]
+    return ((start, start + split_bytes) for start in range(0, filesystem.get_file_info(path).size, split_bytes))
+
+
+def _split_lines(filesystem: fs.FileSystem, path: str, start: int, end: int) -> Iterator[bytes]:
+    """The lines that begin after byte `start` and no later than at `end`. The first split also has the first line."""
+    source = filesystem.open_input_file(path) if start else filesystem.open_input_stream(path)
+    if start:
+        source.seek(start)
+    # Latin-1 keeps every byte, and lines end where they do for Spark: at LF, CR or both.
+    with io.TextIOWrapper(io.BufferedReader(source, READ_BYTES), "latin-1", newline="") as stream:
+        position = start + len(stream.readline()) if start else 0
+        while position <= end and (line := stream.readline()):
+            raw = line.rstrip("\r\n").encode("latin-1")
+            yield raw if position else raw.removeprefix(codecs.BOM_UTF8)
+            position += len(line)
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Give lines straight from `scan_lines` their ``line_no``, from 1 in each file.
 
@@ -181,8 +210,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
     """Each line of the matching files below `root` as one row: ``file_path``, ``line_no`` and ``line``."""
-    overlooked = read_listed_lines(overlooked_files(spark, root, pattern), root)
-    return number_lines(scan_lines(spark, root, pattern)).unionByName(overlooked)
+    overlooked = scan_listed_lines(overlooked_files(spark, root, pattern), root)
+    return number_lines(scan_lines(spark, root, pattern).unionByName(overlooked))
 
 
 def describe_json_files(files: DataFrame) -> DataFrame:

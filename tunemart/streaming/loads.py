@@ -18,7 +18,7 @@ from tunemart.plans.facts import MATCHED_COLUMNS, match_plays
 from tunemart.plans.layout import layout_of
 from tunemart.plans.publishing import merge_by_bucket
 from tunemart.plans.records import REJECTED_PLAYS, REJECTED_SONGS
-from tunemart.sources.files import number_lines, overlooked_files, read_listed_lines, scan_lines
+from tunemart.sources.files import number_lines, overlooked_files, scan_lines, scan_listed_lines
 from tunemart.sources.inputs import read_input, read_unparsed
 from tunemart.sources.warehouse import COMPACT, Draft, Layout, Warehouse
 from tunemart.staging.logs import log_stager
@@ -53,7 +53,7 @@ def stage_new_files(root: str, stager: Stager, warehouse: Warehouse, files_per_b
         paths = overlooked_files(warehouse.spark, root, "*.json")
         unseen = absent_from(paths, draft.read_or_empty(ledger, paths), ["file_path"])
         if not unseen.isEmpty():
-            _stage_batch(stager, read_listed_lines(draft.append(ledger, unseen, COMPACT), root), draft)
+            _stage_batch(stager, number_lines(scan_listed_lines(draft.append(ledger, unseen, COMPACT), root)), draft)
             draft.commit()
 
 
