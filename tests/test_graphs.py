@@ -6,6 +6,7 @@ import pytest
 from tests.support.compare import rows, run_sql
 from tunemart.analytics.affinity import song_pagerank, song_transitions
 from tunemart.equivalent_sql import equivalent_sql
+from tunemart.operators import communities
 from tunemart.operators.graphs import connected_components, follow_links, pagerank
 
 
@@ -41,6 +42,19 @@ def test_chains_and_cycles(spark):
     assert rows(follow_links(frame, ["scope"], "a", "b")) == sorted((*source, *walk(*source)) for source in links)
 
 
+def test_communities_are_the_same_from_member_counts_as_from_all_pairs(spark, monkeypatch):
+    # These sizes give weights that are powers of two, so that rounding breaks no tie.
+    rng = random.Random(0)
+    groups = [rng.sample(range(150), size) for size in [65, 33, 33, 17, 17, 9] + [5, 3, 2] * 12]
+    seats = [(node, number) for number, group in enumerate(groups) for node in group]
+    members = spark.createDataFrame(seats, "node bigint, group bigint")
+
+    from_pairs = rows(communities.communities(members))
+    monkeypatch.setattr(communities, "MAX_NARROW_SIZE", 4)
+    assert rows(communities.communities(members)) == from_pairs
+    assert len({community for _, community in from_pairs}) > 2
+
+
 def stationary(nodes, edges):
     index = {node: at for at, node in enumerate(nodes)}
     weights = np.zeros((len(nodes), len(nodes)))

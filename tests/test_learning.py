@@ -141,6 +141,12 @@ def test_planted_scenes_are_found_despite_a_session_that_holds_everyone(spark, t
     assert len(found) == 100 and all(scene[0] == artist[0] and size == 20 for artist, scene, size in found)
 
 
+def test_artists_heard_only_in_one_long_session_are_one_scene(spark, tmp_path):
+    facts = [fact(at, session_id=1, artist_id=f"{at:04}") for at in range(1000)]
+    found = rows(clusters.artist_communities(spark, write_data_folder(tmp_path, stored_songplays=facts)))
+    assert found == [(f"{at:04}", "0000", 1000) for at in range(1000)]
+
+
 @pytest.mark.parametrize("scenes", [40, 200])
 def test_the_data_decides_how_many_scenes_there_are(spark, tmp_path, scenes):
     rng = random.Random(0)

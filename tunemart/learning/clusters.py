@@ -21,7 +21,6 @@ from tunemart.sources.inputs import read_facts
 # The quarters of the day, from midnight.
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 RESTARTS = 3
-CIRCLE_SIZE = 16
 
 
 def with_cluster(
@@ -63,20 +62,11 @@ def artist_scenes(facts: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Every played artist with their ``scene``, named after its most heard artist, and the ``scene_size``.
 
     Scenes are the communities of a graph in which each session gives each of its artists one unit of weight,
-    shared among their companions. A long session is dealt at random into circles of about `CIRCLE_SIZE`, which
-    leaves the expected weights as they are and the number of edges linear. An artist who never shares a session
-    is a scene alone.
+    shared among all their companions, however long it is. An artist who never shares a session is a scene alone.
     """
-    visits = in_sessions(facts).select("artist_id", F.xxhash64(*SESSION).alias("session")).distinct()
+    visits = in_sessions(facts).select("artist_id", F.xxhash64(*SESSION).alias("group")).distinct()
     members = materialize(visits.withColumn("node", F.xxhash64("artist_id")))
-    circle = F.pmod(F.xxhash64("node", "session"), F.greatest(F.floor(F.col("count") / CIRCLE_SIZE), F.lit(1)))
-    seated = skew_join(members, members.groupBy("session").count(), ["session"])
-    seated = materialize(seated.select(F.xxhash64("session", circle).alias("circle"), "node"))
-    companions = seated.toDF("circle", "companion").join(seated.groupBy("circle").count(), "circle")
-    pairs = seated.join(companions, "circle").where("node < companion")
-    links = pairs.select("node", "companion", 1 / (F.col("count") - 1))
-
-    clustered = members.groupBy("artist_id", "node").count().join(communities(links, resolution), "node")
+    clustered = members.groupBy("artist_id", "node").count().join(communities(members, resolution), "node")
     scenes = clustered.groupBy("community").agg(
         F.min_by("artist_id", F.struct(-F.col("count"), "artist_id")).alias("scene"), F.count("*").alias("scene_size")
     )

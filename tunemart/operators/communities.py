@@ -1,15 +1,19 @@
-"""Communities of a weighted graph, by the Louvain method (Blondel et al., 2008) with all nodes moving at once.
+"""Communities of nodes that meet in groups, by the Louvain method (Blondel et al., 2008) with all moving at once.
 
 Nodes move to the neighbouring community that raises modularity most, until that no longer pays. The communities
 then become the nodes of a smaller graph, and so on. The graph alone decides how many there are, and since nodes
 move only along edges, no community spans parts that nothing connects.
+
+A group of n links every two of its members with weight 1 / (n - 1). Narrow groups are stored as those edges. Wide
+ones stay lists of members, and give the same weights from their number of members in each community.
 """
 
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.execution import iterate, materialize, materialize_measured
@@ -17,20 +21,32 @@ from tunemart.operators.joins import repeated_join, skew_join
 
 # Moving ends when two sweeps in a row have added less modularity than this.
 TOLERANCE = 0.002
+# Groups of up to this size are stored as edges. The weights are the same either way.
+MAX_NARROW_SIZE = 128
+
+
+class _Graph(NamedTuple):
+    """Edges in both directions, and any seats in wide groups. A ``node`` holds ``mass`` seats of a ``group``."""
 
+    edges: DataFrame
+    seats: DataFrame | None
 
-def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """The ``community`` of each ``node`` in `links`, which has two columns of numeric ids and one of weights.
 
-    A greater `resolution` gives smaller communities.
+def communities(members: DataFrame, resolution: float = 1.0) -> DataFrame:
+    """The ``community`` of each ``node`` that shares a ``group`` with another in `members`, whose rows are distinct.
+
+    Node ids are numeric. A greater `resolution` gives smaller communities.
     """
-    ends = links.toDF("node", "neighbour", "weight")
-    both_ways = ends.union(ends.select("neighbour", "node", "weight"))
-    graph, measured = materialize_measured(_summed(both_ways), volume=F.sum("weight"))
-    chance = resolution / (measured["volume"] or 1)
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    seats, measured = materialize_measured(
+        skew_join(members.select("node", "group"), sizes, ["group"]),
+        volume=F.count("*"),
+        wide=F.count_if(F.col("size") > MAX_NARROW_SIZE),
+    )
+    graph, chance = _graph(seats, measured["wide"] > 0), resolution / (measured["volume"] or 1)
 
     def merged(placed: DataFrame) -> DataFrame | None:
-        coarse = materialize(_contracted(graph, placed))
+        coarse = _contracted(graph, placed)
         joined = _move_nodes(coarse, _alone(coarse), chance).select("node", "community").toDF("community", "into")
         if joined.groupBy("into").count().where("count > 1").isEmpty():
             return None
@@ -41,22 +57,83 @@ def communities(links: DataFrame, resolution: float = 1.0) -> DataFrame:
     return _move_nodes(graph, coarsest, chance).select("node", "community")
 
 
+def _graph(seats: DataFrame, any_wide: bool) -> _Graph:
+    is_wide = F.col("size") > MAX_NARROW_SIZE
+    narrow = seats.where(~is_wide)
+    pairs = narrow.join(narrow.select("group", F.col("node").alias("neighbour")), "group").where("node != neighbour")
+    edges = materialize(_summed(pairs.withColumn("weight", 1 / (F.col("size") - 1))))
+    return _Graph(edges, _gathered(seats.where(is_wide).withColumn("mass", F.lit(1))) if any_wide else None)
+
+
 def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node", "neighbour").agg(F.round(F.sum("weight"), 9).alias("weight"))
 
 
-def _alone(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node"))
+def _gathered(seats: DataFrame) -> DataFrame:
+    """One row for each node and group, which tells whether that group is the node's ``widest``."""
+    seats = seats.groupBy("node", "group", "size").agg(F.sum("mass").alias("mass"))
+    widest = seats.groupBy("node").agg(F.max_by("group", F.struct("size", "group")).alias("widest"))
+    return materialize(skew_join(seats, widest, ["node"]).withColumn("widest", F.col("widest") == F.col("group")))
+
+
+def _alone(graph: _Graph) -> DataFrame:
+    weights = graph.edges.select("node", "weight")
+    if graph.seats is not None:
+        weights = weights.union(graph.seats.select("node", "mass"))
+    # Each membership weighs 1 in all, so degrees are whole numbers.
+    return weights.groupBy("node").agg(F.round(F.sum("weight")).alias("degree")).withColumn("community", F.col("node"))
+
+
+def _contracted(graph: _Graph, placed: DataFrame) -> _Graph:
+    def relabelled(rows: DataFrame, end: str) -> DataFrame:
+        labelled = skew_join(rows, placed.select(F.col("node").alias(end), "community"), [end])
+        return labelled.drop(end).withColumnRenamed("community", end)
+
+    edges = materialize(_summed(relabelled(relabelled(graph.edges, "node"), "neighbour")))
+    return _Graph(edges, None if graph.seats is None else _gathered(relabelled(graph.seats, "node")))
 
 
-def _contracted(graph: DataFrame, placed: DataFrame) -> DataFrame:
-    for end in ("node", "neighbour"):
-        labelled = skew_join(graph, placed.select(F.col("node").alias(end), "community"), [end])
-        graph = labelled.drop(end).withColumnRenamed("community", end)
-    return _summed(graph)
+def _pulls(
+    reached: DataFrame, seats: DataFrame | None, placed: DataFrame, volumes: DataFrame, rank: Column
+) -> DataFrame:
+    """The whole ``weight`` between each ``node`` and each ``community`` that could be its best.
 
+    `reached` holds the weights along edges. Of the communities that a node meets in its widest group alone, only
+    the `_contenders` can win, so the others need not be listed for every member.
+    """
+
+    def total(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("node", "community").agg(F.sum("weight").alias("weight"))
+
+    if seats is None:
+        return total(reached)
+    seated = skew_join(seats, placed.select("node", F.col("community").alias("home")), ["node"])
+    counts = materialize(seated.groupBy("group", F.col("home").alias("community")).agg(F.sum("mass").alias("members")))
+    own = F.when(F.col("community") == F.col("home"), F.col("mass")).otherwise(0)
+    pull = F.col("mass") * (F.col("members") - own) / (F.col("size") - 1)
+
+    widest = seated.where("widest")
+    by_others = skew_join(seated.where("NOT widest"), counts, ["group"]).select("node", "community", pull)
+    offered = skew_join(widest, _contenders(counts, volumes, rank), ["group"]).select("node", "community", F.lit(0.0))
+    options = skew_join(total(reached.union(by_others).union(offered)), widest, ["node"], "left")
+    weight = F.col("weight") + F.coalesce(pull, F.lit(0.0))
+    counted = skew_join(options, counts, ["group", "community"], "left")
+    return counted.select("node", "community", weight.alias("weight"))
+
+
+def _contenders(counts: DataFrame, volumes: DataFrame, rank: Column) -> DataFrame:
+    """Each group's communities that can be the best move for a member who meets them nowhere else.
 
-def _move_nodes(graph: DataFrame, placed: DataFrame, chance: float) -> DataFrame:
+    Those with equally many members pull equally, so the least volume wins: among all below any `rank`, or among
+    all but the member's own.
+    """
+    by_volume = Window.partitionBy("group", "members").orderBy("volume", F.desc("community"))
+    can_win = (rank == F.min(rank).over(by_volume)) | (F.row_number().over(by_volume) <= 2)
+    marked = skew_join(counts, volumes, ["community"]).withColumn("can_win", can_win)
+    return marked.where("can_win").select("group", "community")
+
+
+def _move_nodes(graph: _Graph, placed: DataFrame, chance: float) -> DataFrame:
     """Improve a placement (``node``, ``degree``, ``community``). Degrees times `chance` give an expected weight.
 
     Two nodes that moved at once could swap for ever. So each sweep ranks the communities at random, and nodes
@@ -65,13 +142,13 @@ def _move_nodes(graph: DataFrame, placed: DataFrame, chance: float) -> DataFrame
     sweeps, scores = count(), []
 
     def sweep(placed: DataFrame) -> DataFrame:
+        stays, seed = F.col("community") == F.col("home"), F.lit(str(next(sweeps)))
         reached = join_edges(placed).select(F.col("neighbour").alias("node"), "community", "weight")
-        pulls = reached.groupBy("node", "community").agg(F.sum("weight").alias("weight"))
         volumes = placed.groupBy("community").agg(F.sum("degree").alias("volume"))
+        pulls = _pulls(reached, graph.seats, placed, volumes, F.xxhash64("community", seed))
         homes = placed.withColumnRenamed("community", "home")
         options = skew_join(skew_join(pulls, volumes, ["community"]), homes, ["node"])
 
-        stays, seed = F.col("community") == F.col("home"), F.lit(str(next(sweeps)))
         others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
         score = F.round(F.col("weight") - F.col("degree") * others * chance, 9)
         allowed = F.xxhash64("community", seed) <= F.xxhash64("home", seed)
@@ -91,5 +168,5 @@ def _move_nodes(graph: DataFrame, placed: DataFrame, chance: float) -> DataFrame
 
     # A loop without weight makes staying one of every node's options.
     loops = placed.select("node", "node", F.lit(0.0))
-    with repeated_join(graph.where("node != neighbour").union(loops), "node") as join_edges:
+    with repeated_join(graph.edges.where("node != neighbour").union(loops), "node") as join_edges:
         return iterate(sweep(placed), step).select("node", "degree", F.col("present").alias("community"))
