@@ -83,6 +83,17 @@ def test_mass_copies_of_junk_do_not_become_the_norm(spark):
     assert rows(kept) == clean
 
 
+def test_symbol_junk_is_rejected_in_each_language_of_the_sample(spark, sample_dir):
+    is_junk = F.regexp_count("text", F.lit("[#*$%&|<>]")) > 0.04 * F.length("text")
+    kinds = jobs.read_table(spark, sample_dir, "documents").select("doc_id", "lang", is_junk.alias("junk"))
+    passed = jobs.rate_quality(spark, sample_dir).where("NOT base_failed")
+    rated = rows(passed.join(kinds, "doc_id"), *kinds.columns, "kept")
+    missed = Counter(lang for _, lang, junk, kept in rated if junk and kept)
+    # Clean Spanish has the lowest entropy and the widest spread, so some junk lies within its band.
+    assert missed <= Counter(es=1) and {lang for _, lang, junk, _ in rated if junk} == {"de", "en", "es", "fr"}
+    assert all(kept for *_, junk, kept in rated if not junk)
+
+
 def test_the_bands_agree_with_the_quality_labels_of_the_sample(spark, sample_dir):
     rated = jobs.rate_quality(spark, sample_dir).where("NOT base_failed")
     labelled = rated.join(jobs.read_table(spark, sample_dir, "labels"), "doc_id")

@@ -34,7 +34,8 @@ class Rules:
 
     min_words, max_repeat_percent: the base rules, on all words and on those in repeated windows of three.
     deviations: a band reaches this many robust standard deviations to either side of the median.
-    least_reach: and at least this far, for each of `fertility.MEASURES`.
+    least_reach: and at least this far, for each of `fertility.MEASURES`. That of the entropy is less than the
+        reach that prose gives itself, since symbols stuck to words lower the entropy by only a few tenths of a bit.
     limits: the least and greatest value of each measure in any language. Scripts that a vocabulary lacks get one
         token per byte, so only text that no script explains falls outside.
     min_documents: a language and script with fewer documents has no bands, and only `limits` apply.
@@ -43,7 +44,7 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     deviations: float = 6.0
-    least_reach: tuple[float, ...] = (0.6, 0.15, 0.4)
+    least_reach: tuple[float, ...] = (0.6, 0.15, 0.2)
     limits: tuple[tuple[float, float], ...] = ((0.2, 10.0), (0.0, 1.0), (2.0, 6.0))
     min_documents: int = 10
 
