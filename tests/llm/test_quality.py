@@ -75,6 +75,15 @@ def test_each_language_is_held_against_its_own_bands(spark):
     assert rows(keep_good_documents(frame, jobs.fertility_vocabularies())) == made
 
 
+@pytest.mark.parametrize("common", ["en", None])
+def test_rows_of_an_unknown_or_rare_language_are_held_against_their_script(spark, common):
+    # The tables of words are junk that is made up for the test.
+    clean = [(number, prose(number), lang) for number, lang in enumerate([common] * 30 + [None, "sco"])]
+    junk = [(100 + number, " | ".join(prose(lang, 200).split()), lang) for number, lang in enumerate([None, "sco"])]
+    kept = keep_good_documents(spark.createDataFrame(clean + junk, SCHEMA), jobs.fertility_vocabularies())
+    assert rows(kept) == clean
+
+
 def test_mass_copies_of_junk_do_not_become_the_norm(spark):
     junk = " | ".join(prose("table", 200).split())
     clean = [(number, prose(number), "en") for number in range(30)]

@@ -38,7 +38,8 @@ class Rules:
         reach that prose gives itself, since symbols stuck to words lower the entropy by only a few tenths of a bit.
     limits: the least and greatest value of each measure in any language. Scripts that a vocabulary lacks get one
         token per byte, so only text that no script explains falls outside.
-    min_documents: a language and script with fewer documents has no bands, and only `limits` apply.
+    min_documents: a language and script with fewer documents takes the bands of the whole script. If that has
+        fewer too, only `limits` apply.
     """
 
     min_words: int = 50
@@ -56,8 +57,8 @@ def rate_documents(
 
     ``fertility`` holds the three measures for each of `vocabularies` in turn, and ``outliers`` names those that lie
     outside their bands. The bands come from the rows that pass the base rules. With `language` None they are per
-    script alone; a row whose language is null could be in any, so only the fixed limits apply to it. A null text
-    counts as empty and fails the base rules. Repeated rows are rated each on its own, and other columns are ignored.
+    script alone, as they are for a row whose language is null or too rare. A null text counts as empty and fails the
+    base rules. Repeated rows are rated each on its own, and other columns are ignored.
     """
     rated = _rate(documents, F.struct("doc_id"), vocabularies, rules, language)
     return rated.select("row.doc_id", *repetition.MEASURES, "base_failed", "kept", "script", "fertility", "outliers")
@@ -93,14 +94,16 @@ def _rate(
     )
 
     def name_if_outside(value: Column, index: Column) -> Column:
-        band = F.get("bands", index)
+        band = F.get(F.coalesce("bands", "script_bands"), index)
         low = F.greatest(band["low"], _by_measure([low for low, _ in rules.limits], index))
         high = F.least(band["high"], _by_measure([high for _, high in rules.limits], index))
         return F.when(~value.between(low, high), _by_measure(fertility.MEASURES, index))
 
     outliers = F.array_distinct(F.array_compact(F.transform("fertility", name_if_outside)))
     # The bands are a table of known size, so Spark broadcasts them unless the languages are countless.
-    banded = skew_join(measured, materialize(_bands(measured, rules)), ["language", "script"], "left")
+    bands = materialize(_bands(measured, rules))
+    by_script = bands.where("language IS NULL").select("script", F.col("bands").alias("script_bands"))
+    banded = skew_join(skew_join(measured, bands, ["language", "script"], "left"), by_script, ["script"], "left")
     return banded.withColumn("outliers", outliers).withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 
@@ -109,9 +112,13 @@ def _by_measure(values: Sequence, index: Column) -> Column:
 
 
 def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
-    """For each language and script, the ``low`` and ``high`` end of each measure's band, as ``bands``."""
+    """For each language and script, the ``low`` and ``high`` end of each measure's band, as ``bands``.
+
+    The row whose language is null holds the bands of all documents in the script, labelled or not.
+    """
     group = ["language", "script"]
-    usable = measured.where("NOT base_failed AND language IS NOT NULL")
+    own_and_any = F.array_distinct(F.array("language", F.lit(None)))
+    usable = measured.where("NOT base_failed").withColumn("language", F.explode(own_and_any))
     families = usable.groupBy(*group, "family").agg(F.min_by("fertility", F.xxhash64("fertility")).alias("fertility"))
     histogram = families.select(*group, F.posexplode("fertility")).groupBy(*group, "pos", "col").count()
     spread = histogram.groupBy(*group, "pos").agg(
