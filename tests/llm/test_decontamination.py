@@ -62,6 +62,15 @@ def test_the_filter_finds_what_aligning_everything_finds(monkeypatch, tolerance,
     assert 20 < len(found) < len(texts)
 
 
+@pytest.mark.parametrize("length", [58, 59, 64, 68])
+def test_whether_a_quote_is_found_does_not_depend_on_its_place_in_the_item(length):
+    item = folded(prose("quoted item")).replace(" ", "")[:400]
+    quotes = [item[at : at + length] for at in range(len(item) - length + 1)]
+    index = PassageIndex(pa.array([item], pa.large_string()), Tolerance())
+    found = {text for matches in index.search(pa.array(quotes, pa.large_string())) for text in matches[:, 0].tolist()}
+    assert found == set(range(len(quotes)) if length >= 59 else [])
+
+
 def test_exactly_the_documents_that_hold_an_item_are_flagged(spark, corpus_dir, documents):
     items = [folded(text).strip() for (text,) in rows(jobs.read_table(spark, corpus_dir, "benchmark"), "text") if text]
     texts = [(doc_id, folded(text)) for doc_id, text in documents]

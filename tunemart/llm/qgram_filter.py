@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from tunemart.llm.batches import bounds_of, code_points, enumerate_runs
 
 HITS_AT_ONCE = 1 << 20
+BANDS_AT_ONCE = 512
 WINDOWS_AT_ONCE = 4096
 MAX_PASSAGE_CHARS = 1024
 
@@ -39,7 +40,7 @@ class Tolerance:
     """
 
     window: int = 64
-    stride: int = 16
+    stride: int = 1
     chars_per_edit: int = 12
     q: int = 8
     min_chars: int = 20
@@ -115,8 +116,8 @@ class PassageIndex:
         """
         chars, bounds, source = fold(texts)
         origins = bounds_of(pc.utf8_length(texts).to_numpy())
-        for hits in self._sorted_hits(chars):
-            candidates = self._candidates(hits, bounds)
+        for bands, shared in self._bands(chars):
+            candidates = self._candidates(bands, shared, bounds)
             for first in range(0, candidates.shape[1], WINDOWS_AT_ONCE):
                 text, passage, place, length, corner = candidates[:, first : first + WINDOWS_AT_ONCE]
                 edits, end = self._align(chars, bounds[text], bounds[text + 1], passage, place, length, corner)
@@ -141,18 +142,23 @@ class PassageIndex:
             yield np.sort(self._hits.take(entries) + np.repeat(positions[part] << _PLACE_BITS, counts[part]))
             start = end
 
-    def _candidates(self, hits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the bands with enough hits for a window, and their hits as number of the band, then place."""
+        span = int(self._needed.min()) - 1
+        for hits in self._sorted_hits(chars):
+            steps = hits >> _PLACE_BITS + self._step_bits
+            early = steps[: max(len(steps) - span, 0)]
+            dense = np.unique(early[steps[span:] - early <= 1])
+            for first in range(0, len(dense), BANDS_AT_ONCE):
+                bands = dense[first : first + BANDS_AT_ONCE]
+                firsts = np.searchsorted(steps, bands)
+                band, nth = enumerate_runs(np.searchsorted(steps, bands + 2) - firsts)
+                yield bands, np.unique(band << _PLACE_BITS | hits[firsts[band] + nth] & MAX_PASSAGE_CHARS - 1)
+
+    def _candidates(self, bands: np.ndarray, shared: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The windows that reach the bound in some band: text, passage, place, length and the band's first column."""
         window, stride, q = self._tolerance.window, self._tolerance.stride, self._tolerance.q
-        steps, span = hits >> _PLACE_BITS + self._step_bits, int(self._needed.min()) - 1
-        early = steps[: max(len(steps) - span, 0)]
-        bands = np.unique(early[steps[span:] - early <= 1])
         passages, diagonals = np.divmod(bands << self._step_bits, 1 << _DIAGONAL_BITS)
-
-        firsts = np.searchsorted(steps, bands)
-        band, nth = enumerate_runs(np.searchsorted(steps, bands + 2) - firsts)
-        shared = np.unique(band << _PLACE_BITS | hits[firsts[band] + nth] & MAX_PASSAGE_CHARS - 1)
-
         sizes = self._lengths[passages]
         band, nth = enumerate_runs(-(-np.maximum(sizes - window, 0) // stride) + 1)
         length = np.minimum(sizes[band], window)
