@@ -105,6 +105,17 @@ def test_each_order_of_the_model_saves_bits_where_only_it_can():
     assert 4 < bits["uniform"] < 4.3 and bits["skewed"] < 2.4 and bits["by_one"] < 0.1 and bits["by_two"] < 0.1
 
 
+def test_order_0_learns_within_a_short_block():
+    rng = np.random.default_rng(0)
+    block = np.where(rng.random(96) < 0.5, 1000, np.arange(96))
+    assert len(encode_blocks([block])[0]) < 117
+
+
+def test_order_2_tells_a_thousand_contexts_apart():
+    block = np.tile(np.random.default_rng(0).integers(200, size=1024), 8)
+    assert 8 * len(encode_blocks([block])[0]) / len(block) < 5
+
+
 def test_any_altered_byte_of_a_block_is_noticed():
     (block,) = encode_blocks([np.arange(40) % 7])
     for at in range(len(block)):

@@ -32,7 +32,7 @@ IDS_PER_FILE = 8 << 20
 BLOCKS_AT_ONCE = 4096
 DOCUMENTS_PER_BATCH = 512
 
-_MAGIC = b"TOK1"
+_MAGIC = b"TOK2"  # Changes with the model of the coder, since another model would decode other ids.
 _TRAILER = struct.Struct("<QII4s")  # Size and checksum of the table of contents, ids per block, magic.
 _WRITTEN = pa.schema(
     {"task": pa.int32(), "file": pa.string(), "n_documents": pa.int64(), "n_tokens": pa.int64(), "before": pa.int64()}
