@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 
@@ -81,6 +82,12 @@ def rows_shuffled(frame):
     return written(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffle_files(spark):
+    """The shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def partitions_scanned(frame):
     """Run a filter on one table, and return how many of its partitions were opened."""
     frame.collect()

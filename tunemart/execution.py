@@ -27,6 +27,7 @@ Result = TypeVar("Result")
 
 # For a table that is read once or twice, dictionary encoding and a success marker cost more than they give.
 _SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _work_folders: dict[str, str] = {}
 _open_block: ContextVar[ExitStack | None] = ContextVar("scratch_block", default=None)
@@ -92,6 +93,20 @@ def staging_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _materialize_until(block, rows, "staging")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, have Spark drop the shuffle files of each of the session's queries when that query ends.
+
+    They otherwise pile up until a garbage collection happens to find them unused.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
     """Materialize `state`, then what `step` makes of it and so on, until `step` gives None. Returns the last table.
 

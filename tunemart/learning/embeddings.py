@@ -1,6 +1,6 @@
 """A vector per song, such that songs played close together in sessions point the same way.
 
-Like skip-gram, this factorizes the counts of songs near each other, but by joins and sums. Spark's Word2Vec
+Like skip-gram, this factorizes the counts of songs near each other, but block by block. Spark's Word2Vec
 would keep a copy of the whole catalogue's vectors in every task.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sessions import FACT_ORDER, SESSION, in_sessions
-from tunemart.execution import materialize
+from tunemart.execution import materialize, short_lived_shuffles
 from tunemart.operators import ordered
 from tunemart.operators.spectral import spectral_vectors, unit_length
 from tunemart.sources.inputs import read_facts
@@ -27,6 +27,7 @@ def neighbour_weights(facts: DataFrame, window: int) -> DataFrame:
     ahead = placed.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(window)))).withColumn(
         "position", F.col("position") + F.col("distance")
     )
+    pair = ["song_id", "neighbour"]
     both_ways = F.array(
         F.struct("song_id", "neighbour"),
         F.struct(F.col("neighbour").alias("song_id"), F.col("song_id").alias("neighbour")),
@@ -34,16 +35,17 @@ def neighbour_weights(facts: DataFrame, window: int) -> DataFrame:
     return (
         ahead.join(placed.withColumnRenamed("song_id", "neighbour"), [*SESSION, "position"])
         .where("song_id != neighbour")
-        .select(F.inline(both_ways), "distance")
-        .groupBy("song_id", "neighbour")
+        .groupBy(F.least(*pair).alias("song_id"), F.greatest(*pair).alias("neighbour"))
         .agg(F.sum(1 / F.col("distance")).alias("weight"))
+        .select(F.inline(both_ways), "weight")
     )
 
 
 def embed_songs(facts: DataFrame, dimensions: int = 32, window: int = 3) -> DataFrame:
     """Every played ``song_id`` with an ``embedding`` of length one, so a dot product is a cosine."""
     own = facts.select("song_id").distinct().select("song_id", "song_id", F.lit(OWN_WEIGHT))
-    vectors, strengths = spectral_vectors(neighbour_weights(facts, window).union(own), dimensions, PASSES)
+    with short_lived_shuffles(facts.sparkSession):
+        vectors, strengths = spectral_vectors(neighbour_weights(facts, window).union(own), dimensions, PASSES)
     weighted = F.zip_with("vector", F.lit(strengths.tolist()), lambda value, strength: value * strength)
     return unit_length(vectors.withColumn("vector", weighted), "vector").select(
         F.col("row").alias("song_id"), F.col("vector").cast("array<float>").alias("embedding")

@@ -1,21 +1,24 @@
 """Low-dimensional vectors for the rows of a huge sparse matrix, by randomized subspace iteration.
 
-Every matrix product is a join and a sum, so no vocabulary or factor matrix is ever held in one place. Only
+Every matrix product is done in blocks, so no vocabulary or factor matrix is ever held in one place. Only
 matrices of ``dimensions`` by ``dimensions`` are collected (Halko, Martinsson and Tropp, 2011).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import materialize, materialize_measured, run_together
+from tunemart.execution import materialize, run_together, short_lived_shuffles, staging_table
 from tunemart.functions.evaluation import evaluated_once
-from tunemart.operators.joins import repeated_join
+from tunemart.operators.numbering import number_rows
+from tunemart.operators.sparse import BlockMatrix, block_matrix
 
 # Directions weaker than this fraction of the strongest are numerical noise.
 NOISE_LEVEL = 1e-7
@@ -28,27 +31,29 @@ def spectral_vectors(entries: DataFrame, dimensions: int, passes: int) -> tuple[
     Rows that meet the same columns get vectors that point the same way. Entries are first divided by the
     roots of their degrees, each raised by the mean degree so that stray corners of the matrix do not claim
     the leading directions (Qin and Rohe, 2013).
+
+    The passes do not mix dimensions, so a large matrix takes a few at a time. Only the shuffle files of one
+    pass over those few are on disk at once.
     """
-    spark = entries.sparkSession
-    matrix, rows = _scaled_matrix(entries)
-    sums = F.expr(_array_of("sum(weight * vector[{}])", dimensions)).alias("vector")
-    # Hashes make a random start that is the same on every run and in a task that runs again.
-    vectors = rows.select("row", F.expr(_array_of("xxhash64(name, {}) / 9.2e18", dimensions)).alias("vector"))
-    with repeated_join(matrix, "row") as join_rows, repeated_join(matrix, "column") as join_columns:
-
-        def there_and_back(by_row: DataFrame) -> DataFrame:
-            return join_columns(join_rows(by_row).groupBy("column").agg(sums)).groupBy("row").agg(sums)
-
-        for _ in range(passes - 1):
-            vectors = there_and_back(vectors)
-        before = materialize(vectors)
-        after = materialize(there_and_back(before))
-
-    # The last pass is linear, so what makes its input orthonormal can be applied to its output instead.
-    gram_before, gram_after = run_together(spark, *(partial(_gram_matrix, at, dimensions) for at in (before, after)))
-    to_basis, _ = _orthonormalizer(gram_before)
-    to_directions, strengths = _orthonormalizer(to_basis.T @ gram_after @ to_basis)
-    named = rows.join(_multiplied(after, to_basis @ to_directions), "row")
+    spark, before, after = entries.sparkSession, [], []
+    with short_lived_shuffles(spark), ExitStack() as results:
+        with _scaled_matrix(entries) as (matrix, rows):
+            for first in range(0, dimensions, matrix.max_width):
+                # Hashes make a random start that is the same on every run and in a task that runs again.
+                start = (f"xxhash64(name, {at}) / 9.2e18" for at in range(dimensions)[first : first + matrix.max_width])
+                vectors = matrix.pack(rows.select("row_index", F.array(*map(F.expr, start))))
+                with ExitStack() as earlier:
+                    for _ in range(passes - 1):
+                        vectors = matrix.there_and_back(earlier.enter_context(staging_table(vectors)))
+                    before.append(results.enter_context(staging_table(vectors)))
+                after.append(results.enter_context(staging_table(matrix.there_and_back(before[-1]))))
+
+        # The last pass is linear, so what makes its input orthonormal can be applied to its output instead.
+        gram_before, gram_after = (_gram_matrix(matrix.unpack(*parts), dimensions) for parts in (before, after))
+        to_basis, _ = _orthonormalizer(gram_before)
+        to_directions, strengths = _orthonormalizer(to_basis.T @ gram_after @ to_basis)
+        directions = materialize(_multiplied(matrix.unpack(*after), to_basis @ to_directions))
+    named = rows.join(directions.toDF("row_index", "vector"), "row_index")
     return named.select(F.col("name").alias("row"), "degree", "vector"), strengths
 
 
@@ -59,38 +64,50 @@ def unit_length(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_length", evaluated_once(length)).withColumn(column, scaled).drop("_length")
 
 
-def _scaled_matrix(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries divided by their degrees, and each row's ``name`` and ``degree``.
+@contextmanager
+def _scaled_matrix(entries: DataFrame) -> Iterator[tuple[BlockMatrix, DataFrame]]:
+    """The entries divided by their degrees, and each row's ``row_index``, ``name`` and ``degree``.
 
-    Rows and columns go by 64-bit hashes, which are far cheaper to shuffle in every pass than their names.
+    Until they are numbered, rows and columns go by 64-bit hashes, which are far cheaper to shuffle than their
+    names. Each form of the entries is removed as soon as the next is written.
     """
-    named = entries.toDF("name", "column", "weight")
-    hashed = materialize(named.withColumns({"row": F.xxhash64("name"), "column": F.xxhash64("column")}))
+    spark, named = entries.sparkSession, entries.toDF("name", "column", "weight")
+    hashes = {"row": F.xxhash64("name"), "column": F.xxhash64("column")}
 
-    def degrees(*keys: str) -> DataFrame:
+    def degrees(hashed: DataFrame, *keys: str) -> tuple[DataFrame, int]:
         summed = hashed.groupBy(*keys).agg(F.sum("weight").cast("double").alias("degree"))
-        table, measured = materialize_measured(summed, mean=F.avg("degree"))
-        return table.withColumn(f"{keys[0]}_damper", F.sqrt(F.col("degree") + measured["mean"]))
+        table = number_rows(summed, f"{keys[0]}_index", after=-1)
+        mean, count = table.agg(F.avg("degree"), F.count("*")).first()
+        return table.withColumn(f"{keys[0]}_damper", F.sqrt(F.col("degree") + mean)), count
 
-    rows, columns = run_together(entries.sparkSession, partial(degrees, "row", "name"), partial(degrees, "column"))
-    weight = F.col("weight") / F.col("row_damper") / F.col("column_damper")
-    scaled = hashed.join(rows, "row").join(columns, "column").select("row", "column", weight.alias("weight"))
-    return materialize(scaled), rows
+    with ExitStack() as in_use:
+        with ExitStack() as until_packed:
+            with staging_table(named.withColumns(hashes)) as hashed:
+                sides = partial(degrees, hashed, "row", "name"), partial(degrees, hashed, "column")
+                (rows, row_count), (columns, column_count) = run_together(spark, *sides)
+                weight = (F.col("weight") / F.col("row_damper") / F.col("column_damper")).alias("weight")
+                joined = hashed.join(rows, "row").join(columns, "column")
+                scaled = until_packed.enter_context(staging_table(joined.select("row_index", "column_index", weight)))
+            matrix = in_use.enter_context(block_matrix(scaled, row_count, column_count))
+        yield matrix, rows
 
 
-def _array_of(template: str, dimensions: int) -> str:
-    return f"array({', '.join(template.format(index) for index in range(dimensions))})"
+def _as_matrix(batch: pa.RecordBatch, dimensions: int) -> np.ndarray:
+    return batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
 
 
 def _gram_matrix(vectors: DataFrame, dimensions: int) -> np.ndarray:
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((dimensions, dimensions))
+        for batch in batches:
+            values = _as_matrix(batch, dimensions)
+            products += values.T @ values
+        yield pa.record_batch({"cell": np.arange(products.size), "product": products.ravel()})
+
     gram = np.zeros((dimensions, dimensions))
-    products = (
-        vectors.select("vector", F.posexplode("vector").alias("index", "value"))
-        .groupBy("index")
-        .agg(F.expr(_array_of("sum(value * vector[{}])", dimensions)))
-    )
-    for index, values in products.collect():
-        gram[index] = values
+    cells = vectors.select("vector").mapInArrow(of_partition, "cell bigint, product double")
+    for cell, value in cells.groupBy("cell").sum("product").collect():
+        gram.flat[cell] = value
     return gram
 
 
@@ -104,8 +121,9 @@ def _orthonormalizer(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _multiplied(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def times_matrix(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(np.stack(batch.to_numpy()) @ matrix))
+    def times_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            product = pa.FixedSizeListArray.from_arrays((_as_matrix(batch, len(matrix)) @ matrix).ravel(), len(matrix))
+            yield pa.record_batch({"index": batch["index"], "vector": product.cast(pa.list_(pa.float64()))})
 
-    return vectors.withColumn("vector", times_matrix("vector"))
+    return vectors.mapInArrow(times_matrix, vectors.schema)
