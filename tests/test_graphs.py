@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from tests.support.compare import rows, run_sql
+from tests.support.compare import rows, rows_shuffled, run_sql
+from tunemart import execution
 from tunemart.analytics.affinity import song_pagerank, song_transitions
 from tunemart.equivalent_sql import equivalent_sql
 from tunemart.operators import communities
@@ -72,6 +73,22 @@ def test_pagerank_with_a_trap_a_dead_end_and_a_lone_node(spark):
     assert dict(scores.collect()) == pytest.approx(stationary(nodes, edges), rel=1e-6)
 
 
+def test_pagerank_does_not_shuffle_a_row_per_node_in_every_step(spark, monkeypatch):
+    rng, nodes = random.Random(0), range(2000)
+    edges = [(0, node, 1) for node in nodes[1:500]] + [(node, rng.choice(nodes), 2) for node in nodes[500:1000]]
+    write_scratch, shuffled = execution.write_scratch, []
+
+    def measure_and_write(frame, path):
+        shuffled.append(rows_shuffled(frame.select("*")))
+        return write_scratch(frame, path)
+
+    monkeypatch.setattr(execution, "write_scratch", measure_and_write)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    scores = pagerank(spark.createDataFrame(zip(nodes)), spark.createDataFrame(edges))
+    assert dict(scores.collect()) == pytest.approx(stationary(nodes, edges), rel=1e-6)
+    assert max(shuffled) < 4 * len(nodes)
+
+
 def test_song_pagerank_solves_the_walk(spark, data_dir):
     nodes = run_sql(data_dir, "SELECT DISTINCT song_id FROM stored_songplays")["song_id"].to_pylist()
     edges = [list(row.values())[:3] for row in run_sql(data_dir, equivalent_sql(song_transitions)).to_pylist()]

@@ -1,14 +1,17 @@
-"""Iterative graph algorithms. Every step is a distributed join whose result goes to shared storage."""
+"""Iterative graph algorithms. Every step is a distributed join or product, and results go to shared storage."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.execution import iterate, materialize
-from tunemart.operators.joins import repeated_join, skew_join
+from tunemart.execution import iterate, materialize, scratch_block, short_lived_shuffles
+from tunemart.operators.joins import skew_join
+from tunemart.operators.numbering import number_rows
+from tunemart.operators.sparse import block_matrix
 
 STEPS_PER_QUERY = 9
 
@@ -91,21 +94,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     It runs until one more step changes no score by more than the fraction `tolerance`.
 
     Scores are kept in units of what each node receives from jumps. Several steps then run as one query, and
-    only between queries is the unit measured anew.
+    only between queries is the unit measured anew. A step is one block product, with one shuffle of packed sums.
     """
-    # Numbers are far cheaper than names to hash and to shuffle in every step.
-    numbered = materialize(nodes.toDF("name").withColumn("node", F.monotonically_increasing_id()))
+    numbered = number_rows(nodes.toDF("name"), "node", after=-1)
     node_count = numbered.count()
     start = numbered.select("node", F.lit(1 / (1 - damping)).alias("score"))
-    step = [
-        (1 + F.sum(F.col("share") * F.col("score"))).alias("score"),
-        F.max(F.when(F.col("share") == 0, F.col("score"))).alias("previous"),
-    ]
+
+    def step(packed: DataFrame) -> DataFrame:
+        return moves.spread(packed).union(jumps)
 
     def walk(scores: DataFrame) -> DataFrame:
-        for _ in range(STEPS_PER_QUERY):
-            scores = join_moves(scores).groupBy(F.col("target").alias("node")).agg(*step)
-        return scores
+        packed = moves.pack(scores.select("node", F.array("score")))
+        for _ in range(STEPS_PER_QUERY - 1):
+            packed = step(packed)
+        previous = materialize(packed)
+        last_two = moves.unpack(previous, step(previous))
+        return last_two.selectExpr("index AS node", "vector[0] AS previous", "vector[1] AS score")
 
     def walk_on(scores: DataFrame) -> DataFrame | None:
         changed = F.abs(F.col("previous") / F.col("score") - 1) > tolerance
@@ -115,19 +119,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         jump_per_node = 1 + lost / node_count
         return walk(scores.select("node", (F.col("score") / jump_per_node).alias("score")))
 
-    with repeated_join(materialize(_moves(numbered, edges, damping)), "node") as join_moves:
+    with short_lived_shuffles(nodes.sparkSession), ExitStack() as in_use:
+        with scratch_block():
+            shares = materialize(_moves(numbered, edges, damping))
+            moves = in_use.enter_context(block_matrix(shares, node_count, node_count))
+        jumps = moves.filled(1.0)
         scores = iterate(walk(start), walk_on)
     (total,) = scores.agg(F.sum("score")).first()
     return numbered.join(scores, "node").select("name", F.col("score") / total).toDF("node", "score")
 
 
 def _moves(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that each ``node`` hands to each ``target``.
-
-    Every node also has a loop with share 0, which keeps it in the result and shows a step its previous score.
-    """
+    """The ``share`` of its score that each ``node`` hands to each ``target``."""
     edges = edges.toDF("name", "target_name", "weight")
     sources = edges.groupBy("name").agg(F.sum("weight").alias("outflow")).join(numbered, "name")
-    linked = skew_join(edges, sources, ["name"]).join(numbered.toDF("target_name", "target"), "target_name")
-    shares = linked.select("node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
-    return shares.union(numbered.select("node", "node", F.lit(0.0)))
+    linked = skew_join(edges, sources, ["name"]).join(numbered.toDF("target", "target_name"), "target_name")
+    return linked.select("node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))

@@ -59,6 +59,12 @@ class BlockMatrix:
         placed = vectors.toDF("index", "vector").select(*_place("index", blocks), "vector")
         return self._by_block(placed).applyInArrow(_task(_packed, self.row_sizes), _PIECE)
 
+    def filled(self, value: float) -> DataFrame:
+        """The pieces that give every row this number. Each holds it just once."""
+        blocks = self.tiles.sparkSession.range(len(self.row_sizes), numPartitions=1)
+        whole = blocks.selectExpr("int(NULL) AS stripe", "int(id) AS block", "1 AS width", "binary(NULL) AS positions")
+        return whole.withColumn("values", F.lit(np.float64(value).tobytes()))
+
     def unpack(self, *parts: DataFrame) -> DataFrame:
         """Each row ``index`` with a ``vector`` that has its numbers from all `parts`, side by side. Reads no tiles."""
         numbered = union_all(pieces.withColumn("part", F.lit(part)) for part, pieces in enumerate(parts))
